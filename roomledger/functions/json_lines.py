@@ -1,0 +1,28 @@
+"""Deciding whether a line is exactly one JSON object, and reading it in the same pass.
+
+Spark's JSON parser stops after the first value and ignores whatever follows, so it would accept
+``{"a":1} junk`` or two documents glued together. A line is therefore parsed as the first element
+of an array that ends in a seal, which the parser reaches only if the line holds nothing else.
+"""
+
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+
+def is_blank(line: str) -> str:
+    return rf"({line} NOT RLIKE r'(?U)\S')"
+
+
+def _seal(line: str) -> str:
+    # It depends on the line, so that a line cannot close the array with a seal of its own.
+    return f"CAST(xxhash64({line}) AS STRING)"
+
+
+def parse_sealed(line: str, object_type: str) -> str:
+    """The sealed array. ``object_type`` is a map of strings, or a struct with the string ``_id``."""
+    sealed = f"""concat('[', {line}, ',{{"_id":"', {_seal(line)}, '"}}]')"""
+    return f"from_json({sealed}, 'ARRAY<{object_type}>', {_STANDARD_JSON})"
+
+
+def unseal(parsed: str, line: str) -> str:
+    """The object in the result of ``parse_sealed``; null if the line is anything but one object."""
+    return f"CASE WHEN size({parsed}) = 2 AND get({parsed}, 1)._id = {_seal(line)} THEN get({parsed}, 0) END"
