@@ -21,7 +21,7 @@ from roomledger.models.rooms import room_windows
 from roomledger.models.staging import Estate
 from roomledger.models.tenancies import room_stays
 from roomledger.operators.groups import scan_groups
-from roomledger.operators.joins import spread, union_all
+from roomledger.operators.joins import lookup, spread, union_all
 from roomledger.operators.ordered import with_serial
 from roomledger.session import run_together
 from roomledger.sources.folders import checkpointed
@@ -68,7 +68,7 @@ def _in_one_property(options: DataFrame, others: DataFrame, is_stay: bool) -> Da
         .agg(F.expr(f"{best}({best}(stop)) OVER (PARTITION BY property_id ORDER BY start {direction}) AS reach"))
     )
     return (
-        options.join(reaches, ["property_id", "start"])
+        lookup(options, reaches, ["property_id", "start"])
         .where(fits)
         .groupBy(_STAY)
         .agg(F.expr("min(struct(xxhash64(property_id, id, start), property_id)).property_id AS property_id"))
@@ -102,7 +102,7 @@ def relocations(estate: Estate) -> DataFrame:
     """Each displaced stay with another room of its property that is free on all its nights, if one is left."""
     stays = room_stays(estate.tenancies)
     decided = checkpointed(verdicts(stays))
-    kept = stays.join(decided.where("NOT kept"), DATE_RANGE, "left_anti")
+    kept = lookup(stays, decided.where("NOT kept"), DATE_RANGE, "left_anti")
     losers, gaps = run_together(
         stays.sparkSession,
         lambda: checkpointed(displaced(stays, decided).select(_STAY)),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roomledger.operators import spans
 from roomledger.operators.groups import scan_groups
+from roomledger.operators.joins import lookup
 
 DATE_RANGE = ["room_id", "start", "stop"]
 _NEVER_SETTLED = 2**31 - 1
@@ -27,7 +28,7 @@ def conflict_cases(stays: DataFrame) -> DataFrame:
         F.expr("max(stop) AS stop"), F.expr("count(*) > 1 AS shared")
     )
     return (
-        stays.join(_contested(check_ins).select("room_id", "start", "cluster"), ["room_id", "start"])
+        lookup(stays, _contested(check_ins).select("room_id", "start", "cluster"), ["room_id", "start"])
         .groupBy("room_id", F.expr("cluster AS first_check_in"))
         .agg(
             F.expr("max(stop) AS last_check_out"),
@@ -77,7 +78,7 @@ def verdicts(stays: DataFrame) -> DataFrame:
 
 def displaced(stays: DataFrame, decided: DataFrame) -> DataFrame:
     """The different stays that lose under ``verdicts``, each with the ``holder`` that blocks it."""
-    losers = stays.join(decided, DATE_RANGE).where("NOT kept OR id <> holder")
+    losers = lookup(stays, decided, DATE_RANGE).where("NOT kept OR id <> holder")
     return losers.select("id", *DATE_RANGE, "holder").distinct()
 
 

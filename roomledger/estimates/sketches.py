@@ -11,7 +11,7 @@ from roomledger.models.rooms import counted_leases
 from roomledger.models.staging import Estate
 from roomledger.models.tenancies import room_stays, stays, with_room_label
 from roomledger.operators import spans
-from roomledger.operators.joins import union_all
+from roomledger.operators.joins import lookup, union_all
 
 # Sketches are merged in two steps, first per 256 input tasks, so that no task merges them all.
 _SHARD = "spark_partition_id() DIV 256 AS shard"
@@ -110,8 +110,7 @@ def stay_quantiles(estate: Estate) -> DataFrame:
         for percent in (50, 90, 99)
     )
     return (
-        room_stays(estate.tenancies)
-        .join(rooms, "room_id")
+        lookup(room_stays(estate.tenancies), rooms, ["room_id"])
         .groupBy(*labels, F.expr(f"{spans.LENGTH} AS nights"))
         .agg(F.expr("sum(copies) AS copies"))
         .selectExpr(

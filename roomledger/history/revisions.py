@@ -80,7 +80,7 @@ def occupancy_on_the_books(
     standing = union_all(
         [
             spans.clip(room_stays(winners), in_view),
-            lookup(spans.clip(room_stays(loaded), in_view), replaced, "id", "left"),
+            lookup(spans.clip(room_stays(loaded), in_view), replaced, ["id"], "left"),
         ]
     )
     # The outlook has a few rows per week of the log, whatever the size of the data.

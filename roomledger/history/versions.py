@@ -37,7 +37,7 @@ def winning_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.expr(f"max(struct({', '.join([*VERSION, 'is_stored', *contents])})) AS latest"))
         .selectExpr("id", "latest.*")
         .where("NOT is_stored")
-        .select(updates.columns)
+        .selectExpr(*updates.columns)
     )
 
 
@@ -45,7 +45,7 @@ def merged(entity: Entity, raw: DataFrame, log: DataFrame) -> DataFrame:
     """The staged rows once the whole log is applied, without storing anything."""
     loaded = versioned(entity, raw)
     winners = winning_updates(versioned(entity, log), loaded)
-    return lookup(loaded, winners, "id", "left_anti").unionByName(winners)
+    return lookup(loaded, winners, ["id"], "left_anti").unionByName(winners)
 
 
 class MergedTable(KeyedTable):

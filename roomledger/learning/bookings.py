@@ -59,7 +59,7 @@ def _examples(estate: Estate, cutoff: date, condition: str = "true") -> DataFram
         .groupBy("room_id")
         .agg(F.expr("min(trim(room_type)) AS room_type"), F.expr("min(trim(property_city)) AS city"))
     )
-    return lookup(lookup(bookings, accounts, "tenant_id", "left"), rooms, "room_id", "left")
+    return lookup(lookup(bookings, accounts, ["tenant_id"], "left"), rooms, ["room_id"], "left")
 
 
 def _hashed(rows: DataFrame, features: list[str]) -> DataFrame:

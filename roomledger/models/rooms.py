@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.operators import spans
-from roomledger.operators.joins import fenced, spread
+from roomledger.operators.joins import fan_out, fenced, spread
 
 _LEASE_TERMS = ("id", "property_name", "property_city", "lease_start_date", "lease_end_date", "deleted_at")
 
@@ -14,7 +14,7 @@ def _with_property(rooms: DataFrame, properties: DataFrame) -> DataFrame:
         shared = {column: f"{owner}_{column}" for column in ("id", "updated_at", "deleted_at")}
         return staged.drop("is_deleted").withColumnsRenamed(shared)
 
-    return prefixed(rooms, "room").join(prefixed(properties, "property"), "property_id", "left")
+    return fan_out(prefixed(rooms, "room"), prefixed(properties, "property"), ["property_id"], "left")
 
 
 def room_leases(rooms: DataFrame, properties: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roomledger.functions.labels import IS_CANCELLED, or_unknown
 from roomledger.models.rooms import counted_leases, room_dimension
 from roomledger.models.staging import Estate
-from roomledger.operators.joins import fenced
+from roomledger.operators.joins import fan_out, fenced, lookup
 
 
 def booked_spans(tenancies: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def with_room_label(rows: DataFrame, estate: Estate, label: str) -> DataFrame:
     """
     leases = counted_leases(estate.rooms, estate.properties)
     labels = leases.groupBy("room_id", label).agg(F.expr("sum(coalesce(copies, 1)) AS copies"))
-    return rows.join(labels, "room_id", "left").selectExpr(
+    return lookup(rows, labels, ["room_id"], "left").selectExpr(
         *rows.columns, f"{or_unknown(label)} AS {label}", "coalesce(copies, 1) AS copies"
     )
 
@@ -40,11 +40,10 @@ def with_room_label(rows: DataFrame, estate: Estate, label: str) -> DataFrame:
 def tenancy_facts(estate: Estate, *keep: str) -> DataFrame:
     """Every tenancy with its room's update date and its property's labels, and the ``keep`` columns.
 
-    Rooms meet properties first, so the tenancies are shuffled once. Both sides come straight from
-    a shuffle, which lets adaptive execution split a hot room.
+    Rooms meet properties first, so the tenancies are shuffled once at most.
     """
     dimension = room_dimension(estate.rooms, estate.properties)
-    return estate.tenancies.join(dimension, "room_id", "left").selectExpr(
+    return fan_out(estate.tenancies, dimension, ["room_id"], "left").selectExpr(
         "id",
         "tenant_id",
         "check_in_date",

@@ -1,16 +1,30 @@
-"""Combining relations, with joins that adaptive execution can split when a key is hot."""
+"""Combining relations, with joins that stay balanced when a key is hot.
 
-from collections.abc import Iterable
+Adaptive execution finds skew by compressed size, and so overlooks a key whose rows are copies of
+each other. Unless one side is small enough for Spark to broadcast, these joins therefore look for
+hot keys in a sample and salt them. Milder skew is left to adaptive execution.
+"""
+
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+
+_HOT_SHARE = 0.01
+# About 100,000 rows of Parquet, in which a hot key shows up a thousand times.
+_SAMPLE_BYTES = 4_000_000
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, matched by column name. A column that a part lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
 def fenced(rows: DataFrame, *columns: str) -> DataFrame:
     """The same rows, with the origin of ``columns`` hidden from the optimizer by a one-row generator.
 
-    Filters on these columns stay above the fence instead of each repeating the expression that made
-    them, and no partitioning by them is assumed afterwards.
+    Filters on these columns then stay above the fence. Pushed below it, each would repeat the
+    expression that made the column, such as reading a date.
     """
     others = [name for name in rows.columns if name not in columns]
     return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
@@ -21,21 +35,26 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would leave such a step to very few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(_shuffle_partitions(rows))
 
 
-def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``summary`` that was aggregated by that key.
+def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which keys may be hot, to a ``summary`` that has few rows per key."""
+    if _fits_a_broadcast(summary):
+        return rows.join(summary, list(keys), how)
+    return _salted_join(rows, summary, keys, how, _hot_keys(rows, keys), set())
 
-    Spark splits a skewed join partition only if both sides come straight from a shuffle. A summary
-    that is already partitioned by the key would skip its shuffle and pin the hot key to one task.
-    """
-    return rows.join(fenced(summary, *summary.columns), on, how)
+
+def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which keys may be hot on either side."""
+    if _fits_a_broadcast(partners):
+        return rows.join(partners, list(keys), how)
+    return _salted_join(rows, partners, keys, how, _hot_keys(rows, keys), _hot_keys(partners, keys))
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns. Either side may be skewed."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_semi")
+    return lookup(rows, keys if _fits_a_broadcast(keys) else keys.distinct(), keys.columns, "left_semi")
 
 
 def with_match_flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
@@ -44,6 +63,56 @@ def with_match_flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     return lookup(rows, marked, keys.columns, "left").fillna({name: False})
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, matched by column name. A column that a part lacks is null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of what ``rows`` reads. Spark's own estimate multiplies the sides of every join."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(leaf).stats().sizeInBytes()) for leaf in range(leaves.size()))
+
+
+def _fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether to expect a broadcast. None is forced: Spark checks the size itself before it makes one."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _source_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def _hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _is_among(keys: Sequence[str], hashes: set[int]) -> str:
+    return f"{_hash(keys)} IN ({', '.join(map(str, sorted(hashes)))})" if hashes else "false"
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> set[int]:
+    """The hashes of the keys, a hundred at most, that are hot in a sample of ``rows``."""
+    sample = rows.sample(min(1.0, _SAMPLE_BYTES / max(_source_bytes(rows), 1)), seed=0)
+    frequent = f"approx_top_k({_hash(keys)}, {int(1 / _HOT_SHARE)}, 1000)"
+    ((counts, total),) = sample.selectExpr(frequent, "count(*)").collect()
+    return {key for key, count in counts if count >= total * _HOT_SHARE}
+
+
+def _salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot_left: set[int], hot_right: set[int]
+) -> DataFrame:
+    """Split each hot key's rows over all partitions, and repeat its rows of the other side in each."""
+    salts, hot_right = _shuffle_partitions(left), hot_right - hot_left
+
+    def salted(rows: DataFrame, split: set[int], repeat: set[int]) -> DataFrame:
+        # Unlike a random salt, the input partition is the same when a lost task is run again.
+        choice = f"""CASE
+            WHEN {_is_among(keys, split)} THEN array(spark_partition_id() % {salts})
+            WHEN {_is_among(keys, repeat)} THEN sequence(0, {salts - 1})
+            ELSE array(0)
+        END"""
+        return rows.selectExpr("*", f"explode({choice}) AS salt")
+
+    left, right = salted(left, hot_left, hot_right), salted(right, hot_right, hot_left)
+    joined = left.join(right.selectExpr("*", "true AS paired"), [*keys, "salt"], how)
+    if hot_right:
+        # A repeated left row is sure to have partners, though not under every salt.
+        joined = joined.where(f"paired OR NOT {_is_among(keys, hot_right)}")
+    return joined.drop("salt", "paired")

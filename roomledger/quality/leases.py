@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from roomledger.models.rooms import room_leases
 from roomledger.models.staging import Estate
 from roomledger.models.tenancies import room_stays
+from roomledger.operators.joins import fan_out
 
 
 def _days_between(start: str, stop: str) -> str:
@@ -28,8 +29,7 @@ def stays_past_deletion(estate: Estate) -> DataFrame:
         "room_id", "least(room_deleted_at, property_deleted_at) AS cutoff_date"
     )
     return (
-        room_stays(estate.tenancies)
-        .join(cutoffs.where("cutoff_date IS NOT NULL"), "room_id")
+        fan_out(room_stays(estate.tenancies), cutoffs.where("cutoff_date IS NOT NULL"), ["room_id"])
         .where("cutoff_date < stop")
         .selectExpr(
             "id AS tenancy_id",
@@ -44,8 +44,7 @@ def stays_outside_lease(estate: Estate) -> DataFrame:
     """Stays with nights before the first or after the last day of their property's lease."""
     leases = room_leases(estate.rooms, estate.properties).where("lease_start_date <= lease_end_date")
     return (
-        room_stays(estate.tenancies)
-        .join(leases, "room_id")
+        fan_out(room_stays(estate.tenancies), leases, ["room_id"])
         .where("start < lease_start_date OR stop > lease_end_date + 1")
         .selectExpr(
             "id AS tenancy_id",

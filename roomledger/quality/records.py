@@ -51,6 +51,6 @@ def namesake_properties(properties: DataFrame, rooms: DataFrame) -> DataFrame:
     named = properties.selectExpr("property_name", "id AS property_id").distinct()
     shared = named.groupBy("property_name").agg(F.expr("count(*) AS namesakes")).where("namesakes > 1")
     sizes = rooms.groupBy("property_id").agg(F.expr("count(DISTINCT id) AS rooms"))
-    return lookup(lookup(named, shared, "property_name"), sizes, "property_id", "left").selectExpr(
+    return lookup(lookup(named, shared, ["property_name"]), sizes, ["property_id"], "left").selectExpr(
         "property_name", "property_id", "namesakes", "coalesce(rooms, 0) AS rooms"
     )

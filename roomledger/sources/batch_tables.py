@@ -43,7 +43,7 @@ class BatchTable:
         if kind == "batch" and batch <= self.last_batch:
             return
         path = f"{self._folder}/{kind}-{batch:09d}-{uuid4().hex}"
-        writer = rows.select(self._schema.names).write
+        writer = rows.selectExpr(*self._schema.names).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         self._complete[kind][batch] = path
 
@@ -92,16 +92,16 @@ class KeyedTable(BatchTable):
 
     def read(self, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as of batch ``through``; with ``among``, only those that match it."""
-        return self._current(self.last_batch if through is None else through, among).select(self._columns)
+        return self._current(self.last_batch if through is None else through, among).selectExpr(*self._columns)
 
     def changed_after(self, batch: int) -> DataFrame:
         """The current rows of the keys that later batches replaced."""
         rows = self._scan(batch).where("_present")
-        return self._unreplaced(rows, batch + 1, self.last_batch).select(self._columns)
+        return self._unreplaced(rows, batch + 1, self.last_batch).selectExpr(*self._columns)
 
     def held_since(self, batch: int) -> DataFrame:
         """At least every row that was current at ``batch`` or later. It needs no join, unlike ``read``."""
-        return self._scan(self._snapshot_for(batch), snapshot=True).where("_present").select(self._columns)
+        return self._scan(self._snapshot_for(batch), snapshot=True).where("_present").selectExpr(*self._columns)
 
     def replace(self, batch: int, rows: DataFrame, clearing: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the rows with their keys, and remove the other rows with ``clearing`` keys."""
@@ -123,10 +123,5 @@ class KeyedTable(BatchTable):
     def _unreplaced(self, rows: DataFrame, after: int, through: int) -> DataFrame:
         if after >= through:
             return rows
-        replaced = (
-            self._scan(after, through)
-            .groupBy(*(F.expr(f"{key} AS _{key}") for key in self._keys))
-            .agg(F.expr("max(_batch) AS _replaced_in"))
-        )
-        superseded = " AND ".join([*(f"{key} = _{key}" for key in self._keys), "_batch < _replaced_in"])
-        return lookup(rows, replaced, F.expr(superseded), "left_anti")
+        replaced = self._scan(after, through).groupBy(self._keys).agg(F.expr("max(_batch) AS _replaced_in"))
+        return lookup(rows, replaced, self._keys, "left").where("(_batch < _replaced_in) IS NOT TRUE")

@@ -40,9 +40,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="roomledger-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="roomledger-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -56,6 +55,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, so that reusing them survives lost executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into shared storage, so that reusing them survives lost executors.
+
+    Parquet rather than ``DataFrame.checkpoint``, because later joins then know the true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "checkpoint")
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,5 +1,6 @@
 """Comparing a DataFrame with a plain SQL definition that DuckDB runs over the same folder."""
 
+from datetime import date
 from math import isclose
 from pathlib import Path
 
@@ -38,3 +39,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} should be {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows should be {len(expected)}"
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The sorted rows, or some of their columns, with dates as ISO text so that expectations read easily."""
+    rows = result.select(*columns or "*").collect()
+    plain = [tuple(str(value) if isinstance(value, date) else value for value in row) for row in rows]
+    return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
