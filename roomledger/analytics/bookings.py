@@ -3,45 +3,47 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.functions.labels import IS_CANCELLED
+from roomledger.functions.labels import is_cancelled
 from roomledger.functions.rates import four_places
 from roomledger.models.staging import Estate
-from roomledger.models.tenancies import stays, with_room_label
+from roomledger.models.tenancies import stays, with_property_label
 from roomledger.operators import spans
 
 
 def cancellation_shares(estate: Estate) -> DataFrame:
-    """How many of each property name's fact rows are cancelled."""
+    """How many of each property name's fact rows are cancelled. Rooms are totalled before the join."""
     per_room = estate.tenancies.groupBy("room_id").agg(
-        F.expr("count(*) AS tenancies"), F.expr(f"count_if({IS_CANCELLED}) AS cancelled")
+        F.count("*").alias("tenancies"), F.count_if(is_cancelled()).alias("cancelled")
     )
+    tenancies, cancelled, copies = F.col("tenancies"), F.col("cancelled"), F.col("copies")
     return (
-        with_room_label(per_room, estate, "property_name")
+        with_property_label(per_room, estate, "property_name")
         .groupBy("property_name")
-        .agg(F.expr("sum(tenancies * copies) AS tenancies"), F.expr("sum(cancelled * copies) AS cancelled"))
-        .selectExpr("*", f"{four_places('cancelled / tenancies')} AS cancellation_rate")
+        .agg(F.sum(tenancies * copies).alias("tenancies"), F.sum(cancelled * copies).alias("cancelled"))
+        .withColumn("cancellation_rate", four_places(cancelled / tenancies))
     )
 
 
 def daily_traffic(estate: Estate) -> DataFrame:
-    """Per property name and day, the tenancies that arrive and depart, and the rooms that see both."""
-    arrives, departs = 1, 2
-    # Tenancies and rooms go through the same two aggregates, which makes all three distinct counts.
-    events = f"""stack(4,
-        start, {arrives}, false, id, stop, {departs}, false, id,
-        start, {arrives}, true, room_id, stop, {departs}, true, room_id
-    ) AS (date, movement, is_room, subject)"""
+    """Per property name and day, the tenancies that arrive and depart, and the rooms that see both.
+
+    Tenancies and rooms pass through the same two aggregates as *subjects*, which yields all three distinct
+    counts from one scan.
+    """
+    is_room, arrives, departs = F.col("kind") == "room_id", F.col("arrives"), F.col("departs")
     return (
-        with_room_label(stays(estate.tenancies), estate, "property_name")
-        .selectExpr("property_name", events)
+        with_property_label(stays(estate.tenancies), estate, "property_name")
+        .unpivot(["property_name", "id", "room_id"], ["start", "stop"], "edge", "date")
+        .withColumn("arrives", F.col("edge") == "start")
+        .unpivot(["property_name", "date", "arrives"], ["id", "room_id"], "kind", "subject")
         .where("subject IS NOT NULL")
-        .groupBy("property_name", "date", "is_room", "subject")
-        .agg(F.expr("bit_or(movement) AS movements"))
+        .groupBy("property_name", "date", is_room.alias("is_room"), "subject")
+        .agg(F.bool_or(arrives).alias("arrives"), F.bool_or(~arrives).alias("departs"))
         .groupBy("property_name", "date")
         .agg(
-            F.expr(f"count_if(NOT is_room AND movements & {arrives} > 0) AS arrivals"),
-            F.expr(f"count_if(NOT is_room AND movements & {departs} > 0) AS departures"),
-            F.expr(f"count_if(is_room AND movements = {arrives | departs}) AS turnovers"),
+            F.count_if(~F.col("is_room") & arrives).alias("arrivals"),
+            F.count_if(~F.col("is_room") & departs).alias("departures"),
+            F.count_if(F.col("is_room") & arrives & departs).alias("turnovers"),
         )
     )
 
@@ -50,14 +52,14 @@ def stay_lengths(estate: Estate) -> DataFrame:
     """Exact statistics of the nights per stay, by property name and year of check-in."""
     # Spark's exact median keeps a count per different value, so its state is bounded by the calendar.
     return (
-        with_room_label(stays(estate.tenancies), estate, "property_name")
-        .selectExpr("property_name", "id", "start", f"{spans.LENGTH} AS nights")
+        with_property_label(stays(estate.tenancies), estate, "property_name")
+        .select("property_name", "id", "start", spans.length().alias("nights"))
         .distinct()
-        .groupBy("property_name", F.expr("year(start) AS year"))
+        .groupBy("property_name", F.year("start").alias("year"))
         .agg(
-            F.expr("count(*) AS stays"),
-            F.expr("avg(nights) AS mean_nights"),
-            F.expr("median(nights) AS median_nights"),
-            F.expr("max(nights) AS max_nights"),
+            F.count("*").alias("stays"),
+            F.avg("nights").alias("mean_nights"),
+            F.median("nights").alias("median_nights"),
+            F.max("nights").alias("max_nights"),
         )
     )

@@ -1,97 +1,103 @@
 """The marts' room-days at other grains: by day, weekday, city and room type."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions.dates import month_label
-from roomledger.functions.masks import every_seventh_night
-from roomledger.functions.rates import OCCUPANCY_RATE
-from roomledger.models.occupancy import room_day_totals, room_months, summed_room_days
+from roomledger.functions.labels import TOTAL
+from roomledger.functions.masks import LONGEST_MONTH, every_seventh_night
+from roomledger.functions.rates import occupancy_rate, pooled_rate, summed_room_days
+from roomledger.models.occupancy import estate_masks, room_day_totals
 from roomledger.models.staging import Estate
 
 
-def _totals_by_part(masks: DataFrame, label: str, parts: list[int]) -> DataFrame:
-    """Room-days per ``label``, month and ``part``, the position of a mask in ``parts``.
+def _totals_by_part(estate: Estate, label: str, parts: Sequence[int]) -> DataFrame:
+    """Room-days per ``label`` and part of each month. ``date`` is the part's first day.
 
-    The parts are summed side by side and only then turned into rows, so no room-day is ever a row.
+    ``parts`` are masks, of which the n-th starts on the n-th day. They are summed side by side and only
+    then turned into rows, so no room-day is ever a row of its own.
     """
 
-    def totals(mask: str) -> str:
-        return f"array({', '.join(f'sum(bit_count({mask} & {part}) * copies)' for part in parts)}) AS {mask}"
+    def totals(mask: str) -> Column:
+        return F.array(*(F.expr(f"sum(bit_count({mask} & {part}) * copies)") for part in parts)).alias(mask)
 
     return (
-        masks.groupBy(label, "month")
-        .agg(F.expr(totals("available")), F.expr(totals("occupied")))
-        .selectExpr("*", "posexplode(available) AS (part, available_room_days)")
+        estate_masks(estate, label)
+        .groupBy(label, "month")
+        .agg(totals("available"), totals("occupied"))
+        .select("*", F.posexplode("available").alias("part", "available_room_days"))
         .where("available_room_days > 0")
-        .selectExpr(label, "month", "part", "available_room_days", "occupied[part] AS occupied_room_days")
+        .select(
+            label,
+            F.date_add("month", "part").alias("date"),
+            "available_room_days",
+            F.get("occupied", "part").alias("occupied_room_days"),
+        )
     )
 
 
 def occupancy_by_day(estate: Estate) -> DataFrame:
     """Each property name's occupancy on each day with availability, and over the four weeks up to it."""
-    single_nights = [1 << night for night in range(31)]
-    four_weeks = "OVER (PARTITION BY property_name ORDER BY date RANGE BETWEEN 27 PRECEDING AND CURRENT ROW)"
-    return (
-        _totals_by_part(room_months(estate, "property_name"), "property_name", single_nights)
-        .selectExpr("*", "month + part AS date")
-        .selectExpr(
-            "property_name",
-            "date",
-            "available_room_days AS available_rooms",
-            "occupied_room_days AS occupied_rooms",
-            f"{OCCUPANCY_RATE} AS occupancy_rate",
-            f"sum(occupied_room_days) {four_weeks} / sum(available_room_days) {four_weeks} AS rate_28d",
-        )
+    single_nights = [1 << night for night in range(LONGEST_MONTH)]
+    days = _totals_by_part(estate, "property_name", single_nights).withColumn("day", F.unix_date("date"))
+    four_weeks = Window.partitionBy("property_name").orderBy("day").rangeBetween(-27, Window.currentRow)
+    return days.select(
+        "property_name",
+        "date",
+        F.col("available_room_days").alias("available_rooms"),
+        F.col("occupied_room_days").alias("occupied_rooms"),
+        occupancy_rate().alias("occupancy_rate"),
+        pooled_rate(four_weeks).alias("rate_28d"),
     )
 
 
 def occupancy_by_weekday(estate: Estate) -> DataFrame:
     """Occupancy per city, year and weekday on which the night begins, from Monday as 1."""
-    same_weekday = [every_seventh_night(first) for first in range(7)]
+    weekdays = [every_seventh_night(first) for first in range(7)]
     return (
-        _totals_by_part(room_months(estate, "property_city"), "property_city", same_weekday)
-        .groupBy("property_city", F.expr("year(month) AS year"), F.expr("weekday(month + part) + 1 AS weekday"))
+        _totals_by_part(estate, "property_city", weekdays)
+        .groupBy("property_city", F.year("date").alias("year"), (F.weekday("date") + 1).alias("weekday"))
         .agg(*summed_room_days())
-        .selectExpr("*", f"{OCCUPANCY_RATE} AS occupancy_rate")
+        .withColumn("occupancy_rate", occupancy_rate())
     )
 
 
 def occupancy_subtotals(estate: Estate) -> DataFrame:
-    """Occupancy by city, room type and month and by every subset of them; 'all' marks a total."""
-    labels = ("property_city", "room_type")
-    dimensions = (*labels, "month_label")
+    """Occupancy by city, room type and month, and by every subset of the three."""
+    labels = ["property_city", "room_type"]
+    dimensions = [*labels, "month_label"]
     # A cube multiplies its input by eight, so it is given the finest totals rather than the masks.
     return (
-        room_day_totals(room_months(estate, *labels), *labels, "month")
-        .selectExpr("*", f"{month_label('month')} AS month_label")
-        .cube(*dimensions)
+        room_day_totals(estate_masks(estate, *labels), *labels, "month")
+        .withColumn("month_label", month_label("month"))
+        .cube(dimensions)
         .agg(*summed_room_days())
         .where("available_room_days > 0")
-        .fillna("all", dimensions)
-        .selectExpr("*", f"{OCCUPANCY_RATE} AS occupancy_rate")
+        .fillna(TOTAL, dimensions)
+        .withColumn("occupancy_rate", occupancy_rate())
     )
 
 
 def city_leaders(estate: Estate, places: int = 3) -> DataFrame:
     """The best-occupied property names of each city and month, beside the rate of the whole city."""
-    labels = ("property_city", "property_name")
-    totals = room_day_totals(room_months(estate, *labels), *labels, "month")
-    cities = totals.groupBy("property_city", "month").agg(
-        F.expr("sum(occupied_room_days) / sum(available_room_days) AS city_rate")
-    )
+    city_month = ["property_city", "month"]
+    masks = estate_masks(estate, "property_city", "property_name")
+    totals = room_day_totals(masks, *city_month, "property_name")
+    cities = totals.groupBy(city_month).agg(pooled_rate().alias("city_rate"))
     # With the city's rate kept out of this window, Spark cuts each task to its top rows before shuffling.
-    place = """row_number() OVER (PARTITION BY property_city, month
-        ORDER BY occupancy_rate DESC, available_room_days DESC, property_name) AS place"""
+    ranking = Window.partitionBy(city_month).orderBy(
+        F.desc("occupancy_rate"), F.desc("available_room_days"), "property_name"
+    )
     return (
-        totals.selectExpr("*", f"{OCCUPANCY_RATE} AS occupancy_rate")
-        .selectExpr("*", place)
-        .where(f"place <= {places}")
-        .join(cities, ["property_city", "month"])
-        .selectExpr(
-            "property_city",
-            "month",
-            "CAST(place AS BIGINT) AS place",
+        totals.withColumn("occupancy_rate", occupancy_rate())
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .join(cities, city_month)
+        .select(
+            *city_month,
+            F.col("place").cast("long"),
             "property_name",
             "available_room_days",
             "occupancy_rate",

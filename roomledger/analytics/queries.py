@@ -1,4 +1,4 @@
-"""The analyses over a folder of raw tables."""
+"""The analyses over a data folder."""
 
 from datetime import date
 
@@ -8,96 +8,151 @@ from roomledger.analytics import bookings, breakdowns, tenants, timelines, trend
 from roomledger.entities import PROPERTIES, ROOMS, TENANCIES
 from roomledger.models.occupancy import monthly_occupancy
 from roomledger.models.staging import read_estate, read_staged
-from roomledger.sources.folders import checkpointed
+from roomledger.sources.scratch import checkpointed
 
 
-def occupancy_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data behind the occupancy-over-time chart: one line for each of the five largest properties."""
-    return trends.chart_series(checkpointed(monthly_occupancy(read_estate(spark, data_dir))))
+def occupancy_chart_series(spark: SparkSession, data_dir: str, series: int = 5) -> DataFrame:
+    """The data behind the occupancy-over-time chart: one line for each of the five largest properties.
+
+    One row per month of the mart, with a name and a rate column for each line. Size is all-time available
+    room-days. A rate is null where the property has no availability, so that the line breaks there.
+    """
+    return trends.chart_series(checkpointed(monthly_occupancy(read_estate(spark, data_dir))), series)
 
 
 def occupancy_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each property's monthly rate against last month, last year and its trailing twelve months."""
+    """Each property's monthly rate against last month, last year and its trailing twelve months.
+
+    One row per row of the monthly mart, unrounded. A comparison is null if that month has no row.
+    """
     return trends.monthly_trends(monthly_occupancy(read_estate(spark, data_dir)))
 
 
 def daily_property_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each property's occupancy day by day, with a four-week rate that smooths out the weekly pattern."""
+    """Each property's occupancy day by day, with a four-week rate that smooths out the weekly pattern.
+
+    One row per property name and day with availability. The counts add up to the monthly mart's.
+    """
     return breakdowns.occupancy_by_day(read_estate(spark, data_dir))
 
 
 def weekday_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which nights of the week fill, per city and year."""
+    """Which nights of the week fill, per city and year, as a guide to pricing. Monday is weekday 1."""
     return breakdowns.occupancy_by_weekday(read_estate(spark, data_dir))
 
 
 def occupancy_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occupancy by city, room type and month with all subtotals, so that a dashboard can drill down."""
+    """Occupancy by city, room type and month with all subtotals, so that a dashboard can drill down.
+
+    A column that is summed over holds 'all'.
+    """
     return breakdowns.occupancy_subtotals(read_estate(spark, data_dir))
 
 
-def city_month_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's three fullest properties in each month, against the city as a whole."""
-    return breakdowns.city_leaders(read_estate(spark, data_dir))
+def city_month_leaders(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+    """Each city's three fullest properties in each month, against the city as a whole.
+
+    Of two equally full properties the larger ranks first, then the first by name.
+    """
+    return breakdowns.city_leaders(read_estate(spark, data_dir), places)
 
 
 def room_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each room's available days as alternating occupied and vacant spells."""
+    """Each room's available days as alternating occupied and vacant spells.
+
+    Stays that overlap or follow back to back form one spell, and a day without availability ends one.
+    """
     return timelines.spell_report(read_estate(spark, data_dir))
 
 
 def room_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each room has been used and its longest vacancy, to find the ones that stand empty."""
+    """How much each room has been used and its longest vacancy, to find the ones that stand empty.
+
+    One row per room id that is ever available. Future days of the lease count as vacant unless booked.
+    """
     return timelines.utilisation(read_estate(spark, data_dir))
 
 
 def time_to_relet(spark: SparkSession, data_dir: str, loaded_on: date = date(2025, 12, 31)) -> DataFrame:
-    """The chance that a vacated room is still empty after so many days, as known on the day of the load."""
+    """The chance that a vacated room is still empty after so many days, as known on the day of the load.
+
+    One survival curve per quarter of the year in which the vacancy began, with a row for each length.
+    """
     return timelines.vacancy_survival(read_estate(spark, data_dir), loaded_on)
 
 
 def bookable_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What can still be sold: rooms free for a night, a week or a month from each day, by city and type."""
+    """What can still be sold: rooms free for a night, a week or a month from each day.
+
+    One row per city, room type and day. A room counts only if it stays available for all of those nights.
+    """
     return timelines.free_rooms(read_estate(spark, data_dir))
 
 
 def room_supply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each city's stock of rooms grows and shrinks and why, coming lease expiries included."""
+    """How each city's stock of rooms grows and shrinks and why, coming lease expiries included.
+
+    One row per city and month in which a room opens or closes. A room closes on its first day without
+    availability, because the lease ended, the property was deleted or the room was.
+    """
     rooms = read_staged(spark, data_dir, ROOMS)
     return timelines.supply_changes(rooms, read_staged(spark, data_dir, PROPERTIES))
 
 
 def cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each property's bookings that were cancelled."""
+    """The share of each property's bookings that were cancelled, to four places.
+
+    It counts the rows of the fact table as they are. UNKNOWN collects those without a named property.
+    """
     return bookings.cancellation_shares(read_estate(spark, data_dir))
 
 
 def arrivals_departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each property's daily check-ins, check-outs and same-day turnovers, for planning housekeeping."""
+    """Each property's daily check-ins, check-outs and turnovers, for planning housekeeping.
+
+    A turnover is a room with a check-out and a check-in on the same day. Repeated rows count once.
+    """
     return bookings.daily_traffic(read_estate(spark, data_dir))
 
 
 def stay_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact mean, median and longest stay per property and year."""
+    """The exact mean, median and longest stay per property and year of check-in.
+
+    Stays count as booked, not cut to the lease, and repeated rows count once.
+    """
     return bookings.stay_lengths(read_estate(spark, data_dir))
 
 
 def tenant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A tenant dimension derived from the bookings."""
+    """A tenant dimension derived from the bookings, since the application exports none.
+
+    ``nights_housed`` counts a night once however many rooms the tenant holds, and ``peak_tenancies``, the
+    most held at once, tells agencies from individuals.
+    """
     return tenants.tenant_dimension(read_staged(spark, data_dir, TENANCIES))
 
 
 def tenant_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's new tenants are housed in each month after it."""
+    """How many of each month's new tenants are housed in each month after it.
+
+    One row per cohort and number of months since. A tenant who leaves and comes back counts again.
+    """
     tenancies = read_staged(spark, data_dir, TENANCIES)
     return tenants.cohort_retention(tenancies, read_staged(spark, data_dir, PROPERTIES))
 
 
 def tenant_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flows of tenants from one property to the next."""
+    """The flows of tenants from one property to the next, with the mean gap between the two stays.
+
+    A move is two successive stays of a tenant that don't overlap and are under different property names.
+    """
     return tenants.moves_between_properties(read_estate(spark, data_dir))
 
 
 def residence_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long tenants really stay, once renewals and same-day room changes are joined up."""
+    """How long tenants really stay, once renewals and same-day room changes are joined up.
+
+    One row per set of at least two stays of a tenant that are linked, directly or not, by one checking in
+    on the day that another checks out. Merely overlapping is no link.
+    """
     return tenants.linked_stays(read_staged(spark, data_dir, TENANCIES))

@@ -1,46 +1,43 @@
 """What the bookings say about tenants, of whom the application keeps no table.
 
-An agency can hold a large share of all bookings. Every job here reduces a tenant to days, months or
-date ranges in a combinable aggregate before it looks at that tenant in one place.
+An agency can hold a large share of all bookings. Every job here reduces a tenant to days, months or date
+ranges, in an aggregate that combines on the map side, before it looks at that tenant in one place.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions.dates import month_number
-from roomledger.functions.labels import IS_CANCELLED
+from roomledger.functions.labels import is_cancelled
 from roomledger.models.calendar import calendar_bounds
 from roomledger.models.staging import Estate
-from roomledger.models.tenancies import stays, with_room_label
+from roomledger.models.tenancies import tenant_stays, with_property_label
 from roomledger.operators import spans
 from roomledger.operators.groups import scan_groups
 
 
-def _tenant_stays(tenancies: DataFrame) -> DataFrame:
-    return stays(tenancies).where("tenant_id IS NOT NULL")
-
-
 def tenant_dimension(tenancies: DataFrame) -> DataFrame:
     """One row per tenant: bookings, cancellations, nights housed and the most stays held at once."""
     bookings = (
         tenancies.where("tenant_id IS NOT NULL")
         .groupBy("tenant_id", "id")
-        .agg(F.expr(f"any({IS_CANCELLED}) AS cancelled"))
+        .agg(F.bool_or(is_cancelled()).alias("cancelled"))
         .groupBy("tenant_id")
-        .agg(F.expr("count(*) AS tenancies"), F.expr("count_if(cancelled) AS cancelled"))
+        .agg(F.count("*").alias("tenancies"), F.count_if("cancelled").alias("cancelled"))
     )
-    held = spans.without_overlap(_tenant_stays(tenancies), "tenant_id", "id")
+    held = spans.without_overlap(tenant_stays(tenancies), "tenant_id", "id")
     housing = (
-        spans.levels(held, ["tenant_id"], depth="1")
+        spans.levels(held, ["tenant_id"], depth=F.lit(1))
         .where("depth > 0")
         .groupBy("tenant_id")
         .agg(
-            F.expr("min(start) AS first_check_in"),
-            F.expr("max(stop) AS last_check_out"),
-            F.expr(f"sum({spans.LENGTH}) AS nights_housed"),
-            F.expr("max(depth) AS peak_tenancies"),
+            F.min("start").alias("first_check_in"),
+            F.max("stop").alias("last_check_out"),
+            F.sum(spans.length()).alias("nights_housed"),
+            F.max("depth").alias("peak_tenancies"),
         )
     )
     return bookings.join(housing, "tenant_id", "left").fillna(0, ["nights_housed", "peak_tenancies"])
@@ -48,15 +45,16 @@ def tenant_dimension(tenancies: DataFrame) -> DataFrame:
 
 def cohort_retention(tenancies: DataFrame, properties: DataFrame) -> DataFrame:
     """Of the tenants first housed in each month of the calendar, the share housed in each later month."""
-    in_calendar = spans.clip(_tenant_stays(tenancies), calendar_bounds(properties))
-    months_since = f"CAST({month_number('month')} - {month_number('cohort_month')} AS BIGINT) AS months_since"
+    in_calendar = spans.clip(tenant_stays(tenancies), calendar_bounds(properties))
+    months_since = (month_number("month") - month_number("cohort_month")).cast("long")
     return (
         spans.covered_nights(in_calendar, "tenant_id")
-        .selectExpr("month", "min(month) OVER (PARTITION BY tenant_id) AS cohort_month")
-        .groupBy("cohort_month", F.expr(months_since))
-        .agg(F.expr("count(*) AS tenants"))
-        .selectExpr("*", "max(tenants) OVER (PARTITION BY cohort_month) AS cohort_size")
-        .selectExpr("*", "tenants / cohort_size AS retention")
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("tenant_id")))
+        .groupBy("cohort_month", months_since.alias("months_since"))
+        .agg(F.count("*").alias("tenants"))
+        # The whole cohort is present in its first month, so no later month has more.
+        .withColumn("cohort_size", F.max("tenants").over(Window.partitionBy("cohort_month")))
+        .withColumn("retention", F.col("tenants") / F.col("cohort_size"))
     )
 
 
@@ -64,36 +62,34 @@ def moves_between_properties(estate: Estate) -> DataFrame:
     """How often a tenant's next stay is in another property, and how many days pass in between."""
     # Stays that check in on the same day overlap, so a move can only lead from the last stay of one
     # check-in day to the first stay of the next.
-    ends = (
-        with_room_label(_tenant_stays(estate.tenancies), estate, "property_name")
+    stay = F.struct("stop", "id", "property_name")
+    check_in_days = (
+        with_property_label(tenant_stays(estate.tenancies), estate, "property_name")
         .groupBy("tenant_id", "start")
-        .agg(
-            F.expr("min(struct(stop, id, property_name)) AS first_stay"),
-            F.expr("max(struct(stop, id, property_name)) AS last_stay"),
-        )
+        .agg(F.min(stay)["property_name"].alias("to_property"), F.max(stay).alias("last_stay"))
     )
-    timeline = "OVER (PARTITION BY tenant_id ORDER BY start)"
+    timeline = spans.timeline("tenant_id")
     return (
-        ends.selectExpr(
-            "tenant_id",
-            f"lag(last_stay.property_name) {timeline} AS from_property",
-            "first_stay.property_name AS to_property",
-            f"datediff(start, lag(last_stay.stop) {timeline}) AS gap_days",
+        check_in_days.withColumns(
+            {
+                "from_property": F.lag("last_stay.property_name").over(timeline),
+                "gap_days": F.datediff("start", F.lag("last_stay.stop").over(timeline)),
+            }
         )
         .where("from_property <> to_property AND gap_days >= 0")
         .groupBy("from_property", "to_property")
         .agg(
-            F.expr("count(*) AS moves"),
-            F.expr("count(DISTINCT tenant_id) AS tenants"),
-            F.expr("avg(gap_days) AS mean_gap_days"),
+            F.count("*").alias("moves"),
+            F.count_distinct("tenant_id").alias("tenants"),
+            F.avg("gap_days").alias("mean_gap_days"),
         )
     )
 
 
 def _link_ranges(ranges: Iterable[tuple]) -> Iterator[tuple]:
-    """Union-find over one tenant's date ranges, yielding each set of at least two linked stays.
+    """Union-find over one tenant's date ranges, yielding each set of linked stays.
 
-    The nodes are the handover days, on which one range stops and another starts.
+    The nodes are the *handover* days, on which one range stops and another starts.
     """
     ranges = list(ranges)
     handovers = {start for start, *_ in ranges} & {stop for _, stop, *_ in ranges}
@@ -106,12 +102,12 @@ def _link_ranges(ranges: Iterable[tuple]) -> Iterator[tuple]:
         return day
 
     for start, stop, *_ in ranges:
-        if start in parent and stop in parent:
+        if start in handovers and stop in handovers:
             parent[root(stop)] = root(start)
-    chains: dict[int, list[tuple]] = {}
-    for start, stop, *rest in ranges:
-        if start in parent or stop in parent:
-            chains.setdefault(root(start if start in parent else stop), []).append((start, stop, *rest))
+    chains = defaultdict(list)
+    for start, stop, size, first_id in ranges:
+        if start in handovers or stop in handovers:
+            chains[root(start if start in handovers else stop)].append((start, stop, size, first_id))
     for members in chains.values():
         starts, stops, sizes, first_ids = zip(*members)
         yield min(starts), max(stops), sum(sizes), min(first_ids)
@@ -121,23 +117,23 @@ def linked_stays(tenancies: DataFrame) -> DataFrame:
     """Chains of a tenant's stays in which one checks in on the day that another checks out."""
     # Stays with the same dates have the same links, so one row per date range stands for them all.
     ranges = (
-        _tenant_stays(tenancies)
+        tenant_stays(tenancies)
         .groupBy("tenant_id", "start", "stop")
-        .agg(F.expr("count(DISTINCT id) AS stays"), F.expr("min(id) AS first_id"))
+        .agg(F.count_distinct("id").alias("stays"), F.min("id").alias("first_id"))
     )
     chains = scan_groups(
-        ranges,
+        spans.clusters(ranges, "tenant_id", touching=True).where("NOT alone"),
         keys=["tenant_id"],
         order=["start"],
-        values=["unix_date(start)", "unix_date(stop)", "stays", "first_id"],
+        values=["start", "stop", "stays", "first_id"],
         solve=_link_ranges,
-        results="start INT, stop INT, stays BIGINT, first_tenancy_id STRING",
+        results="start DATE, stop DATE, stays BIGINT, first_tenancy_id STRING",
     )
-    return chains.selectExpr(
+    return chains.select(
         "tenant_id",
         "first_tenancy_id",
-        "date_from_unix_date(start) AS first_check_in",
-        "date_from_unix_date(stop) AS last_check_out",
-        "CAST(stop - start AS BIGINT) AS nights",
+        F.col("start").alias("first_check_in"),
+        F.col("stop").alias("last_check_out"),
+        spans.length().alias("nights"),
         "stays",
     )

@@ -1,109 +1,105 @@
-"""Each room's life as occupied and vacant spells, and what follows from them.
+"""What follows from the rooms' spells: utilisation, time to relet and what can still be sold."""
 
-Here a room is its id: it is available when any of its rows is, and repeated rows don't multiply it.
-"""
-
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomledger.functions.dates import month_of
 from roomledger.models.rooms import room_windows
+from roomledger.models.spells import estate_spells, spells_of
 from roomledger.models.staging import Estate
 from roomledger.models.tenancies import room_stays
 from roomledger.operators import spans
 
-
-def spells_of(windows: DataFrame, stays: DataFrame) -> DataFrame:
-    """Cut each room's ``windows`` into the longest spans that are all ``occupied`` by ``stays``, or all not."""
-    claims = windows.selectExpr("room_id", "start", "stop", "0 AS is_stay").union(
-        stays.selectExpr("room_id", "start", "stop", "1")
-    )
-    pieces = spans.levels(claims, ["room_id"], windows="1 - is_stay", stays="is_stay")
-    lettable = pieces.where("windows > 0").selectExpr("*", "stays > 0 AS occupied")
-    return spans.runs(lettable, ["room_id"], alike=["occupied"])
-
-
-def _spells(estate: Estate) -> DataFrame:
-    return spells_of(room_windows(estate.rooms, estate.properties), room_stays(estate.tenancies))
+# The inventory's columns, and how many nights in a row a room must be free to count in each.
+_NIGHTS_FREE = {"available_rooms": 0, "free_1_night": 1, "free_7_nights": 7, "free_30_nights": 30}
 
 
 def spell_report(estate: Estate) -> DataFrame:
     """Every room's spells, each with its first and last day."""
-    return _spells(estate).selectExpr(
+    return estate_spells(estate).select(
         "room_id",
-        "start AS first_day",
-        "stop - 1 AS last_day",
-        "IF(occupied, 'occupied', 'vacant') AS state",
-        f"{spans.LENGTH} AS days",
+        F.col("start").alias("first_day"),
+        spans.last_day().alias("last_day"),
+        F.when(F.col("occupied"), "occupied").otherwise("vacant").alias("state"),
+        spans.length().alias("days"),
     )
 
 
 def utilisation(estate: Estate) -> DataFrame:
     """Each room's all-time occupancy, last occupied night and longest vacancy."""
+    occupied, days = F.col("occupied"), spans.length()
+    available_days, occupied_days = F.sum(days), F.sum(F.when(occupied, days).otherwise(0))
     return (
-        _spells(estate)
-        .selectExpr("*", f"{spans.LENGTH} AS days")
+        estate_spells(estate)
         .groupBy("room_id")
         .agg(
-            F.expr("sum(days) AS available_days"),
-            F.expr("sum(IF(occupied, days, 0)) AS occupied_days"),
-            F.expr("sum(IF(occupied, days, 0)) / sum(days) AS occupancy_rate"),
-            F.expr("max(IF(occupied, stop - 1, NULL)) AS last_occupied_night"),
-            F.expr("max(IF(occupied, 0, days)) AS longest_vacancy_days"),
+            available_days.alias("available_days"),
+            occupied_days.alias("occupied_days"),
+            (occupied_days / available_days).alias("occupancy_rate"),
+            F.max(F.when(occupied, spans.last_day())).alias("last_occupied_night"),
+            F.max(F.when(occupied, 0).otherwise(days)).alias("longest_vacancy_days"),
         )
     )
 
 
+def _vacancies(spells: DataFrame) -> DataFrame:
+    """The vacant spells that follow a stay. One is ``relet`` if it also ends with a stay."""
+    timeline = spans.timeline("room_id")
+    # Spells that touch always differ in state, so a neighbour that touches a vacancy is occupied.
+    neighbours = {
+        "vacated": F.lag("stop").over(timeline) == F.col("start"),
+        "relet": F.lead("start").over(timeline).eqNullSafe(F.col("stop")),
+    }
+    return spells.withColumns(neighbours).where("vacated AND NOT occupied")
+
+
 def vacancy_survival(estate: Estate, observed_through: date) -> DataFrame:
     """Kaplan-Meier curves of how long a vacated room stays empty, by the quarter in which it emptied.
 
-    A vacancy that ends with the room's availability, or is still open on ``observed_through``, is
-    censored: it was at risk for that long, but was not relet.
+    A vacancy that ends with the room's availability, or is still open on ``observed_through``, is censored:
+    it was at risk for that long, but was not relet.
     """
-    timeline = "OVER (PARTITION BY room_id ORDER BY start)"
-    # Spells that touch always differ in state, so a neighbour that touches a vacancy is a stay.
-    vacancies = (
-        _spells(estate)
-        .where(f"start <= DATE '{observed_through}'")
-        .withColumn("stop", F.expr(f"least(stop, DATE '{observed_through}' + 1)"))
-        .selectExpr("*", f"lag(stop) {timeline} = start AS vacated", f"lead(start) {timeline} <=> stop AS relet")
-        .where("vacated AND NOT occupied")
-    )
-    at_least_as_long = Window.partitionBy("start_quarter").orderBy(F.desc("days"))
-    so_far = Window.partitionBy("start_quarter").orderBy("days")
+    horizon = F.lit(observed_through + timedelta(days=1))
+    observed = estate_spells(estate).withColumn("stop", F.least("stop", horizon)).where("start < stop")
+    relet, censored, quarter = F.col("relet"), F.col("censored"), Window.partitionBy("start_quarter")
     return (
-        vacancies.groupBy(F.expr("quarter(start) AS start_quarter"), F.expr(f"{spans.LENGTH} AS days"))
-        .agg(F.expr("count_if(relet) AS relet"), F.expr("count_if(NOT relet) AS censored"))
-        .withColumn("at_risk", F.expr("sum(relet + censored)").over(at_least_as_long))
-        .withColumn("still_vacant", F.product(F.expr("1 - relet / at_risk")).over(so_far))
+        _vacancies(observed)
+        .groupBy(F.quarter("start").alias("start_quarter"), spans.length().alias("days"))
+        .agg(F.count_if(relet).alias("relet"), F.count_if(~relet).alias("censored"))
+        .withColumn("at_risk", F.sum(relet + censored).over(quarter.orderBy(F.desc("days"))))
+        .withColumn("still_vacant", F.product(1 - relet / F.col("at_risk")).over(quarter.orderBy("days")))
         .select("start_quarter", "days", "at_risk", "relet", "censored", "still_vacant")
     )
 
 
 def free_rooms(estate: Estate) -> DataFrame:
     """Per city, room type and day, the rooms available and those free for 1, 7 and 30 nights from then."""
-    labels = ("property_city", "room_type")
-    horizons = {"free_1_night": 1, "free_7_nights": 7, "free_30_nights": 30}
-    listed = spans.without_overlap(room_windows(estate.rooms, estate.properties), "room_id", *labels)
-    vacant = _spells(estate).where("NOT occupied").selectExpr("room_id", "start AS emptied", "stop AS filled")
+    labels = ["property_city", "room_type"]
+    windows = room_windows(estate.rooms, estate.properties, *labels)
+    listings = spans.without_overlap(windows, "room_id", *labels)
+    vacancies = (
+        spells_of(windows, room_stays(estate.tenancies))
+        .where("NOT occupied")
+        .select("room_id", F.col("start").alias("emptied"), F.col("stop").alias("filled"))
+    )
     # A vacancy offers n nights from each of its days but the last n - 1.
+    nights = F.col("nights")
     offers = (
-        vacant.join(listed, "room_id")
-        .selectExpr("*", f"explode(array{tuple(horizons.values())}) AS nights")
-        .selectExpr(
-            *labels, "nights", "greatest(start, emptied) AS start", "least(stop, filled - nights + 1) AS stop"
-        )
+        vacancies.join(listings, "room_id")
+        .withColumn("nights", F.explode(F.lit([free for free in _NIGHTS_FREE.values() if free])))
+        .withColumn("start", F.greatest("start", "emptied"))
+        .withColumn("stop", F.least("stop", F.date_sub("filled", nights - 1)))
         .where("start < stop")
     )
-    counted = {"available_rooms": 0} | horizons
     counts = spans.levels(
-        offers.union(listed.selectExpr(*labels, "0", "start", "stop")),
+        offers.unionByName(listings.withColumn("nights", F.lit(0)), allowMissingColumns=True),
         labels,
-        **{name: f"int(nights = {nights})" for name, nights in counted.items()},
+        **{name: (nights == free).cast("int") for name, free in _NIGHTS_FREE.items()},
     )
-    days = spans.by_day(counts.where("available_rooms > 0"), *labels, *counted)
-    return days.select(*labels, "date", *counted)
+    days = spans.by_day(counts.where("available_rooms > 0"), *labels, *_NIGHTS_FREE)
+    return days.select(*labels, "date", *_NIGHTS_FREE)
 
 
 def supply_changes(rooms: DataFrame, properties: DataFrame) -> DataFrame:
@@ -111,17 +107,22 @@ def supply_changes(rooms: DataFrame, properties: DataFrame) -> DataFrame:
 
     Unlike the spells, this counts repeated rows, as the marts do.
     """
-    events = ("opened", "lease_ended", "property_deleted", "room_deleted")
-    cause = """CASE stop
-        WHEN lease_end_date + 1 THEN 'lease_ended'
-        WHEN property_deleted_at THEN 'property_deleted'
-        ELSE 'room_deleted'
-    END"""
-    open_rooms = f"sum({' - '.join(events)}) OVER (PARTITION BY property_city ORDER BY month) AS open_rooms"
+    closes = F.col("stop")
+    cause = (
+        F.when(closes > F.col("lease_end_date"), "lease_ended")
+        .when(closes == F.col("property_deleted_at"), "property_deleted")
+        .otherwise("room_deleted")
+    )
+    event = F.when(F.col("edge") == "start", "opened").otherwise(F.col("cause"))
+    gained = F.col("opened") - F.col("lease_ended") - F.col("property_deleted") - F.col("room_deleted")
     return (
-        room_windows(rooms, properties)
-        .selectExpr("property_city", "copies", f"stack(2, start, 'opened', stop, {cause}) AS (day, event)")
-        .groupBy("property_city", F.expr("trunc(day, 'month') AS month"))
-        .agg(*(F.expr(f"sum(IF(event = '{event}', copies, 0)) AS {event}") for event in events))
-        .selectExpr("*", open_rooms)
+        room_windows(rooms, properties, "property_city", "lease_end_date", "property_deleted_at")
+        .withColumn("cause", cause)
+        .unpivot(["property_city", "copies", "cause"], ["start", "stop"], "edge", "day")
+        .withColumns({"event": event, "month": month_of("day")})
+        .groupBy("property_city", "month")
+        .pivot("event", ["opened", "lease_ended", "property_deleted", "room_deleted"])
+        .sum("copies")
+        .fillna(0)
+        .withColumn("open_rooms", F.sum(gained).over(Window.partitionBy("property_city").orderBy("month")))
     )

@@ -1,10 +1,10 @@
 """Time series read off the monthly occupancy mart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions.dates import month_number
-from roomledger.functions.rates import OCCUPANCY_RATE
+from roomledger.functions.rates import occupancy_rate, pooled_rate
 
 
 def chart_series(monthly: DataFrame, series: int = 5) -> DataFrame:
@@ -12,20 +12,14 @@ def chart_series(monthly: DataFrame, series: int = 5) -> DataFrame:
 
     ``monthly`` is read twice, so it should be a stored table.
     """
-    largest = (
-        monthly.groupBy("property_name")
-        .agg(F.expr("-sum(available_room_days) AS rank"))
-        .orderBy("rank", "property_name")
-        .limit(series)
-        .selectExpr("sort_array(collect_list(struct(rank, property_name))).property_name")
-    )
+    sizes = monthly.groupBy("property_name").agg(F.sum("available_room_days").alias("room_days"))
+    largest = sizes.orderBy(F.desc("room_days"), "property_name").take(series)
+    names = [row.property_name for row in largest] + [None] * (series - len(largest))
     columns = []
-    for place in range(1, series + 1):
-        name = f"get(names, {place - 1})"
-        columns.append(f"{name} AS name_{place}")
-        columns.append(f"max(occupancy_rate) FILTER (WHERE property_name = {name}) AS rate_{place}")
-    wide = monthly.withColumn("names", largest.scalar()).groupBy("month", "names").agg(*map(F.expr, columns))
-    return wide.drop("names").orderBy("month")
+    for place, name in enumerate(names, start=1):
+        rate = F.max(F.when(F.col("property_name") == name, F.col("occupancy_rate")))
+        columns += [F.lit(name).cast("string").alias(f"name_{place}"), rate.alias(f"rate_{place}")]
+    return monthly.groupBy("month").agg(*columns).orderBy("month")
 
 
 def monthly_trends(monthly: DataFrame) -> DataFrame:
@@ -33,20 +27,14 @@ def monthly_trends(monthly: DataFrame) -> DataFrame:
 
     Frames are measured in calendar months, so after a gap an older row never stands in.
     """
-
-    def over(furthest: int, nearest: int) -> str:
-        return f"""OVER (PARTITION BY property_name ORDER BY month_number
-            RANGE BETWEEN {furthest} PRECEDING AND {nearest} PRECEDING)"""
-
-    def rate(frame: str) -> str:
-        return f"sum(occupied_room_days) {frame} / sum(available_room_days) {frame}"
-
-    return monthly.selectExpr("*", f"{month_number('month')} AS month_number").selectExpr(
+    months = Window.partitionBy("property_name").orderBy("month_number")
+    trailing_year = months.rangeBetween(-11, Window.currentRow)
+    return monthly.withColumn("month_number", month_number("month")).select(
         "property_name",
         "month",
-        f"{OCCUPANCY_RATE} AS occupancy_rate",
-        f"{rate(over(1, 1))} AS previous_month_rate",
-        f"{rate(over(12, 12))} AS previous_year_rate",
-        f"{rate(over(11, 0))} AS trailing_12m_rate",
-        f"count(*) {over(11, 0)} AS trailing_months",
+        occupancy_rate().alias("occupancy_rate"),
+        pooled_rate(months.rangeBetween(-1, -1)).alias("previous_month_rate"),
+        pooled_rate(months.rangeBetween(-12, -12)).alias("previous_year_rate"),
+        pooled_rate(trailing_year).alias("trailing_12m_rate"),
+        F.count("*").over(trailing_year).alias("trailing_months"),
     )

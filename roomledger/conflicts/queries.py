@@ -1,4 +1,4 @@
-"""Double-booking casework over a folder of raw tables."""
+"""Double-booking casework over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,15 +9,25 @@ from roomledger.models.tenancies import room_stays
 
 
 def conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Double bookings grouped into cases, so that stays which clash in a chain are handled together."""
+    """Double bookings grouped into cases, so that stays which clash in a chain are handled together.
+
+    One row per room and case, with its first check-in, its last check-out and its number of tenancies.
+    """
     return resolution.conflict_cases(room_stays(read_staged(spark, data_dir, TENANCIES)))
 
 
 def resolve_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stays that lose their room when the booking that was settled first always wins."""
+    """The stays that lose their room when the booking that was settled first always wins.
+
+    One row per displaced stay, with the kept stay that blocks it. A displaced stay blocks no other.
+    """
     return resolution.displacement_report(room_stays(read_staged(spark, data_dir, TENANCIES)))
 
 
 def relocate_displaced_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A free room in the same property for each stay that lost its own, wherever one is left."""
+    """A free room in the same property for each stay that lost its own.
+
+    One row per displaced stay. Stays are never split or shifted, and ``new_room_id`` is null only if no
+    room is left for all of the nights. The same data always gives the same assignment.
+    """
     return relocation.relocations(read_estate(spark, data_dir))

@@ -1,41 +1,44 @@
-"""Moving displaced stays into the free gaps of other rooms in the same property.
+"""Moving displaced stays into the *gaps* of other rooms in the same property.
 
-Packing is sequential, but it doesn't need the rows: stays with the same dates are interchangeable,
-and so are gaps. A property is therefore packed as *lots*, date ranges with a count, and the result
-is handed back to the rows by serial number. However large a property is, the calendar bounds its lots.
+Packing stays into gaps is sequential, but it doesn't need the rows: stays with the same dates are
+interchangeable, and so are gaps. A property is therefore packed as *lots*, date ranges with a count, and the
+result is handed back to the rows by their serial number within the lot. However large a property is, the
+calendar bounds its lots.
 
-A room whose rows name several properties may be used by only one of them at a time. So each pass
-gives every stay and gap to one property in which it has a match, until no waiting stay fits any gap.
+A room whose rows name several properties may be used by only one of them at a time. So each pass gives every
+stay and every gap to one property in which it has a match, until no waiting stay fits any gap.
 """
 
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomledger.analytics.timelines import spells_of
-from roomledger.conflicts.resolution import DATE_RANGE, displaced, verdicts
+from roomledger.conflicts.resolution import DATE_RANGE, displaced, verdicts, with_booking_names
 from roomledger.models.rooms import room_windows
+from roomledger.models.spells import spells_of
 from roomledger.models.staging import Estate
 from roomledger.models.tenancies import room_stays
+from roomledger.operators.frames import spread, union_all
 from roomledger.operators.groups import scan_groups
-from roomledger.operators.joins import lookup, spread, union_all
+from roomledger.operators.joins import not_matching, skew_safe_join
 from roomledger.operators.ordered import with_serial
 from roomledger.session import run_together
-from roomledger.sources.folders import checkpointed
+from roomledger.sources.scratch import checkpointed
 
 _STAY = ["id", *DATE_RANGE]
 _LOT = ["property_id", "is_stay", "start", "stop"]
+# Longer runs of serial numbers are yielded in parts, so that different tasks expand them.
 _LONGEST_RUN = 10_000
 
 
 def _pack(lots: Iterable[tuple]) -> Iterator[tuple]:
-    """Put stays, in order of check-in, into the gaps that end soonest after them.
+    """Put stays, in order of check-in, into the free gaps that end soonest after them.
 
-    Yields runs of consecutive serial numbers: a stay lot's dates and first serial, a gap lot's dates
-    and first serial, and the length of the run. Space only shrinks, so a stay left out never fits later.
+    Yields runs of consecutive serial numbers: a stay lot's dates and first serial, a gap lot's dates and
+    first serial, and the length of the run. Space only shrinks, so a stay that is left out never fits later.
     """
     free, in_use = [], []
     for start, stop, is_stay, size in lots:
@@ -43,7 +46,8 @@ def _pack(lots: Iterable[tuple]) -> Iterator[tuple]:
             insort(free, (stop, start, 0, size))
             continue
         while in_use and in_use[0][0] <= start:
-            insort(free, heappop(in_use)[1])
+            _, vacated = heappop(in_use)
+            insort(free, vacated)
         placed = 0
         while placed < size and (tightest := bisect_left(free, (stop,))) < len(free):
             gap_stop, gap_start, first, gaps = free.pop(tightest)
@@ -55,76 +59,92 @@ def _pack(lots: Iterable[tuple]) -> Iterator[tuple]:
             placed += run
 
 
-def _in_one_property(options: DataFrame, others: DataFrame, is_stay: bool) -> DataFrame:
-    """Pick for each stay one of its properties that has a gap around it, or for each gap one with a stay in it.
+def _gaps(windows: DataFrame, stays: DataFrame) -> DataFrame:
+    """What ``stays`` leave free of each room's ``windows``."""
+    return spells_of(windows, stays).where("NOT occupied").select(DATE_RANGE)
+
+
+def _with_reach(options: DataFrame, others: DataFrame, reach: Column) -> DataFrame:
+    """Add ``reach`` to each option: a running extreme of the stops of ``others``, taken at its start."""
+    days = union_all([others.select("property_id", "start", "stop"), options.select("property_id", "start")])
+    reaches = checkpointed(days.groupBy("property_id", "start").agg(reach.alias("reach")))
+    return skew_safe_join(options, reaches, ["property_id", "start"])
+
+
+def _pick_property(options: DataFrame, identity: list[str]) -> DataFrame:
+    """One of each row's possible properties. A hash picks it, which spreads rows evenly and repeatably."""
+    draw = F.xxhash64("property_id", *identity)
+    return options.groupBy(identity).agg(F.min_by("property_id", draw).alias("property_id"))
+
+
+def _applicants(stays: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Each stay under one property in which a gap that has begun by its check-in lasts to its check-out."""
+    furthest_stop = F.max(F.max("stop")).over(Window.partitionBy("property_id").orderBy("start"))
+    return _pick_property(_with_reach(stays, gaps, furthest_stop).where("reach >= stop"), _STAY)
 
-    A stay fits if the furthest stop of the gaps begun by its start reaches its own. A gap is wanted
-    if the nearest stop of the stays yet to begin at its start is within its own. No pairs are formed.
-    """
-    best, direction, fits = ("max", "ASC", "reach >= stop") if is_stay else ("min", "DESC", "reach <= stop")
-    reaches = (
-        union_all([others.select("property_id", "start", "stop"), options.select("property_id", "start")])
-        .groupBy("property_id", "start")
-        .agg(F.expr(f"{best}({best}(stop)) OVER (PARTITION BY property_id ORDER BY start {direction}) AS reach"))
-    )
-    return (
-        lookup(options, reaches, ["property_id", "start"])
-        .where(fits)
-        .groupBy(_STAY)
-        .agg(F.expr("min(struct(xxhash64(property_id, id, start), property_id)).property_id AS property_id"))
-        .withColumn("is_stay", F.lit(is_stay))
-    )
+
+def _offers(gaps: DataFrame, applicants: DataFrame) -> DataFrame:
+    """Each gap under one property in which an applicant both checks in and checks out during it."""
+    nearest_stop = F.min(F.min("stop")).over(Window.partitionBy("property_id").orderBy(F.desc("start")))
+    return _pick_property(_with_reach(gaps, applicants, nearest_stop).where("reach <= stop"), DATE_RANGE)
 
 
 def _place(applicants: DataFrame, offers: DataFrame) -> DataFrame:
-    """The applicants that get a room in their property, with ``new_room_id``."""
-    numbered = checkpointed(with_serial(applicants.union(offers), _LOT, ["room_id", "id"]))
+    """The applicants that get one of their property's offers, with its room as ``new_room_id``."""
+    both = union_all([applicants, offers]).withColumn("is_stay", F.isnotnull("id"))
+    numbered = checkpointed(with_serial(both, _LOT, ["room_id", "id"]))
     runs = scan_groups(
         numbered.groupBy(_LOT).count(),
         keys=["property_id"],
         order=["start", "is_stay", "stop"],
-        values=["unix_date(start)", "unix_date(stop)", "is_stay", "count"],
+        values=["start", "stop", "is_stay", "count"],
         solve=_pack,
-        results="start INT, stop INT, serial BIGINT, gap_start INT, gap_stop INT, gap_serial BIGINT, run INT",
+        results="start DATE, stop DATE, serial LONG, gap_start DATE, gap_stop DATE, gap_serial LONG, run INT",
     )
-    pairs = spread(runs).selectExpr("*", "explode(sequence(0, run - 1)) AS step")
-    ticket = "struct(property_id, unix_date(start) AS start, unix_date(stop) AS stop, serial)"
-    stays = numbered.where("is_stay").selectExpr(f"{ticket} AS stay", *_STAY)
-    gaps = numbered.where("NOT is_stay").selectExpr(f"{ticket} AS gap", "room_id AS new_room_id")
-    tickets = pairs.selectExpr(
-        "struct(property_id, start, stop, serial + step AS serial) AS stay",
-        "struct(property_id, gap_start AS start, gap_stop AS stop, gap_serial + step AS serial) AS gap",
+
+    def address(start: str, stop: str, serial: Column) -> Column:
+        fields = {"start": F.col(start), "stop": F.col(stop), "serial": serial}
+        return F.struct("property_id", *(value.alias(name) for name, value in fields.items()))
+
+    step = F.col("step")
+    matches = (
+        spread(runs)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("run") - 1)))
+        .select(
+            address("start", "stop", F.col("serial") + step).alias("stay"),
+            address("gap_start", "gap_stop", F.col("gap_serial") + step).alias("gap"),
+        )
     )
-    return tickets.join(stays.hint("merge"), "stay").join(gaps.hint("merge"), "gap").drop("stay", "gap")
+    own_address = address("start", "stop", F.col("serial"))
+    stays = numbered.where("is_stay").select(own_address.alias("stay"), *_STAY)
+    gaps = numbered.where("NOT is_stay").select(own_address.alias("gap"), F.col("room_id").alias("new_room_id"))
+    # Spark cannot estimate the size of the matches, so it must not pick them for a broadcast.
+    return matches.join(stays.hint("merge"), "stay").join(gaps.hint("merge"), "gap").drop("stay", "gap")
 
 
 def relocations(estate: Estate) -> DataFrame:
-    """Each displaced stay with another room of its property that is free on all its nights, if one is left."""
-    stays = room_stays(estate.tenancies)
-    decided = checkpointed(verdicts(stays))
-    kept = lookup(stays, decided.where("NOT kept"), DATE_RANGE, "left_anti")
+    """Each displaced stay with another room of its property that is free on all its nights, if any is."""
+    spark, stays = estate.tenancies.sparkSession, room_stays(estate.tenancies)
+    memberships = estate.rooms.select(F.col("id").alias("room_id"), "property_id").dropna().distinct()
+    decided, memberships = run_together(spark, lambda: verdicts(stays), lambda: checkpointed(memberships))
+
+    def in_each_property(rows: DataFrame) -> DataFrame:
+        return skew_safe_join(rows, memberships, "room_id", hot="both")
+
+    kept = not_matching(stays, decided.where("NOT kept").select(DATE_RANGE))
     losers, gaps = run_together(
-        stays.sparkSession,
+        spark,
         lambda: checkpointed(displaced(stays, decided).select(_STAY)),
-        lambda: _gaps(room_windows(estate.rooms, estate.properties), kept),
+        lambda: checkpointed(_gaps(room_windows(estate.rooms, estate.properties), kept)),
     )
-    homes = estate.rooms.where("property_id IS NOT NULL").selectExpr("id AS room_id", "property_id").distinct()
-
-    waiting, moves = losers, [losers.limit(0).selectExpr("*", "string(NULL) AS new_room_id")]
+    waiting, moves = losers, [losers.limit(0).withColumn("new_room_id", F.lit(None).cast("string"))]
     while True:
-        vacancies = gaps.join(homes, "room_id")
-        applicants = checkpointed(_in_one_property(waiting.join(homes, "room_id"), vacancies, is_stay=True))
+        vacancies = in_each_property(gaps)
+        applicants = checkpointed(_applicants(in_each_property(waiting), vacancies))
         if applicants.isEmpty():
-            break
+            return with_booking_names(losers.join(union_all(moves), _STAY, "left"))
         # Every offer suits an applicant of its property, so each pass places at least one stay.
-        moves.append(checkpointed(_place(applicants, _in_one_property(vacancies, applicants, is_stay=False))))
-        waiting = applicants.join(moves[-1], _STAY, "left_anti").select(_STAY)
-        gaps = _gaps(gaps, moves[-1].selectExpr("new_room_id AS room_id", "start", "stop"))
-
-    return losers.join(union_all(moves), _STAY, "left").selectExpr(
-        "id AS tenancy_id", "room_id", "start AS check_in_date", "stop AS check_out_date", "new_room_id"
-    )
-
-
-def _gaps(windows: DataFrame, stays: DataFrame) -> DataFrame:
-    return checkpointed(spells_of(windows, stays).where("NOT occupied").selectExpr("'' AS id", *DATE_RANGE))
+        placed = checkpointed(_place(applicants, _offers(vacancies, applicants)))
+        moves.append(placed)
+        waiting = applicants.join(placed, _STAY, "left_anti").select(_STAY)
+        gaps = checkpointed(_gaps(gaps, placed.withColumn("room_id", F.col("new_room_id"))))

@@ -1,4 +1,4 @@
-"""Cases of clashing stays, and which stays of each case must give way."""
+"""Cases of clashing stays, and which stays of each case must give way. Two stays clash if they share a night."""
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
@@ -8,44 +8,45 @@ from pyspark.sql import functions as F
 
 from roomledger.operators import spans
 from roomledger.operators.groups import scan_groups
-from roomledger.operators.joins import lookup
+from roomledger.operators.joins import skew_safe_join
+from roomledger.sources.scratch import checkpointed
 
 DATE_RANGE = ["room_id", "start", "stop"]
-_NEVER_SETTLED = 2**31 - 1
 
 
 def _contested(ranges: DataFrame) -> DataFrame:
-    """The ranges that clash with another or are ``shared`` by several stays, with their ``cluster``."""
-    timeline = "OVER (PARTITION BY room_id ORDER BY start, stop)"
-    in_company = f"cluster IN (lag(cluster) {timeline}, lead(cluster) {timeline}) AS in_company"
-    return spans.with_cluster(ranges, "room_id").selectExpr("*", in_company).where("shared OR in_company")
+    """The ranges that clash with another or stand for several ``rows``, with their ``cluster``."""
+    return spans.clusters(ranges, "room_id").where("rows > 1 OR NOT alone")
 
 
 def conflict_cases(stays: DataFrame) -> DataFrame:
-    """One row per set of a room's stays that are linked by shared nights and involve several tenancies."""
+    """One row per set of a room's stays that are linked by clashes and involve several tenancies."""
     # Stays that check in together always clash, so the longest can stand for them all.
-    check_ins = stays.groupBy("room_id", "start").agg(
-        F.expr("max(stop) AS stop"), F.expr("count(*) > 1 AS shared")
-    )
+    check_ins = stays.groupBy("room_id", "start").agg(F.max("stop").alias("stop"), F.count("*").alias("rows"))
+    clusters = checkpointed(_contested(check_ins).select("room_id", "start", "cluster"))
     return (
-        lookup(stays, _contested(check_ins).select("room_id", "start", "cluster"), ["room_id", "start"])
-        .groupBy("room_id", F.expr("cluster AS first_check_in"))
+        skew_safe_join(stays, clusters, ["room_id", "start"])
+        .groupBy("room_id", F.col("cluster").alias("first_check_in"))
         .agg(
-            F.expr("max(stop) AS last_check_out"),
-            F.expr("count(DISTINCT id) AS tenancies"),
-            F.expr("min(id) AS first_tenancy_id"),
+            F.max("stop").alias("last_check_out"),
+            F.count_distinct("id").alias("tenancies"),
+            F.min("id").alias("first_tenancy_id"),
         )
         .where("tenancies > 1")
     )
 
 
 def _first_come_first_served(ranges: Iterable[tuple]) -> Iterator[tuple]:
-    """Keep each range unless it clashes with a kept one, and name the best-ranked holder of its nights."""
+    """Keep each range unless it clashes with a kept one, and name the best-ranked holder of its nights.
+
+    Only the kept ranges are remembered. They don't overlap, so there is at most one per day.
+    """
     starts, stops, holders = [], [], []
     for rank, (start, stop, tenancy) in enumerate(ranges):
         first, end = bisect_right(stops, start), bisect_left(starts, stop)
         if first < end:
-            yield start, stop, False, min(holders[first:end])[1]
+            _, blocker = min(holders[first:end])
+            yield start, stop, False, blocker
         else:
             starts.insert(first, start)
             stops.insert(first, stop)
@@ -56,38 +57,33 @@ def _first_come_first_served(ranges: Iterable[tuple]) -> Iterator[tuple]:
 def verdicts(stays: DataFrame) -> DataFrame:
     """For each contested date range of a room, whether it is ``kept`` and the tenancy that is its ``holder``.
 
-    Stays rank by the day on which they were settled, then id and dates. Of the stays with the same
-    dates only the best can be kept, so the sequential part sees each range of a case just once.
+    Stays rank by the day on which they were last edited, undated ones last, then by id and dates. Of the
+    stays with the same dates only the best can be kept, so the sequential part sees each range just once.
     """
-    settled = f"coalesce(unix_date(updated_at), {_NEVER_SETTLED}) AS settled"
-    ranges = stays.groupBy(DATE_RANGE).agg(
-        F.expr(f"min(struct({settled}, id)) AS best"), F.expr("count(*) > 1 AS shared")
-    )
+    rank = F.struct(F.isnull("updated_at").alias("undated"), "updated_at", "id")
+    ranges = stays.groupBy(DATE_RANGE).agg(F.min(rank).alias("best"), F.count("*").alias("rows"))
     decided = scan_groups(
         _contested(ranges),
         keys=["room_id", "cluster"],
         order=["best", "start", "stop"],
-        values=["unix_date(start)", "unix_date(stop)", "best.id"],
+        values=["start", "stop", "best.id"],
         solve=_first_come_first_served,
-        results="start INT, stop INT, kept BOOLEAN, holder STRING",
-    )
-    return decided.selectExpr(
-        "room_id", "date_from_unix_date(start) AS start", "date_from_unix_date(stop) AS stop", "kept", "holder"
+        results="start DATE, stop DATE, kept BOOLEAN, holder STRING",
     )
+    return checkpointed(decided)
 
 
 def displaced(stays: DataFrame, decided: DataFrame) -> DataFrame:
     """The different stays that lose under ``verdicts``, each with the ``holder`` that blocks it."""
-    losers = lookup(stays, decided, DATE_RANGE).where("NOT kept OR id <> holder")
+    losers = skew_safe_join(stays, decided, DATE_RANGE).where("NOT kept OR id <> holder")
     return losers.select("id", *DATE_RANGE, "holder").distinct()
 
 
+def with_booking_names(stays: DataFrame) -> DataFrame:
+    """Give a stay's id and span the names that reports use."""
+    return stays.withColumnsRenamed({"id": "tenancy_id", "start": "check_in_date", "stop": "check_out_date"})
+
+
 def displacement_report(stays: DataFrame) -> DataFrame:
     """The stays that must give way so that no room is double booked, and the kept stay that blocks each."""
-    return displaced(stays, verdicts(stays)).selectExpr(
-        "id AS tenancy_id",
-        "room_id",
-        "start AS check_in_date",
-        "stop AS check_out_date",
-        "holder AS blocked_by",
-    )
+    return with_booking_names(displaced(stays, verdicts(stays))).withColumnRenamed("holder", "blocked_by")

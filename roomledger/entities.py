@@ -16,12 +16,24 @@ class Entity:
 
     @property
     def file_name(self) -> str:
+        """Its file in an export."""
         return f"{self.name}.jsonl"
 
     @property
     def raw_table(self) -> str:
+        """Its table in a data folder."""
         return f"raw_{self.name}"
 
+    @property
+    def raw_relation(self) -> str:
+        """Its table in the raw layer of a warehouse."""
+        return f"raw.{self.name}"
+
+    @property
+    def staged_relation(self) -> str:
+        """Its view, or table, in the staging layer of a warehouse."""
+        return f"staging.stg_{self.name}"
+
     @property
     def keys(self) -> tuple[str, ...]:
         return self.text_keys + self.date_keys
@@ -41,6 +53,7 @@ class Entity:
 
     @property
     def log_schema(self) -> str:
+        """A logged update is a whole document, with its position in the log and its time of arrival."""
         return f"update_id BIGINT, logged_at TIMESTAMP_LTZ, {self.raw_schema}"
 
 

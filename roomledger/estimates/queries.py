@@ -1,4 +1,4 @@
-"""The estimates over a folder of raw tables."""
+"""The estimates over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,26 +9,39 @@ from roomledger.sources.tables import read_raw, read_raw_tables
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A one-pass health check of every raw column after a load."""
+    """A one-pass health check of every raw column after a load.
+
+    One row per table and column. Rows, nulls, empty texts and the greatest length are exact. The number of
+    different values is typically within 1%.
+    """
     return sketches.column_profile(read_raw_tables(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rooms, tenants and properties that hold 1% of a table or more, such as placeholders and agencies."""
+    """The rooms, tenants and properties that hold 1% of a table or more, such as placeholders and agencies.
+
+    None that has 1% is missed and none under 0.5% is reported. Counts are within 0.1% of the table's rows.
+    """
     of_tenancies = sketches.heavy_values(read_raw(spark, data_dir, TENANCIES), "room_id", "tenant_id")
     return of_tenancies.union(sketches.heavy_values(read_raw(spark, data_dir, ROOMS), "property_id"))
 
 
 def approx_distinct_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different tenants check in per city and month, each counted once in the totals."""
+    """About how many different tenants check in per city and month, with the exact number of stays.
+
+    A column that is summed over holds 'all', and a tenant counts once in such a total.
+    """
     return sketches.distinct_tenants(read_estate(spark, data_dir))
 
 
 def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical stay and the long tail for each city and room type."""
+    """The typical stay and the long tail, in nights, for each city and room type."""
     return sketches.stay_quantiles(read_estate(spark, data_dir))
 
 
-def sampled_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quick estimate of the whole estate's monthly occupancy from a tenth of its rooms."""
-    return sampling.occupancy_from_sample(read_estate(spark, data_dir))
+def sampled_occupancy(spark: SparkSession, data_dir: str, share: float = 0.1) -> DataFrame:
+    """A quick estimate of the whole estate's monthly occupancy from a tenth of its rooms.
+
+    One row per month with an available room. The rate is null if none of that month's rooms is sampled.
+    """
+    return sampling.occupancy_from_sample(read_estate(spark, data_dir), share)

@@ -1,31 +1,47 @@
 """Estimating the estate's occupancy from a sample of its rooms."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.models.occupancy import booked_nights
+from roomledger.functions.dates import month_of
+from roomledger.functions.rates import occupancy_rate
+from roomledger.models.calendar import calendar_bounds
+from roomledger.models.occupancy import booked_nights, night_masks, room_day_totals
 from roomledger.models.rooms import room_windows
 from roomledger.models.staging import Estate
 from roomledger.operators import spans
 
 
-def occupancy_from_sample(estate: Estate, share: float = 0.1) -> DataFrame:
+def _in_sample(share: float) -> Column:
+    return F.shiftrightunsigned(F.xxhash64("room_id"), 32) < int(share * 2**32)
+
+
+def _rooms_by_month(windows: DataFrame, share: float) -> DataFrame:
+    """How many room ids are available in each month, and how many of those are sampled."""
+    whole_months = {"start": month_of("start"), "stop": F.date_add(F.last_day(spans.last_day()), 1)}
+    periods = (
+        spans.without_overlap(windows.withColumns(whole_months), "room_id")
+        .groupBy("start", "stop")
+        .agg(F.count("*").alias("rooms"), F.count_if(_in_sample(share)).alias("sampled_rooms"))
+    )
+    return (
+        spans.by_month(periods, "rooms", "sampled_rooms")
+        .groupBy("month")
+        .agg(F.sum("rooms").alias("rooms"), F.sum("sampled_rooms").alias("sampled_rooms"))
+    )
+
+
+def occupancy_from_sample(estate: Estate, share: float) -> DataFrame:
     """Per month, the rooms available, how many of them are sampled, and the sample's occupancy rate.
 
-    A hash of the room id decides who is in the sample. It is therefore the same on every run, and
-    the other rooms' tenancies are dropped at the scan, before their dates are even read.
+    A hash of the room id decides which rooms are in the sample. It is therefore the same on every run, and
+    the other rooms' tenancies are dropped at the scan, before their dates are even parsed.
     """
-    sampled = f"shiftrightunsigned(xxhash64(room_id), 32) < {int(share * 2**32)}"
-    booked = booked_nights(estate.tenancies.where(sampled), estate.properties)
+    windows = room_windows(estate.rooms, estate.properties)
+    sampled = spans.without_overlap(windows.where(_in_sample(share)), "room_id").withColumn("copies", F.lit(1))
+    booked = booked_nights(estate.tenancies.where(_in_sample(share)), calendar_bounds(estate.properties))
     return (
-        spans.covered_nights(room_windows(estate.rooms, estate.properties), "room_id")
-        .selectExpr("room_id", "month", "nights AS available", f"{sampled} AS sampled")
-        .join(booked.hint("shuffle_hash"), ["room_id", "month"], "left")
-        .groupBy("month")
-        .agg(
-            F.expr("count(*) AS rooms"),
-            F.expr("count_if(sampled) AS sampled_rooms"),
-            F.expr("""sum(bit_count(available & coalesce(nights, 0)))
-                / sum(bit_count(available)) FILTER (WHERE sampled) AS estimated_rate"""),
-        )
+        _rooms_by_month(windows, share)
+        .join(room_day_totals(night_masks(sampled, booked), "month"), "month", "left")
+        .select("month", "rooms", "sampled_rooms", occupancy_rate().alias("estimated_rate"))
     )

@@ -2,97 +2,113 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.entities import Entity
-from roomledger.functions.dates import month_label
+from roomledger.functions.dates import month_label, month_of
+from roomledger.functions.labels import TOTAL
 from roomledger.models.rooms import counted_leases
 from roomledger.models.staging import Estate
-from roomledger.models.tenancies import room_stays, stays, with_room_label
+from roomledger.models.tenancies import room_stays, tenant_stays, with_property_label
 from roomledger.operators import spans
-from roomledger.operators.joins import lookup, union_all
+from roomledger.operators.frames import union_all
+from roomledger.operators.joins import skew_safe_join
 
-# Sketches are merged in two steps, first per 256 input tasks, so that no task merges them all.
-_SHARD = "spark_partition_id() DIV 256 AS shard"
-
-# Tracking 2,000 values overcounts by less than 0.1% of the rows. Reporting from an estimated 0.75%
-# then finds every value with 1% of the rows, and none with less than 0.5%.
+# HyperLogLog with 2^14 registers has a standard error of 0.8%.
+_REGISTER_BITS = 14
+# Tracking 2,000 values overcounts by less than 0.1% of the rows. Reporting from an estimated 0.75% then
+# finds every value that has 1% of the rows, and none that has less than 0.5%.
 _TRACKED_VALUES = 2000
 _HEAVY_SHARE = 0.0075
+_TASKS_PER_SHARD = 256
+
 
+def _with_shard(rows: DataFrame) -> DataFrame:
+    """Group the input tasks, so that their sketches are merged in two steps and no task merges them all."""
+    return rows.withColumn("shard", F.floor(F.spark_partition_id() / _TASKS_PER_SHARD))
 
-def _distinct_sketch(value: str) -> str:
-    """HyperLogLog with 2^14 registers, a standard error of 0.8%."""
+
+def _distinct_sketch(column: str) -> Column:
     # The sketch skips empty text as if it were null, so it is given a hash.
-    return f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), 14)"
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS).alias("sketch")
+
+
+def _distinct_estimate(sketch: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
 
 def _profile(entity: Entity, raw: DataFrame) -> DataFrame:
-    parts = (
-        f"""struct(count({name}) AS filled, count_if({name} = '') AS empty,
-            max(length({name})) AS longest, {_distinct_sketch(name)} AS sketch) AS {name}"""
-        for name in entity.columns
-    )
-    totals = (
-        f"""struct(
-            '{name}' AS column_name,
-            coalesce(sum(row_count), 0) AS row_count,
-            coalesce(sum(row_count - {name}.filled), 0) AS null_count,
-            coalesce(sum({name}.empty), 0) AS empty_count,
-            bigint(max({name}.longest)) AS max_length,
-            hll_sketch_estimate(hll_union_agg({name}.sketch)) AS distinct_values)"""
-        for name in entity.columns
-    )
+    def per_shard(name: str) -> Column:
+        return F.struct(
+            F.count_if(F.isnull(name)).alias("nulls"),
+            F.count_if(F.col(name) == "").alias("empties"),
+            F.max(F.length(name)).alias("longest"),
+            _distinct_sketch(name),
+        ).alias(name)
+
+    def total(count: str) -> Column:
+        return F.coalesce(F.sum(count), F.lit(0))
+
+    def overall(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            total("rows").alias("row_count"),
+            total(f"{name}.nulls").alias("null_count"),
+            total(f"{name}.empties").alias("empty_count"),
+            F.max(f"{name}.longest").cast("long").alias("max_length"),
+            _distinct_estimate(f"{name}.sketch").alias("distinct_values"),
+        )
+
     return (
-        raw.selectExpr("*", _SHARD)
+        _with_shard(raw)
         .groupBy("shard")
-        .agg(F.expr("count(*) AS row_count"), *map(F.expr, parts))
-        .selectExpr(f"array({', '.join(totals)}) AS columns")
-        .selectExpr(f"'{entity.raw_table}' AS table_name", "inline(columns)")
+        .agg(F.count("*").alias("rows"), *map(per_shard, entity.columns))
+        .agg(F.array(*map(overall, entity.columns)).alias("columns"))
+        .select(F.lit(entity.raw_table).alias("table_name"), F.inline("columns"))
     )
 
 
 def column_profile(raw: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Per raw column: exact counts of rows, nulls and empties, the longest value, and about how many differ."""
+    """Per raw column: exact counts of rows, nulls and empties, the longest value and the distinct ones."""
     return union_all(_profile(entity, rows) for entity, rows in raw.items())
 
 
 def heavy_values(rows: DataFrame, *columns: str) -> DataFrame:
     """The values of each column that fill about 1% of the rows or more, with their estimated counts."""
-    most_values = int(1 / _HEAVY_SHARE) * 2
+    heaviest = F.expr(f"approx_top_k_estimate(sketch, {int(2 / _HEAVY_SHARE)})")
     return (
-        rows.unpivot([], list(columns), "column_name", "value")
-        .selectExpr("*", _SHARD)
+        _with_shard(rows)
+        .unpivot("shard", list(columns), "column_name", "value")
         .groupBy("column_name", "shard")
         .agg(
-            F.expr("count(*) AS table_rows"),
-            F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES}) AS sketch"),
+            F.count("*").alias("table_rows"),
+            F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES})").alias("sketch"),
         )
         .groupBy("column_name")
         .agg(
-            F.expr("sum(table_rows) AS table_rows"),
-            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES}) AS sketch"),
+            F.sum("table_rows").alias("table_rows"),
+            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES})").alias("sketch"),
         )
-        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {most_values})) AS (key_value, estimated_rows)")
-        .where(f"key_value IS NOT NULL AND estimated_rows >= {_HEAVY_SHARE} * table_rows")
+        .select("column_name", "table_rows", F.inline(heaviest).alias("key_value", "estimated_rows"))
+        .where(F.isnotnull("key_value") & (F.col("estimated_rows") >= F.col("table_rows") * _HEAVY_SHARE))
         .select("column_name", "key_value", "table_rows", "estimated_rows")
     )
 
 
 def distinct_tenants(estate: Estate) -> DataFrame:
-    """Stays and about how many different tenants check in, by city and month and in total ('all')."""
+    """Stays and about how many different tenants check in, by city and month and in total."""
     dimensions = ["property_city", "month_label"]
     # Rows are sketched once, at the finest grain. The totals are unions of those sketches.
     return (
-        with_room_label(stays(estate.tenancies).where("tenant_id IS NOT NULL"), estate, "property_city")
-        .groupBy("property_city", F.expr("trunc(start, 'month') AS month"))
-        .agg(F.expr("sum(copies) AS stays"), F.expr(f"{_distinct_sketch('tenant_id')} AS sketch"))
-        .selectExpr("*", f"{month_label('month')} AS month_label")
-        .cube(*dimensions)
-        .agg(F.expr("sum(stays) AS stays"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS tenants"))
+        with_property_label(tenant_stays(estate.tenancies), estate, "property_city")
+        .groupBy("property_city", month_of("start").alias("month"))
+        .agg(F.sum("copies").alias("stays"), _distinct_sketch("tenant_id"))
+        .withColumn("month_label", month_label("month"))
+        .cube(dimensions)
+        .agg(F.sum("stays").alias("stays"), _distinct_estimate("sketch").alias("tenants"))
         .where("stays > 0")
-        .fillna("all", dimensions)
+        .fillna(TOTAL, dimensions)
     )
 
 
@@ -101,21 +117,27 @@ def stay_quantiles(estate: Estate) -> DataFrame:
 
     Lengths are whole days, so a histogram is as small as a quantile sketch and has no error.
     """
-    labels = ("property_city", "room_type")
-    leases = counted_leases(estate.rooms, estate.properties).where("copies IS NOT NULL")
-    rooms = leases.groupBy("room_id", *labels).agg(F.expr("sum(copies) AS copies"))
-    group = f"PARTITION BY {', '.join(labels)}"
-    percentiles = (
-        F.expr(f"min(nights) FILTER (WHERE so_far * 100 >= stays * {percent}) AS p{percent}_nights")
-        for percent in (50, 90, 99)
+    labels = ["property_city", "room_type"]
+    rooms = (
+        counted_leases(estate.rooms, estate.properties)
+        .where("copies IS NOT NULL")
+        .groupBy("room_id", *labels)
+        .agg(F.sum("copies").alias("copies"))
+    )
+    histogram = (
+        skew_safe_join(room_stays(estate.tenancies), rooms, "room_id", hot="both")
+        .groupBy(*labels, spans.length().alias("nights"))
+        .agg(F.sum("copies").alias("copies"))
     )
+
+    def percentile(percent: int) -> Column:
+        reached = F.col("as_short") * 100 >= F.col("stays") * percent
+        return F.min(F.when(reached, F.col("nights"))).alias(f"p{percent}_nights")
+
+    group = Window.partitionBy(labels)
     return (
-        lookup(room_stays(estate.tenancies), rooms, ["room_id"])
-        .groupBy(*labels, F.expr(f"{spans.LENGTH} AS nights"))
-        .agg(F.expr("sum(copies) AS copies"))
-        .selectExpr(
-            "*", f"sum(copies) OVER ({group}) AS stays", f"sum(copies) OVER ({group} ORDER BY nights) AS so_far"
-        )
+        histogram.withColumn("as_short", F.sum("copies").over(group.orderBy("nights")))
+        .withColumn("stays", F.sum("copies").over(group))
         .groupBy(*labels, "stays")
-        .agg(*percentiles)
+        .agg(percentile(50), percentile(90), percentile(99))
     )

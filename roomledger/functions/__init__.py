@@ -1 +1 @@
-"""Scalar rules, as Spark SQL text so that DataFrames and stored views share one definition."""
+"""Column expressions for the rules that every job shares: dates, labels, night masks and rates."""

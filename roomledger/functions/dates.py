@@ -1,67 +1,102 @@
-"""Reading date text, and calendar arithmetic. Nothing here depends on the session's time zone."""
+"""Reading date text, and calendar arithmetic. Nothing here depends on the session's time zone.
+
+Date text is *readable* if all of it is a real day as ``yyyy-MM-dd``, optionally followed by ``T`` or a
+space, a time with seconds, a fraction and a zone. Spark's casts alone are too lenient for that: they
+also accept ``2024``, ``2024-05`` and ``2024-05-17 tbc``.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_MINUTE = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _TIME = f"[T ]{_HOUR_MINUTE}:[0-5][0-9](?:[.][0-9]+)?(?:Z|[+-]{_HOUR_MINUTE})?"
+_DATE_TEXT = rf"^{_DAY}(?:{_TIME})?\z"
+
+_DAY_LENGTH = len("2024-05-17")
+_OFFSET_LENGTH = len("+02:00")
+
+MICROS_PER_HOUR = 3600 * 1_000_000
+
 
+def day_sql(column: str) -> str:
+    """SQL for ``day_of``. It is text because the staging views are defined with it."""
+    return f"CASE WHEN {column} RLIKE r'{_DATE_TEXT}' THEN try_cast({column} AS DATE) END"
 
-def _well_formed(text: str) -> str:
-    # Spark's casts alone would also accept '2024', '2024-05' and '2024-05-17 tbc'.
-    return rf"{text} RLIKE r'^{_DAY}(?:{_TIME})?\z'"
 
+def strict_day_sql(column: str) -> str:
+    """Like ``day_sql``, but unreadable text fails the job instead of giving null."""
+    failure = f"raise_error(concat('Unreadable date: ', {column}))"
+    return f"CASE WHEN {column} IS NOT NULL THEN coalesce({day_sql(column)}, {failure}) END"
 
-def day_of(text: str) -> str:
+
+def day_of(column: str) -> Column:
     """The day as written, whatever time and zone follow it; null if the text is unreadable."""
-    return f"CASE WHEN {_well_formed(text)} THEN try_cast({text} AS DATE) END"
+    return F.expr(day_sql(column))
 
 
-def is_unreadable(text: str) -> str:
-    """Whether there is a value that ``day_of`` would lose."""
-    return f"({text} IS NOT NULL AND {day_of(text)} IS NULL)"
+def is_unreadable(*columns: str) -> Column:
+    """Whether any of the columns has a value that ``day_of`` would lose."""
+    return F.expr(" OR ".join(f"({name} IS NOT NULL AND {day_sql(name)} IS NULL)" for name in columns))
 
 
-def strict_day_of(text: str) -> str:
-    """Like ``day_of``, but unreadable text fails the job."""
-    failure = f"raise_error(concat('Unreadable date: ', {text}))"
-    return f"CASE WHEN {text} IS NOT NULL THEN coalesce({day_of(text)}, {failure}) END"
+def instant_of(column: str) -> Column:
+    """The moment that readable text stands for. No zone means UTC, and no time means midnight."""
+    text = F.col(column)
 
+    def in_utc(local_time: Column, ending: str) -> Column:
+        return F.concat(local_time, F.lit(ending)).try_cast("timestamp_ltz")
 
-def instant_of(text: str) -> str:
-    """The moment that readable text stands for: no zone means UTC, and no time means midnight."""
-    # An offset is applied by hand because Spark's cast refuses those beyond 18 hours.
-    return f"""CASE WHEN {_well_formed(text)} THEN CASE
-        WHEN endswith({text}, 'Z') THEN try_cast({text} AS TIMESTAMP_LTZ)
-        WHEN length({text}) = 10 THEN try_cast({text} || 'T00:00:00Z' AS TIMESTAMP_LTZ)
-        WHEN substr({text}, -6, 1) IN ('+', '-')
-            THEN try_cast(left({text}, length({text}) - 6) || 'Z' AS TIMESTAMP_LTZ)
-                - try_cast(right({text}, 6) AS INTERVAL HOUR TO MINUTE)
-        ELSE try_cast({text} || 'Z' AS TIMESTAMP_LTZ)
-    END END"""
+    # Spark's cast refuses offsets beyond 18 hours, so an offset is split off and subtracted.
+    offset = F.substring(text, -_OFFSET_LENGTH, _OFFSET_LENGTH)
+    has_offset = offset.startswith("+") | offset.startswith("-")
+    without_offset = F.left(text, F.length(text) - _OFFSET_LENGTH)
+    instant = (
+        F.when(text.endswith("Z"), text.try_cast("timestamp_ltz"))
+        .when(F.length(text) == _DAY_LENGTH, in_utc(text, "T00:00:00Z"))
+        .when(has_offset, in_utc(without_offset, "Z") - offset.try_cast("interval hour to minute"))
+        .otherwise(in_utc(text, "Z"))
+    )
+    return F.when(text.rlike(_DATE_TEXT), instant)
 
 
-def format_of(text: str) -> str:
+def format_of(column: str) -> Column:
     """How date text is written: 'null', 'other' (unreadable), 'date', 'iso' or 'space'."""
-    return f"""CASE
-        WHEN {text} IS NULL THEN 'null'
-        WHEN {day_of(text)} IS NULL THEN 'other'
-        WHEN length({text}) = 10 THEN 'date'
-        WHEN substr({text}, 11, 1) = 'T' THEN 'iso'
-        ELSE 'space'
-    END"""
+    separator = F.substring(column, _DAY_LENGTH + 1, 1)
+    return (
+        F.when(F.isnull(column), "null")
+        .when(day_of(column).isNull(), "other")
+        .when(separator == "", "date")
+        .when(separator == "T", "iso")
+        .otherwise("space")
+    )
+
+
+def days_between(start: Column | str, stop: Column | str) -> Column:
+    """The days from ``start`` up to but excluding ``stop``; negative if ``stop`` is the earlier."""
+    return F.datediff(stop, start).cast("long")
+
+
+def month_of(day: Column | str) -> Column:
+    """The first day of the day's month, which is how all tables name a month."""
+    return F.trunc(day, "month")
 
 
-def month_number(day: str) -> str:
-    """A count of months, so that differences are distances in calendar months."""
-    return f"(year({day}) * 12 + month({day}))"
+def month_label(day: Column | str) -> Column:
+    """The day's month as ``yyyy-MM``."""
+    return F.date_format(day, "yyyy-MM")
 
 
-def month_label(day: str) -> str:
-    return f"left(CAST({day} AS STRING), 7)"
+def month_number(day: Column | str) -> Column:
+    """A running count of months, so that a difference is a distance in calendar months."""
+    return F.year(day) * 12 + F.month(day)
 
 
-def utc_day(instant: str) -> str:
-    return f"date_from_unix_date(CAST(floor(unix_seconds({instant}) / 86400) AS INT))"
+def utc_day(instant: Column | str) -> Column:
+    """The day on which an instant falls in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
-def utc_hour(instant: str) -> str:
-    return f"timestamp_seconds(floor(unix_seconds({instant}) / 3600) * 3600)"
+def utc_hour(instant: Column | str) -> Column:
+    """The start of the UTC clock hour in which an instant falls."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)

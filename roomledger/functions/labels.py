@@ -1,15 +1,26 @@
-"""Names, cities, room types and statuses."""
+"""Labels: the names, cities, room types and statuses that people type into the application."""
 
-UNKNOWN = "'UNKNOWN'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Tests a staged status. Other spellings, such as CANCELED or a padded value, count as staying.
-IS_CANCELLED = "(status = 'CANCELLED')"
+# The label that stands for a missing one, and the only status that frees a room.
+UNKNOWN = "UNKNOWN"
+CANCELLED = "CANCELLED"
 
+# Marks a total in reports with subtotals. Staged labels are upper case, so none can be mistaken for it.
+TOTAL = "all"
 
-def or_unknown(text: str) -> str:
-    return f"coalesce({text}, {UNKNOWN})"
 
+def label_sql(column: str) -> str:
+    """SQL for a staged label: upper case, and UNKNOWN for null. White space and empty text are kept."""
+    return f"coalesce(upper({column}), '{UNKNOWN}')"
 
-def label_of(text: str) -> str:
-    """Upper case, with UNKNOWN for null. White space is kept, and empty text stays empty."""
-    return or_unknown(f"upper({text})")
+
+def or_unknown(column: str) -> Column:
+    """The label, or UNKNOWN where an outer join found none."""
+    return F.coalesce(column, F.lit(UNKNOWN)).alias(column)
+
+
+def is_cancelled() -> Column:
+    """Tests a staged ``status``. Other spellings, such as CANCELED or a padded value, count as staying."""
+    return F.col("status") == CANCELLED

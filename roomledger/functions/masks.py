@@ -1,19 +1,37 @@
-"""A set of nights within one month as a bit mask: bit 0 is the 1st, bit 30 the 31st.
+"""Night masks: a set of nights within one month as an integer, with bit 0 for the 1st.
 
-Union is ``bit_or``, intersection is ``&`` and size is ``bit_count``. So any number of overlapping
-stays reduce to one integer per room and month before they are shuffled, without a sort.
+Union is ``bit_or``, intersection is a bitwise AND and size is ``bit_count``. Any number of overlapping
+stays therefore combine into one integer per room and month on the map side, with no sort and no row
+per day.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def mask_of(start: str, stop: str, month: str = "month") -> str:
-    """The nights of ``[start, stop)`` that fall in ``month``. Needs both bounds, with start <= stop."""
+LONGEST_MONTH = 31
 
-    def bit_at(day: str) -> str:
-        return f"shiftleft(1L, greatest(0, least(datediff({day}, {month}), day(last_day({month})))))"
 
-    return f"({bit_at(stop)} - {bit_at(start)})"
+def nights_in_month(start: Column | str, stop: Column | str, month: str = "month") -> Column:
+    """The mask of the nights of ``[start, stop)`` that fall in ``month``. Needs start <= stop."""
+    one, zero, month_length = F.lit(1).cast("long"), F.lit(0), F.dayofmonth(F.last_day(month))
 
+    def bit_of(day: Column | str) -> Column:
+        position = F.greatest(zero, F.least(F.datediff(day, month), month_length))
+        return F.call_function("shiftleft", one, position)
 
-def every_seventh_night(first: int) -> int:
-    """The mask of the nights that share a weekday with bit ``first``."""
-    return sum(1 << night for night in range(first, 31, 7))
+    return bit_of(stop) - bit_of(start)
+
+
+def nights_in_both(first: str, second: str) -> Column:
+    """The mask of the nights that two mask columns share."""
+    return F.col(first).bitwiseAND(F.col(second))
+
+
+def has_night(mask: str, position: Column | str) -> Column:
+    """Whether the mask holds the night that is ``position`` days after the first of the month."""
+    return F.getbit(mask, position) == 1
+
+
+def every_seventh_night(position: int) -> int:
+    """The mask of the night at ``position`` and of the later ones on the same weekday."""
+    return sum(1 << night for night in range(position, LONGEST_MONTH, 7))

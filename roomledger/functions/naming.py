@@ -1,6 +1,10 @@
-"""Column names for document keys: ``checkInDate`` loads as ``check_in_date``."""
+"""Column names for document keys: ``checkInDate`` loads as ``check_in_date``, and ``_id`` stays."""
 
 import re
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _WORD_BREAK = "(?<=[a-z0-9])(?=[A-Z])"
 
@@ -10,6 +14,15 @@ def snake_case(key: str) -> str:
     return re.sub(_WORD_BREAK, "_", key).lower()
 
 
-def snake_case_of(key: str) -> str:
+def snake_case_of(key: Column | str) -> Column:
     """The same rule as an expression, for keys that are data."""
-    return f"lower(regexp_replace({key}, '{_WORD_BREAK}', '_'))"
+    return F.lower(F.regexp_replace(key, _WORD_BREAK, "_"))
+
+
+def with_snake_case_columns(documents: DataFrame) -> DataFrame:
+    """Rename all columns to snake_case. Two keys that would share a name are an error, not a merge."""
+    names = [snake_case(key) for key in documents.columns]
+    clashes = [name for name, keys in Counter(names).items() if keys > 1]
+    if clashes:
+        raise ValueError(f"Different keys would load as the same column: {', '.join(clashes)}.")
+    return documents.toDF(*names)

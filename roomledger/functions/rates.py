@@ -1,12 +1,31 @@
-"""Ratios of counts."""
+"""Occupancy as a ratio of room-days, and how the marts round it."""
 
-OCCUPANCY_RATE = "occupied_room_days / available_room_days"
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
 
+ROOM_DAYS = ("available_room_days", "occupied_room_days")
 
-def four_places(ratio: str) -> str:
+
+def occupancy_rate() -> Column:
+    """A row's occupied over its available room-days, unrounded."""
+    return F.try_divide("occupied_room_days", "available_room_days")
+
+
+def pooled_rate(window: WindowSpec | None = None) -> Column:
+    """The occupancy of a group, or of a window's rows: a ratio of totals and never a mean of rates."""
+    available, occupied = (F.sum(days).over(window) if window else F.sum(days) for days in ROOM_DAYS)
+    return F.try_divide(occupied, available)
+
+
+def summed_room_days() -> list[Column]:
+    """The aggregates that roll room-days up to a coarser grain."""
+    return [F.sum(days).alias(days) for days in ROOM_DAYS]
+
+
+def four_places(ratio: Column) -> Column:
     """A ratio as the marts publish it.
 
-    The double is scaled before rounding, so 57/800 gives 0.0712; ``round(x, 4)`` works on the
+    The double is scaled before it is rounded, so 57/800 gives 0.0712. ``round(ratio, 4)`` works on the
     decimal text of the double and would give 0.0713.
     """
-    return f"round(({ratio}) * 10000) / 10000"
+    return F.round(ratio * 10000) / 10000

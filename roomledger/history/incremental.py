@@ -1,72 +1,86 @@
 """Keeping the stored monthly mart current from all three logs, without rebuilding it."""
 
 from collections.abc import Mapping
+from datetime import UTC, date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roomledger.entities import ENTITIES, PROPERTIES, ROOMS, TENANCIES, Entity
-from roomledger.functions.dates import utc_day
+from roomledger.functions.dates import month_of, utc_day
 from roomledger.history.versions import MergedTable
 from roomledger.models.occupancy import monthly_occupancy
 from roomledger.models.staging import Estate, stage
-from roomledger.operators.joins import matching, union_all
+from roomledger.operators.frames import union_all
+from roomledger.operators.joins import matching
 from roomledger.session import run_together
 from roomledger.sources.batch_tables import KeyedTable, next_batch
-from roomledger.sources.folders import checkpointed
+from roomledger.sources.scratch import checkpointed, scratch_scope
 from roomledger.sources.warehouse import Warehouse
 
 
 def monthly_batches(logs: Mapping[Entity, DataFrame]) -> list[dict[Entity, DataFrame]]:
     """The logs cut into one batch per UTC month of ``logged_at``, oldest first."""
-    month = f"trunc({utc_day('logged_at')}, 'month')"
-    months = union_all(logs.values()).selectExpr(month, f"add_months({month}, 1)").distinct().collect()
-    periods = (
-        f"logged_at >= TIMESTAMP_LTZ '{start}T00:00:00Z' AND logged_at < TIMESTAMP_LTZ '{stop}T00:00:00Z'"
-        for start, stop in sorted(months)
-    )
-    return [{entity: log.where(period) for entity, log in logs.items()} for period in periods]
+
+    def batch(first_day: date, next_month: date) -> dict[Entity, DataFrame]:
+        start, stop = (datetime.combine(day, time(), UTC) for day in (first_day, next_month))
+        in_month = (F.col("logged_at") >= start) & (F.col("logged_at") < stop)
+        return {entity: log.where(in_month) for entity, log in logs.items()}
+
+    month = month_of(utc_day("logged_at"))
+    months = union_all(logs.values()).select(month, F.add_months(month, 1)).distinct().collect()
+    return [batch(*bounds) for bounds in sorted(months)]
 
 
 class IncrementalMart:
     """The monthly mart with its three inputs, stored on first use and picked up again after a stop."""
 
     def __init__(self, warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> None:
+        def open_mart() -> KeyedTable:
+            initial = monthly_occupancy(Estate(*(stage(entity, raw[entity]) for entity in ENTITIES)))
+            return KeyedTable(warehouse, "incremental.fm_occupancy_rate", ["property_name"], initial)
+
+        def open_input(entity: Entity) -> MergedTable:
+            return MergedTable(warehouse, f"incremental.{entity.name}", entity, raw[entity])
+
         self._spark = warehouse.spark
-        initial = monthly_occupancy(Estate(*(stage(entity, raw[entity]) for entity in ENTITIES)))
-        self._mart, *inputs = run_together(
-            self._spark,
-            partial(KeyedTable, warehouse, "incremental.fm_occupancy_rate", ["property_name"], initial),
-            *(partial(MergedTable, warehouse, f"incremental.{e.name}", e, raw[e]) for e in ENTITIES),
-        )
+        opening = (partial(open_input, entity) for entity in ENTITIES)
+        self._mart, *inputs = run_together(self._spark, open_mart, *opening)
         self._inputs = dict(zip(ENTITIES, inputs))
 
     def read(self) -> DataFrame:
+        """The mart as it is stored now."""
         return self._mart.read()
 
     def apply(self, updates: Mapping[Entity, DataFrame]) -> None:
         """Merge a batch into the inputs, then replace the mart rows of the names that it can have changed.
 
-        The mart catches up with every input batch that it hasn't seen, so a stop between the two
-        steps loses nothing, and merging by version makes a repeated batch harmless.
+        The mart catches up with every input batch that it hasn't seen, so a stop between the two steps
+        loses nothing, and merging by version makes a repeated batch harmless.
         """
-        batch = next_batch(*self._inputs.values())
-        merges = (partial(self._inputs[entity].merge, rows, batch) for entity, rows in updates.items())
-        run_together(self._spark, *merges)
-        names = checkpointed(self._affected_names())
-        self._mart.replace(batch, monthly_occupancy(self._estate_of(names)), clearing=names)
+        batch = next_batch(self._mart, *self._inputs.values())
+        with scratch_scope(self._spark):
+            merges = (partial(self._inputs[entity].merge, rows, batch) for entity, rows in updates.items())
+            run_together(self._spark, *merges)
+            names = self._affected_names()
+            self._mart.replace(batch, monthly_occupancy(self._estate_of(names)), clearing=names)
 
     def _affected_names(self) -> DataFrame:
-        """Follow changed documents up to property names, along both their old and their new links."""
-        since = self._mart.last_batch
-        reached: list[DataFrame] = []
-        for entity, link in ((TENANCIES, "room_id"), (ROOMS, "property_id"), (PROPERTIES, "property_name")):
-            table = self._inputs[entity]
-            ids = union_all([table.changed_after(since).select("id"), *reached])
-            reached = [matching(table.held_since(since), ids).selectExpr(f"{link} AS id")]
-        return reached[0].toDF("property_name").distinct()
+        """Follow the changed documents up to property names."""
+        rooms = self._parents(TENANCIES, "room_id")
+        properties = self._parents(ROOMS, "property_id", rooms)
+        return self._parents(PROPERTIES, "property_name", properties).toDF("property_name")
+
+    def _parents(self, entity: Entity, link: str, *affected: DataFrame) -> DataFrame:
+        """What the changed and the ``affected`` documents link to, both before and after their change."""
+        table, since = self._inputs[entity], self._mart.last_batch
+        ids = union_all([table.changed_after(since).select("id"), *affected])
+        return checkpointed(matching(table.held_since(since), ids).select(F.col(link).alias("id")).distinct())
 
     def _estate_of(self, names: DataFrame) -> DataFrame:
+        """The properties with these names, their rooms, and those rooms' tenancies."""
         properties = checkpointed(self._inputs[PROPERTIES].read(among=names))
-        rooms = checkpointed(self._inputs[ROOMS].read(among=properties.selectExpr("id AS property_id")))
-        return Estate(properties, rooms, self._inputs[TENANCIES].read(among=rooms.selectExpr("id AS room_id")))
+        rooms = checkpointed(self._inputs[ROOMS].read(among=properties.select("id").toDF("property_id")))
+        tenancies = self._inputs[TENANCIES].read(among=rooms.select("id").toDF("room_id"))
+        return Estate(properties, rooms, tenancies)

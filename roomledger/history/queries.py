@@ -1,7 +1,7 @@
-"""Jobs over a folder of raw tables and update logs.
+"""Jobs over the raw tables and the update logs of a data folder.
 
-Those that store tables do so in ``warehouse``, or in a fresh one if none is given. Run again with the
-same warehouse, they carry on from what is stored there.
+Those that store tables do so in ``warehouse``, or in a temporary one if none is given. Run again with the
+same warehouse, also after a stop, they carry on from what is stored there.
 """
 
 from functools import partial
@@ -12,11 +12,12 @@ from roomledger.entities import ENTITIES, PROPERTIES, ROOMS, TENANCIES, Entity
 from roomledger.history import revisions, room_states
 from roomledger.history.incremental import IncrementalMart, monthly_batches
 from roomledger.history.versions import MergedTable, merged
+from roomledger.models import relations
 from roomledger.models.rooms import room_leases
 from roomledger.models.staging import Estate, read_estate, read_staged
 from roomledger.session import run_together
 from roomledger.sources.replay import split_log
-from roomledger.sources.tables import read_log, read_raw, read_raw_tables
+from roomledger.sources.tables import read_log, read_logs, read_raw, read_raw_tables
 from roomledger.sources.warehouse import Warehouse
 
 
@@ -32,26 +33,40 @@ def _merge_log(warehouse: Warehouse, data_dir: str, entity: Entity) -> DataFrame
     return table.read().drop("version_at")
 
 
-def merge_tenancy_updates(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the tenancies and upsert their log batch by batch, so that the latest edit of each id stands."""
-    return _merge_log(warehouse or Warehouse.fresh(spark), data_dir, TENANCIES)
+def merge_tenancy_updates(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the tenancies and upsert their log batch by batch, so that the latest edit of each id stands.
+
+    An update replaces all rows of its id, unless one of them was edited later. Returns the stored table:
+    the staged columns and ``update_id``, which is null for a row that is still as it was loaded.
+    """
+    return _merge_log(warehouse or Warehouse.temporary(spark), data_dir, TENANCIES)
 
 
 def merge_room_dimension(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge the room and property logs, soft deletes and restores included, and store the joined dimension."""
-    warehouse = warehouse or Warehouse.fresh(spark)
+    """Merge the room and property logs, soft deletes and restores included, and store the joined dimension.
+
+    The two are joined after merging, so a property's change reaches all of its rooms, and a room that was
+    logged before its property finds it.
+    """
+    warehouse = warehouse or Warehouse.temporary(spark)
     merges = (partial(_merge_log, warehouse, data_dir, entity) for entity in (ROOMS, PROPERTIES))
-    return warehouse.replace_table("marts.active_rooms", room_leases(*run_together(spark, *merges)))
+    return warehouse.replace_table(relations.ROOM_LEASES, room_leases(*run_together(spark, *merges)))
 
 
 def incremental_monthly_occupancy(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Bring the stored monthly mart up to date, one month of the three logs at a time."""
+    """Bring the stored monthly mart up to date, one month of the three logs at a time.
+
+    Only the property names that a batch touches are counted again, under their old name and their new one.
+    The result equals a full rebuild from the merged tables.
+    """
     mart, batches = run_together(
         spark,
-        lambda: IncrementalMart(warehouse or Warehouse.fresh(spark), read_raw_tables(spark, data_dir)),
-        lambda: monthly_batches({entity: read_log(spark, data_dir, entity) for entity in ENTITIES}),
+        lambda: IncrementalMart(warehouse or Warehouse.temporary(spark), read_raw_tables(spark, data_dir)),
+        lambda: monthly_batches(read_logs(spark, data_dir)),
     )
     for updates in batches:
         mart.apply(updates)
@@ -59,29 +74,48 @@ def incremental_monthly_occupancy(
 
 
 def room_version_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store each room's successive states with their periods of validity, which a full reload would lose."""
+    """Store each room's successive states with their periods of validity, which a full reload would lose.
+
+    A state is the property, number, type and deletion date. A save that changes none of them opens no new
+    period. ``valid_to`` is excluded, and null for the current state.
+    """
     history = room_states.room_history(read_raw(spark, data_dir, ROOMS), read_log(spark, data_dir, ROOMS))
-    return (warehouse or Warehouse.fresh(spark)).replace_table("marts.room_version_history", history)
+    return (warehouse or Warehouse.temporary(spark)).replace_table(relations.ROOM_HISTORY, history)
 
 
 def tenancy_room_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each booking edit with the property, type and deletion date that its room had at that moment."""
+    """Each booking edit with the property, type and deletion date that its room had at that moment.
+
+    One row per update. The room's columns are null if it had no version yet, or if the edit has no time.
+    """
     return room_states.edits_with_room_state(
-        read_log(spark, data_dir, TENANCIES), read_raw(spark, data_dir, ROOMS), read_log(spark, data_dir, ROOMS)
+        read_log(spark, data_dir, TENANCIES),
+        read_raw(spark, data_dir, ROOMS),
+        read_log(spark, data_dir, ROOMS),
     )
 
 
 def occupancy_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published monthly figures that the logged updates add, remove or change."""
-    after = (merged(e, read_raw(spark, data_dir, e), read_log(spark, data_dir, e)) for e in ENTITIES)
-    return revisions.restatements(read_estate(spark, data_dir), Estate(*after))
+    """The published monthly figures that the logged updates add, remove or change.
+
+    One row per property name and month that differs, with the room-days before and after, so that readers
+    of an earlier report can be told. A renamed property shows under both names.
+    """
+    raw, logs = read_raw_tables(spark, data_dir), read_logs(spark, data_dir)
+    merges = (partial(merged, entity, raw[entity], logs[entity]) for entity in ENTITIES)
+    return revisions.restatements(read_estate(spark, data_dir), Estate(*run_together(spark, *merges)))
+
 
+def booking_pace(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
+    """How the next six months filled up, as it looked at the start of each week of the log.
 
-def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the next six months filled up, as it looked at the start of each week of the log."""
+    One row per Monday and month, for the whole estate. A Monday knows only the updates that were logged
+    before it, so a late update never rewrites an earlier week.
+    """
     return revisions.occupancy_on_the_books(
         read_staged(spark, data_dir, ROOMS),
         read_staged(spark, data_dir, PROPERTIES),
         read_raw(spark, data_dir, TENANCIES),
         read_log(spark, data_dir, TENANCIES),
+        months,
     )

@@ -1,98 +1,112 @@
 """How occupancy figures move as updates come in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.entities import TENANCIES
-from roomledger.functions.dates import utc_day
-from roomledger.functions.rates import OCCUPANCY_RATE
+from roomledger.functions.dates import month_of, utc_day
+from roomledger.functions.masks import nights_in_both
+from roomledger.functions.rates import occupancy_rate
 from roomledger.history.versions import VERSION, versioned
-from roomledger.models.occupancy import available_nights, in_windows, room_day_totals, room_months
+from roomledger.models.occupancy import available_nights, estate_masks, in_windows, room_day_totals, room_days
 from roomledger.models.rooms import room_windows
 from roomledger.models.staging import Estate
 from roomledger.models.tenancies import room_stays
 from roomledger.operators import spans
-from roomledger.operators.joins import lookup, matching, union_all
+from roomledger.operators.frames import union_all
+from roomledger.operators.joins import matching, skew_safe_join
 from roomledger.session import run_together
-from roomledger.sources.folders import checkpointed
-
-_KNOWN_FROM = f"next_day({utc_day('logged_at')}, 'Monday')"
-_BOOKING = ("room_id", "check_in_date", "check_out_date", "status")
+from roomledger.sources.scratch import checkpointed
 
 
 def restatements(before: Estate, after: Estate) -> DataFrame:
     """The property names and months whose room-days differ between two states of the estate."""
     sides = {"before": before, "after": after}
     masks = union_all(
-        room_months(estate, "property_name").selectExpr("*", f"'{side}' AS side")
-        for side, estate in sides.items()
+        estate_masks(estate, "property_name").withColumn("side", F.lit(side)) for side, estate in sides.items()
     )
     counts = {
-        f"{mask}_{side}": f"sum(IF(side = '{side}', bit_count({mask}) * copies, 0))"
+        f"{mask}_{side}": room_days(F.when(F.col("side") == side, F.col(mask)).otherwise(0))
         for side in sides
         for mask in ("available", "occupied")
     }
-    change_type = "CASE 0 WHEN available_before THEN 'added' WHEN available_after THEN 'removed' ELSE 'changed' END"
+    change_type = (
+        F.when(F.col("available_before") == 0, "added")
+        .when(F.col("available_after") == 0, "removed")
+        .otherwise("changed")
+    )
     return (
         masks.groupBy("property_name", "month")
-        .agg(*(F.expr(f"{total} AS {name}") for name, total in counts.items()))
+        .agg(*(total.alias(name) for name, total in counts.items()))
         .where("available_before <> available_after OR occupied_before <> occupied_after")
-        .selectExpr("property_name", "month", f"{change_type} AS change_type", *counts)
+        .select("property_name", "month", change_type.alias("change_type"), *counts)
+    )
+
+
+def _first_monday_known() -> Column:
+    return F.next_day(utc_day("logged_at"), "Monday")
+
+
+def _outlook(log: DataFrame, months: int) -> DataFrame:
+    """Each Monday that follows an update as ``as_of``, with each ``month`` that it looks ahead to."""
+    return (
+        log.select(_first_monday_known().alias("as_of"))
+        .distinct()
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+        .select("as_of", F.add_months(month_of("as_of"), "ahead").alias("month"))
     )
 
 
 def _weekly_winners(loaded: DataFrame, log: DataFrame) -> DataFrame:
     """The update that stands for each id from one Monday, ``known_from``, up to another, ``known_until``."""
-    updates = versioned(TENANCIES, log, f"{_KNOWN_FROM} AS known_from")
+    updates = versioned(TENANCIES, log.withColumn("known_from", _first_monday_known()), "known_from")
     # Loaded rows have no Monday and so come first, where they set the version that updates must beat.
-    rivals = matching(loaded, updates.select("id")).select("id", *VERSION)
-    weeks = "OVER (PARTITION BY id ORDER BY known_from)"
+    rivals = matching(loaded.select("id", *VERSION), updates.select("id"))
+    version = F.struct(*VERSION, "room_id", "check_in_date", "check_out_date", "status")
+    weeks = Window.partitionBy("id").orderBy("known_from")
     return (
         union_all([updates, rivals])
         .groupBy("id", "known_from")
-        .agg(F.expr(f"max(struct({', '.join(VERSION + _BOOKING)})) AS latest"))
-        .selectExpr(
-            "id", "known_from", f"lead(known_from) {weeks} AS known_until", f"max(latest) {weeks} AS winner"
-        )
-        .selectExpr("id", "known_from", "known_until", "winner.*")
+        .agg(F.max(version).alias("latest"))
+        .withColumns({"known_until": F.lead("known_from").over(weeks), "winner": F.max("latest").over(weeks)})
+        .select("id", "known_from", "known_until", "winner.*")
         .where("update_id IS NOT NULL")
     )
 
 
 def occupancy_on_the_books(
-    rooms: DataFrame, properties: DataFrame, raw_tenancies: DataFrame, log: DataFrame, months: int = 6
+    rooms: DataFrame, properties: DataFrame, raw_tenancies: DataFrame, log: DataFrame, months: int
 ) -> DataFrame:
     """The estate's occupancy for the coming ``months``, as known on each Monday that follows an update.
 
-    Each version of a tenancy gets the range of Mondays on which it stood, so the log is merged once
-    rather than once a week, and only the stays that reach the months in view are multiplied by week.
+    Each version of a tenancy gets the range of Mondays on which it stood. So the log is merged once rather
+    than once a week, and only the stays that reach the months in view are multiplied by week.
     """
     loaded = versioned(TENANCIES, raw_tenancies)
-    mondays = log.selectExpr(f"{_KNOWN_FROM} AS as_of").distinct()
-    outlook = mondays.selectExpr("*", f"explode(sequence(0, {months - 1})) AS ahead").selectExpr(
-        "as_of", "add_months(trunc(as_of, 'month'), ahead) AS month"
-    )
-    outlook, winners = run_together(
-        log.sparkSession, lambda: checkpointed(outlook), lambda: checkpointed(_weekly_winners(loaded, log))
-    )
-    replaced = winners.groupBy("id").agg(F.expr("min(known_from) AS known_until"))
-    in_view = outlook.selectExpr("struct(min(month) AS start, add_months(max(month), 1) AS stop)").scalar()
-    standing = union_all(
-        [
-            spans.clip(room_stays(winners), in_view),
-            lookup(spans.clip(room_stays(loaded), in_view), replaced, ["id"], "left"),
-        ]
+    outlook, winners, windows = run_together(
+        log.sparkSession,
+        lambda: checkpointed(_outlook(log, months)),
+        lambda: checkpointed(_weekly_winners(loaded, log)),
+        lambda: room_windows(rooms, properties),
     )
+    in_view = spans.bounds_of(outlook.withColumns({"start": F.col("month"), "stop": F.add_months("month", 1)}))
+    replaced = winners.groupBy("id").agg(F.min("known_from").alias("known_until"))
+    originals = skew_safe_join(spans.clip(room_stays(loaded), in_view), replaced, "id", "left")
+    versions = union_all([spans.clip(room_stays(winners), in_view), originals])
+
     # The outlook has a few rows per week of the log, whatever the size of the data.
+    outlook = F.broadcast(outlook)
     booked = (
-        spans.by_month(standing, "room_id", "known_from", "known_until")
-        .join(F.broadcast(outlook), "month")
-        .where("(as_of < known_from OR as_of >= known_until) IS NOT TRUE")
+        spans.by_month(versions, "room_id", "known_from", "known_until")
+        .join(outlook, "month")
+        .where("known_from IS NULL OR known_from <= as_of")
+        .where("known_until IS NULL OR as_of < known_until")
         .groupBy("as_of", "room_id", "month")
-        .agg(F.expr("bit_or(nights) AS nights"))
+        .agg(F.bit_or("nights").alias("nights"))
+    )
+    supply = available_nights(windows).join(outlook, "month").withColumn("occupied", F.lit(0))
+    use = in_windows(booked, windows).select(
+        "as_of", "month", "copies", nights_in_both("nights", "available").alias("occupied")
     )
-    windows = room_windows(rooms, properties)
-    supply = available_nights(windows).join(F.broadcast(outlook), "month").selectExpr("*", "0L AS occupied")
-    use = in_windows(booked, windows).selectExpr("as_of", "month", "copies", "nights & available AS occupied")
     totals = room_day_totals(union_all([supply, use]), "as_of", "month")
-    return totals.selectExpr("*", f"{OCCUPANCY_RATE} AS occupancy_rate")
+    return totals.withColumn("occupancy_rate", occupancy_rate())

@@ -6,57 +6,55 @@ from pyspark.sql import functions as F
 from roomledger.entities import ROOMS
 from roomledger.functions.dates import instant_of
 from roomledger.history.versions import versioned
-from roomledger.operators.joins import union_all
+from roomledger.operators.frames import union_all
 from roomledger.operators.ordered import OrderedGroups
+from roomledger.sources.scratch import checkpointed
 
 
 def _state_changes(raw_rooms: DataFrame, room_log: DataFrame) -> OrderedGroups:
     """Each room's versions in time order, one per instant, without those that change nothing."""
-    state = "struct(property_id, room_number, room_type, deleted_at) AS state"
+    state = F.struct("property_id", "room_number", "room_type", "deleted_at").alias("state")
     versions = (
-        versioned(ROOMS, raw_rooms)
-        .union(versioned(ROOMS, room_log))
+        versioned(ROOMS, union_all([raw_rooms, room_log]))
         .where("version_at IS NOT NULL")
-        .groupBy(F.expr("id AS room_id"), F.expr("version_at AS valid_from"))
-        .agg(F.expr(f"max(struct(update_id, {state})).state AS state"))
+        .groupBy(F.col("id").alias("room_id"), F.col("version_at").alias("valid_from"))
+        .agg(F.max(F.struct("update_id", state))["state"].alias("state"))
     )
     ordered = OrderedGroups.of(versions, "room_id", ["valid_from"])
     return ordered.with_previous("previous_state", "state").where("state IS DISTINCT FROM previous_state")
 
 
 def room_history(raw_rooms: DataFrame, room_log: DataFrame) -> DataFrame:
-    """One row per room and state, valid from its edit until the next change; the last is open-ended."""
+    """One row per room and state, valid from its edit until the next change. The last is open-ended."""
     periods = _state_changes(raw_rooms, room_log).with_next("valid_to", "valid_from")
-    return periods.rows.selectExpr("room_id", "valid_from", "valid_to", "state.*")
+    return periods.rows.select("room_id", "valid_from", "valid_to", "state.*")
 
 
 def edits_with_room_state(tenancy_log: DataFrame, raw_rooms: DataFrame, room_log: DataFrame) -> DataFrame:
     """Each tenancy update with the state that its room had when it was written.
 
-    This as-of join sorts edits and room changes into one timeline and carries the last change
-    forward, so it never forms the pairs of a room's edits and versions.
+    This as-of join sorts edits and room changes into one timeline and carries the last change forward, so
+    it never forms the pairs of a room's edits and versions.
     """
-    edits = (
-        tenancy_log.select("update_id", "_id", "room_id", "updated_at")
-        .distinct()
-        .selectExpr("update_id", "_id AS tenancy_id", "room_id", f"{instant_of('updated_at')} AS moment")
-    )
-    changes = _state_changes(raw_rooms, room_log).rows.selectExpr(
-        "room_id", "valid_from AS moment", "struct(valid_from, state.*) AS change"
+    edits = tenancy_log.select(
+        "update_id", F.col("_id").alias("tenancy_id"), "room_id", instant_of("updated_at").alias("moment")
+    ).distinct()
+    changes = _state_changes(raw_rooms, room_log).rows.select(
+        "room_id", F.col("valid_from").alias("moment"), F.struct("valid_from", "state.*").alias("change")
     )
     # Nulls sort first: an undated edit precedes every change, and a change precedes the edits of its instant.
-    timeline = OrderedGroups.of(union_all([edits, changes]), "room_id", ["moment", "update_id"])
+    timeline = OrderedGroups.of(union_all([edits, checkpointed(changes)]), "room_id", ["moment", "update_id"])
     return (
         timeline.with_previous("room", "change")
         .rows.where("update_id IS NOT NULL")
-        .selectExpr(
+        .select(
             "update_id",
             "tenancy_id",
             "room_id",
-            "moment AS edited_at",
-            "room.valid_from AS room_valid_from",
+            F.col("moment").alias("edited_at"),
+            F.col("room.valid_from").alias("room_valid_from"),
             "room.property_id",
             "room.room_type",
-            "room.deleted_at AS room_deleted_at",
+            F.col("room.deleted_at").alias("room_deleted_at"),
         )
     )

@@ -1,8 +1,8 @@
 """Which version of a document counts.
 
-Versions are ordered by the instant of their edit, with unreadable ones first, then by position in
-the log, with loaded rows first. The outcome depends on that order alone, so updates may arrive
-late, twice or in any batches.
+Versions are ordered by the instant of their edit, with unreadable ones first, and then by their position in
+the log, with loaded rows first. The outcome depends on that order alone, so updates may arrive late, twice
+or in any batches.
 """
 
 from pyspark.sql import DataFrame
@@ -11,41 +11,45 @@ from pyspark.sql import functions as F
 from roomledger.entities import Entity
 from roomledger.functions.dates import instant_of
 from roomledger.models.staging import stage
-from roomledger.operators.joins import lookup, matching, union_all
+from roomledger.operators.frames import union_all
+from roomledger.operators.joins import matching, not_matching
 from roomledger.sources.batch_tables import KeyedTable, next_batch
+from roomledger.sources.scratch import checkpointed
 from roomledger.sources.warehouse import Warehouse
 
 VERSION = ("version_at", "update_id")
 
 
-def versioned(entity: Entity, documents: DataFrame, *extra: str) -> DataFrame:
+def versioned(entity: Entity, documents: DataFrame, *keep: str) -> DataFrame:
     """Stage raw rows or logged updates with their ``version_at`` and ``update_id``, null for raw rows."""
-    update_id = "update_id" if "update_id" in documents.columns else "bigint(NULL) AS update_id"
-    return stage(entity, documents, update_id, f"{instant_of('updated_at')} AS version_at", *extra)
+    version = {"version_at": instant_of("updated_at")}
+    if "update_id" not in documents.columns:
+        version["update_id"] = F.lit(None).cast("long")
+    return stage(entity, documents.withColumns(version), *VERSION, *keep)
 
 
 def winning_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """Per id, the latest of the versioned ``updates``, if it is later than every ``stored`` version.
 
-    A combinable maximum decides this, so an id with any number of versions needs no window.
+    This is a maximum that combines on the map side, so an id with any number of versions needs no window.
+    A stored version wins a tie, which is why merging an update a second time changes nothing.
     """
     contents = [column for column in updates.columns if column not in ("id", *VERSION)]
-    rivals = matching(stored, updates.select("id")).selectExpr("id", *VERSION, "true AS is_stored")
+    rivals = matching(stored.select("id", *VERSION), updates.select("id")).withColumn("is_stored", F.lit(True))
     return (
-        union_all([updates.selectExpr("*", "false AS is_stored"), rivals])
+        union_all([updates.withColumn("is_stored", F.lit(False)), rivals])
         .groupBy("id")
-        .agg(F.expr(f"max(struct({', '.join([*VERSION, 'is_stored', *contents])})) AS latest"))
-        .selectExpr("id", "latest.*")
+        .agg(F.max(F.struct(*VERSION, "is_stored", *contents)).alias("latest"))
+        .select("id", "latest.*")
         .where("NOT is_stored")
-        .selectExpr(*updates.columns)
+        .drop("is_stored")
     )
 
 
 def merged(entity: Entity, raw: DataFrame, log: DataFrame) -> DataFrame:
-    """The staged rows once the whole log is applied, without storing anything."""
-    loaded = versioned(entity, raw)
-    winners = winning_updates(versioned(entity, log), loaded)
-    return lookup(loaded, winners, ["id"], "left_anti").unionByName(winners)
+    """The staged rows once the whole log is applied, without keeping a table of them."""
+    winners = checkpointed(winning_updates(versioned(entity, log), versioned(entity, raw)).drop(*VERSION))
+    return not_matching(stage(entity, raw), winners.select("id")).unionByName(winners)
 
 
 class MergedTable(KeyedTable):

@@ -1,7 +1,8 @@
 """Predicting whether a booking will be cancelled and how long it will last.
 
-Both models learn from the bookings that check in before a cutoff and score the others. All features
-are categories, so the training rows collapse to one weighted row per combination before fitting.
+Both models learn from the bookings that check in before a cutoff and score the others. All features are
+categories, so the training rows collapse to one weighted row per combination, and the fit's repeated passes
+run over those rather than over the bookings.
 """
 
 from datetime import date
@@ -13,68 +14,88 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.functions.labels import IS_CANCELLED
+from roomledger.functions.dates import days_between
+from roomledger.functions.labels import is_cancelled
 from roomledger.models.rooms import counted_leases
 from roomledger.models.staging import Estate
-from roomledger.operators.joins import lookup
-from roomledger.sources.folders import checkpointed
+from roomledger.operators.joins import skew_safe_join
+from roomledger.session import run_together
+from roomledger.sources.scratch import checkpointed
 
 # A tenant with this many training bookings, such as an agency, gets a coefficient of its own.
 _BULK_BOOKINGS = 50
 # Hashing fixes the model's size, however many different labels the data holds.
 _HASHED_FEATURES = 512
+_RIDGE = 0.01
 _KNOWN_AT_CHECK_IN = ["room_type", "city", "account", "season", "weekday"]
 
 
-def _examples(estate: Estate, cutoff: date, condition: str = "true") -> DataFrame:
-    """The tenancies whose rows all agree and that have a night, with their features and ``is_past``."""
-    row = "struct(room_id, tenant_id, check_in_date, check_out_date, status, updated_at)"
-    bookings = checkpointed(
-        estate.tenancies.selectExpr("id", f"{row} AS row")
-        .groupBy("id")
-        .agg(F.expr("min(row) AS lowest"), F.expr("max(row) AS highest"))
+def _unambiguous_bookings(tenancies: DataFrame, cutoff: date) -> DataFrame:
+    """One row per tenancy whose rows all agree and that has a night. ``is_past`` marks the training rows."""
+    row = F.struct(*tenancies.drop("id").columns)
+    return (
+        tenancies.groupBy(F.col("id").alias("tenancy_id"))
+        .agg(F.min(row).alias("lowest"), F.max(row).alias("highest"))
         .where("lowest = highest")
-        .selectExpr("id", "lowest.*")
-        .where(f"check_in_date < check_out_date AND {condition}")
-        .selectExpr(
-            "id AS tenancy_id",
+        .select("tenancy_id", "lowest.*")
+        .where("check_in_date < check_out_date")
+        .select(
+            "tenancy_id",
             "room_id",
             "tenant_id",
-            f"{IS_CANCELLED} AS cancelled",
-            "CAST(datediff(check_out_date, check_in_date) AS BIGINT) AS nights",
-            "string(month(check_in_date)) AS season",
-            "string(weekday(check_in_date)) AS weekday",
-            f"check_in_date < DATE '{cutoff}' AS is_past",
+            is_cancelled().alias("cancelled"),
+            days_between("check_in_date", "check_out_date").alias("nights"),
+            F.month("check_in_date").cast("string").alias("season"),
+            F.weekday("check_in_date").cast("string").alias("weekday"),
+            (F.col("check_in_date") < cutoff).alias("is_past"),
         )
     )
-    accounts = (
+
+
+def _room_features(estate: Estate) -> DataFrame:
+    """One type and one city per room id, also where its rows disagree."""
+    leases = counted_leases(estate.rooms, estate.properties)
+    return leases.groupBy("room_id").agg(
+        F.min(F.trim("room_type")).alias("room_type"), F.min(F.trim("property_city")).alias("city")
+    )
+
+
+def _examples(estate: Estate, cutoff: date, with_cancelled: bool) -> DataFrame:
+    """The bookings to learn from and to score, with their features."""
+    bookings, rooms = run_together(
+        estate.tenancies.sparkSession,
+        lambda: checkpointed(_unambiguous_bookings(estate.tenancies, cutoff)),
+        lambda: checkpointed(_room_features(estate)),
+    )
+    if not with_cancelled:
+        bookings = bookings.where("NOT cancelled")
+    accounts = checkpointed(
         bookings.where("is_past")
         .groupBy("tenant_id")
         .count()
-        .where(f"count >= {_BULK_BOOKINGS}")
-        .selectExpr("tenant_id", "tenant_id AS account")
-    )
-    rooms = (
-        counted_leases(estate.rooms, estate.properties)
-        .groupBy("room_id")
-        .agg(F.expr("min(trim(room_type)) AS room_type"), F.expr("min(trim(property_city)) AS city"))
+        .where(F.col("count") >= _BULK_BOOKINGS)
+        .select("tenant_id", F.col("tenant_id").alias("account"))
     )
-    return lookup(lookup(bookings, accounts, ["tenant_id"], "left"), rooms, ["room_id"], "left")
+    return skew_safe_join(skew_safe_join(bookings, accounts, "tenant_id", "left"), rooms, "room_id", "left")
 
 
 def _hashed(rows: DataFrame, features: list[str]) -> DataFrame:
-    return FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES).transform(rows)
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hasher.transform(rows)
 
 
 def cancellation_scores(estate: Estate, cutoff: date) -> DataFrame:
     """Each newer booking's probability of being cancelled, by logistic regression; 0.5 without a past."""
     features = [*_KNOWN_AT_CHECK_IN, "length"]
-    length = "CASE WHEN nights < 7 THEN 'days' WHEN nights < 28 THEN 'weeks' ELSE 'months' END AS length"
-    examples = _examples(estate, cutoff).selectExpr("*", length)
-    cells = checkpointed(examples.where("is_past").groupBy(*features, F.expr("double(cancelled) AS label")).count())
+    nights = F.col("nights")
+    length = F.when(nights < 7, "days").when(nights < 28, "weeks").otherwise("months")
+    examples = _examples(estate, cutoff, with_cancelled=True).withColumn("length", length)
+    label = F.col("cancelled").cast("double").alias("label")
+    cells = checkpointed(examples.where("is_past").groupBy(*features, label).count())
+
     scored, risk = examples.where("NOT is_past"), F.lit(0.5)
     if not cells.isEmpty():
-        model = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4).fit(_hashed(cells, features))
+        model = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-4).fit(_hashed(cells, features))
         scored, risk = model.transform(_hashed(scored, features)), vector_to_array("probability")[1]
     return scored.select("tenancy_id", "cancelled", risk.alias("risk"))
 
@@ -82,12 +103,12 @@ def cancellation_scores(estate: Estate, cutoff: date) -> DataFrame:
 def predicted_stay_lengths(estate: Estate, cutoff: date) -> DataFrame:
     """Each newer stay's predicted nights, by ridge regression on their logarithm; 1 without a past."""
     features = _KNOWN_AT_CHECK_IN
-    examples = _examples(estate, cutoff, f"NOT {IS_CANCELLED}")
-    cells = checkpointed(
-        examples.where("is_past").groupBy(features).agg(F.expr("count(*) AS count"), F.expr("avg(ln(nights)) AS label"))
-    )
+    examples = _examples(estate, cutoff, with_cancelled=False)
+    label = F.avg(F.log("nights")).alias("label")
+    cells = checkpointed(examples.where("is_past").groupBy(features).agg(F.count("*").alias("count"), label))
+
     scored, nights = examples.where("NOT is_past"), F.lit(1.0)
     if not cells.isEmpty():
-        model = LinearRegression(weightCol="count", regParam=0.01).fit(_hashed(cells, features))
-        scored, nights = model.transform(_hashed(scored, features)), F.expr("greatest(exp(prediction), 1D)")
+        model = LinearRegression(weightCol="count", regParam=_RIDGE).fit(_hashed(cells, features))
+        scored, nights = model.transform(_hashed(scored, features)), F.greatest(F.exp("prediction"), nights)
     return scored.select("tenancy_id", "nights", nights.alias("predicted_nights"))

@@ -1,81 +1,88 @@
 """Forecasting each property's monthly occupancy.
 
-A month's rate is modelled as the estate's level, plus the season of the property's city, plus the
-property's own offset. Recent months weigh most in that offset, and more so for near months, because
-long stays carry over. Thin evidence is shrunk towards the city, and the city's towards the estate.
+A month's rate is modelled as the estate's *level*, plus the *season* of the property's city, plus the
+property's own *offset*, in which recent months weigh most. What the last month showed beyond that carries
+over into the near future, because long stays do. Thin evidence is shrunk: a property's towards its city, and
+a city's towards the estate.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions.dates import month_number
-from roomledger.functions.rates import OCCUPANCY_RATE
-from roomledger.operators.joins import lookup
-from roomledger.sources.folders import checkpointed
+from roomledger.functions.rates import occupancy_rate, pooled_rate
+from roomledger.operators.joins import skew_safe_join
+from roomledger.sources.scratch import checkpointed
 
 # The room-days of evidence at which an estimate is trusted half way.
 _SEASON_PRIOR_DAYS = 1500
 _OFFSET_PRIOR_DAYS = 150
-# The weight that a month keeps with each month of age, and the share of the latest month's
-# surprise that is left with each month ahead.
+# The weight that a month keeps with each month of age.
 _MEMORY = 0.95
+# The share of the last month's surprise that is left with each month ahead.
 _CARRY_OVER = 0.4
 
 
+def _with_season(rows: DataFrame, past: DataFrame, level: float) -> DataFrame:
+    """Add ``season``: how far the row's city has been above the level at that time of the year."""
+    excess = F.col("occupied_room_days") - level * F.col("available_room_days")
+    cities = checkpointed(
+        past.groupBy("city", "month_of_year").agg(
+            F.sum(excess).alias("excess"), F.sum("available_room_days").alias("evidence")
+        )
+    )
+    twelve_months = cities.groupBy("month_of_year").agg((F.sum("excess") / F.sum("evidence")).alias("usual"))
+    season = (F.col("excess") + F.col("usual") * _SEASON_PRIOR_DAYS) / (F.col("evidence") + _SEASON_PRIOR_DAYS)
+    return (
+        skew_safe_join(rows, cities, ["city", "month_of_year"], "left")
+        .join(F.broadcast(twelve_months), "month_of_year", "left")
+        .fillna(0, ["excess", "evidence", "usual"])
+        .withColumn("season", season)
+    )
+
+
+def _own_records(past: DataFrame, level: float) -> DataFrame:
+    """Per property name: its rate so far, its ``offset``, and the ``surprise`` of the last month."""
+    residual = occupancy_rate() - level - F.col("season")
+    weight = F.col("available_room_days") * F.pow(_MEMORY, -F.col("ahead"))
+    offset = F.sum(residual * weight) / (F.sum(weight) + _OFFSET_PRIOR_DAYS)
+    return past.groupBy("property_name").agg(
+        pooled_rate().alias("baseline_rate"),
+        offset.alias("offset"),
+        (F.max(F.when(F.col("ahead") == -1, residual)) - offset).alias("surprise"),
+    )
+
+
 def forecast(monthly: DataFrame, properties: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
-    """The mart's ``months`` from ``cutoff``, the first day of a month, predicted from the months before it.
+    """The mart's ``months`` from the month of ``cutoff`` on, predicted from the months before it.
 
     Each prediction stands beside the actual rate and a baseline, the property's rate so far.
     """
-    cities = properties.groupBy("property_name").agg(F.expr("min(trim(property_city)) AS city"))
-    origin = f"DATE '{cutoff}'"
-    # Only the past has a rate and days, so nothing later can reach an estimate.
+    cities = properties.groupBy("property_name").agg(F.min(F.trim("property_city")).alias("city"))
+    ahead = month_number("month") - month_number(F.lit(cutoff))
     rows = checkpointed(
-        monthly.selectExpr("*", f"{month_number('month')} - {month_number(origin)} AS ahead")
-        .where(f"ahead < {months}")
+        monthly.withColumns({"ahead": ahead, "month_of_year": F.month("month")})
+        .where(F.col("ahead") < months)
         .join(cities, "property_name")
-        .selectExpr(
-            "*",
-            "month(month) AS month_of_year",
-            f"IF(ahead < 0, {OCCUPANCY_RATE}, NULL) AS rate",
-            "IF(ahead < 0, available_room_days, NULL) AS days",
-        )
     )
-    rate_so_far = "sum(IF(ahead < 0, occupied_room_days, NULL)) / sum(days)"
-    rows = rows.withColumn("level", rows.selectExpr(f"coalesce({rate_so_far}, 0)").scalar())
-    whole_estate = "OVER (PARTITION BY month_of_year)"
-    seasons = (
-        rows.groupBy("city", "month_of_year")
-        .agg(F.expr("sum((rate - level) * days) AS excess"), F.expr("sum(days) AS days"))
-        .fillna(0)
-        .selectExpr("*", f"sum(excess) {whole_estate} / (sum(days) {whole_estate} + 1) AS usual")
-        .selectExpr(
-            "city",
-            "month_of_year",
-            f"(excess + usual * {_SEASON_PRIOR_DAYS}) / (days + {_SEASON_PRIOR_DAYS}) AS season",
-        )
-    )
-    own = "OVER (PARTITION BY property_name)"
-    weight = f"days * power({_MEMORY}, -ahead)"
+    is_past = F.col("ahead") < 0
+    level = rows.where(is_past).agg(pooled_rate()).first()[0] or 0.0
+    rows = _with_season(rows, rows.where(is_past), level)
+
+    carried_over = F.col("surprise") * F.pow(_CARRY_OVER, F.col("ahead") + 1)
+    predicted = level + F.col("season") + F.col("offset") + carried_over
     return (
-        lookup(rows, seasons, ["city", "month_of_year"])
-        .selectExpr("*", "rate - level - season AS residual")
-        .selectExpr(
-            "*",
-            f"sum(IF(ahead < 0, occupied_room_days, NULL)) {own} / sum(days) {own} AS own_rate",
-            f"coalesce(sum(residual * {weight}) {own} / (sum({weight}) {own} + {_OFFSET_PRIOR_DAYS}), 0) AS offset",
-            f"max(IF(ahead = -1, residual, NULL)) {own} AS latest",
-        )
-        .where("ahead >= 0")
-        .selectExpr("*", f"coalesce(latest - offset, 0) * power({_CARRY_OVER}, ahead + 1) AS surprise")
-        .selectExpr(
+        rows.where(~is_past)
+        .join(_own_records(rows.where(is_past), level), "property_name", "left")
+        .fillna({"baseline_rate": level, "offset": 0.0, "surprise": 0.0})
+        .select(
             "property_name",
             "month",
             "available_room_days",
-            f"{OCCUPANCY_RATE} AS actual_rate",
-            "coalesce(own_rate, level) AS baseline_rate",
-            "greatest(0D, least(1D, level + season + offset + surprise)) AS predicted_rate",
+            occupancy_rate().alias("actual_rate"),
+            "baseline_rate",
+            F.greatest(F.lit(0.0), F.least(F.lit(1.0), predicted)).alias("predicted_rate"),
         )
     )

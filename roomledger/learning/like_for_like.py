@@ -1,22 +1,26 @@
 """Splitting occupancy into a factor for each property name and a factor for each month.
 
-Expected room-days are available room-days times both factors, fitted so that they add up to the
-occupied room-days of every name and every month. Given the month factors, each name's factor follows
-from its own rows. That leaves one unknown per month however many names there are, and Newton's method
-finds them in about four passes. Unlike alternate rescaling, it also converges when a factor tends to 0.
+Expected room-days are available room-days times both factors, fitted so that they add up to the occupied
+room-days of every name and of every month. This is a Poisson model with two fixed effects.
+
+Given the month factors, each name's factor follows from its own rows. That leaves one unknown per month,
+however many names there are. Each pass over the names sums a gradient and a curvature on the executors, and
+Newton's method needs about four passes. Rescaling names and months in turn would need dozens, and would
+never get there where a factor tends to 0.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomledger.models.occupancy import summed_room_days
-from roomledger.sources.folders import checkpointed
+from roomledger.functions.rates import ROOM_DAYS, summed_room_days
+from roomledger.sources.scratch import checkpointed
 
 _TOLERANCE = 1e-8
 _MOST_PASSES = 300
@@ -25,13 +29,21 @@ _LONGEST_STEP = 5.0
 NEWTON_MONTHS = 1500
 
 
-def _sums(names: DataFrame, months: np.ndarray, effects: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """One pass over the names under the months' log factors, ``effects``.
+class _Months(NamedTuple):
+    """The months that have occupied room-days, in order: their day numbers and their totals."""
+
+    days: np.ndarray
+    available: np.ndarray
+    occupied: np.ndarray
+
+
+def _one_pass(names: DataFrame, days: np.ndarray, effects: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Share each name's occupied room-days out over its months, under the months' log factors.
 
-    Returns the names' part of the loss, each month's expected room-days, and the months' joint
-    weights, which are empty if there are too many months.
+    Returns the names' part of the loss, each month's expected room-days, and the joint weight of each pair
+    of months, which is empty if there are too many months.
     """
-    size = len(months)
+    size = len(days)
     joint_size = size if size <= NEWTON_MONTHS else 0
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,8 +51,8 @@ def _sums(names: DataFrame, months: np.ndarray, effects: np.ndarray) -> tuple[fl
         for batch in batches:
             occupied, cells = batch["occupied"].to_numpy(), batch["cells"].flatten()
             name = batch["cells"].value_parent_indices().to_numpy()
-            month = np.searchsorted(months, cells.field("day").to_numpy())
-            score = np.log(cells.field("available").to_numpy()) + effects[month]
+            month = np.searchsorted(days, cells.field("day").to_numpy())
+            score = np.log(cells.field("available_room_days").to_numpy()) + effects[month]
             scale = np.full(len(batch), -np.inf)
             np.logaddexp.at(scale, name, score)
             share = np.exp(score - scale[name])
@@ -52,66 +64,69 @@ def _sums(names: DataFrame, months: np.ndarray, effects: np.ndarray) -> tuple[fl
                 joint += shares.T @ (shares * occupied[:, None])
         yield pa.record_batch({"sums": [np.concatenate([[loss], expected, joint.ravel()])]})
 
-    parts = names.mapInArrow(total, "sums ARRAY<DOUBLE>")
-    sums = parts.select(Summarizer.sum(array_to_vector("sums"))).first()[0].toArray()
+    per_task = names.mapInArrow(total, "sums ARRAY<DOUBLE>")
+    sums = per_task.select(Summarizer.sum(array_to_vector("sums"))).first()[0].toArray()
     return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(joint_size, joint_size)
 
 
-def _month_effects(names: DataFrame, months: np.ndarray, available: np.ndarray, occupied: np.ndarray) -> np.ndarray:
-    effects, step, lowest_loss = np.log(occupied / available), 0.0, np.inf
+def _newton(names: DataFrame, months: _Months) -> np.ndarray:
+    """The months' log factors under which each month expects its occupied room-days."""
+    effects, step, lowest_loss = np.log(months.occupied / months.available), 0.0, np.inf
     for _ in range(_MOST_PASSES):
-        loss, expected, joint = _sums(names, months, effects)
-        if np.abs(expected / occupied - 1).max() < _TOLERANCE:
+        loss, expected, joint = _one_pass(names, months.days, effects)
+        if np.abs(expected / months.occupied - 1).max() < _TOLERANCE:
             return effects
-        loss -= occupied @ effects
+        loss -= months.occupied @ effects
         if loss > lowest_loss + 1e-12 * abs(lowest_loss):
+            # The last step overshot, so half of it is taken back.
             step /= 2
             effects = effects - step
             continue
         if joint.size:
             # Only ratios of factors matter, so the matrix is singular without a slight ridge.
-            step = np.linalg.solve(np.diag(expected + 1e-11 * occupied) - joint, occupied - expected)
+            curvature = np.diag(expected + 1e-11 * months.occupied) - joint
+            step = np.linalg.solve(curvature, months.occupied - expected)
         else:
-            step = np.log(occupied / expected)
+            step = np.log(months.occupied / expected)
         step *= min(1, _LONGEST_STEP / np.abs(step).max())
         effects, lowest_loss = effects + step, loss
     raise ArithmeticError(f"The month factors did not converge in {_MOST_PASSES} passes.")
 
 
-def expected_occupancy(monthly: DataFrame) -> DataFrame:
-    """The mart's rows with their ``expected_room_days``, and occupied over expected as an index.
-
-    ``monthly`` is read several times, so it should be a stored table.
-    """
-    # A name or month without an occupied room-day has the factor 0, and takes no part in the fit.
-    by_month = monthly.groupBy(F.unix_date("month")).agg(*summed_room_days()).where("occupied_room_days > 0")
-    effect_of_month = {}
-    if totals := sorted(by_month.collect()):
-        months, available, occupied = np.array(totals).T
+def _month_effects(monthly: DataFrame) -> DataFrame:
+    """The log factor, ``effect``, of each month that has occupied room-days. The others have the factor 0."""
+    spark, day = monthly.sparkSession, F.unix_date("month").alias("day")
+    totals = monthly.groupBy(day).agg(*summed_room_days()).where("occupied_room_days > 0").collect()
+    months = _Months(*np.array(sorted(totals), dtype=np.int64).reshape(-1, 3).T)
+    effects = np.zeros(0)
+    if totals:
         names = (
-            monthly.where(f"unix_date(month) IN ({', '.join(map(str, months))})")
+            monthly.where(F.array_contains(F.lit(months.days), day))
             .groupBy("property_name")
+            # A name has one cell per month at most.
             .agg(
-                F.expr("sum(occupied_room_days) AS occupied"),
-                F.expr("collect_list(struct(unix_date(month) AS day, available_room_days AS available)) AS cells"),
+                F.sum("occupied_room_days").alias("occupied"),
+                F.collect_list(F.struct(day, "available_room_days")).alias("cells"),
             )
             .where("occupied > 0")
-            .drop("property_name")
         )
-        effects = _month_effects(checkpointed(names), months, available, occupied)
-        effect_of_month = dict(zip(months.tolist(), effects.tolist()))
+        effects = _newton(checkpointed(names.drop("property_name")), months)
+    return spark.createDataFrame(pa.table({"month": months.days.astype("datetime64[D]"), "effect": effects}))
+
+
+def expected_occupancy(monthly: DataFrame) -> DataFrame:
+    """The mart's rows with their ``expected_room_days``, and occupied over expected as an index.
 
-    entries = ", ".join(f"{month}, {effect!r}D" for month, effect in effect_of_month.items())
-    own = "OVER (PARTITION BY property_name)"
+    ``monthly`` is read several times, so it should be a stored table.
+    """
+    name = Window.partitionBy("property_name")
+    # Effects are taken relative to the name's highest, so that the exponential cannot overflow.
+    weight = F.col("available_room_days") * F.exp(F.col("effect") - F.max("effect").over(name))
+    expected = F.sum("occupied_room_days").over(name) * F.col("weight") / F.sum("weight").over(name)
     return (
-        monthly.selectExpr("*", f"try_element_at(CAST(map({entries}) AS MAP<INT, DOUBLE>), unix_date(month)) AS effect")
-        .selectExpr("*", f"available_room_days * exp(effect - max(effect) {own}) AS weight")
-        .selectExpr(
-            "property_name",
-            "month",
-            "available_room_days",
-            "occupied_room_days",
-            f"coalesce(sum(occupied_room_days) {own} * weight / sum(weight) {own}, 0) AS expected_room_days",
-        )
-        .selectExpr("*", "try_divide(occupied_room_days, expected_room_days) AS performance_index")
+        # One row per month of the calendar.
+        monthly.join(F.broadcast(_month_effects(monthly)), "month", "left")
+        .withColumn("weight", weight)
+        .select("property_name", "month", *ROOM_DAYS, F.coalesce(expected, F.lit(0)).alias("expected_room_days"))
+        .withColumn("performance_index", F.try_divide("occupied_room_days", "expected_room_days"))
     )

@@ -1,4 +1,4 @@
-"""The fitted models over a folder of raw tables."""
+"""The fitted models over a data folder."""
 
 from datetime import date
 
@@ -10,30 +10,48 @@ from roomledger.learning.like_for_like import expected_occupancy
 from roomledger.learning.seasons import season_clusters
 from roomledger.models.occupancy import monthly_occupancy
 from roomledger.models.staging import read_estate
-from roomledger.sources.folders import checkpointed
+from roomledger.sources.scratch import checkpointed
 
 
 def cancellation_risk(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 1)) -> DataFrame:
-    """How likely each booking from ``cutoff`` on is to be cancelled, learned from the earlier ones."""
+    """How likely each booking from ``cutoff`` on is to be cancelled, learned from the earlier ones.
+
+    One row per booking, with what really happened beside its ``risk``. The model sees the dates, the room
+    and the kind of tenant, but never the booking's own status or the time of its last edit.
+    """
     return bookings.cancellation_scores(read_estate(spark, data_dir), cutoff)
 
 
 def stay_length_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 1)) -> DataFrame:
-    """How long each guest who checks in from ``cutoff`` on will stay, learned from the earlier ones."""
+    """How long each guest who checks in from ``cutoff`` on will stay, learned from the earlier ones.
+
+    One row per stay, with the real nights beside the prediction, which uses only what is known at check-in.
+    """
     return bookings.predicted_stay_lengths(read_estate(spark, data_dir), cutoff)
 
 
 def forecast_occupancy(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
-    """Each property's occupancy for the six months from ``cutoff``, forecast from the months before."""
+    """Each property's occupancy for the six months from ``cutoff``, forecast from the months before.
+
+    The actual rate and a naive baseline stand beside each prediction, so the result is its own back-test.
+    """
     estate = read_estate(spark, data_dir)
     return forecast(monthly_occupancy(estate), estate.properties, cutoff)
 
 
-def property_season_clusters(spark: SparkSession, data_dir: str, before: date = date(2026, 1, 1)) -> DataFrame:
-    """Properties in up to four groups with a similar seasonal pattern, whatever their overall level."""
+def property_season_clusters(
+    spark: SparkSession, data_dir: str, before: date = date(2026, 1, 1)
+) -> DataFrame:
+    """Properties in up to four groups with a similar seasonal pattern, whatever their overall level.
+
+    One row per property name that has been open in all twelve months of the year, with its best month.
+    """
     return season_clusters(monthly_occupancy(read_estate(spark, data_dir)), before)
 
 
 def like_for_like_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each property's months against what its own level and that month's demand would lead one to expect."""
+    """Each property's months against what its own level and that month's demand would lead one to expect.
+
+    One row per row of the monthly mart. A ``performance_index`` above 1 is an unusually good month.
+    """
     return expected_occupancy(checkpointed(monthly_occupancy(read_estate(spark, data_dir))))

@@ -4,48 +4,51 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.sources.folders import checkpointed
+from roomledger.functions.rates import pooled_rate
+from roomledger.sources.scratch import checkpointed
+
+_MONTHS = range(1, 13)
+
+
+def _total(numbers: Column | str) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
 def _profiles(monthly: DataFrame) -> DataFrame:
     """Per name that has all twelve months, its ``peak_month`` and its pooled rates less their mean."""
-    rates = ", ".join(
-        f"""sum(occupied_room_days) FILTER (WHERE month_of_year = {month})
-            / sum(available_room_days) FILTER (WHERE month_of_year = {month})"""
-        for month in range(1, 13)
-    )
     return (
-        monthly.selectExpr("*", "month(month) AS month_of_year")
+        monthly.withColumn("month_of_year", F.month("month"))
         .groupBy("property_name")
-        .agg(F.expr(f"array_compact(array({rates})) AS rates"))
-        .where("size(rates) = 12")
-        .selectExpr("*", "aggregate(rates, 0D, (total, rate) -> total + rate) / 12 AS mean")
-        .selectExpr(
+        .pivot("month_of_year", list(_MONTHS))
+        .agg(pooled_rate())
+        .dropna()
+        .withColumn("rates", F.array(*map(str, _MONTHS)))
+        .withColumn("mean", _total("rates") / len(_MONTHS))
+        .select(
             "property_name",
-            "int(array_position(rates, array_max(rates))) AS peak_month",
-            "transform(rates, rate -> rate - mean) AS profile",
+            F.array_position("rates", F.array_max("rates")).cast("int").alias("peak_month"),
+            F.transform("rates", lambda rate: rate - F.col("mean")).alias("profile"),
         )
     )
 
 
 def season_clusters(monthly: DataFrame, before: date, clusters: int = 4) -> DataFrame:
     """K-means over the seasonal profiles up to ``before``, with each name's distance from its cluster's mean."""
-    # A fixed layout makes the seeded choice of starting centres the same on every run.
-    profiles = checkpointed(_profiles(monthly.where(f"month < DATE '{before}'")).sortWithinPartitions("property_name"))
-    if profiles.isEmpty():
-        members = profiles.withColumn("cluster_id", F.lit(0))
+    # A fixed order makes the seeded choice of starting centres the same on every run.
+    profiles = _profiles(monthly.where(F.col("month") < before)).sortWithinPartitions("property_name")
+    points = checkpointed(profiles).withColumn("features", array_to_vector("profile"))
+    if points.isEmpty():
+        members = points.withColumn("cluster_id", F.lit(0))
     else:
-        points = profiles.withColumn("features", array_to_vector("profile"))
         members = KMeans(k=clusters, seed=1, tol=1e-2, predictionCol="cluster_id").fit(points).transform(points)
-    mean_profile = ", ".join(f"avg(profile[{month}])" for month in range(12))
-    centres = members.groupBy("cluster_id").agg(F.expr(f"array({mean_profile}) AS centre"))
-    squares = "zip_with(profile, centre, (rate, mean) -> power(rate - mean, 2))"
-    return members.join(F.broadcast(centres), "cluster_id").selectExpr(
-        "property_name",
-        "peak_month",
-        "cluster_id",
-        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
+
+    mean_profile = F.array(*(F.avg(F.element_at("profile", month)) for month in _MONTHS))
+    # One row per cluster.
+    centres = F.broadcast(members.groupBy("cluster_id").agg(mean_profile.alias("centre")))
+    squares = F.zip_with("profile", "centre", lambda rate, mean: (rate - mean) ** 2)
+    return members.join(centres, "cluster_id").select(
+        "property_name", "peak_month", "cluster_id", F.sqrt(_total(squares)).alias("distance")
     )

@@ -1,29 +1,28 @@
-"""The reporting calendar, which runs from the earliest lease start to the latest lease end."""
+"""The reporting calendar, which runs from the earliest lease start to the latest lease end.
+
+It has no gaps and doesn't stop at today. Jobs never join to its days: they clip spans to its bounds.
+"""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from roomledger.functions.dates import month_label
+from roomledger.functions.dates import month_label, month_of
 from roomledger.operators import spans
 
 
-def undeleted(staged: DataFrame) -> DataFrame:
-    """The properties or rooms that carry no deletion mark."""
-    return staged.where("NOT is_deleted")
-
-
-def lease_span(properties: DataFrame) -> DataFrame:
-    """The calendar as one span, or no row if it has no days. Each bound ignores nulls on its own."""
-    bounds = properties.selectExpr("min(lease_start_date) AS start", "max(lease_end_date) + 1 AS stop")
-    return bounds.where("start < stop")
+def lease_spans(properties: DataFrame) -> DataFrame:
+    """Add each lease as ``start`` and ``stop``. A lease includes its last day. Either may be null."""
+    return properties.withColumns(
+        {"start": F.col("lease_start_date"), "stop": F.date_add("lease_end_date", 1)}
+    )
 
 
 def calendar_bounds(properties: DataFrame) -> Column:
-    """``lease_span`` as a scalar subquery, for clipping other spans without a join."""
-    return lease_span(properties).selectExpr("struct(start, stop)").scalar()
+    """The calendar as a scalar subquery, for ``spans.clip``."""
+    return spans.bounds_of(lease_spans(properties))
 
 
 def calendar_days(properties: DataFrame) -> DataFrame:
     """One row per ``date`` of the calendar, with the first day and the label of its month."""
-    return spans.by_day(lease_span(properties)).selectExpr(
-        "date", "trunc(date, 'month') AS month_start", f"{month_label('date')} AS month_label"
-    )
+    days = spans.by_day(spans.extent(lease_spans(properties)))
+    return days.withColumns({"month_start": month_of("date"), "month_label": month_label("date")})

@@ -1,92 +1,111 @@
 """Occupancy: of the room-days that could be let, how many had a stay.
 
-Nothing is expanded to days. Stays become one night mask per room and month, combined before the
-shuffle, so overlapping stays count once and a room costs the same however many bookings it has.
+Nothing is expanded to days. Stays become one night mask per room and month, combined before the shuffle,
+so overlapping stays count once and a room weighs the same however many bookings it has. Those masks are
+then cut to the room's windows and their bits are counted.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.functions.masks import mask_of
-from roomledger.functions.rates import OCCUPANCY_RATE, four_places
-from roomledger.models.calendar import calendar_bounds, undeleted
+from roomledger.functions.masks import LONGEST_MONTH, has_night, nights_in_both, nights_in_month
+from roomledger.functions.rates import four_places, occupancy_rate, summed_room_days
+from roomledger.models.calendar import calendar_bounds
 from roomledger.models.rooms import room_windows
-from roomledger.models.staging import Estate
+from roomledger.models.staging import Estate, undeleted
 from roomledger.models.tenancies import room_stays
 from roomledger.operators import spans
+from roomledger.operators.joins import skew_safe_join
 
 
-def booked_nights(tenancies: DataFrame, properties: DataFrame) -> DataFrame:
-    """Per room and month, the mask of the calendar's ``nights`` that some stay holds."""
+def booked_nights(tenancies: DataFrame, calendar: Column) -> DataFrame:
+    """Per room and month, the mask of the ``nights`` inside the ``calendar`` bounds that some stay holds."""
     # Clipping first keeps a placeholder check-out such as 9999-12-31 from costing thousands of months.
-    return spans.covered_nights(spans.clip(room_stays(tenancies), calendar_bounds(properties)), "room_id")
+    return spans.covered_nights(spans.clip(room_stays(tenancies), calendar), "room_id")
 
 
 def occupied_days(tenancies: DataFrame, properties: DataFrame) -> DataFrame:
-    """One row per room and calendar day that some stay holds, available or not."""
+    """One row per room and calendar day that some stay holds, whether or not the room is available."""
     return (
-        booked_nights(tenancies, properties)
-        .selectExpr("*", "explode(sequence(0, 30)) AS night")
-        .where("getbit(nights, night) = 1")
-        .selectExpr("month + night AS date", "room_id")
+        booked_nights(tenancies, calendar_bounds(properties))
+        .withColumn("night", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_MONTH - 1))))
+        .where(has_night("nights", "night"))
+        .select(F.date_add("month", "night").alias("date"), "room_id")
     )
 
 
 def available_nights(windows: DataFrame, *labels: str) -> DataFrame:
     """Masks of ``available`` nights by month. Rooms that share a window are counted before it is split."""
-    shared = windows.groupBy(*labels, "start", "stop").agg(F.expr("sum(copies) AS copies"))
+    shared = windows.groupBy(*labels, "start", "stop").agg(F.sum("copies").alias("copies"))
     return spans.by_month(shared, *labels, "copies").withColumnRenamed("nights", "available")
 
 
 def in_windows(booked: DataFrame, windows: DataFrame) -> DataFrame:
     """Pair each room and month with the room's windows that reach it, adding their ``available`` mask."""
-    # Spark's size estimate misses the rows that splitting by month adds, so it must not pick a broadcast.
-    paired = booked.join(windows.hint("shuffle_hash"), "room_id")
-    reached = paired.where("start <= last_day(month) AND month < stop")
-    return reached.selectExpr("*", f"{mask_of('start', 'stop')} AS available")
+    return (
+        skew_safe_join(booked, windows, "room_id", hot="right")
+        .where("start <= last_day(month) AND month < stop")
+        .withColumn("available", nights_in_month("start", "stop"))
+    )
+
+
+def night_masks(windows: DataFrame, booked: DataFrame, *labels: str) -> DataFrame:
+    """Masks of ``available`` or of ``occupied`` nights by ``labels`` and month, each with its ``copies``.
+
+    Supply and use are separate rows, so a room that is never booked needs no row per month of its own.
+    """
+    supply = available_nights(windows, *labels).withColumn("occupied", F.lit(0))
+    use = in_windows(booked, windows).withColumns(
+        {"available": F.lit(0), "occupied": nights_in_both("nights", "available")}
+    )
+    return supply.unionByName(use.select(supply.columns))
 
 
-def room_months(estate: Estate, *labels: str, live_calendar: bool = False) -> DataFrame:
-    """Masks of ``available`` or ``occupied`` nights by ``labels`` and month, each counting ``copies`` times.
+def estate_masks(estate: Estate, *labels: str, live_calendar: bool = False) -> DataFrame:
+    """The ``night_masks`` of a whole estate.
 
-    With ``live_calendar``, only days in the calendar of the undeleted properties count.
+    With ``live_calendar``, only the days in the calendar of the undeleted properties count.
     """
-    windows = room_windows(estate.rooms, estate.properties)
+    calendar = calendar_bounds(undeleted(estate.properties) if live_calendar else estate.properties)
+    windows = room_windows(estate.rooms, estate.properties, *labels)
     if live_calendar:
-        windows = spans.clip(windows, calendar_bounds(undeleted(estate.properties)))
-    shared = (*labels, "month", "copies")
-    supply = available_nights(windows, *labels).selectExpr(*shared, "available", "0L AS occupied")
-    use = in_windows(booked_nights(estate.tenancies, estate.properties), windows)
-    return supply.union(use.selectExpr(*shared, "0L", "nights & available"))
+        windows = spans.clip(windows, calendar)
+    return night_masks(windows, booked_nights(estate.tenancies, calendar), *labels)
+
+
+def room_days(mask: Column | str) -> Column:
+    """The aggregate that counts the nights in masks, each as often as its row has ``copies``."""
+    return F.sum(F.bit_count(mask) * F.col("copies"))
 
 
 def room_day_totals(masks: DataFrame, *keys: str) -> DataFrame:
-    """Total the rows of ``room_months`` into ``available_room_days`` and ``occupied_room_days``."""
+    """Total ``night_masks`` into ``available_room_days`` and ``occupied_room_days``."""
     return masks.groupBy(*keys).agg(
-        F.expr("sum(bit_count(available) * copies) AS available_room_days"),
-        F.expr("sum(bit_count(occupied) * copies) AS occupied_room_days"),
+        room_days("available").alias("available_room_days"), room_days("occupied").alias("occupied_room_days")
     )
 
 
-def summed_room_days() -> list[Column]:
-    """The aggregates that roll such totals up to a coarser grain."""
-    return [F.expr(f"sum({days}) AS {days}") for days in ("available_room_days", "occupied_room_days")]
-
-
 def with_published_rate(totals: DataFrame) -> DataFrame:
-    return totals.selectExpr("*", f"{four_places(OCCUPANCY_RATE)} AS occupancy_rate")
+    """Add ``occupancy_rate``, rounded as the marts publish it."""
+    return totals.withColumn("occupancy_rate", four_places(occupancy_rate()))
 
 
 def monthly_occupancy(estate: Estate, live_calendar: bool = False) -> DataFrame:
     """Room-days and occupancy rate per property name and month with availability. Namesakes merge."""
-    masks = room_months(estate, "property_name", live_calendar=live_calendar)
+    masks = estate_masks(estate, "property_name", live_calendar=live_calendar)
     return with_published_rate(room_day_totals(masks, "property_name", "month"))
 
 
-def overall_occupancy(monthly: DataFrame) -> DataFrame:
-    """All-time figures per property name. The rate is a ratio of totals, not a mean of monthly rates."""
+def overall_occupancy(estate: Estate, label: str = "property_name") -> DataFrame:
+    """All-time room-days and occupancy rate per property name, or per another label."""
+    return with_published_rate(room_day_totals(estate_masks(estate, label), label))
+
+
+def overall_from_monthly(monthly: DataFrame) -> DataFrame:
+    """``overall_occupancy`` from a stored monthly mart, without reading the tenancies again."""
     return with_published_rate(monthly.groupBy("property_name").agg(*summed_room_days()))
 
 
-def best_first(overall: DataFrame) -> DataFrame:
-    return overall.orderBy(F.desc("occupancy_rate"), "property_name")
+def best_first(overall: DataFrame, label: str = "property_name") -> DataFrame:
+    """Order by the rounded rate, highest first, and equal rates by their label."""
+    return overall.orderBy(F.desc("occupancy_rate"), label)

@@ -1,13 +1,14 @@
-"""The core models over a folder of raw tables.
+"""The core models over a data folder.
 
-Those that publish a view or a table do so in ``warehouse``, or in a fresh one if none is given.
+Those that publish a view or a table do so in ``warehouse``, or in a temporary one if none is given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roomledger.entities import PROPERTIES, ROOMS, TENANCIES, Entity
-from roomledger.models import calendar, occupancy, rooms
-from roomledger.models.staging import publish_staging_view, read_estate, read_staged
+from roomledger.models import calendar, occupancy, relations
+from roomledger.models.rooms import available_days, room_dimension, room_leases
+from roomledger.models.staging import publish_staging_view, read_estate, read_staged, undeleted
 from roomledger.models.tenancies import tenancy_facts
 from roomledger.sources.tables import attach_raw_table
 from roomledger.sources.warehouse import Warehouse
@@ -19,69 +20,108 @@ def _staging_view(warehouse: Warehouse, data_dir: str, entity: Entity) -> DataFr
 
 
 def stg_properties(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish the view of clean properties: upper-case name and city, typed dates, a deletion flag."""
-    return _staging_view(warehouse or Warehouse.fresh(spark), data_dir, PROPERTIES)
+    """Publish the view of clean properties: upper-case name and city, typed dates and a deletion flag.
+
+    One row per raw row. A missing label becomes UNKNOWN and an unreadable date null. ``is_deleted`` is
+    true for any raw deletion mark, even one whose date cannot be read.
+    """
+    return _staging_view(warehouse or Warehouse.temporary(spark), data_dir, PROPERTIES)
 
 
 def stg_rooms(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish the view of clean rooms: upper-case type, typed dates, a deletion flag."""
-    return _staging_view(warehouse or Warehouse.fresh(spark), data_dir, ROOMS)
+    """Publish the view of clean rooms: upper-case type, typed dates and a deletion flag.
+
+    One row per raw row. Ids and the room number stay as they were written.
+    """
+    return _staging_view(warehouse or Warehouse.temporary(spark), data_dir, ROOMS)
 
 
 def stg_tenancies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish the view of clean tenancies: upper-case status and typed dates."""
-    return _staging_view(warehouse or Warehouse.fresh(spark), data_dir, TENANCIES)
+    """Publish the view of clean tenancies: upper-case status and typed dates.
+
+    One row per raw row, cancelled and inverted bookings included, so that later jobs can choose.
+    """
+    return _staging_view(warehouse or Warehouse.temporary(spark), data_dir, TENANCIES)
 
 
 def dim_date(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the daily calendar over the leases of all properties."""
+    """Store the daily calendar over the leases of all properties, deleted ones too.
+
+    One row per date, with its month as a first day and as a label, for dashboards to join to.
+    """
     days = calendar.calendar_days(read_staged(spark, data_dir, PROPERTIES))
-    return (warehouse or Warehouse.fresh(spark)).replace_table("staging.dim_date", days)
+    return (warehouse or Warehouse.temporary(spark)).replace_table(relations.CALENDAR, days)
 
 
 def daily_spine_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days of the shorter calendar that leaves deleted properties out."""
-    live = calendar.undeleted(read_staged(spark, data_dir, PROPERTIES))
-    return calendar.calendar_days(live).select("date")
+    """The days of the shorter calendar that leaves deleted properties out, as the strict refresh does."""
+    return calendar.calendar_days(undeleted(read_staged(spark, data_dir, PROPERTIES))).select("date")
 
 
 def active_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every room with the dates that decide when it can be let: the lease and both deletions."""
-    return rooms.room_leases(read_staged(spark, data_dir, ROOMS), read_staged(spark, data_dir, PROPERTIES))
+    """Every room with the dates that decide when it can be let: the lease and both deletions.
+
+    One row per room row and row of its property. Deleted rooms stay, because their history still counts.
+    A room without a property has nulls in the property's columns.
+    """
+    return room_leases(read_staged(spark, data_dir, ROOMS), read_staged(spark, data_dir, PROPERTIES))
 
 
 def rooms_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The room dimension: every room with its property's labels and lease, and both update dates."""
-    return rooms.room_dimension(read_staged(spark, data_dir, ROOMS), read_staged(spark, data_dir, PROPERTIES))
+    """The room dimension: every room with its property's labels and lease, and both update dates.
+
+    One row per room row and row of its property. A room without a property has nulls in its columns.
+    """
+    return room_dimension(read_staged(spark, data_dir, ROOMS), read_staged(spark, data_dir, PROPERTIES))
 
 
 def daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day on which each room can be let: the denominator of occupancy, row by row."""
-    return rooms.available_days(read_staged(spark, data_dir, ROOMS), read_staged(spark, data_dir, PROPERTIES))
+    """Each day on which each room can be let: the denominator of occupancy, row by row.
+
+    A room is available through the last day of the lease, but not from the day on which it or its property
+    is deleted. Repeated room or property ids repeat their days.
+    """
+    return available_days(read_staged(spark, data_dir, ROOMS), read_staged(spark, data_dir, PROPERTIES))
 
 
 def daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each calendar day on which a room has a stay, once however many stays overlap."""
+    """Each calendar day on which a room has a stay, once however many stays overlap.
+
+    Cancelled bookings and the day of check-out don't count. The room need not be known or available.
+    """
     tenancies = read_staged(spark, data_dir, TENANCIES)
     return occupancy.occupied_days(tenancies, read_staged(spark, data_dir, PROPERTIES))
 
 
 def fd_tenancies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the fact table of all bookings, cancelled ones too, and return it in order of last edit."""
+    """Store the fact table of all bookings, and return it in order of last edit.
+
+    One row per tenancy row, room row and property row that belong together. Cancelled bookings are kept,
+    and so are those without a room or property, which are labelled UNKNOWN.
+    """
     facts = tenancy_facts(read_estate(spark, data_dir))
-    stored = (warehouse or Warehouse.fresh(spark)).replace_table("marts.fd_tenancies", facts)
+    stored = (warehouse or Warehouse.temporary(spark)).replace_table(relations.FACTS, facts)
     return stored.orderBy("updated_at", "id")
 
 
 def fm_occupancy_rate(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the main mart, the monthly occupancy rate by property, and return it by name and month."""
+    """Store the main mart, the monthly occupancy rate by property, and return it by name and month.
+
+    One row per property name and month with availability, future months included. The rate is occupied
+    over available room-days, to four places. A room-day counts once however many stays hold it, and only
+    if the room is available, so the rate never exceeds 1.
+    """
     monthly = occupancy.monthly_occupancy(read_estate(spark, data_dir))
-    stored = (warehouse or Warehouse.fresh(spark)).replace_table("marts.fm_occupancy_rate", monthly)
+    stored = (warehouse or Warehouse.temporary(spark)).replace_table(relations.MONTHLY, monthly)
     return stored.orderBy("property_name", "month")
 
 
 def fsum_occupancy_rate(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the all-time occupancy rate by property, and return it with the fullest property first."""
-    overall = occupancy.overall_occupancy(occupancy.monthly_occupancy(read_estate(spark, data_dir)))
-    stored = (warehouse or Warehouse.fresh(spark)).replace_table("marts.fsum_occupancy_rate", overall)
+    """Store the all-time occupancy rate by property, and return it with the fullest property first.
+
+    One row per property name with availability. The rate is the ratio of the name's total room-days, so a
+    month in which it had more rooms weighs more.
+    """
+    overall = occupancy.overall_occupancy(read_estate(spark, data_dir))
+    stored = (warehouse or Warehouse.temporary(spark)).replace_table(relations.OVERALL, overall)
     return occupancy.best_first(stored)

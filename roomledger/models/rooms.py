@@ -1,25 +1,28 @@
-"""Rooms with their properties, and the window in which each can be let."""
+"""Rooms with their properties, and the *window* in which each can be let."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.operators import spans
-from roomledger.operators.joins import fan_out, fenced, spread
+from roomledger.operators.frames import evaluated_once, spread
+from roomledger.operators.joins import skew_safe_join
 
 _LEASE_TERMS = ("id", "property_name", "property_city", "lease_start_date", "lease_end_date", "deleted_at")
 
 
 def _with_property(rooms: DataFrame, properties: DataFrame) -> DataFrame:
     def prefixed(staged: DataFrame, owner: str) -> DataFrame:
-        shared = {column: f"{owner}_{column}" for column in ("id", "updated_at", "deleted_at")}
-        return staged.drop("is_deleted").withColumnsRenamed(shared)
+        names = {column: f"{owner}_{column}" for column in ("id", "updated_at", "deleted_at")}
+        return staged.drop("is_deleted").withColumnsRenamed(names)
 
-    return fan_out(prefixed(rooms, "room"), prefixed(properties, "property"), ["property_id"], "left")
+    return skew_safe_join(
+        prefixed(rooms, "room"), prefixed(properties, "property"), "property_id", "left", hot="both"
+    )
 
 
 def room_leases(rooms: DataFrame, properties: DataFrame) -> DataFrame:
-    """Every room row with the lease and deletion date of each row of its property, or nulls."""
-    return _with_property(rooms, properties).selectExpr(
+    """Every room row with the lease and deletion date of each row of its property, or with nulls."""
+    return _with_property(rooms, properties).select(
         "room_id",
         "room_number",
         "room_type",
@@ -34,8 +37,8 @@ def room_leases(rooms: DataFrame, properties: DataFrame) -> DataFrame:
 
 
 def room_dimension(rooms: DataFrame, properties: DataFrame) -> DataFrame:
-    """Every room row with the labels, lease and update date of each row of its property, or nulls."""
-    return _with_property(rooms, properties).selectExpr(
+    """Every room row with the labels, lease and update date of each row of its property, or with nulls."""
+    return _with_property(rooms, properties).select(
         "room_id",
         "room_updated_at",
         "room_number",
@@ -52,31 +55,28 @@ def room_dimension(rooms: DataFrame, properties: DataFrame) -> DataFrame:
 def counted_leases(rooms: DataFrame, properties: DataFrame) -> DataFrame:
     """Like ``room_leases``, but a property's equal rows become one row and a number of ``copies``.
 
-    A repeated property multiplies its rooms' figures. Carrying the factor keeps the join linear
-    when a large property is also repeated many times. It is null for a room without a property.
+    A repeated property multiplies its rooms' figures. Carrying that factor keeps the join linear when a
+    large property is also repeated many times. ``copies`` is null for a room without a property.
     """
-    counted = properties.groupBy(*_LEASE_TERMS).agg(F.expr("count(*) AS copies"))
-    return _with_property(rooms, counted)
+    return _with_property(rooms, properties.groupBy(*_LEASE_TERMS).agg(F.count("*").alias("copies")))
 
 
 def lettable(leases: DataFrame) -> DataFrame:
-    """Add each room's span of availability, and drop the rooms that have none.
+    """Add each room's window as a span, and drop the rooms that have none.
 
-    The lease includes its last day. A deletion, of the room or the property, excludes its own.
+    The lease includes its last day. A deletion, of the room or of the property, excludes its own day.
     """
-    windows = leases.selectExpr(
-        "*",
-        "lease_start_date AS start",
-        # least() skips nulls, which suits the deletions but would make a missing lease end open-ended.
-        """CASE WHEN lease_end_date IS NOT NULL
-            THEN least(lease_end_date + 1, property_deleted_at, room_deleted_at) END AS stop""",
+    stop = F.least(F.date_add("lease_end_date", 1), "property_deleted_at", "room_deleted_at")
+    # least() skips nulls, which suits the deletions but would make a missing lease end open-ended.
+    windows = leases.withColumns(
+        {"start": F.col("lease_start_date"), "stop": F.when(F.isnotnull("lease_end_date"), stop)}
     )
-    return fenced(windows, "start", "stop").where("room_id IS NOT NULL AND start < stop")
+    return evaluated_once(windows, "start", "stop").where("room_id IS NOT NULL AND start < stop")
 
 
-def room_windows(rooms: DataFrame, properties: DataFrame) -> DataFrame:
-    """The spans in which rooms can be let, with their labels and ``copies``."""
-    return lettable(counted_leases(rooms, properties))
+def room_windows(rooms: DataFrame, properties: DataFrame, *labels: str) -> DataFrame:
+    """The spans in which rooms can be let, with ``room_id``, ``copies`` and the wanted ``labels``."""
+    return lettable(counted_leases(rooms, properties)).select("room_id", *labels, "start", "stop", "copies")
 
 
 def available_days(rooms: DataFrame, properties: DataFrame) -> DataFrame:

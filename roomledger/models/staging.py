@@ -1,27 +1,30 @@
-"""Cleaning raw documents: upper-case labels, typed dates and deletion flags. No row is dropped."""
+"""Cleaning raw documents: upper-case labels, typed dates and deletion flags.
+
+Staging drops no row and removes no repeat. Its select lists are SQL text, so that the published views and
+the DataFrames that jobs use have one definition.
+"""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roomledger.entities import ENTITIES, PROPERTIES, ROOMS, TENANCIES, Entity
-from roomledger.functions.dates import day_of, strict_day_of
-from roomledger.functions.labels import label_of
+from roomledger.functions.dates import day_sql, strict_day_sql
+from roomledger.functions.labels import label_sql
 from roomledger.sources.tables import read_raw
 from roomledger.sources.warehouse import Warehouse
 
 
 class Estate(NamedTuple):
-    """The three staged relations. Ids may repeat, and may point at nothing."""
+    """The three staged relations. Ids may repeat, and references may point at nothing."""
 
     properties: DataFrame
     rooms: DataFrame
     tenancies: DataFrame
 
 
-def select_list(entity: Entity, strict: bool = False) -> list[str]:
-    """The expressions that stage an entity. An unreadable date gives null, or an error if ``strict``."""
-    read_day = strict_day_of if strict else day_of
+def _select_list(entity: Entity, strict: bool = False) -> list[str]:
+    read_day = strict_day_sql if strict else day_sql
 
     def days(*columns: str) -> list[str]:
         return [f"{read_day(column)} AS {column}" for column in columns]
@@ -30,38 +33,47 @@ def select_list(entity: Entity, strict: bool = False) -> list[str]:
     lifecycle = [*days("updated_at", "deleted_at"), "deleted_at IS NOT NULL AS is_deleted"]
     details = {
         PROPERTIES: [
-            f"{label_of('name')} AS property_name",
-            f"{label_of('city')} AS property_city",
+            f"{label_sql('name')} AS property_name",
+            f"{label_sql('city')} AS property_city",
             *days("lease_start_date", "lease_end_date"),
             *lifecycle,
         ],
-        ROOMS: ["property_id", "room_number", f"{label_of('type')} AS room_type", *lifecycle],
+        ROOMS: ["property_id", "room_number", f"{label_sql('type')} AS room_type", *lifecycle],
         TENANCIES: [
             "room_id",
             "tenant_id",
             *days("check_in_date", "check_out_date"),
-            f"{label_of('status')} AS status",
+            f"{label_sql('status')} AS status",
             *days("updated_at"),
         ],
     }
     return ["_id AS id", *details[entity]]
 
 
-def stage(entity: Entity, raw: DataFrame, *extra: str, strict: bool = False) -> DataFrame:
-    """Stage raw rows or logged updates. ``extra`` expressions see the raw columns."""
-    return raw.selectExpr(*select_list(entity, strict), *extra)
+def stage(entity: Entity, raw: DataFrame, *keep: str, strict: bool = False) -> DataFrame:
+    """Stage raw rows or logged updates, passing the ``keep`` columns through.
+
+    An unreadable date becomes null, or fails the job if ``strict``.
+    """
+    return raw.selectExpr(*_select_list(entity, strict), *keep)
 
 
 def publish_staging_view(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    """Publish ``staging.stg_<entity>`` as a view over the warehouse's raw table."""
-    raw = warehouse.full_name(f"raw.{entity.name}")
-    select = f"SELECT {', '.join(select_list(entity))} FROM {raw}"
-    return warehouse.replace_view(f"staging.stg_{entity.name}", select)
+    """Publish the entity's staging view, which follows later changes of the warehouse's raw table."""
+    select = f"SELECT {', '.join(_select_list(entity))} FROM {warehouse.full_name(entity.raw_relation)}"
+    return warehouse.replace_view(entity.staged_relation, select)
+
+
+def undeleted(staged: DataFrame) -> DataFrame:
+    """The properties or rooms that carry no deletion mark."""
+    return staged.where("NOT is_deleted")
 
 
 def read_staged(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    """One raw table of a data folder, staged."""
     return stage(entity, read_raw(spark, data_dir, entity))
 
 
 def read_estate(spark: SparkSession, data_dir: str) -> Estate:
+    """All three raw tables of a data folder, staged."""
     return Estate(*(read_staged(spark, data_dir, entity) for entity in ENTITIES))

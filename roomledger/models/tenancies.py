@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.functions.labels import IS_CANCELLED, or_unknown
+from roomledger.functions.labels import is_cancelled, or_unknown
 from roomledger.models.rooms import counted_leases, room_dimension
 from roomledger.models.staging import Estate
-from roomledger.operators.joins import fan_out, fenced, lookup
+from roomledger.operators.frames import evaluated_once
+from roomledger.operators.joins import skew_safe_join
 
 
 def booked_spans(tenancies: DataFrame) -> DataFrame:
     """All tenancies, with check-in as ``start`` and check-out, which is not a night, as ``stop``."""
     renamed = tenancies.withColumnsRenamed({"check_in_date": "start", "check_out_date": "stop"})
-    return fenced(renamed, "start", "stop")
+    return evaluated_once(renamed, "start", "stop")
 
 
 def stays(tenancies: DataFrame) -> DataFrame:
     """The tenancies that are not cancelled and last at least one night, as spans."""
-    return booked_spans(tenancies).where(f"NOT {IS_CANCELLED} AND start < stop")
+    return booked_spans(tenancies.where(~is_cancelled())).where("start < stop")
 
 
 def room_stays(tenancies: DataFrame) -> DataFrame:
@@ -25,25 +26,35 @@ def room_stays(tenancies: DataFrame) -> DataFrame:
     return stays(tenancies).where("room_id IS NOT NULL")
 
 
-def with_room_label(rows: DataFrame, estate: Estate, label: str) -> DataFrame:
+def tenant_stays(tenancies: DataFrame) -> DataFrame:
+    """The stays that name a tenant."""
+    return stays(tenancies).where("tenant_id IS NOT NULL")
+
+
+def with_property_label(rows: DataFrame, estate: Estate, label: str) -> DataFrame:
     """Each row once per different property ``label`` of its room, or under UNKNOWN without one.
 
     ``copies`` is the number of times that the fact table would hold the row under that label.
     """
-    leases = counted_leases(estate.rooms, estate.properties)
-    labels = leases.groupBy("room_id", label).agg(F.expr("sum(coalesce(copies, 1)) AS copies"))
-    return lookup(rows, labels, ["room_id"], "left").selectExpr(
-        *rows.columns, f"{or_unknown(label)} AS {label}", "coalesce(copies, 1) AS copies"
+    copies = F.coalesce("copies", F.lit(1))
+    labels = (
+        counted_leases(estate.rooms, estate.properties)
+        .groupBy("room_id", or_unknown(label))
+        .agg(F.sum(copies).alias("copies"))
     )
+    labelled = skew_safe_join(rows, labels, "room_id", "left", hot="both")
+    return labelled.withColumns({label: or_unknown(label), "copies": copies})
 
 
 def tenancy_facts(estate: Estate, *keep: str) -> DataFrame:
-    """Every tenancy with its room's update date and its property's labels, and the ``keep`` columns.
+    """Every tenancy with its room's update date and its property's labels, and with the ``keep`` columns.
 
     Rooms meet properties first, so the tenancies are shuffled once at most.
     """
-    dimension = room_dimension(estate.rooms, estate.properties)
-    return fan_out(estate.tenancies, dimension, ["room_id"], "left").selectExpr(
+    rooms = room_dimension(estate.rooms, estate.properties).select(
+        "room_id", "room_updated_at", "property_name", "property_city"
+    )
+    return skew_safe_join(estate.tenancies, rooms, "room_id", "left", hot="both").select(
         "id",
         "tenant_id",
         "check_in_date",
@@ -52,7 +63,7 @@ def tenancy_facts(estate: Estate, *keep: str) -> DataFrame:
         "updated_at",
         "room_id",
         "room_updated_at",
-        f"{or_unknown('property_name')} AS property_name",
-        f"{or_unknown('property_city')} AS property_city",
+        or_unknown("property_name"),
+        or_unknown("property_city"),
         *keep,
     )

@@ -3,14 +3,14 @@
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, groupby
-from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_BATCH_ROWS = 10_000
+_ROWS_PER_BATCH = 10_000
 
 
 def scan_groups(
@@ -23,21 +23,31 @@ def scan_groups(
 ) -> DataFrame:
     """Feed each group's ``values`` to ``solve`` in ``order``, and return the keys with what it yields.
 
-    ``results`` is the schema of the yielded tuples. Groups are streamed out of sorted partitions, so
-    millions of small ones cost no more than their rows. A group does pass through one task, so
-    callers first reduce it to its different date ranges, which the calendar bounds.
+    ``results`` is the schema of the yielded tuples. Keys and values must not be null. Dates reach
+    ``solve`` as day numbers, and it yields them as such.
+
+    Spark shuffles and sorts, and groups are streamed out of Arrow batches, so millions of small groups
+    cost no more than their rows. A group does pass through one task. Callers therefore first reduce it
+    to its different date ranges, whose number depends on the calendar and not on the size of the data.
     """
     schema = StructType([rows.schema[key] for key in keys] + StructType.fromDDL(results).fields)
-    names = schema.names
-    key_of, values_of = itemgetter(slice(len(keys))), itemgetter(slice(len(keys), None))
+    arrow_schema, width = to_arrow_schema(schema), len(keys)
+
+    def as_list(column: pa.Array) -> list:
+        plain = column.cast(pa.int32()) if pa.types.is_date(column.type) else column
+        return plain.to_numpy(zero_copy_only=False).tolist()
+
+    def solved(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        records = (record for batch in batches for record in zip(*map(as_list, batch.columns)))
+        for key, group in groupby(records, lambda record: record[:width]):
+            for result in solve(record[width:] for record in group):
+                yield key + result
 
-    def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        records = (record for frame in frames for record in frame.itertuples(index=False, name=None))
-        solved = (key + out for key, group in groupby(records, key_of) for out in solve(map(values_of, group)))
-        for batch in batched(solved, _BATCH_ROWS):
-            yield pd.DataFrame(batch, columns=names)
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batched(solved(batches), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*batch)), schema=arrow_schema)
 
     # The algorithm travels with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[solve.__module__])
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return ordered.selectExpr(*keys, *values).mapInPandas(scan, schema)
+    return ordered.select(*keys, *values).mapInArrow(scan, schema)

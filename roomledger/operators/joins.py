@@ -1,118 +1,127 @@
-"""Combining relations, with joins that stay balanced when a key is hot.
+"""Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution finds skew by compressed size, and so overlooks a key whose rows are copies of
-each other. Unless one side is small enough for Spark to broadcast, these joins therefore look for
-hot keys in a sample and salt them. Milder skew is left to adaptive execution.
+A campus can have a third of the rooms, and a placeholder room a third of the bookings. Adaptive
+execution splits such a key only if both sides were shuffled for that very join, and it judges by
+compressed size, which hides a key whose rows are copies of each other. So these joins measure the
+right side and broadcast it if it is small, and otherwise salt the keys that are hot in a sample.
+
+Measuring runs a job, so a side that is costly to compute should be stored first.
 """
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-_HOT_SHARE = 0.01
-# About 100,000 rows of Parquet, in which a hot key shows up a thousand times.
-_SAMPLE_BYTES = 4_000_000
-
+from roomledger.operators.frames import union_all
+from roomledger.session import shuffle_partitions
+from roomledger.sources.scratch import checkpointed
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, matched by column name. A column that a part lacks is null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+# The most data, uncompressed, that is sent to every executor.
+BROADCAST_BYTES = 64 * 2**20
+# The share of the rows in which hot keys are looked for, and how often one must show up there.
+SAMPLE_SHARE = 0.01
+FEWEST_SAMPLED_ROWS = 20
 
+HotSide = Literal["left", "right", "both"]
 
-def fenced(rows: DataFrame, *columns: str) -> DataFrame:
-    """The same rows, with the origin of ``columns`` hidden from the optimizer by a one-row generator.
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+_SPLITS = ["left_splits", "right_splits"]
+_SALTS = ["left_salt", "right_salt"]
 
-    Filters on these columns then stay above the fence. Pushed below it, each would repeat the
-    expression that made the column, such as reading a date.
-    """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
 
+def skew_safe_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", hot: HotSide = "left"
+) -> DataFrame:
+    """The rows of ``left.join(right, on, how)``, for an inner, left, left_semi or left_anti join.
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows evenly to all shuffle partitions, ahead of a step that multiplies them.
-
-    Adaptive execution sizes tasks by their input, and would leave such a step to very few.
+    ``hot`` names the side on which one key may have a large share of the rows.
     """
-    return rows.repartition(_shuffle_partitions(rows))
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), keys, how)
+    return _salted_join(left, right, keys, how, hot)
 
 
-def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which keys may be hot, to a ``summary`` that has few rows per key."""
-    if _fits_a_broadcast(summary):
-        return rows.join(summary, list(keys), how)
-    return _salted_join(rows, summary, keys, how, _hot_keys(rows, keys), set())
-
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all of its columns."""
+    return skew_safe_join(rows, keys, keys.columns, "left_semi")
 
-def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which keys may be hot on either side."""
-    if _fits_a_broadcast(partners):
-        return rows.join(partners, list(keys), how)
-    return _salted_join(rows, partners, keys, how, _hot_keys(rows, keys), _hot_keys(partners, keys))
 
-
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all of its columns. Either side may be skewed."""
-    return lookup(rows, keys if _fits_a_broadcast(keys) else keys.distinct(), keys.columns, "left_semi")
+def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``matching`` leaves out."""
+    return skew_safe_join(rows, keys, keys.columns, "left_anti")
 
 
 def with_match_flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """All rows, with the boolean ``name`` telling whether ``matching`` would keep them."""
-    marked = keys.distinct().selectExpr("*", f"true AS {name}")
-    return lookup(rows, marked, keys.columns, "left").fillna({name: False})
-
+    marked = keys.distinct().withColumn(name, F.lit(True))
+    return skew_safe_join(rows, marked, keys.columns, "left").fillna({name: False})
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows measure at most ``BROADCAST_BYTES``, in a session that allows broadcasts.
 
-def _source_bytes(rows: DataFrame) -> int:
-    """The size of what ``rows`` reads. Spark's own estimate multiplies the sides of every join."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(leaf).stats().sizeInBytes()) for leaf in range(leaves.size()))
-
-
-def _fits_a_broadcast(rows: DataFrame) -> bool:
-    """Whether to expect a broadcast. None is forced: Spark checks the size itself before it makes one."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _source_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def _hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
-
-
-def _is_among(keys: Sequence[str], hashes: set[int]) -> str:
-    return f"{_hash(keys)} IN ({', '.join(map(str, sorted(hashes)))})" if hashes else "false"
-
+    Spark's own estimate won't do: it multiplies the sides of a join and overlooks compression.
+    """
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    fields = rows.schema.fields
+    texts = [f"string({field.name})" for field in fields if isinstance(field.dataType, _VARIABLE_WIDTH)]
+    row_bytes = F.octet_length(F.concat_ws("", *map(F.expr, texts))) + 8 * (len(fields) + 1)
+    (measured,) = rows.agg(F.sum(row_bytes)).first()
+    return (measured or 0) <= BROADCAST_BYTES
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> set[int]:
-    """The hashes of the keys, a hundred at most, that are hot in a sample of ``rows``."""
-    sample = rows.sample(min(1.0, _SAMPLE_BYTES / max(_source_bytes(rows), 1)), seed=0)
-    frequent = f"approx_top_k({_hash(keys)}, {int(1 / _HOT_SHARE)}, 1000)"
-    ((counts, total),) = sample.selectExpr(frequent, "count(*)").collect()
-    return {key for key, count in counts if count >= total * _HOT_SHARE}
 
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``key_hash`` of each hot key, and the ``splits`` that make its parts half an average task.
 
-def _salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot_left: set[int], hot_right: set[int]
-) -> DataFrame:
-    """Split each hot key's rows over all partitions, and repeat its rows of the other side in each."""
-    salts, hot_right = _shuffle_partitions(left), hot_right - hot_left
-
-    def salted(rows: DataFrame, split: set[int], repeat: set[int]) -> DataFrame:
-        # Unlike a random salt, the input partition is the same when a lost task is run again.
-        choice = f"""CASE
-            WHEN {_is_among(keys, split)} THEN array(spark_partition_id() % {salts})
-            WHEN {_is_among(keys, repeat)} THEN sequence(0, {salts - 1})
-            ELSE array(0)
-        END"""
-        return rows.selectExpr("*", f"explode({choice}) AS salt")
-
-    left, right = salted(left, hot_left, hot_right), salted(right, hot_right, hot_left)
-    joined = left.join(right.selectExpr("*", "true AS paired"), [*keys, "salt"], how)
-    if hot_right:
-        # A repeated left row is sure to have partners, though not under every salt.
-        joined = joined.where(f"paired OR NOT {_is_among(keys, hot_right)}")
-    return joined.drop("salt", "paired")
+    The shares add up to 1 at most, so there are fewer hot keys than twice the shuffle partitions.
+    """
+    counts = rows.sample(SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    return (
+        counts.where(F.col("count") >= FEWEST_SAMPLED_ROWS)
+        .select("key_hash", F.ceil(share * 2 * shuffle_partitions(rows.sparkSession)).alias("splits"))
+        .where("splits > 1")
+    )
+
+
+def _salting_plan(left: DataFrame, right: DataFrame, keys: list[str], hot: HotSide) -> DataFrame:
+    """Per hot key, how many ways each side is split. It is stored so that both sides see one sample."""
+    sides = {"left": left, "right": right}
+    found = union_all(
+        _hot_keys(rows, keys).withColumn("side", F.lit(f"{side}_splits"))
+        for side, rows in sides.items()
+        if hot in (side, "both")
+    )
+    splits = (F.max(F.when(F.col("side") == name, F.col("splits"))).alias(name) for name in _SPLITS)
+    return checkpointed(found.groupBy("key_hash").agg(*splits))
+
+
+def _salted(rows: DataFrame, keys: list[str], plan: DataFrame, own: str, other: str) -> DataFrame:
+    """Give each row one of its own side's salts, and repeat it for each salt of the other side."""
+    return (
+        rows.withColumn("key_hash", F.xxhash64(*keys))
+        .join(F.broadcast(plan), "key_hash", "left")
+        .fillna(1, _SPLITS)
+        # The input partition separates equal rows, and is the same when a lost task is run again.
+        .withColumn(f"{own}_salt", F.spark_partition_id() % F.col(f"{own}_splits"))
+        .withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), F.col(f"{other}_splits") - 1)))
+        .drop("key_hash")
+    )
+
+
+def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, hot: HotSide) -> DataFrame:
+    right = right.dropna(subset=keys)
+    if how in ("left_semi", "left_anti"):
+        right, hot = right.select(keys).distinct(), "left"
+    plan = _salting_plan(left, right, keys, hot)
+    partners = _salted(right, keys, plan, "right", "left").drop(*_SPLITS).withColumn("paired", F.lit(True))
+    joined = _salted(left, keys, plan, "left", "right").join(partners, keys + _SALTS, how)
+    if how == "left":
+        # A key that is hot on the right has partners, so finding none under one salt is no miss.
+        joined = joined.where("paired OR right_splits = 1")
+    return joined.drop("paired", *_SPLITS, *_SALTS)

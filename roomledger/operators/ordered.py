@@ -2,22 +2,26 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomledger.sources.folders import checkpointed
+from roomledger.sources.scratch import checkpointed
 
 # The most rows of one key that a single task is given to sort.
-TASK_ROWS = 100_000
+TASK_ROWS = 20_000
+
+_SERIAL_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows that can look at their neighbours in ``order`` among the rows with the same ``key``.
 
-    If any key is too large, all rows are cut into consecutive slices of similar size. Each slice has
-    its own window, and hands one value to the next.
+    While all groups are small this is one window per key. If any is too large, all rows are cut into
+    consecutive slices of similar size. Each slice then has its own window, and a group that runs over
+    several slices passes one value from each to the next.
     """
 
     rows: DataFrame
@@ -26,73 +30,71 @@ class OrderedGroups:
     sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "OrderedGroups":
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Self:
         """Measure the groups, and slice them if need be. ``order`` must be unique within a key."""
-        largest = rows.groupBy(key).count().selectExpr("coalesce(max(count), 0)").first()[0]
-        if largest <= TASK_ROWS:
+        (largest,) = rows.groupBy(key).count().agg(F.max("count")).first()
+        if (largest or 0) <= TASK_ROWS:
             return cls(rows, key, order, sliced=False)
         # Range bounds come from a sample, so the slices are stored before they are used twice.
         slices = rows.repartitionByRange(key, *order).withColumn("slice", F.spark_partition_id())
         return cls(checkpointed(slices), key, order, sliced=True)
 
-    def where(self, condition: str) -> "OrderedGroups":
+    def where(self, condition: str) -> Self:
+        """Keep some rows. Those that remain become each other's neighbours."""
         return replace(self, rows=self.rows.where(condition))
 
-    def with_previous(self, name: str, value: str) -> "OrderedGroups":
-        """Add ``value`` from the nearest earlier row in which it is not null."""
-        return self._with_nearest(name, value, "ASC")
+    def with_previous(self, name: str, value: str) -> Self:
+        """Add the column ``name``: ``value`` from the nearest earlier row in which it is not null."""
+        return self._with_nearest(name, value, ascending=True)
 
-    def with_next(self, name: str, value: str) -> "OrderedGroups":
-        """Add ``value`` from the nearest later row in which it is not null."""
-        return self._with_nearest(name, value, "DESC")
+    def with_next(self, name: str, value: str) -> Self:
+        """Add the column ``name``: ``value`` from the nearest later row in which it is not null."""
+        return self._with_nearest(name, value, ascending=False)
 
-    def _with_nearest(self, name: str, value: str, direction: str) -> "OrderedGroups":
-        nearest = F.expr(f"""last({value}) IGNORE NULLS OVER (
-            PARTITION BY {self.key}{", slice" if self.sliced else ""}
-            ORDER BY {", ".join(f"{column} {direction}" for column in self.order)}
-            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""")
-        rows = self.rows.withColumn(name, nearest)
+    def _with_nearest(self, name: str, value: str, ascending: bool) -> Self:
+        passed = (
+            Window.partitionBy(self.key, *(["slice"] if self.sliced else []))
+            .orderBy(*map(F.asc if ascending else F.desc, self.order))
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        rows = self.rows.withColumn(name, F.last(value, ignorenulls=True).over(passed))
         if self.sliced:
             # One row per slice, so the broadcast is bounded by the number of shuffle partitions.
-            heirs = F.broadcast(self._heirs(value, direction))
-            rows = (
-                rows.join(heirs, F.expr(f"slice = heir_slice AND {self.key} <=> heir"), "left")
-                .withColumn(name, F.coalesce(name, "inherited"))
-                .drop(*heirs.columns)
-            )
+            carried = F.broadcast(self._carried_into_slices(value, ascending))
+            receives = (F.col("slice") == F.col("into_slice")) & F.col(self.key).eqNullSafe(F.col("into_key"))
+            rows = rows.join(carried, receives, "left")
+            rows = rows.withColumn(name, F.coalesce(name, "carried")).drop(*carried.columns)
         return replace(self, rows=rows)
 
-    def _heirs(self, value: str, direction: str) -> DataFrame:
-        """For the key that opens each slice, the last value that earlier slices hold for it."""
-        first, last = ("min", "max") if direction == "ASC" else ("max", "min")
-        row = f"struct({self.key} AS key, {', '.join(self.order)}, {value} AS value)"
-        turns = "stack(2, 0, opening.key, NULL, 1, closing.key, closing.value) AS (turn, heir, value)"
-        handover = f"OVER (PARTITION BY heir ORDER BY heir_slice {direction}, turn)"
+    def _carried_into_slices(self, value: str, ascending: bool) -> DataFrame:
+        """For the key that opens each slice, the last value that the slices before it hold for that key."""
+        first, last, direction = (F.min, F.max, F.asc) if ascending else (F.max, F.min, F.desc)
+        row = F.struct(F.col(self.key).alias("key"), *self.order, F.col(value).alias("value"))
+        ends = self.rows.groupBy("slice").agg(
+            first(row).alias("entry"), last(F.when(F.isnotnull(value), row)).alias("exit")
+        )
+        # 'entry' sorts before 'exit', so a slice's entry sees only the exits of the slices before it.
+        crossings = ends.unpivot("slice", ["entry", "exit"], "way", "row")
+        so_far = Window.partitionBy("row.key").orderBy(direction("slice"), "way")
+        carried = F.last(F.when(F.col("way") == "exit", F.col("row.value")), ignorenulls=True).over(so_far)
         return (
-            self.rows.groupBy("slice")
-            .agg(
-                F.expr(f"{first}({row}) AS opening"),
-                F.expr(f"{last}({row}) FILTER (WHERE {value} IS NOT NULL) AS closing"),
-            )
-            .selectExpr("slice AS heir_slice", turns)
-            .selectExpr("*", f"last(value) IGNORE NULLS {handover} AS inherited")
-            .where("turn = 0")
-            .select("heir_slice", "heir", "inherited")
+            crossings.withColumn("carried", carried)
+            .where("way = 'entry'")
+            .select(F.col("slice").alias("into_slice"), F.col("row.key").alias("into_key"), "carried")
         )
 
 
 def with_serial(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
     """Number each key's rows from 0 as ``serial``, in an arbitrary order that only ``identity`` decides.
 
-    Rows are numbered within 4,096 hash buckets per key, then shifted by the sizes of earlier buckets.
+    Rows are numbered within hash buckets of their key, then shifted by the sizes of the earlier buckets.
     """
-    key_list, identity_list = ", ".join(keys), ", ".join(identity)
-    bucketed = rows.selectExpr("*", f"shiftright(xxhash64({identity_list}), 52) AS bucket")
-    offsets = (
-        bucketed.groupBy(*keys, "bucket")
-        .count()
-        .selectExpr("*", f"sum(count) OVER (PARTITION BY {key_list} ORDER BY bucket) - count AS earlier")
+    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(*identity), F.lit(_SERIAL_BUCKETS)))
+    through_bucket = F.sum("count").over(Window.partitionBy(*keys).orderBy("bucket"))
+    offsets = bucketed.groupBy(*keys, "bucket").count().withColumn("offset", through_bucket - F.col("count"))
+    place = F.row_number().over(Window.partitionBy(*keys, "bucket").orderBy(*identity))
+    return (
+        bucketed.withColumn("place", place)
+        .join(offsets, [*keys, "bucket"])
+        .select(*rows.columns, (F.col("offset") + F.col("place") - 1).alias("serial"))
     )
-    place = f"row_number() OVER (PARTITION BY {key_list}, bucket ORDER BY {identity_list}) AS place"
-    numbered = bucketed.selectExpr("*", place).join(offsets, [*keys, "bucket"])
-    return numbered.selectExpr(*rows.columns, "earlier + place - 1 AS serial")

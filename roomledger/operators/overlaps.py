@@ -1,62 +1,56 @@
-"""An interval join whose work follows the number of overlaps, not the square of a key's rows."""
+"""An interval self-join whose work follows the number of overlaps, not the square of a key's rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.operators.joins import fenced, spread
+from roomledger.functions.dates import days_between
+from roomledger.operators import spans
+from roomledger.operators.frames import evaluated_once
 
-_CHUNK_ROWS = 10_000
+# Blocks of 2^5 days are longer than most stays, yet so short that stays sharing one often overlap.
+_BLOCK_BITS = 5
 
 
-def _block(day: str) -> str:
-    """Blocks of 32 days: longer than most stays, yet short enough that stays sharing one often overlap."""
-    return f"shiftright(unix_date({day}), 5)"
+def _block(day: Column | str) -> Column:
+    return F.shiftright(F.unix_date(day), _BLOCK_BITS)
 
 
-def overlapping_pairs(spans: DataFrame, key: str, across: str | None = None) -> DataFrame:
+def overlapping_pairs(rows: DataFrame, key: str, across: str | None = None) -> DataFrame:
     """Pairs of rows with the same ``key`` and different ``id`` in which each starts before the other stops.
 
-    Each pair of different rows comes once, as the structs ``a`` and ``b`` with a.id < b.id, and
-    ``copies`` says how many pairs of input rows it stands for. With ``across``, the two must differ
-    in that boolean column. An empty or inverted span pairs with a span that surrounds it.
+    Each pair of different rows comes once, as the structs ``a`` and ``b`` with a.id < b.id. ``copies``
+    says how many pairs of input rows it stands for. With ``across``, the two must differ in that boolean
+    column. An empty or inverted span pairs with one that surrounds it, with ``overlap_days`` of 0 or less.
 
-    In any such pair one row starts inside the other. So starts are joined to the spans that touch
-    their block of days, which splits a hot key by time and never compares two empty spans.
+    In any such pair the later row starts inside the earlier one. So each start is joined only to the
+    spans that touch its block of days. That splits a hot key by time, and two empty spans are never
+    compared: a room that takes all day passes costs no more than its rows.
     """
     fields = ["id", "start", "stop", *([across] if across else [])]
-    counted = (
-        spans.where(f"{key} IS NOT NULL AND id IS NOT NULL AND start IS NOT NULL AND stop IS NOT NULL")
-        .groupBy(key, *fields)
-        .agg(F.expr("count(*) AS copies"))
-    )
-    # With each side's own filters kept above the fence, both sides reuse one scan and one shuffle.
-    rows = fenced(counted, *counted.columns).selectExpr("*", f"struct({', '.join(fields)}) AS span")
-    hosts = rows.where("start < stop").selectExpr(
+    counted = rows.dropna(subset=[key, *fields]).groupBy(key, *fields).agg(F.count("*").alias("copies"))
+    # With each side's own filters kept out of it, both sides reuse one scan and one shuffle.
+    counted = evaluated_once(counted, *counted.columns)
+    span = F.struct(*fields, "copies")
+    side = F.col(across) if across else F.lit(True)
+    earlier = counted.where("start < stop").select(
         key,
-        f"explode(sequence({_block('start')}, {_block('stop - 1')})) AS block",
-        f"{across or 'true'} AS side",
-        "span AS host",
-        "copies AS host_copies",
+        F.explode(F.sequence(_block("start"), _block(spans.last_day()))).alias("block"),
+        side.alias("side"),
+        span.alias("earlier"),
     )
-    guests = rows.selectExpr(
-        key, f"{_block('start')} AS block", f"NOT {across or 'false'} AS side", "span AS guest", "copies"
+    later = counted.select(
+        key, _block("start").alias("block"), (~side if across else side).alias("side"), span.alias("later")
     )
     return (
-        guests.join(hosts.hint("merge"), [key, "block", "side"])
-        .where("host.start < guest.stop AND guest.start < host.stop AND host.id <> guest.id")
-        .where("host.start < guest.start OR (host.start = guest.start AND host.id < guest.id)")
-        .selectExpr(
+        # Spark's size estimate misses the rows that the blocks add, so it must not pick a broadcast.
+        later.join(earlier.hint("merge"), [key, "block", "side"])
+        .where("earlier.start < later.stop AND later.start < earlier.stop AND earlier.id <> later.id")
+        .where("earlier.start < later.start OR (earlier.start = later.start AND earlier.id < later.id)")
+        .select(
             key,
-            "IF(host.id < guest.id, host, guest) AS a",
-            "IF(host.id < guest.id, guest, host) AS b",
-            "CAST(datediff(least(host.stop, guest.stop), guest.start) AS BIGINT) AS overlap_days",
-            "host_copies * copies AS copies",
+            F.least("earlier", "later").alias("a"),
+            F.greatest("earlier", "later").alias("b"),
+            days_between("later.start", F.least("earlier.stop", "later.stop")).alias("overlap_days"),
+            (F.col("earlier.copies") * F.col("later.copies")).alias("copies"),
         )
     )
-
-
-def with_repeats(rows: DataFrame) -> DataFrame:
-    """Each row ``copies`` times. Large counts are cut into chunks that different tasks expand."""
-    chunks = rows.selectExpr("*", f"explode(sequence(0, copies - 1, {_CHUNK_ROWS})) AS done")
-    expanded = spread(chunks).selectExpr("*", f"explode(sequence(1, least({_CHUNK_ROWS}, copies - done)))")
-    return expanded.select([name for name in rows.columns if name != "copies"])

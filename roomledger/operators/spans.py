@@ -1,26 +1,52 @@
 """Arithmetic on spans of days.
 
-A span is a row with the dates ``start`` (included) and ``stop`` (excluded), where start < stop.
-Operators that need a window first reduce each key to one row per day in a hash aggregate, so a
-window partition is bounded by the calendar however many rows share the key.
+A *span* is a row with the dates ``start`` (included) and ``stop`` (excluded), where start < stop.
+Stays, leases and the calendar all take this form.
+
+An operator that needs a window first reduces each key to one row per day, in an aggregate that
+combines on the map side. A window is thus bounded by the calendar, however many rows share its key.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roomledger.functions.dates import month_number
-from roomledger.functions.masks import mask_of
+from roomledger.functions.dates import days_between, month_number, month_of
+from roomledger.functions.masks import nights_in_month
+
+
+def length() -> Column:
+    """The number of days in a span."""
+    return days_between("start", "stop")
+
+
+def last_day() -> Column:
+    """The last day that a span includes, such as the last night of a stay."""
+    return F.date_sub("stop", 1)
+
+
+def timeline(*keys: str) -> WindowSpec:
+    """Each key's spans in order of their start."""
+    return Window.partitionBy(*keys).orderBy("start")
+
 
-LENGTH = "CAST(datediff(stop, start) AS BIGINT)"
+def _earlier(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, -1)
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
+def _so_far(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-def _over(keys: Sequence[str], frame: str = "", order: str = "start") -> str:
-    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} {frame})"
+
+def extent(spans: DataFrame) -> DataFrame:
+    """The one span from the earliest start to the latest stop, if it has a day. Both ignore nulls."""
+    return spans.agg(F.min("start").alias("start"), F.max("stop").alias("stop")).where("start < stop")
+
+
+def bounds_of(spans: DataFrame) -> Column:
+    """The ``extent`` as a scalar subquery: a struct of start and stop, or null if it has no day."""
+    return extent(spans).select(F.struct("start", "stop")).scalar()
 
 
 def clip(spans: DataFrame, bounds: Column) -> DataFrame:
@@ -28,80 +54,91 @@ def clip(spans: DataFrame, bounds: Column) -> DataFrame:
     return (
         spans.withColumn("bounds", bounds)
         .where("start < bounds.stop AND bounds.start < stop")
-        .withColumns(
-            {"start": F.expr("greatest(start, bounds.start)"), "stop": F.expr("least(stop, bounds.stop)")}
-        )
+        .withColumns({"start": F.greatest("start", "bounds.start"), "stop": F.least("stop", "bounds.stop")})
         .drop("bounds")
     )
 
 
 def by_day(spans: DataFrame, *keep: str) -> DataFrame:
-    """One row per span and ``date``."""
-    return spans.selectExpr("explode(sequence(start, stop - 1)) AS date", *keep)
+    """One row per span and ``date``. This is the join of a calendar to the spans that hold each day."""
+    return spans.select(F.explode(F.sequence("start", last_day())).alias("date"), *keep)
 
 
 def by_month(spans: DataFrame, *keep: str) -> DataFrame:
     """One row per span and ``month`` that it touches, with its ``nights`` in that month as a mask."""
-    later_months = f"{month_number('stop - 1')} - {month_number('start')}"
+    later_months = month_number(last_day()) - month_number("start")
     return (
-        spans.selectExpr("*", f"explode(sequence(0, {later_months})) AS months_on")
-        .selectExpr("*", "add_months(trunc(start, 'month'), months_on) AS month")
-        .selectExpr(*keep, "month", f"{mask_of('start', 'stop')} AS nights")
+        spans.withColumn("months_on", F.explode(F.sequence(F.lit(0), later_months)))
+        .withColumn("month", F.add_months(month_of("start"), "months_on"))
+        .select(*keep, "month", nights_in_month("start", "stop").alias("nights"))
     )
 
 
 def covered_nights(spans: DataFrame, *keys: str) -> DataFrame:
     """Per key and month, the mask of the ``nights`` that at least one span covers."""
-    return by_month(spans, *keys).groupBy(*keys, "month").agg(F.expr("bit_or(nights) AS nights"))
+    return by_month(spans, *keys).groupBy(*keys, "month").agg(F.bit_or("nights").alias("nights"))
 
 
 def without_overlap(spans: DataFrame, *keys: str) -> DataFrame:
     """Spans that cover the same days per key, each day once. They may still touch."""
+    covered_until = F.max("stop").over(_earlier(timeline(*keys)))
     return (
         spans.groupBy(*keys, "start")
-        .agg(F.expr("max(stop) AS stop"))
-        .selectExpr(*keys, "stop", f"greatest(start, max(stop) {_over(keys, _EARLIER_ROWS)}) AS start")
+        .agg(F.max("stop").alias("stop"))
+        .withColumn("start", F.greatest("start", covered_until))
         .where("start < stop")
     )
 
 
-def levels(spans: DataFrame, keys: Sequence[str], **weights: str) -> DataFrame:
+def levels(spans: DataFrame, keys: Sequence[str], **weights: Column) -> DataFrame:
     """Cut each key's timeline wherever a span starts or stops, and total the weights on each piece.
 
-    ``levels(stays, ["room_id"], depth="1")`` says how many stays hold a room at any time. Gaps
+    ``levels(stays, ["room_id"], depth=F.lit(1))`` says how many stays hold a room at any time. The gaps
     between spans are pieces too, with totals of 0.
     """
+    direction = F.when(F.col("edge") == "start", 1).otherwise(-1)
     steps = (
-        spans.selectExpr("*", "stack(2, start, 1, stop, -1) AS (edge, direction)")
-        .groupBy(*keys, F.expr("edge AS start"))
-        .agg(*(F.expr(f"sum(direction * ({weight})) AS {name}") for name, weight in weights.items()))
+        spans.withColumns(weights)
+        .unpivot([*keys, *weights], ["start", "stop"], "edge", "day")
+        .groupBy(*keys, F.col("day").alias("start"))
+        .agg(*(F.sum(direction * F.col(name)).alias(name) for name in weights))
     )
-    totals = (f"sum({name}) {_over(keys, _ROWS_SO_FAR)} AS {name}" for name in weights)
-    pieces = steps.selectExpr(*keys, "start", f"lead(start) {_over(keys)} AS stop", *totals)
+    order = timeline(*keys)
+    totals = (F.sum(name).over(_so_far(order)).alias(name) for name in weights)
+    pieces = steps.select(*keys, "start", F.lead("start").over(order).alias("stop"), *totals)
     return pieces.where("stop IS NOT NULL")
 
 
-def runs(pieces: DataFrame, keys: Sequence[str], *measures: str, alike: Sequence[str] = ()) -> DataFrame:
+def runs(pieces: DataFrame, keys: Sequence[str], *measures: Column, alike: Sequence[str] = ()) -> DataFrame:
     """Fuse pieces from ``levels`` that touch and agree in the ``alike`` columns, aggregating ``measures``."""
-    continues = " AND ".join(
-        [f"lag(stop) {_over(keys)} = start", *(f"lag({name}) {_over(keys)} <=> {name}" for name in alike)]
-    )
+    order = timeline(*keys)
+    continues = F.lag("stop").over(order).eqNullSafe(F.col("start"))
+    for name in alike:
+        continues &= F.lag(name).over(order).eqNullSafe(F.col(name))
     return (
-        pieces.selectExpr("*", f"IF({continues}, NULL, start) AS opening")
-        .selectExpr("*", f"max(opening) {_over(keys, _ROWS_SO_FAR)} AS run_start")
-        .groupBy(*keys, *alike, F.expr("run_start AS start"))
-        .agg(F.expr("max(stop) AS stop"), *map(F.expr, measures))
+        pieces.withColumn("run_start", F.when(~continues, F.col("start")))
+        .withColumn("start", F.max("run_start").over(_so_far(order)))
+        .groupBy(*keys, *alike, "start")
+        .agg(F.max("stop").alias("stop"), *measures)
     )
 
 
-def with_cluster(ranges: DataFrame, *keys: str) -> DataFrame:
-    """Add ``cluster``, the first day of the chain of day-sharing spans to which each span belongs.
+def clusters(ranges: DataFrame, key: str, touching: bool = False) -> DataFrame:
+    """Label the spans that are connected by shared days, or with ``touching`` also by meeting end to end.
 
-    ``ranges`` must already be reduced to one row per key, start and stop.
+    Adds ``cluster``, the first day of the connected set, and ``alone``, true where the set is this one
+    row. ``ranges`` must already be reduced to one row per key, start and stop.
     """
-    reach = f"max(stop) {_over(keys, _EARLIER_ROWS, 'start, stop')}"
+    order = Window.partitionBy(key).orderBy("start", "stop")
+    start, reach = F.col("start"), F.max("stop").over(_earlier(order))
+    connected = start <= reach if touching else start < reach
     return (
-        ranges.selectExpr("*", f"IF(start < {reach}, NULL, start) AS opening")
-        .selectExpr("*", f"max(opening) {_over(keys, _ROWS_SO_FAR, 'start, stop')} AS cluster")
-        .drop("opening")
+        ranges.withColumn("opens", ~connected.eqNullSafe(True))
+        .withColumns(
+            {
+                "cluster": F.max(F.when(F.col("opens"), start)).over(_so_far(order)),
+                "alone": F.col("opens") & F.lead("opens", default=True).over(order),
+            }
+        )
+        .drop("opens")
     )

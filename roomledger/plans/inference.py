@@ -1,53 +1,48 @@
 """Loading exports without a declared schema, so that new keys become columns by themselves."""
 
-from collections import Counter
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.entities import ENTITIES, Entity
-from roomledger.functions.naming import snake_case
-from roomledger.operators.joins import union_all
+from roomledger.functions.naming import with_snake_case_columns
+from roomledger.operators.frames import no_rows, union_all
 from roomledger.session import run_together
 from roomledger.sources import exports
+from roomledger.sources.json_lines import STANDARD_JSON
 from roomledger.sources.warehouse import Warehouse
 
 MALFORMED_LINE = "_malformed_line"
 
 
-def with_snake_case_columns(documents: DataFrame) -> DataFrame:
-    """Rename all columns to snake_case. Two keys that would share a name are an error, not a silent merge."""
-    names = [snake_case(key) for key in documents.columns]
-    if clashes := [name for name, keys in Counter(names).items() if keys > 1]:
-        raise ValueError(f"Different keys would load as the same column: {', '.join(clashes)}.")
-    return documents.toDF(*names)
-
-
 def _load_entity(warehouse: Warehouse, landing: str, entity: Entity) -> DataFrame:
     spark = warehouse.spark
-    folders = exports.exports_in(spark, landing).values()
-    paths = [path for export in folders for path in exports.find_file(spark, export, entity)]
-    reader = spark.read.options(columnNameOfCorruptRecord=MALFORMED_LINE, allowSingleQuotes=False)
-    reader = reader.option("basePath", landing) if paths else reader.schema("_id STRING, export_date DATE")
-    documents = with_snake_case_columns(reader.json(paths).drop("file_name"))
-    return warehouse.replace_table(f"raw.{entity.name}_inferred", documents)
+    landed = exports.exports_in(spark, landing).values()
+    paths = [path for export in landed for path in exports.paths_of(spark, export, entity)]
+    if paths:
+        reader = spark.read.options(basePath=landing, columnNameOfCorruptRecord=MALFORMED_LINE)
+        documents = reader.options(**STANDARD_JSON).json(paths).drop("file_name")
+    else:
+        documents = no_rows(spark, "_id STRING, export_date DATE")
+    return warehouse.replace_table(f"{entity.raw_relation}_inferred", with_snake_case_columns(documents))
 
 
 def _describe(entity: Entity, stored: DataFrame) -> DataFrame:
-    columns = [(name, data_type) for name, data_type in stored.dtypes if name != "export_date"]
-    counts = (
+    """Per export and column of a stored table, its type and the number of rows that fill it."""
+    columns = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(data_type).alias("data_type"),
             F.count(f"`{name.replace('`', '``')}`").alias("filled"),
         )
-        for name, data_type in columns
+        for name, data_type in stored.dtypes
     )
     return (
         stored.groupBy("export_date")
-        .agg(F.expr("count(*) AS row_count"), F.array(*counts).alias("columns"))
-        .selectExpr(f"'{entity.name}' AS table_name", "export_date", "inline(columns)", "row_count")
+        .agg(F.count("*").alias("row_count"), F.array(*columns).alias("columns"))
+        .select(F.lit(entity.name).alias("table_name"), "export_date", F.inline("columns"), "row_count")
+        .where("filled > 0 AND column_name <> 'export_date'")
     )
 
 
@@ -55,11 +50,10 @@ def load_inferring(warehouse: Warehouse, landing: str) -> DataFrame:
     """Replace ``raw.<entity>_inferred`` with all exports in ``landing``, and describe what was stored.
 
     Types are inferred from every line. Nested values become structs and arrays, a key of mixed type
-    becomes text, and a line that doesn't parse is kept whole in ``_malformed_line``. Date text stays
-    text, for staging to read. The result has a row per table, export and column that has a value:
-    its type, how many rows fill it, and the export in which it first appeared.
+    becomes text, and a line that doesn't parse is kept whole in ``_malformed_line``. Date text stays text,
+    for staging to read.
     """
-    steps = (partial(_load_entity, warehouse, landing, entity) for entity in ENTITIES)
-    described = union_all(map(_describe, ENTITIES, run_together(warehouse.spark, *steps)))
-    first_export = "min(export_date) OVER (PARTITION BY table_name, column_name) AS first_export"
-    return described.where("filled > 0").selectExpr("*", first_export)
+    loading = (partial(_load_entity, warehouse, landing, entity) for entity in ENTITIES)
+    described = union_all(map(_describe, ENTITIES, run_together(warehouse.spark, *loading)))
+    same_column = Window.partitionBy("table_name", "column_name")
+    return described.withColumn("first_export", F.min("export_date").over(same_column))

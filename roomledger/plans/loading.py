@@ -4,89 +4,92 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roomledger.entities import ENTITIES, Entity
-from roomledger.operators.joins import union_all
+from roomledger.models.relations import QUARANTINE
 from roomledger.session import run_together
 from roomledger.sources import exports
-from roomledger.sources.folders import checkpointed, scratch_folder
+from roomledger.sources.scratch import checkpointed, scratch_folder, scratch_scope
 from roomledger.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
 _QUARANTINE_COLUMNS = ["line_id", "export_date", "file_name", "reason", "line_text"]
-_REJECTION_REASON = """CASE
-    WHEN malformed THEN 'malformed'
-    WHEN _id IS NULL THEN 'missing_id'
-    WHEN unreadable_date THEN 'unreadable_date'
-END"""
 
 
 class ExportRejected(ValueError):
     """An export failed its checks, and no table was changed."""
 
 
+def _checked_draft(warehouse: Warehouse, export: str, entity: Entity, strict: bool) -> tuple[str, StructType]:
+    """Parse one file into an unpublished folder, counting its faulty lines in the same pass."""
+    parsed = exports.parse_documents(exports.read_lines(warehouse.spark, export, entity), entity)
+    faults = ["malformed", "unreadable_date"] if strict else ["malformed"]
+    audit = Observation()
+    rows = parsed.observe(audit, *(F.count_if(fault).alias(fault) for fault in faults)).select(entity.columns)
+    if strict:
+        rows = rows.toDF(*entity.keys)
+    folder = warehouse.write_draft(entity.raw_relation, rows)
+    found = ", ".join(f"{fault}: {lines}" for fault, lines in audit.get.items() if lines)
+    if found:
+        raise ExportRejected(f"{entity.file_name} in {export} has faulty lines ({found}).")
+    return folder, rows.schema
+
+
 def load_export(warehouse: Warehouse, export: str, strict: bool = False) -> None:
     """Replace the three raw tables with the documents in the folder ``export``.
 
-    Each file is parsed once, into a draft that records its faults. The drafts are published only
-    if none has any. A ``strict`` load also refuses unreadable dates, and keeps the files' key names.
+    The tables are switched only once all three files have been written and found sound, so a malformed
+    line raises ``ExportRejected`` and changes nothing. A ``strict`` load also refuses unreadable dates, and
+    keeps the files' key names instead of turning them into snake_case.
     """
-    spark = warehouse.spark
-    is_faulty = "malformed OR unreadable_date" if strict else "malformed"
-
-    def draft(entity: Entity):
-        relation = f"raw.{entity.name}"
-        parsed = exports.parse_documents(exports.read_lines(spark, export, entity), entity)
-        names = entity.keys if strict else entity.columns
-        rows = parsed.selectExpr(*entity.columns, is_faulty).toDF(*names, "faulty")
-        folder = warehouse.write_draft(relation, rows)
-        if faults := spark.read.schema("faulty BOOLEAN").parquet(folder).where("faulty").count():
-            raise ExportRejected(f"{entity.file_name} in {export} has {faults} faulty line(s).")
-        return relation, folder, rows.drop("faulty").schema
-
-    for relation, folder, schema in run_together(spark, *(partial(draft, entity) for entity in ENTITIES)):
-        warehouse.attach(relation, folder, schema)
+    drafting = (partial(_checked_draft, warehouse, export, entity, strict) for entity in ENTITIES)
+    for entity, (folder, schema) in zip(ENTITIES, run_together(warehouse.spark, *drafting)):
+        warehouse.attach(entity.raw_relation, folder, schema)
 
 
 def from_newest_sound_export[T](warehouse: Warehouse, landing: str, job: Callable[[Warehouse, str], T]) -> T:
-    """Run ``job`` on the newest export in ``landing`` that it accepts.
+    """Run ``job`` on the newest export in ``landing`` that it doesn't reject.
 
-    Every export is complete, so older ones need not be read once one has passed. If none passes, a
-    new warehouse gets empty tables, and one that is already loaded is left alone.
+    Every export is complete, so older ones need not be read once one has passed. If none passes, a new
+    warehouse gets empty tables. One that is already loaded is left alone, and ``ExportRejected`` is raised.
     """
     for export in reversed(exports.exports_in(warehouse.spark, landing).values()):
         try:
             return job(warehouse, export)
         except ExportRejected as rejection:
             _log.warning("Skipping an export: %s", rejection)
-    if any(warehouse.stored_as(f"raw.{entity.name}") for entity in ENTITIES):
+    if any(warehouse.stored_as(entity.raw_relation) for entity in ENTITIES):
         raise ExportRejected(f"No export in {landing} is sound.")
     return job(warehouse, scratch_folder(warehouse.spark, "empty-export"))
 
 
-def load_setting_aside(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Load the sound lines of archived exports and return the quarantine, which holds the others.
+def load_setting_aside(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
+    """Load the sound lines of archived exports, and return the quarantine, which holds the others.
 
-    All four tables are partitioned by ``export_date``, and only the exports in ``lines`` are replaced.
+    Documents go to ``raw.<entity>_by_export``. All four tables are partitioned by ``export_date``, and only
+    the exports that occur in ``archive`` are replaced.
     """
-    judged = (
-        exports.parse_known_files(lines)
-        .selectExpr("*", f"{_REJECTION_REASON} AS reason")
-        .withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
-    )
-    judged, days = run_together(
-        warehouse.spark,
-        lambda: checkpointed(judged),
-        lambda: [export.export_date for export in lines.select("export_date").distinct().collect()],
+    spark = warehouse.spark
+    reason = (
+        F.when(F.col("malformed"), "malformed")
+        .when(F.isnull("_id"), "missing_id")
+        .when(F.col("unreadable_date"), "unreadable_date")
     )
-    rejected = judged.where("reason IS NOT NULL").select(_QUARANTINE_COLUMNS)
-    tables = {"raw.quarantine": rejected}
-    for entity in ENTITIES:
-        sound = judged.where(f"reason IS NULL AND file_name = '{entity.file_name}'")
-        tables[f"raw.{entity.name}_by_export"] = sound.select(*entity.columns, "export_date")
+    judged = exports.parse_known_files(archive).withColumn("reason", reason)
+    judged = judged.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+    days = [export.export_date for export in archive.select("export_date").distinct().collect()]
     store = partial(warehouse.replace_partitions, column="export_date", days=days)
-    run_together(warehouse.spark, *(partial(store, relation, rows) for relation, rows in tables.items()))
-    return warehouse.read("raw.quarantine").select(_QUARANTINE_COLUMNS)
+
+    with scratch_scope(spark):
+        # Stored, so that four tables are filled from one pass of the JSON parser.
+        judged = checkpointed(judged)
+        tables = {QUARANTINE: judged.where("reason IS NOT NULL").select(_QUARANTINE_COLUMNS)}
+        for entity in ENTITIES:
+            sound = exports.of_file(judged, entity).where("reason IS NULL")
+            tables[f"{entity.raw_relation}_by_export"] = sound.select(*entity.columns, "export_date")
+        run_together(spark, *(partial(store, relation, rows) for relation, rows in tables.items()))
+    return warehouse.read(QUARANTINE).select(_QUARANTINE_COLUMNS)

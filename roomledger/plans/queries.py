@@ -1,46 +1,82 @@
-"""Loads and builds over a data folder. They publish to ``warehouse``, or to a fresh one if none is given."""
+"""Loads and builds over a data folder. They publish to ``warehouse``, or to a temporary one.
+
+The loads restore the folder's archive of export lines as files and work from those. To load files that
+are already on storage, call ``loading.load_export``, ``refresh.full_refresh`` or ``refresh.strict_refresh``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomledger.entities import ENTITIES
-from roomledger.operators.joins import union_all
+from roomledger.operators.frames import union_all
 from roomledger.plans import inference, loading, refresh
 from roomledger.sources.exports import restore_files
 from roomledger.sources.tables import attach_raw_table, read_export_lines
 from roomledger.sources.warehouse import Warehouse
 
-_DOCUMENT_COLUMNS = """
-    table_name _id name city lease_start_date lease_end_date property_id room_number type
-    room_id tenant_id check_in_date check_out_date status updated_at deleted_at
-""".split()
+_DOCUMENT_COLUMNS = [
+    "table_name",
+    "_id",
+    "name",
+    "city",
+    "lease_start_date",
+    "lease_end_date",
+    "property_id",
+    "room_number",
+    "type",
+    "room_id",
+    "tenant_id",
+    "check_in_date",
+    "check_out_date",
+    "status",
+    "updated_at",
+    "deleted_at",
+]
 
 
 def load_raw_exports(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace the raw tables with the newest export that has no malformed line, and return their rows."""
-    warehouse = warehouse or Warehouse.fresh(spark)
+    """Replace the raw tables with the newest export that has no malformed line, and return their rows.
+
+    One row per document, under its ``table_name`` and with null in the other tables' columns. Keys become
+    snake_case and values stay uncleaned text. Unknown keys and blank lines are ignored.
+    """
+    warehouse = warehouse or Warehouse.temporary(spark)
     landing = restore_files(read_export_lines(spark, data_dir))
     loading.from_newest_sound_export(warehouse, landing, loading.load_export)
     tables = (
-        warehouse.read(f"raw.{entity.name}").selectExpr(f"'{entity.name}' AS table_name", "*")
+        warehouse.read(entity.raw_relation).withColumn("table_name", F.lit(entity.name))
         for entity in ENTITIES
     )
-    return union_all(tables).selectExpr(*_DOCUMENT_COLUMNS)
+    return union_all(tables).select(_DOCUMENT_COLUMNS)
 
 
 def load_inferred_schema(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Load all exports with inferred types, and list each export's columns and when they first appeared."""
+    """Load all exports with inferred types, so that keys the application adds are kept.
+
+    One row per table, export and column that has a value there: its type, how many of the export's rows
+    fill it, and the export in which it first appeared.
+    """
     landing = restore_files(read_export_lines(spark, data_dir))
-    return inference.load_inferring(warehouse or Warehouse.fresh(spark), landing)
+    return inference.load_inferring(warehouse or Warehouse.temporary(spark), landing)
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Load the sound lines of every export, and return the others with the reason for setting them aside."""
-    return loading.load_setting_aside(warehouse or Warehouse.fresh(spark), read_export_lines(spark, data_dir))
+    """Load the sound lines of every export, so that a few bad ones don't hold up the rest.
+
+    Returns the stored quarantine: one row per rejected line, unchanged, with the first reason that applies
+    of 'malformed', 'missing_id' and 'unreadable_date'.
+    """
+    archive = read_export_lines(spark, data_dir)
+    return loading.load_setting_aside(warehouse or Warehouse.temporary(spark), archive)
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build staging, the calendar and the marts from the raw tables, and return an inventory of them."""
-    warehouse = warehouse or Warehouse.fresh(spark)
+    """Build the staging views, the calendar and the three marts from the raw tables.
+
+    Returns one row per relation, measured on what was stored: its layer, whether it is a view or a table,
+    its rows, and for the two occupancy marts their total room-days, which must agree.
+    """
+    warehouse = warehouse or Warehouse.temporary(spark)
     for entity in ENTITIES:
         attach_raw_table(warehouse, data_dir, entity)
     refresh.build_warehouse(warehouse)
@@ -48,14 +84,21 @@ def warehouse_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 
 def elt_full_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Go from the newest well-formed export to stored marts, and return monthly occupancy by property."""
-    warehouse = warehouse or Warehouse.fresh(spark)
+    """Go from the newest well-formed export to stored marts, and return monthly occupancy by property.
+
+    This is the nightly job. Nothing of an earlier or a rejected export remains in the result.
+    """
+    warehouse = warehouse or Warehouse.temporary(spark)
     landing = restore_files(read_export_lines(spark, data_dir))
     return loading.from_newest_sound_export(warehouse, landing, refresh.full_refresh)
 
 
 def strict_full_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Go from the newest export whose dates all read to stored marts, and return all-time occupancy."""
-    warehouse = warehouse or Warehouse.fresh(spark)
+    """Go from the newest export whose dates all read to stored marts, and return all-time occupancy.
+
+    For audited figures: no date is silently lost, overlapping tenancies are reported, and only days in the
+    calendar of the undeleted properties count.
+    """
+    warehouse = warehouse or Warehouse.temporary(spark)
     landing = restore_files(read_export_lines(spark, data_dir))
     return loading.from_newest_sound_export(warehouse, landing, refresh.strict_refresh)

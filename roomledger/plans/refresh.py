@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.entities import ENTITIES, Entity
-from roomledger.functions.naming import snake_case
+from roomledger.functions.naming import with_snake_case_columns
+from roomledger.functions.rates import ROOM_DAYS
 from roomledger.models.calendar import calendar_days
-from roomledger.models.occupancy import best_first, monthly_occupancy, overall_occupancy
+from roomledger.models.occupancy import best_first, monthly_occupancy, overall_from_monthly
+from roomledger.models.relations import CALENDAR, FACTS, MONTHLY, OVERALL, OVERLAPS
 from roomledger.models.staging import Estate, publish_staging_view, stage
 from roomledger.models.tenancies import tenancy_facts
-from roomledger.operators.joins import union_all
+from roomledger.operators.frames import union_all
 from roomledger.plans.loading import load_export
 from roomledger.quality.overlaps import overlapping_tenancies
 from roomledger.session import run_together
@@ -23,17 +25,12 @@ from roomledger.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
-CALENDAR = "staging.dim_date"
-FACTS = "marts.fd_tenancies"
-MONTHLY = "marts.fm_occupancy_rate"
-OVERALL = "marts.fsum_occupancy_rate"
-OVERLAPS = "marts.qc_overlapping_tenancies"
-RELATIONS = (*(f"staging.stg_{entity.name}" for entity in ENTITIES), CALENDAR, FACTS, MONTHLY, OVERALL)
+BUILT_RELATIONS = (*(entity.staged_relation for entity in ENTITIES), CALENDAR, FACTS, MONTHLY, OVERALL)
 
 
 def _store_occupancy(warehouse: Warehouse, estate: Estate, live_calendar: bool) -> None:
     monthly = warehouse.replace_table(MONTHLY, monthly_occupancy(estate, live_calendar))
-    warehouse.replace_table(OVERALL, overall_occupancy(monthly))
+    warehouse.replace_table(OVERALL, overall_from_monthly(monthly))
 
 
 def build_warehouse(warehouse: Warehouse) -> None:
@@ -53,19 +50,15 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     def describe(relation: str) -> DataFrame:
         layer, _, name = relation.partition(".")
         stored = warehouse.read(relation)
-        totals = (
-            f"coalesce(sum({days}), 0) AS {days}" if days in stored.columns else f"bigint(NULL) AS {days}"
-            for days in ("available_room_days", "occupied_room_days")
-        )
         return stored.select(
             F.lit(name).alias("relation_name"),
             F.lit(layer).alias("layer"),
             F.lit(warehouse.stored_as(relation)).alias("stored_as"),
-            F.expr("count(*) AS row_count"),
-            *map(F.expr, totals),
+            F.count("*").alias("row_count"),
+            *(F.coalesce(F.sum(days), F.lit(0)).alias(days) for days in ROOM_DAYS if days in stored.columns),
         )
 
-    return union_all(map(describe, RELATIONS))
+    return union_all(map(describe, BUILT_RELATIONS))
 
 
 def full_refresh(warehouse: Warehouse, export: str) -> DataFrame:
@@ -78,28 +71,30 @@ def full_refresh(warehouse: Warehouse, export: str) -> DataFrame:
     return warehouse.read(MONTHLY).orderBy("property_name", "month")
 
 
-def strict_refresh(warehouse: Warehouse, export: str) -> DataFrame:
-    """The audited variant of ``full_refresh``, which returns the stored all-time mart.
+def _store_staged(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    raw = with_snake_case_columns(warehouse.read(entity.raw_relation))
+    return warehouse.replace_table(entity.staged_relation, stage(entity, raw, strict=True))
 
-    An unreadable date rejects the export too. Staging is stored as tables, the calendar leaves out
-    deleted properties, and overlapping tenancies are stored and logged without failing the run.
-    """
 
-    def store_staged(entity: Entity) -> DataFrame:
-        raw = warehouse.read(f"raw.{entity.name}")
-        staged = stage(entity, raw.toDF(*map(snake_case, raw.columns)), strict=True)
-        return warehouse.replace_table(f"staging.stg_{entity.name}", staged)
+def _report_overlaps(warehouse: Warehouse, tenancies: DataFrame) -> None:
+    pairs = warehouse.replace_table(OVERLAPS, overlapping_tenancies(tenancies)).count()
+    if pairs:
+        _log.warning("%d pairs of tenancies overlap; see %s.", pairs, warehouse.full_name(OVERLAPS))
 
-    def report_overlaps(tenancies: DataFrame) -> None:
-        if pairs := warehouse.replace_table(OVERLAPS, overlapping_tenancies(tenancies)).count():
-            _log.warning("%d pairs of tenancies overlap; see %s.", pairs, warehouse.full_name(OVERLAPS))
 
+def strict_refresh(warehouse: Warehouse, export: str) -> DataFrame:
+    """The audited variant of ``full_refresh``, which returns the stored all-time mart.
+
+    An unreadable date rejects the export too. Staging is stored as tables, the calendar leaves out deleted
+    properties, and overlapping tenancies are stored and logged without failing the run.
+    """
     load_export(warehouse, export, strict=True)
-    estate = Estate(*run_together(warehouse.spark, *(partial(store_staged, entity) for entity in ENTITIES)))
+    staging = (partial(_store_staged, warehouse, entity) for entity in ENTITIES)
+    estate = Estate(*run_together(warehouse.spark, *staging))
     run_together(
         warehouse.spark,
         lambda: _store_occupancy(warehouse, estate, live_calendar=True),
         lambda: warehouse.replace_table(FACTS, tenancy_facts(estate)),
-        lambda: report_overlaps(estate.tenancies),
+        lambda: _report_overlaps(warehouse, estate.tenancies),
     )
     return best_first(warehouse.read(OVERALL))

@@ -5,91 +5,93 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.entities import ENTITIES, Entity
+from roomledger.entities import ENTITIES
 from roomledger.functions.naming import snake_case_of
-from roomledger.operators.joins import matching, union_all
-from roomledger.sources.exports import parse_known_files, with_document
-from roomledger.sources.folders import checkpointed
+from roomledger.operators.joins import matching
+from roomledger.sources.exports import parse_known_files, well_formed_exports
+from roomledger.sources.json_lines import with_document
+from roomledger.sources.scratch import checkpointed
 
-# A space after every quote leaves JSON exactly as valid as it was, and makes each string start with
-# one. So the first character of a value tells its type, even though all values are parsed as text.
-_MARK_STRINGS = """replace(line_text, '"', '" ') AS line_text"""
-_UNMARKED_KEY = """replace(substr(key, 2), '" ', '"') AS json_key"""
-_JSON_TYPE = """CASE coalesce(initials[position], 'n')
-    WHEN ' ' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
-    WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
-    ELSE 'number'
-END AS json_type"""
+# The known columns of all three files, apart from the id.
+_VALUE_COLUMNS = sorted({column for entity in ENTITIES for column in entity.columns} - {"_id"})
 
 
-def schema_profile(lines: DataFrame) -> DataFrame:
-    """How many documents of each export file have each top-level key, by the type of its value."""
-    marked = lines.selectExpr("export_date", "file_name", _MARK_STRINGS)
-    shapes = (
+def _document_shapes(archive: DataFrame) -> DataFrame:
+    """Per file, each different list of top-level ``keys`` and of their values' first characters.
+
+    Values are parsed as text, which would make ``"12"`` look like ``12``. A space after every quote leaves
+    JSON exactly as valid as it was and starts each string, keys included, with a space.
+    """
+    marked = archive.withColumn("line_text", F.replace("line_text", F.lit('"'), F.lit('" ')))
+    initials = F.transform(F.map_values("document"), lambda value: F.substring(value, 1, 1))
+    return (
         with_document(marked, "MAP<STRING, STRING>")
-        .groupBy(
-            "export_date",
-            "file_name",
-            F.expr("map_keys(document) AS keys"),
-            F.expr("transform(map_values(document), value -> left(value, 1)) AS initials"),
-        )
-        .agg(F.expr("count(*) AS documents"))
+        .groupBy("export_date", "file_name", F.map_keys("document").alias("keys"), initials.alias("initials"))
+        .agg(F.count("*").alias("documents"))
     )
+
+
+def schema_profile(archive: DataFrame) -> DataFrame:
+    """How many documents of each export file have each top-level key, by the type of its value."""
+    initial = F.get("initials", "position")
+    json_type = (
+        F.when(initial.isNull(), "null")
+        .when(initial == " ", "string")
+        .when(initial == "{", "object")
+        .when(initial == "[", "array")
+        .when(initial.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+    json_key = F.replace(F.substr("key", F.lit(2)), F.lit('" '), F.lit('"'))
+    later_keys = F.slice("keys", F.col("position") + 2, F.size("keys"))
     return (
-        shapes.selectExpr("*", "posexplode(keys) AS (position, key)")
+        _document_shapes(archive)
+        .select("*", F.posexplode("keys").alias("position", "key"))
         # Of a key that a document repeats, only the last value counts, as it does in a load.
-        .where("NOT array_contains(slice(keys, position + 2, size(keys)), key)")
-        .selectExpr("export_date", "file_name", _UNMARKED_KEY, _JSON_TYPE, "documents")
-        .groupBy(
-            "export_date",
-            "file_name",
-            "json_key",
-            "json_type",
-            F.expr(f"{snake_case_of('json_key')} AS column_name"),
-        )
-        .agg(F.expr("sum(documents) AS documents"))
+        .where(~F.array_contains(later_keys, F.col("key")))
+        .withColumns({"json_key": json_key, "json_type": json_type, "column_name": snake_case_of(json_key)})
+        .groupBy("export_date", "file_name", "json_key", "json_type", "column_name")
+        .agg(F.sum("documents").alias("documents"))
     )
 
 
-def _changes(entity: Entity, documents: DataFrame, days: list[date]) -> DataFrame:
-    # A document is the new side of its own export's comparison, and the old side of the next one's.
-    sides = (
-        documents.withColumn("days", F.lit(days).cast("ARRAY<DATE>"))
-        .selectExpr("*", "int(array_position(days, export_date)) AS place", "explode(array(0, 1)) AS old")
-        .where("place > 0 AND place + old BETWEEN 2 AND size(days)")
-        .selectExpr("get(days, place + old - 1) AS export_date", "shiftleft(1, old) AS sides", *entity.columns)
-    )
-    only_new, only_old, both = 1, 2, 3
-    values = [column for column in entity.columns if column != "_id"]
-    versions = sides.groupBy("export_date", *entity.columns).agg(F.expr("bit_or(sides) AS sides"))
-    # Most documents are the same on both sides, and are never taken apart into their columns.
-    touched = matching(versions, versions.where(f"sides <> {both}").select("export_date", "_id"))
+def _sides(documents: DataFrame, days: list[date]) -> DataFrame:
+    """Each document as the new side of its own export's comparison, and as the old side of the next one's."""
+    exports = F.lit(days).cast("array<date>")
+    position = F.array_position(exports, F.col("export_date")).cast("int") - 1
+    compared = F.col("position") + F.col("in_old").cast("int")
     return (
-        touched.unpivot(["export_date", "_id", "sides"], values, "column_name", "value")
-        .groupBy("export_date", "_id", "column_name", "value")
-        .agg(F.expr("bit_or(sides) AS sides"))
-        .groupBy("export_date", "_id")
-        .agg(
-            F.expr("bit_or(sides) AS sides"),
-            F.expr(f"collect_set(column_name) FILTER (WHERE sides <> {both}) AS differing"),
-        )
-        .where("size(differing) > 0")
-        .selectExpr(
-            "export_date",
-            f"'{entity.name}' AS table_name",
-            "_id AS id",
-            f"decode(sides, {only_new}, 'added', {only_old}, 'removed', 'changed') AS change_type",
-            f"IF(sides = {both}, array_join(sort_array(differing), ','), NULL) AS changed_columns",
-        )
+        documents.where(F.col("export_date").isin(days))
+        .withColumn("position", position)
+        .withColumn("in_old", F.explode(F.lit([False, True])))
+        .where(compared.between(1, len(days) - 1))
+        .withColumns({"export_date": F.get(exports, compared), "in_new": ~F.col("in_old")})
     )
 
 
-def snapshot_changes(lines: DataFrame) -> DataFrame:
+def snapshot_changes(archive: DataFrame) -> DataFrame:
     """The documents added, removed or edited between each well-formed export and the one before it."""
-    parsed = checkpointed(parse_known_files(lines).drop("line_id", "line_text", "unreadable_date"))
-    verdicts = union_all([lines, parsed]).groupBy("export_date").agg(F.expr("any(malformed) AS failed"))
-    days = sorted(export.export_date for export in verdicts.collect() if not export.failed)
-    return union_all(
-        _changes(entity, parsed.where(f"file_name = '{entity.file_name}' AND _id IS NOT NULL"), days)
-        for entity in ENTITIES
+    document = ["export_date", "file_name", "_id"]
+    parsed = checkpointed(parse_known_files(archive).select(*document, *_VALUE_COLUMNS, "malformed"))
+    sides = _sides(parsed.where("_id IS NOT NULL"), well_formed_exports(archive, parsed))
+
+    in_old, in_new = F.col("in_old"), F.col("in_new")
+    seen = (F.bool_or(in_old).alias("in_old"), F.bool_or(in_new).alias("in_new"))
+    versions = checkpointed(sides.groupBy(*document, *_VALUE_COLUMNS).agg(*seen))
+    # Most documents are the same on both sides, and are never taken apart into their columns.
+    edited = matching(versions, versions.where(in_old != in_new).select(document))
+    return (
+        edited.unpivot([*document, "in_old", "in_new"], _VALUE_COLUMNS, "column_name", "value")
+        .groupBy(*document, "column_name", "value")
+        .agg(*seen)
+        .groupBy(document)
+        .agg(*seen, F.collect_set(F.when(in_old != in_new, F.col("column_name"))).alias("differing"))
+        .where(F.size("differing") > 0)
+        .select(
+            "export_date",
+            F.substring_index("file_name", ".", 1).alias("table_name"),
+            F.col("_id").alias("id"),
+            F.when(~in_old, "added").when(~in_new, "removed").otherwise("changed").alias("change_type"),
+            F.when(in_old & in_new, F.array_join(F.sort_array("differing"), ",")).alias("changed_columns"),
+        )
     )

@@ -1,56 +1,68 @@
 """Leases and stays that disagree with a deletion or with each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from roomledger.functions.dates import days_between
 from roomledger.models.rooms import room_leases
 from roomledger.models.staging import Estate
 from roomledger.models.tenancies import room_stays
-from roomledger.operators.joins import fan_out
+from roomledger.operators.joins import skew_safe_join
 
 
-def _days_between(start: str, stop: str) -> str:
-    return f"CAST(greatest(datediff({stop}, {start}), 0) AS BIGINT)"
+def _days_or_zero(start: Column | str, stop: Column | str) -> Column:
+    return F.greatest(days_between(start, stop), F.lit(0))
+
+
+def _day_after_lease() -> Column:
+    return F.date_add("lease_end_date", 1)
 
 
 def deleted_during_lease(properties: DataFrame) -> DataFrame:
     """Properties deleted on or before the last day of their lease, with the lease days that this cost."""
-    lost = _days_between("greatest(deleted_at, lease_start_date)", "lease_end_date + 1")
-    return properties.where("deleted_at <= lease_end_date").selectExpr(
-        "id AS property_id",
+    lost_days = _days_or_zero(F.greatest("deleted_at", "lease_start_date"), _day_after_lease())
+    return properties.where("deleted_at <= lease_end_date").select(
+        F.col("id").alias("property_id"),
         "deleted_at",
         "lease_end_date",
-        f"IF(lease_start_date IS NULL, 0, {lost}) AS lost_days",
+        F.when(F.isnull("lease_start_date"), 0).otherwise(lost_days).alias("lost_days"),
     )
 
 
 def stays_past_deletion(estate: Estate) -> DataFrame:
     """Stays with nights on or after the first deletion of their room or its property."""
-    cutoffs = room_leases(estate.rooms, estate.properties).selectExpr(
-        "room_id", "least(room_deleted_at, property_deleted_at) AS cutoff_date"
+    cutoffs = (
+        room_leases(estate.rooms, estate.properties)
+        .select("room_id", F.least("room_deleted_at", "property_deleted_at").alias("cutoff_date"))
+        .where("cutoff_date IS NOT NULL")
     )
     return (
-        fan_out(room_stays(estate.tenancies), cutoffs.where("cutoff_date IS NOT NULL"), ["room_id"])
+        skew_safe_join(room_stays(estate.tenancies), cutoffs, "room_id", hot="both")
         .where("cutoff_date < stop")
-        .selectExpr(
-            "id AS tenancy_id",
+        .select(
+            F.col("id").alias("tenancy_id"),
             "room_id",
             "cutoff_date",
-            f"{_days_between('greatest(start, cutoff_date)', 'stop')} AS excluded_nights",
+            days_between(F.greatest("start", "cutoff_date"), "stop").alias("excluded_nights"),
         )
     )
 
 
 def stays_outside_lease(estate: Estate) -> DataFrame:
     """Stays with nights before the first or after the last day of their property's lease."""
-    leases = room_leases(estate.rooms, estate.properties).where("lease_start_date <= lease_end_date")
+    leases = (
+        room_leases(estate.rooms, estate.properties)
+        .where("lease_start_date <= lease_end_date")
+        .select("room_id", "property_id", "lease_start_date", _day_after_lease().alias("after_lease"))
+    )
     return (
-        fan_out(room_stays(estate.tenancies), leases, ["room_id"])
-        .where("start < lease_start_date OR stop > lease_end_date + 1")
-        .selectExpr(
-            "id AS tenancy_id",
+        skew_safe_join(room_stays(estate.tenancies), leases, "room_id", hot="both")
+        .where("start < lease_start_date OR stop > after_lease")
+        .select(
+            F.col("id").alias("tenancy_id"),
             "room_id",
             "property_id",
-            f"{_days_between('start', 'least(stop, lease_start_date)')} AS nights_before",
-            f"{_days_between('greatest(start, lease_end_date + 1)', 'stop')} AS nights_after",
+            _days_or_zero("start", F.least("stop", "lease_start_date")).alias("nights_before"),
+            _days_or_zero(F.greatest("start", "after_lease"), "stop").alias("nights_after"),
         )
     )

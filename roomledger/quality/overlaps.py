@@ -1,50 +1,57 @@
 """Bookings that claim the same room at the same time."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roomledger.functions.labels import IS_CANCELLED
+from roomledger.functions.labels import is_cancelled
 from roomledger.models.tenancies import booked_spans, room_stays
 from roomledger.operators import spans
-from roomledger.operators.overlaps import overlapping_pairs, with_repeats
+from roomledger.operators.frames import repeat_copies
+from roomledger.operators.overlaps import overlapping_pairs
+
+# The tag on each row of the overlap report.
+OVERLAP_CHECK = "OVERLAPPING TENANCIES"
 
 
 def overlapping_tenancies(tenancies: DataFrame) -> DataFrame:
     """Each pair of tenancy rows that overlap in a room, whatever their status. Back to back is no overlap."""
-    pairs = overlapping_pairs(booked_spans(tenancies), "room_id").selectExpr(
+    pairs = overlapping_pairs(booked_spans(tenancies), "room_id").select(
         "room_id",
-        "a.id AS tenancy_a",
-        "a.start AS a_check_in",
-        "a.stop AS a_check_out",
-        "b.id AS tenancy_b",
-        "b.start AS b_check_in",
-        "b.stop AS b_check_out",
+        F.col("a.id").alias("tenancy_a"),
+        F.col("a.start").alias("a_check_in"),
+        F.col("a.stop").alias("a_check_out"),
+        F.col("b.id").alias("tenancy_b"),
+        F.col("b.start").alias("b_check_in"),
+        F.col("b.stop").alias("b_check_out"),
         "overlap_days",
         "copies",
     )
-    return with_repeats(pairs).selectExpr("'OVERLAPPING TENANCIES' AS qc_check", "*")
+    return repeat_copies(pairs).select(F.lit(OVERLAP_CHECK).alias("qc_check"), "*")
 
 
 def cancelled_overlaps(tenancies: DataFrame) -> DataFrame:
     """The overlaps between a cancelled booking and one that was kept, usually its replacement."""
-    flagged = booked_spans(tenancies).selectExpr("*", f"{IS_CANCELLED} AS cancelled")
-    pairs = overlapping_pairs(flagged, "room_id", across="cancelled").selectExpr(
+    flagged = booked_spans(tenancies).withColumn("cancelled", is_cancelled())
+    a, b = F.col("a.id"), F.col("b.id")
+    pairs = overlapping_pairs(flagged, "room_id", across="cancelled").select(
         "room_id",
-        "IF(a.cancelled, a.id, b.id) AS cancelled_id",
-        "IF(a.cancelled, b.id, a.id) AS kept_id",
+        F.when(F.col("a.cancelled"), a).otherwise(b).alias("cancelled_id"),
+        F.when(F.col("a.cancelled"), b).otherwise(a).alias("kept_id"),
         "overlap_days",
         "copies",
     )
-    return with_repeats(pairs)
+    return repeat_copies(pairs)
 
 
 def double_booked_periods(tenancies: DataFrame) -> DataFrame:
     """The unbroken runs of nights on which at least two different tenancies hold a room."""
+    # Versions of one tenancy must not count against each other.
     held = spans.without_overlap(room_stays(tenancies), "room_id", "id")
-    crowded = spans.levels(held, ["room_id"], depth="1").where("depth > 1")
-    return spans.runs(crowded, ["room_id"], "max(depth) AS peak_tenancies").selectExpr(
+    crowded = spans.levels(held, ["room_id"], depth=F.lit(1)).where("depth > 1")
+    return spans.runs(crowded, ["room_id"], F.max("depth").alias("peak_tenancies")).select(
         "room_id",
-        "start AS first_night",
-        "stop - 1 AS last_night",
-        f"{spans.LENGTH} AS nights",
+        F.col("start").alias("first_night"),
+        spans.last_day().alias("last_night"),
+        spans.length().alias("nights"),
         "peak_tenancies",
     )

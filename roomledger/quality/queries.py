@@ -9,77 +9,131 @@ from roomledger.sources.tables import read_export_lines, read_raw_tables
 
 
 def qc_overlapping_tenancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of tenancies that overlap in a room, by room and check-in, for cleaning at the source."""
+    """Every pair of tenancies that overlap in a room, by room and check-in, for cleaning at the source.
+
+    One row per pair of rows with different ids, whatever their status, with the days that they share. A
+    stay without nights that lies inside another is reported too, with 0 days or fewer.
+    """
     pairs = overlaps.overlapping_tenancies(read_staged(spark, data_dir, TENANCIES))
+    # The two ids break ties, which also lets the sort split a room with very many pairs on one day.
     return pairs.orderBy("room_id", "a_check_in", "tenancy_a", "tenancy_b")
 
 
 def qc_cancelled_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overlaps that are harmless because exactly one of the two bookings is cancelled."""
+    """The overlaps that are harmless because exactly one of the two bookings is cancelled.
+
+    One row per such pair, naming the cancelled booking, the kept one and the days that they share.
+    """
     return overlaps.cancelled_overlaps(read_staged(spark, data_dir, TENANCIES))
 
 
 def qc_double_booked_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each room is booked more than once, and by how many tenancies at worst."""
+    """When each room is booked more than once, and by how many tenancies at worst.
+
+    One row per room and unbroken run of such nights. Unlike the list of pairs, this stays small for a
+    room that is let by the bed.
+    """
     return overlaps.double_booked_periods(read_staged(spark, data_dir, TENANCIES))
 
 
 def qc_deleted_during_lease(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Properties that were deleted while their lease still had days to run."""
+    """Properties that were deleted while their lease still had days to run.
+
+    One row per such property row. ``lost_days`` are the lease days from the deletion on, for which rent may
+    still be due although no room can be let.
+    """
     return leases.deleted_during_lease(read_staged(spark, data_dir, PROPERTIES))
 
 
 def qc_stays_past_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stays that outlast their room or property, with the nights that occupancy leaves out."""
+    """Stays that outlast their room or property, with the nights that occupancy therefore leaves out.
+
+    ``cutoff_date`` is the earlier of the two deletions. Checking out on that day loses nothing.
+    """
     return leases.stays_past_deletion(read_estate(spark, data_dir))
 
 
 def qc_stays_outside_lease(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stays that begin before their property's lease or end after it."""
+    """Stays that begin before their property's lease or end after it, with the nights on either side.
+
+    These are nights that were sold although the business didn't hold the building.
+    """
     return leases.stays_outside_lease(read_estate(spark, data_dir))
 
 
 def qc_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of formats in each raw date column, which shows when the application changes how it writes."""
+    """The mix of formats in each raw date column, which shows when the application changes how it writes.
+
+    One row per table, column and format: 'date', 'iso', 'space', 'null', or 'other' for unreadable text.
+    """
     return raw_values.date_formats(read_raw_tables(spark, data_dir))
 
 
 def qc_unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date values that staging turns into null, and on which a strict refresh would fail."""
+    """The date values that staging turns into null, and on which a strict refresh would fail.
+
+    One row per table, id, column and text, with the number of raw rows that hold it.
+    """
     return raw_values.unreadable_dates(read_raw_tables(spark, data_dir))
 
 
 def qc_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids that occur more than once, as copies or as conflicting versions, and so inflate the marts."""
+    """Ids that occur more than once in a raw table, and so inflate the marts.
+
+    ``version_count`` is 1 for plain copies, which are safe to drop, and higher where the rows disagree.
+    """
     return raw_values.repeated_ids(read_raw_tables(spark, data_dir))
 
 
 def qc_unusable_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that add nothing to occupancy because a link is broken or a date range is empty."""
+    """Records that add nothing to occupancy because a link is broken or a date range is empty.
+
+    One row per table, id and problem: 'missing_parent', 'unknown_parent', 'no_rooms', 'missing_date',
+    'inverted_dates' or 'zero_nights'. A record can have several.
+    """
     return records.unusable_records(read_estate(spark, data_dir))
 
 
 def qc_namesake_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Different properties that the marts report as one because their names are the same."""
+    """Different properties that the marts report as one because their names are the same.
+
+    One row per shared name and property id, with the number of ids that share it and the property's rooms.
+    """
     properties = read_staged(spark, data_dir, PROPERTIES)
     return records.namesake_properties(properties, read_staged(spark, data_dir, ROOMS))
 
 
 def calendar_choice_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly figures in which the standard and the strict refresh differ because of their calendars."""
+    """The monthly figures in which the standard and the strict refresh differ because of their calendars.
+
+    One row per property name and month that loses room-days when deleted properties no longer stretch the
+    calendar, with the counts under both.
+    """
     return reconciliation.calendar_differences(read_estate(spark, data_dir))
 
 
 def night_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly bridge from nights booked to room-days occupied."""
+    """The monthly bridge from nights booked to room-days occupied.
+
+    Each booked night falls in the first class that applies: cancelled, in no known room, in a room that
+    isn't available, in a room that another stay already holds, or counted.
+    """
     return reconciliation.night_breakdown(read_estate(spark, data_dir))
 
 
 def export_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and value types in each export, with the column each key would load as, to reveal drift."""
+    """The keys and value types in each export, to reveal drift before it breaks a load.
+
+    One row per export, file, top-level key and JSON type, with the column that the key would load as and
+    the number of documents that have it.
+    """
     return drift.schema_profile(read_export_lines(spark, data_dir))
 
 
 def export_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each full reload changes: which documents appear, vanish or are edited, and in which columns."""
+    """What each full reload changes: which documents appear, vanish or are edited, and in which columns.
+
+    One row per export, table and id that differs from the well-formed export before. Only the values of
+    known keys are compared, so repeated lines and reordered keys are no change.
+    """
     return drift.snapshot_changes(read_export_lines(spark, data_dir))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from roomledger.entities import Entity
 from roomledger.functions.dates import format_of, is_unreadable
-from roomledger.operators.joins import union_all
+from roomledger.operators.frames import union_all
 
 
 def _date_values(raw: Mapping[Entity, DataFrame]) -> DataFrame:
+    """One row per raw row and date column."""
     return union_all(
-        rows.unpivot("_id", entity.date_columns, "column_name", "raw_value").selectExpr(
-            f"'{entity.raw_table}' AS table_name", "_id AS id", "column_name", "raw_value"
+        rows.withColumns({"table_name": F.lit(entity.raw_table), "id": F.col("_id")}).unpivot(
+            ["table_name", "id"], entity.date_columns, "column_name", "raw_value"
         )
         for entity, rows in raw.items()
     )
@@ -23,8 +24,8 @@ def date_formats(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     """How many values of each date column are written in each format."""
     return (
         _date_values(raw)
-        .groupBy("table_name", "column_name", F.expr(f"{format_of('raw_value')} AS date_format"))
-        .agg(F.expr("count(*) AS row_count"))
+        .groupBy("table_name", "column_name", format_of("raw_value").alias("date_format"))
+        .agg(F.count("*").alias("row_count"))
     )
 
 
@@ -34,18 +35,17 @@ def unreadable_dates(raw: Mapping[Entity, DataFrame]) -> DataFrame:
         _date_values(raw)
         .where(is_unreadable("raw_value"))
         .groupBy("table_name", "id", "column_name", "raw_value")
-        .agg(F.expr("count(*) AS row_count"))
+        .agg(F.count("*").alias("row_count"))
     )
 
 
 def repeated_ids(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     """Ids with several rows, and how many of those rows differ. One version means plain copies."""
     return union_all(
-        rows.groupBy(*entity.columns)
-        .agg(F.expr("count(*) AS copies"))
-        .groupBy("_id")
-        .agg(F.expr("sum(copies) AS row_count"), F.expr("count(*) AS version_count"))
+        rows.groupBy(entity.columns)
+        .count()
+        .groupBy(F.lit(entity.raw_table).alias("table_name"), F.col("_id").alias("id"))
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
         .where("row_count > 1")
-        .selectExpr(f"'{entity.raw_table}' AS table_name", "_id AS id", "row_count", "version_count")
         for entity, rows in raw.items()
     )

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.functions.labels import IS_CANCELLED
-from roomledger.functions.masks import mask_of
-from roomledger.models.calendar import calendar_bounds, undeleted
-from roomledger.models.occupancy import room_months
+from roomledger.functions.labels import is_cancelled
+from roomledger.functions.masks import nights_in_both, nights_in_month
+from roomledger.models.calendar import calendar_bounds
+from roomledger.models.occupancy import estate_masks, room_days
 from roomledger.models.rooms import room_windows
-from roomledger.models.staging import Estate
+from roomledger.models.staging import Estate, undeleted
 from roomledger.models.tenancies import booked_spans
 from roomledger.operators import spans
-from roomledger.operators.joins import with_match_flag
+from roomledger.operators.joins import skew_safe_join
+from roomledger.sources.scratch import checkpointed
 
 
 def calendar_differences(estate: Estate) -> DataFrame:
@@ -19,56 +20,68 @@ def calendar_differences(estate: Estate) -> DataFrame:
 
     Both variants are totalled from the same masks, so the tenancies are read once.
     """
-    live_nights = f"IF(live IS NULL, 0, {mask_of('live.start', 'live.stop')}) AS live_nights"
+    live_nights = F.when(F.isnull("calendar"), 0).otherwise(nights_in_month("calendar.start", "calendar.stop"))
     return (
-        room_months(estate, "property_name")
-        .withColumn("live", calendar_bounds(undeleted(estate.properties)))
-        .selectExpr("*", live_nights)
+        estate_masks(estate, "property_name")
+        .withColumn("calendar", calendar_bounds(undeleted(estate.properties)))
+        .withColumn("live", live_nights)
         .groupBy("property_name", "month")
         .agg(
-            F.expr("sum(bit_count(available) * copies) AS available_all"),
-            F.expr("sum(bit_count(occupied) * copies) AS occupied_all"),
-            F.expr("sum(bit_count(available & live_nights) * copies) AS available_live"),
-            F.expr("sum(bit_count(occupied & live_nights) * copies) AS occupied_live"),
+            room_days("available").alias("available_all"),
+            room_days("occupied").alias("occupied_all"),
+            room_days(nights_in_both("available", "live")).alias("available_live"),
+            room_days(nights_in_both("occupied", "live")).alias("occupied_live"),
         )
         .where("available_live < available_all")
     )
 
 
+def _known_rooms(estate: Estate) -> DataFrame:
+    """Each room id with each of its windows, none overlapping another, or once without any.
+
+    ``repeat`` marks the rows after a room's first, under which its bookings must not be counted again.
+    """
+    windows = spans.without_overlap(room_windows(estate.rooms, estate.properties), "room_id").select(
+        "room_id",
+        F.col("start").alias("opens"),
+        F.col("stop").alias("closes"),
+        (F.row_number().over(spans.timeline("room_id")) > 1).alias("repeat"),
+    )
+    ids = estate.rooms.select(F.col("id").alias("room_id")).distinct()
+    return checkpointed(ids.withColumn("known", F.lit(True)).join(windows, "room_id", "left"))
+
+
 def night_breakdown(estate: Estate) -> DataFrame:
     """Each month's booked nights, split by the first reason why they are not occupied room-days."""
-    bookings = with_match_flag(
-        booked_spans(estate.tenancies).where("start < stop"), estate.rooms.selectExpr("id AS room_id"), "known"
-    )
-    # Only kept stays in known rooms need their room. The others collapse to a few rows per month.
-    sorted_out = bookings.selectExpr(
-        "start",
-        "stop",
-        f"{IS_CANCELLED} AS cancelled",
-        f"IF(known AND NOT {IS_CANCELLED}, room_id, NULL) AS room_id",
-    )
-    pieces = (
-        spans.by_month(sorted_out, "room_id", "cancelled")
-        .groupBy("room_id", "month", "cancelled", "nights")
-        .agg(F.expr("count(*) AS bookings"))
+    bookings = booked_spans(estate.tenancies).where("start < stop")
+    bookings = skew_safe_join(bookings, _known_rooms(estate), "room_id", "left").withColumns(
+        {
+            "cancelled": is_cancelled(),
+            # Only kept stays in known rooms need their room. The others collapse to one row per month.
+            "room_id": F.when(F.col("known") & ~is_cancelled(), F.col("room_id")),
+        }
     )
-    lettable = spans.covered_nights(room_windows(estate.rooms, estate.properties), "room_id")
+    has_room = F.isnotnull("room_id")
+    booked = F.when(F.col("repeat"), 0).otherwise(F.bit_count("nights"))
+    window = F.when(has_room & F.isnotnull("opens"), nights_in_month("opens", "closes")).otherwise(0)
     per_room = (
-        pieces.join(lettable.withColumnRenamed("nights", "open").hint("shuffle_hash"), ["room_id", "month"], "left")
-        .fillna({"open": 0})
+        spans.by_month(bookings, "room_id", "cancelled", "opens", "closes", "repeat")
+        .withColumns({"booked": booked, "lettable": window.bitwiseAND(F.col("nights"))})
         .groupBy("room_id", "month")
         .agg(
-            F.expr("sum(bit_count(nights) * bookings) AS booked"),
-            F.expr("sum(IF(cancelled, bit_count(nights) * bookings, 0)) AS cancelled"),
-            F.expr("sum(bit_count(nights & open) * bookings) AS available"),
-            F.expr("bit_count(bit_or(nights & open)) AS counted"),
+            F.sum("booked").alias("booked"),
+            F.sum(F.when(F.col("cancelled"), 0).otherwise(F.col("booked"))).alias("kept"),
+            F.sum(F.bit_count("lettable")).alias("available"),
+            F.bit_count(F.bit_or("lettable")).alias("counted"),
         )
     )
+    # Each class is what one more condition takes away.
+    in_known_rooms = F.sum(F.when(has_room, F.col("kept")).otherwise(0))
     return per_room.groupBy("month").agg(
-        F.expr("sum(booked) AS booked_nights"),
-        F.expr("sum(cancelled) AS cancelled_nights"),
-        F.expr("sum(IF(room_id IS NULL, booked - cancelled, 0)) AS no_room_nights"),
-        F.expr("sum(IF(room_id IS NULL, 0, booked - available)) AS unavailable_nights"),
-        F.expr("sum(available - counted) AS overlap_nights"),
-        F.expr("sum(counted) AS counted_nights"),
+        F.sum("booked").alias("booked_nights"),
+        (F.sum("booked") - F.sum("kept")).alias("cancelled_nights"),
+        (F.sum("kept") - in_known_rooms).alias("no_room_nights"),
+        (in_known_rooms - F.sum("available")).alias("unavailable_nights"),
+        (F.sum("available") - F.sum("counted")).alias("overlap_nights"),
+        F.sum("counted").alias("counted_nights"),
     )

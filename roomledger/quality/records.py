@@ -1,19 +1,34 @@
 """Records that the occupancy marts silently ignore or silently merge."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.entities import PROPERTIES, ROOMS, TENANCIES, Entity
 from roomledger.models.staging import Estate
-from roomledger.operators.joins import lookup, union_all, with_match_flag
+from roomledger.models.tenancies import booked_spans
+from roomledger.operators.frames import union_all
+from roomledger.operators.joins import skew_safe_join, with_match_flag
 
 
-def _findings(entity: Entity, rows: DataFrame, **tests: str) -> DataFrame:
-    verdicts = ", ".join(f"IF({test}, '{problem}', NULL)" for problem, test in tests.items())
-    problems = rows.selectExpr(
-        f"'{entity.raw_table}' AS table_name", "id", f"explode(array({verdicts})) AS problem"
+def _findings(entity: Entity, rows: DataFrame, **tests: Column) -> DataFrame:
+    """One row per input row and ``problem`` whose test it meets."""
+    return (
+        rows.withColumns(tests | {"table_name": F.lit(entity.raw_table)})
+        .unpivot(["table_name", "id"], list(tests), "problem", "found")
+        .where("found")
     )
-    return problems.where("problem IS NOT NULL")
+
+
+def _with_parent_flag(rows: DataFrame, link: str, parents: DataFrame) -> DataFrame:
+    return with_match_flag(rows, parents.select(F.col("id").alias(link)), "has_parent")
+
+
+def _link_tests(link: str) -> dict[str, Column]:
+    return {"missing_parent": F.isnull(link), "unknown_parent": F.isnotnull(link) & ~F.col("has_parent")}
+
+
+def _range_tests(first: str, last: str) -> dict[str, Column]:
+    return {"missing_date": F.isnull(first) | F.isnull(last), "inverted_dates": F.col(first) > F.col(last)}
 
 
 def unusable_records(estate: Estate) -> DataFrame:
@@ -22,35 +37,30 @@ def unusable_records(estate: Estate) -> DataFrame:
     findings = [
         _findings(
             PROPERTIES,
-            with_match_flag(properties, rooms.selectExpr("property_id AS id"), "has_rooms"),
-            no_rooms="NOT has_rooms",
-            missing_date="lease_start_date IS NULL OR lease_end_date IS NULL",
-            inverted_dates="lease_start_date > lease_end_date",
-        ),
-        _findings(
-            ROOMS,
-            with_match_flag(rooms, properties.selectExpr("id AS property_id"), "has_parent"),
-            missing_parent="property_id IS NULL",
-            unknown_parent="property_id IS NOT NULL AND NOT has_parent",
+            with_match_flag(properties, rooms.select(F.col("property_id").alias("id")), "has_rooms"),
+            no_rooms=~F.col("has_rooms"),
+            **_range_tests("lease_start_date", "lease_end_date"),
         ),
+        _findings(ROOMS, _with_parent_flag(rooms, "property_id", properties), **_link_tests("property_id")),
         _findings(
             TENANCIES,
-            with_match_flag(tenancies, rooms.selectExpr("id AS room_id"), "has_parent"),
-            missing_parent="room_id IS NULL",
-            unknown_parent="room_id IS NOT NULL AND NOT has_parent",
-            missing_date="check_in_date IS NULL OR check_out_date IS NULL",
-            inverted_dates="check_in_date > check_out_date",
-            zero_nights="check_in_date = check_out_date",
+            _with_parent_flag(booked_spans(tenancies), "room_id", rooms),
+            zero_nights=F.col("start") == F.col("stop"),
+            **_link_tests("room_id"),
+            **_range_tests("start", "stop"),
         ),
     ]
-    return union_all(findings).groupBy("table_name", "id", "problem").agg(F.expr("count(*) AS row_count"))
+    return union_all(findings).groupBy("table_name", "id", "problem").agg(F.count("*").alias("row_count"))
 
 
 def namesake_properties(properties: DataFrame, rooms: DataFrame) -> DataFrame:
     """The properties that share their name with another, and how many rooms each brings to it."""
-    named = properties.selectExpr("property_name", "id AS property_id").distinct()
-    shared = named.groupBy("property_name").agg(F.expr("count(*) AS namesakes")).where("namesakes > 1")
-    sizes = rooms.groupBy("property_id").agg(F.expr("count(DISTINCT id) AS rooms"))
-    return lookup(lookup(named, shared, ["property_name"]), sizes, ["property_id"], "left").selectExpr(
-        "property_name", "property_id", "namesakes", "coalesce(rooms, 0) AS rooms"
+    named = properties.select("property_name", F.col("id").alias("property_id")).distinct()
+    shared_names = named.groupBy("property_name").agg(F.count("*").alias("namesakes")).where("namesakes > 1")
+    sizes = rooms.groupBy("property_id").agg(F.count_distinct("id").alias("rooms"))
+    namesakes = skew_safe_join(named, shared_names, "property_name")
+    return (
+        skew_safe_join(namesakes, sizes, "property_id", "left")
+        .fillna({"rooms": 0})
+        .select("property_name", "property_id", "namesakes", "rooms")
     )

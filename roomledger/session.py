@@ -1,33 +1,40 @@
 """Starting a session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only affect speed and housekeeping.
+# No result depends on these, so the library also works in a session that someone else has started.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def start_session(settings: dict[str, str] | None = None) -> SparkSession:
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master, memory and folders come from spark-submit."""
-    return SparkSession.builder.appName("roomledger").config(map=SETTINGS | (settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("roomledger")
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The width that the session gives a shuffle, which is how far a hot key is worth splitting."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that a small table's job doesn't leave the cluster idle.
 
-    All steps end before the first failure, if any, is raised.
+    Returns their results in order. All steps end before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

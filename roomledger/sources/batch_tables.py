@@ -1,10 +1,10 @@
-"""Parquet tables that are changed batch by batch, at the cost of the batch rather than of the table.
+"""Parquet tables that are changed batch by batch, writing only the batch and never the whole table.
 
-Each batch is written to a new folder, and counts once Spark has marked that folder complete. Nothing
-is rewritten, so a stop at any moment leaves the table at its last whole batch. A table that is
-derived from others is written under their batch number, which records how far it has caught up.
+Plain Parquet has no MERGE. So each batch goes to a new folder, and counts once Spark has marked that
+folder complete. Nothing is rewritten, and a stop at any moment leaves the table at its last whole batch.
 
-A table takes one writer at a time.
+A table that is derived from others is written under their batch number. Its ``last_batch`` then says how
+far it has caught up, which is all that a job needs to resume. A table takes one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.operators.joins import lookup, matching, union_all
+from roomledger.operators.frames import union_all
+from roomledger.operators.joins import matching, skew_safe_join
 from roomledger.sources import folders
 from roomledger.sources.warehouse import Warehouse
 
@@ -22,37 +23,45 @@ BATCHES_PER_SNAPSHOT = 32
 
 
 class BatchTable:
-    """The complete folders of a relation, by batch. Batch 0 is the snapshot that it starts from."""
+    """The complete folders of a relation: snapshots of the whole table, and the batches after them."""
 
     def __init__(self, warehouse: Warehouse, relation: str, initial: DataFrame) -> None:
-        """Open the table, first storing ``initial`` if it doesn't exist yet."""
-        self._spark, self._folder, self._schema = warehouse.spark, warehouse.folder(relation), initial.schema
-        self._complete: dict[str, dict[int, str]] = {"snapshot": {}, "batch": {}}
-        for name in folders.names_in(self._spark, self._folder):
-            if folders.exists(self._spark, f"{self._folder}/{name}/_SUCCESS"):
-                kind, batch, _ = name.split("-")
-                self._complete[kind][int(batch)] = f"{self._folder}/{name}"
-        if not self._complete["snapshot"]:
-            self._write("snapshot", 0, initial)
+        """Open the table. If it doesn't exist yet, ``initial`` is stored as the snapshot at batch 0."""
+        self._spark = warehouse.spark
+        self._folder = warehouse.folder(relation)
+        self._schema = initial.schema
+        self._snapshots = self._complete_folders("snapshot")
+        self._batches = self._complete_folders("batch")
+        if not self._snapshots:
+            self._snapshots[0] = self._write("snapshot", 0, initial)
 
     @property
     def last_batch(self) -> int:
-        return max(self._complete["batch"], default=0)
-
-    def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        if kind == "batch" and batch <= self.last_batch:
-            return
+        """The highest batch number stored, or 0."""
+        return max(self._batches, default=0)
+
+    def _complete_folders(self, kind: str) -> dict[int, str]:
+        names = (name for name in folders.names_in(self._spark, self._folder) if name.startswith(kind))
+        return {
+            int(name.split("-")[1]): f"{self._folder}/{name}"
+            for name in names
+            if folders.exists(self._spark, f"{self._folder}/{name}/_SUCCESS")
+        }
+
+    def _write(self, kind: str, batch: int, rows: DataFrame) -> str:
         path = f"{self._folder}/{kind}-{batch:09d}-{uuid4().hex}"
-        writer = rows.selectExpr(*self._schema.names).write
+        writer = rows.select(self._schema.names).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        self._complete[kind][batch] = path
+        return path
 
-    def _scan(self, after: int, through: int | None = None, snapshot: bool = False) -> DataFrame:
-        """The batches after ``after``, preceded by the snapshot taken at that batch if asked for."""
-        through = self.last_batch if through is None else through
-        paths = [path for batch, path in self._complete["batch"].items() if after < batch <= through]
-        if snapshot:
-            paths.append(self._complete["snapshot"][after])
+    def _add_batch(self, batch: int, rows: DataFrame) -> None:
+        if batch > self.last_batch:
+            self._batches[batch] = self._write("batch", batch, rows)
+
+    def _batch_paths(self, after: int, through: int) -> list[str]:
+        return [path for batch, path in self._batches.items() if after < batch <= through]
+
+    def _scan(self, *paths: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
 
@@ -66,62 +75,79 @@ class AppendTable(BatchTable):
 
     def read(self, through: int | None = None) -> DataFrame:
         """All rows, or those of the batches up to ``through``."""
-        return self._scan(0, through, snapshot=True)
+        through = self.last_batch if through is None else through
+        return self._scan(self._snapshots[0], *self._batch_paths(0, through))
 
     def added_after(self, batch: int) -> DataFrame:
-        return self._scan(batch)
+        """The rows of the later batches."""
+        return self._scan(*self._batch_paths(batch, self.last_batch))
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add a batch, unless the table already has one with this number."""
-        self._write("batch", batch, rows)
+        self._add_batch(batch, rows)
 
     def append_unseen(self, batch: int, updates: DataFrame) -> None:
         """Add the logged updates that the table doesn't hold yet, each ``update_id`` once."""
         # Ids grow with the log, so this bound lets Parquet statistics skip nearly all earlier batches.
-        oldest = updates.selectExpr("min(update_id)").scalar()
+        oldest = updates.agg(F.min("update_id")).scalar()
         seen = self.read().where(F.col("update_id") >= oldest)
         self.append(batch, updates.distinct().join(seen, "update_id", "left_anti"))
 
 
 class KeyedTable(BatchTable):
-    """A table in which a batch replaces all rows of some keys. A key may have many rows."""
+    """A table in which a batch replaces all rows of some keys. A key may have many rows, and is never null.
+
+    Stored rows carry their ``_batch``, and a row is current unless a later batch mentions its key. A key
+    is removed by mentioning it in a row that is not ``_present``.
+    """
 
     def __init__(self, warehouse: Warehouse, relation: str, keys: Sequence[str], initial: DataFrame) -> None:
-        self._keys, self._columns = list(keys), initial.columns
-        super().__init__(warehouse, relation, initial.selectExpr("*", "0L AS _batch", "true AS _present"))
+        self._keys = list(keys)
+        self._columns = initial.columns
+        super().__init__(warehouse, relation, self._stamped(initial, 0))
 
     def read(self, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as of batch ``through``; with ``among``, only those that match it."""
-        return self._current(self.last_batch if through is None else through, among).selectExpr(*self._columns)
+        through = self.last_batch if through is None else through
+        base = self._snapshot_for(through)
+        rows = self._rows_from(base, through)
+        rows = rows if among is None else matching(rows, among)
+        return self._not_replaced(rows, base, through)
 
     def changed_after(self, batch: int) -> DataFrame:
         """The current rows of the keys that later batches replaced."""
-        rows = self._scan(batch).where("_present")
-        return self._unreplaced(rows, batch + 1, self.last_batch).selectExpr(*self._columns)
+        rows = self._scan(*self._batch_paths(batch, self.last_batch)).where("_present")
+        return self._not_replaced(rows, batch + 1, self.last_batch)
 
     def held_since(self, batch: int) -> DataFrame:
-        """At least every row that was current at ``batch`` or later. It needs no join, unlike ``read``."""
-        return self._scan(self._snapshot_for(batch), snapshot=True).where("_present").selectExpr(*self._columns)
+        """Every row that was current at ``batch`` or later, and perhaps older ones. It needs no join."""
+        return self._rows_from(self._snapshot_for(batch), self.last_batch).select(self._columns)
 
     def replace(self, batch: int, rows: DataFrame, clearing: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of the rows with their keys, and remove the other rows with ``clearing`` keys."""
-        parts = [rows.selectExpr("*", "true AS _present")]
+        """Put ``rows`` in place of those with their keys, and remove the other rows of ``clearing`` keys."""
+        parts = [self._stamped(rows, batch)]
         if clearing is not None:
-            parts.append(clearing.selectExpr(*self._keys, "false AS _present"))
-        self._write("batch", batch, union_all(parts).selectExpr("*", f"{batch}L AS _batch"))
-        if self.last_batch - self._snapshot_for(self.last_batch) >= BATCHES_PER_SNAPSHOT:
-            self._write("snapshot", self.last_batch, self._current(self.last_batch))
+            parts.append(self._stamped(clearing.select(self._keys), batch, present=False))
+        self._add_batch(batch, union_all(parts))
+        last = self.last_batch
+        if last - self._snapshot_for(last) >= BATCHES_PER_SNAPSHOT:
+            self._snapshots[last] = self._write("snapshot", last, self._stamped(self.read(), last))
 
-    def _snapshot_for(self, through: int) -> int:
-        return max(batch for batch in self._complete["snapshot"] if batch <= through)
+    @staticmethod
+    def _stamped(rows: DataFrame, batch: int, present: bool = True) -> DataFrame:
+        return rows.withColumns({"_batch": F.lit(batch).cast("long"), "_present": F.lit(present)})
 
-    def _current(self, through: int, among: DataFrame | None = None) -> DataFrame:
-        base = self._snapshot_for(through)
-        rows = self._scan(base, through, snapshot=True).where("_present")
-        return self._unreplaced(rows if among is None else matching(rows, among), base, through)
-
-    def _unreplaced(self, rows: DataFrame, after: int, through: int) -> DataFrame:
-        if after >= through:
-            return rows
-        replaced = self._scan(after, through).groupBy(self._keys).agg(F.expr("max(_batch) AS _replaced_in"))
-        return lookup(rows, replaced, self._keys, "left").where("(_batch < _replaced_in) IS NOT TRUE")
+    def _snapshot_for(self, through: int) -> int:
+        return max(batch for batch in self._snapshots if batch <= through)
+
+    def _rows_from(self, snapshot: int, through: int) -> DataFrame:
+        return self._scan(self._snapshots[snapshot], *self._batch_paths(snapshot, through)).where("_present")
+
+    def _not_replaced(self, rows: DataFrame, after: int, through: int) -> DataFrame:
+        """The rows whose key no later batch mentions, among the batches in ``(after, through]``."""
+        paths = self._batch_paths(after, through)
+        if paths:
+            mentions = self._scan(*paths).groupBy(self._keys).agg(F.max("_batch").alias("_latest"))
+            rows = skew_safe_join(rows, mentions, self._keys, "left")
+            rows = rows.where("_latest IS NULL OR _batch = _latest")
+        return rows.select(self._columns)

@@ -1,24 +1,28 @@
-"""Export files: a folder with one JSON Lines file, or folder of part files, per entity."""
+"""Export files.
+
+An *export* is a folder with one JSON Lines file, or one folder of part files, per entity. A *landing
+folder* holds successive exports as ``export_date=<day>/file_name=<file>/``. The *archive* is a table of
+the same lines, one row each.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomledger.entities import ENTITIES, Entity
 from roomledger.functions.dates import is_unreadable
-from roomledger.functions.json_lines import is_blank, parse_sealed, unseal
-from roomledger.operators.joins import union_all
+from roomledger.operators.frames import union_all
 from roomledger.sources import folders
+from roomledger.sources.json_lines import with_document
+from roomledger.sources.scratch import scratch_folder
 
 LANDED_LINES_SCHEMA = "line_text STRING, export_date DATE, file_name STRING"
 
 
-def restore_files(archive: DataFrame) -> str:
-    """Write archived lines back out as JSON Lines files, and return the landing folder that holds them.
-
-    The layout is ``export_date=<day>/file_name=<file>/``, with one part file per task.
-    """
-    landing = folders.scratch_folder(archive.sparkSession, "exports")
+def restore_files(archive: DataFrame, landing: str | None = None) -> str:
+    """Write archived lines back out as JSON Lines files, and return the landing folder that holds them."""
+    landing = landing or scratch_folder(archive.sparkSession, "exports")
     lines = archive.select("export_date", "file_name", "line_text")
     lines.write.mode("append").partitionBy("export_date", "file_name").text(landing)
     return landing
@@ -30,8 +34,8 @@ def exports_in(spark: SparkSession, landing: str) -> dict[date, str]:
     return {date.fromisoformat(name.removeprefix("export_date=")): f"{landing}/{name}" for name in names}
 
 
-def find_file(spark: SparkSession, export: str, entity: Entity) -> list[str]:
-    """The path of the entity's file in an export, if it has one."""
+def paths_of(spark: SparkSession, export: str, entity: Entity) -> list[str]:
+    """The path of the entity's file in an export, or no path if the export has no such file."""
     # A missing file is an empty table, so a mistyped folder would otherwise wipe all three.
     if not folders.exists(spark, export):
         raise FileNotFoundError(f"There is no export at {export}.")
@@ -41,35 +45,37 @@ def find_file(spark: SparkSession, export: str, entity: Entity) -> list[str]:
 
 def read_lines(spark: SparkSession, export: str, entity: Entity) -> DataFrame:
     """The ``line_text`` of each line of the entity's file."""
-    return spark.read.schema("line_text STRING").text(find_file(spark, export, entity), lineSep="\n")
-
-
-def with_document(lines: DataFrame, object_type: str) -> DataFrame:
-    """Drop blank lines and add ``document``, which is null where a line is not one JSON object."""
-    return (
-        lines.where(f"NOT {is_blank('line_text')}")
-        .selectExpr("*", f"{parse_sealed('line_text', object_type)} AS parsed")
-        .selectExpr("* EXCEPT (parsed)", f"explode(array({unseal('parsed', 'line_text')})) AS document")
-    )
+    return spark.read.schema("line_text STRING").text(paths_of(spark, export, entity), lineSep="\n")
 
 
 def parse_documents(lines: DataFrame, entity: Entity) -> DataFrame:
-    """Add the entity's raw columns to each line that isn't blank, and flag what is wrong with it.
+    """Add the entity's raw columns to each line that isn't blank, and two flags for what is wrong with it.
 
-    Values stay text, absent keys give null, and unknown keys are ignored.
+    Values stay text, absent keys give null, and unknown keys are ignored. ``malformed`` marks a line that
+    is not one JSON object, and ``unreadable_date`` one with a date that staging would lose.
     """
     fields = ", ".join(f"{key}: STRING" for key in entity.keys)
-    unreadable = " OR ".join(is_unreadable(f"document.{key}") for key in entity.date_keys)
-    return with_document(lines, f"STRUCT<{fields}>").selectExpr(
-        "* EXCEPT (document)",
-        *(f"document.{key} AS {column}" for key, column in zip(entity.keys, entity.columns)),
-        "document IS NULL AS malformed",
-        f"{unreadable} AS unreadable_date",
+    values = {column: F.col(f"document.{key}") for key, column in zip(entity.keys, entity.columns)}
+    return (
+        with_document(lines, f"STRUCT<{fields}>")
+        .withColumns(values | {"malformed": F.isnull("document")})
+        .withColumn("unreadable_date", is_unreadable(*entity.date_columns))
+        .drop("document")
     )
 
 
+def of_file(lines: DataFrame, entity: Entity) -> DataFrame:
+    """The rows whose ``file_name`` is the entity's."""
+    return lines.where(F.col("file_name") == entity.file_name)
+
+
 def parse_known_files(lines: DataFrame) -> DataFrame:
-    """``parse_documents`` for lines of any ``file_name``, each by its file's schema. Other files are ignored."""
-    return union_all(
-        parse_documents(lines.where(f"file_name = '{entity.file_name}'"), entity) for entity in ENTITIES
-    )
+    """``parse_documents`` for lines of any ``file_name``, each by its file's schema. Others are ignored."""
+    return union_all(parse_documents(of_file(lines, entity), entity) for entity in ENTITIES)
+
+
+def well_formed_exports(archive: DataFrame, parsed: DataFrame) -> list[date]:
+    """The archive's exports in which none of the ``parsed`` lines is malformed, oldest first."""
+    lines = union_all([archive.select("export_date"), parsed.select("export_date", "malformed")])
+    verdicts = lines.groupBy("export_date").agg(F.bool_or("malformed").alias("failed"))
+    return sorted(export.export_date for export in verdicts.collect() if not export.failed)

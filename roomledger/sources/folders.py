@@ -1,64 +1,47 @@
-"""Folders on the cluster's file system, and scratch space that outlives any one executor."""
+"""Looking at folders on whichever file system Spark reads from: HDFS, an object store or a local disk.
 
-import tempfile
-from uuid import uuid4
+PySpark has no API for this, so these functions go through Hadoop's ``FileSystem``.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that holds ``path``, and the path as that API takes it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def absolute(spark: SparkSession, path: str) -> str:
-    files, located = _locate(spark, path)
+    """The path with its scheme and all of its parents."""
+    files, located = locate(spark, path)
     return files.makeQualified(located).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    files, located = _locate(spark, path)
+    """Whether there is a file or a folder at ``path``."""
+    files, located = locate(spark, path)
     return files.exists(located)
 
 
+def make(spark: SparkSession, folder: str) -> None:
+    """Make the folder and its parents, unless they exist."""
+    files, located = locate(spark, folder)
+    files.mkdirs(located)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, apart from Spark's markers; none if the folder is absent."""
-    files, located = _locate(spark, folder)
+    """The sorted names in a folder, apart from those that Spark hides; none if the folder is absent."""
+    files, located = locate(spark, folder)
     if not files.exists(located):
         return []
     names = (entry.getPath().getName() for entry in files.listStatus(located))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every machine can reach, named by ``spark.checkpoint.dir``.
-
-    Only a local session may leave it unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="roomledger-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder in shared storage. It is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
-    files, located = _locate(spark, folder)
-    files.mkdirs(located)
-    files.deleteOnExit(located)
-    return folder
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, so that reusing them survives lost executors.
-
-    Parquet rather than ``DataFrame.checkpoint``, because later joins then know the true size.
-    """
-    folder = scratch_folder(rows.sparkSession, "checkpoint")
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def publish(spark: SparkSession, written: str, target: str) -> None:
+    """Give a folder that was written out of sight its final name, which must still be free."""
+    files, source = locate(spark, written)
+    if exists(spark, target) or not files.rename(source, locate(spark, target)[1]):
+        raise OSError(f"Could not publish {written} as {target}.")

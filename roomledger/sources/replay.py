@@ -1,46 +1,68 @@
-"""Feeding stored logs and export files to the incremental jobs, in batches or as streams."""
+"""Feeding logs and exports to the incremental jobs: as batches, or as streams over a landing folder.
+
+The ``follow`` functions read what the application delivers. The ``replay`` functions first deliver a stored
+backlog themselves, leaving out what has landed before, so that a replay can be stopped and run again.
+"""
 
 from itertools import pairwise
 from math import ceil
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.sources import folders
-from roomledger.sources.exports import LANDED_LINES_SCHEMA, restore_files
+from roomledger.entities import Entity
+from roomledger.operators.joins import not_matching
+from roomledger.sources import exports, folders
 
-# How many batches a backlog is replayed in unless the caller says otherwise.
+# How many batches a backlog is cut into unless the caller says otherwise.
 BATCHES = 2
 
-_BIGINT_RANGE = (-(2**63), 2**63 - 1)
-
 
 def split_log(log: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
     """The whole log as consecutive stretches of about equal size."""
     shares = [part / batches for part in range(1, batches + 1)]
-    ends = log.select(F.percentile_approx("update_id", shares, 100)).first()[0] or []
-    bounds = pairwise([_BIGINT_RANGE[0] - 1, *ends[:-1], _BIGINT_RANGE[1]])
-    return [log.where(f"update_id BETWEEN {before + 1} AND {last}") for before, last in bounds]
+    (ends,) = log.agg(F.percentile_approx("update_id", shares, 100)).first()
+    stretches = []
+    for after, through in pairwise([None, *(ends or [])[:-1], None]):
+        stretch = log if after is None else log.where(F.col("update_id") > after)
+        stretches.append(stretch if through is None else stretch.where(F.col("update_id") <= through))
+    return stretches
+
 
+def follow_log(spark: SparkSession, landing: str, entity: Entity, files_per_batch: int) -> DataFrame:
+    """The stream of an entity's updates that land in a folder as Parquet files."""
+    reader = spark.readStream.schema(entity.log_schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
-def _files_per_batch(files: int, batches: int) -> int:
-    return max(1, ceil(files / batches))
 
+def follow_exports(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
+    """The stream of the lines of the exports that land in a folder."""
+    reader = spark.readStream.schema(exports.LANDED_LINES_SCHEMA)
+    return reader.option("maxFilesPerTrigger", files_per_batch).text(landing, lineSep="\n")
 
-def log_stream(log: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Deliver a stored log to a landing folder, oldest first, and read that folder as a stream."""
+
+def replay_log(log: DataFrame, landing: str, entity: Entity, batches: int = BATCHES) -> DataFrame:
+    """Deliver a stored log to ``landing`` as at least ``batches`` files, and follow that folder."""
     spark = log.sparkSession
-    landing = folders.scratch_folder(spark, "log")
-    for delivery in split_log(log, batches):
-        delivery.write.mode("append").parquet(landing)
-    files = _files_per_batch(len(folders.names_in(spark, landing)), batches)
-    return spark.readStream.schema(log.schema).option("maxFilesPerTrigger", files).parquet(landing)
+    landed = len(folders.names_in(spark, landing))
+    if landed:
+        log = not_matching(log, spark.read.schema(log.schema).parquet(landing).select("update_id"))
+    log.write.mode("append").option("maxRecordsPerFile", _per_batch(log.count(), batches)).parquet(landing)
+    delivered = len(folders.names_in(spark, landing))
+    return follow_log(spark, landing, entity, _per_batch(delivered, batches))
 
 
-def export_stream(archive: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Restore archived export lines as files, and read those files as a stream of lines."""
+def replay_exports(archive: DataFrame, landing: str, batches: int = BATCHES) -> DataFrame:
+    """Restore archived exports in ``landing``, each one whole or not at all, and follow that folder."""
     spark = archive.sparkSession
-    landing = restore_files(archive)
-    files = _files_per_batch(len(spark.read.text(landing).inputFiles()), batches)
-    reader = spark.readStream.schema(LANDED_LINES_SCHEMA).option("maxFilesPerTrigger", files)
-    return reader.text(landing, lineSep="\n")
+    pending = archive.where(~F.col("export_date").isin(list(exports.exports_in(spark, landing))))
+    incoming = exports.restore_files(pending, f"{landing}/_incoming-{uuid4().hex}")
+    for day, export in exports.exports_in(spark, incoming).items():
+        folders.publish(spark, export, f"{landing}/export_date={day}")
+    delivered = len(spark.read.schema(exports.LANDED_LINES_SCHEMA).text(landing).inputFiles())
+    return follow_exports(spark, landing, _per_batch(delivered, batches))
+
+
+def _per_batch(total: int, batches: int) -> int:
+    return max(1, ceil(total / batches))

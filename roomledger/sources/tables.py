@@ -1,4 +1,4 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The input tables of a *data folder*, each stored as ``<name>.parquet``, a file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,35 +9,36 @@ from roomledger.sources.warehouse import Warehouse
 EXPORT_LINES_SCHEMA = "line_id BIGINT, export_date DATE, file_name STRING, line_text STRING"
 
 
-def table_path(data_dir: str, table: str) -> str:
+def _path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
 def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """An entity's documents as last loaded, all values still text."""
-    return spark.read.schema(entity.raw_schema).parquet(table_path(data_dir, entity.raw_table))
+    return spark.read.schema(entity.raw_schema).parquet(_path(data_dir, entity.raw_table))
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[Entity, DataFrame]:
+    """``read_raw`` for all three entities."""
     return {entity: read_raw(spark, data_dir, entity) for entity in ENTITIES}
 
 
 def attach_raw_table(warehouse: Warehouse, data_dir: str, entity: Entity) -> None:
-    """Register the folder's table as ``raw.<entity>`` where it lies."""
+    """Register the folder's raw table in the warehouse where it lies, without copying it."""
     schema = StructType.fromDDL(entity.raw_schema)
-    warehouse.attach(f"raw.{entity.name}", table_path(data_dir, entity.raw_table), schema)
+    warehouse.attach(entity.raw_relation, _path(data_dir, entity.raw_table), schema)
 
 
 def read_log(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    """The whole documents written since that load, with ``update_id`` and ``logged_at``."""
-    return spark.read.schema(entity.log_schema).parquet(table_path(data_dir, entity.log_table))
+    """The whole documents written since that load, each with its ``update_id`` and ``logged_at``."""
+    return spark.read.schema(entity.log_schema).parquet(_path(data_dir, entity.log_table))
 
 
-def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of export files, one row per line."""
-    return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(table_path(data_dir, "export_lines"))
+def read_logs(spark: SparkSession, data_dir: str) -> dict[Entity, DataFrame]:
+    """``read_log`` for all three entities."""
+    return {entity: read_log(spark, data_dir, entity) for entity in ENTITIES}
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty relation that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of export files, one row per line."""
+    return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(_path(data_dir, "export_lines"))

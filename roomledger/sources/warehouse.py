@@ -3,23 +3,27 @@
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from roomledger.sources.folders import absolute, names_in, shared_folder
+from roomledger.sources import folders
+from roomledger.sources.scratch import scratch_folder
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """The namespaces ``<name>_raw``, ``<name>_staging`` and ``<name>_marts``, stored under ``location``.
 
-    Methods take a relation as ``layer.table``, such as ``marts.fd_tenancies``. New contents go to a
-    new folder, and the catalog is pointed at it once it is complete. So a run that stops midway
-    leaves the table as it was, and running readers keep their files. Earlier folders are left for
-    the storage's retention policy.
+    Methods take a *relation* as ``layer.table``, such as ``marts.fd_tenancies``.
+
+    An overwrite deletes a table's files before it writes new ones, so a failed run would leave nothing.
+    Here new contents go to a new folder, and the catalog is pointed at it once it is complete. A run that
+    stops midway leaves the table as it was, and running readers keep their files. Earlier folders are
+    named by the time of writing and left to the storage's retention policy.
     """
 
     spark: SparkSession
@@ -31,25 +35,34 @@ class Warehouse:
             raise ValueError(f"A warehouse name must be a plain identifier, not {self.name!r}.")
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> "Warehouse":
-        """A warehouse with a name of its own in the shared folder, for runs that are given no target."""
-        name = f"roomledger_{uuid4().hex[:12]}"
-        return cls(spark, name, f"{shared_folder(spark)}/{name}")
+    def temporary(cls, spark: SparkSession) -> Self:
+        """A new warehouse in scratch space, for a run that is given no target."""
+        return cls(spark, f"roomledger_{uuid4().hex[:12]}", scratch_folder(spark, "warehouse"))
 
     def full_name(self, relation: str) -> str:
+        """The relation's name in SQL."""
         return f"{self.name}_{relation}"
 
     def folder(self, relation: str) -> str:
+        """Where the relation's files are kept."""
         return f"{self.location}/{relation.replace('.', '/')}"
 
     def read(self, relation: str) -> DataFrame:
+        """A table or view by its name."""
         return self.spark.table(self.full_name(relation))
 
+    def stored_as(self, relation: str) -> str | None:
+        """'view' or 'table' according to the catalog, or None if there is no such relation."""
+        catalog, table = self.spark.catalog, self.full_name(relation)
+        if not catalog.tableExists(table):
+            return None
+        return "view" if catalog.getTable(table).tableType == "VIEW" else "table"
+
     def replace_view(self, relation: str, select: str) -> DataFrame:
         """Publish a query over stored relations. The view follows their later changes."""
         self._create_namespace(relation)
         if self.stored_as(relation) == "table":
-            self.spark.sql(f"DROP TABLE {self.full_name(relation)}")
+            self._unregister(relation)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(relation)} AS {select}")
         return self.read(relation)
 
@@ -60,56 +73,56 @@ class Warehouse:
 
     def write_draft(self, relation: str, rows: DataFrame, *partition_by: str) -> str:
         """Write rows that no reader sees until ``attach`` is called with the returned folder."""
-        draft = f"{self.folder(relation)}/{uuid4().hex}"
+        draft = f"{self.folder(relation)}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).parquet(draft)
         return draft
 
     def attach(self, relation: str, path: str, schema: StructType) -> None:
         """Make the Parquet data at ``path`` the contents of the table, without copying it."""
-        table = self.full_name(relation)
+        table, location = self.full_name(relation), self._quoted(path)
         self._create_namespace(relation)
         stored_as = self.stored_as(relation)
         if stored_as == "table" and self.read(relation).schema.simpleString() == schema.simpleString():
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {self._location(path)}")
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
             return
         if stored_as:
-            self.spark.sql(f"DROP {stored_as} {table}")
+            self._unregister(relation)
         columns = schema.toNullable().toDDL()
-        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {self._location(path)}")
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {location}")
 
     def replace_partitions(self, relation: str, rows: DataFrame, column: str, days: Iterable[date]) -> None:
-        """Replace the given ``days`` of a table partitioned by the date ``column``, and no others.
+        """Replace the given ``days`` of a table that is partitioned by the date ``column``, and no others.
 
         A day without rows becomes empty, which a dynamic partition overwrite would miss.
         """
         table = self.full_name(relation)
         draft = self.write_draft(relation, rows, column)
-        written = names_in(self.spark, draft)
         self._create_namespace(relation)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({rows.schema.toNullable().toDDL()}) USING parquet "
-            f"PARTITIONED BY ({column}) LOCATION {self._location(self.folder(relation))}"
+            f"PARTITIONED BY ({column}) LOCATION {self._quoted(self.folder(relation))}"
         )
         for day in days:
-            partition = f"PARTITION ({column} = '{day}')"
-            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
-            if f"{column}={day}" in written:
-                location = self._location(f"{draft}/{column}={day}")
-                self.spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION {location}")
-
-    def stored_as(self, relation: str) -> str | None:
-        """'view' or 'table' according to the catalog, or None if there is no such relation."""
-        catalog, table = self.spark.catalog, self.full_name(relation)
-        if not catalog.tableExists(table):
-            return None
-        return "view" if catalog.getTable(table).tableType == "VIEW" else "table"
+            folder, partition = f"{draft}/{column}={day}", f"PARTITION ({column} = '{day}')"
+            folders.make(self.spark, folder)
+            location = self._quoted(folder)
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION {location}")
+            self.spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {location}")
 
     def _create_namespace(self, relation: str) -> None:
         layer = relation.partition(".")[0]
-        location = self._location(self.folder(layer))
+        location = self._quoted(self.folder(layer))
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.full_name(layer)} LOCATION {location}")
 
-    def _location(self, path: str) -> str:
+    def _unregister(self, relation: str) -> None:
+        """Take a view or an external table out of the catalog, which leaves all files in place."""
+        table = self.full_name(relation)
+        kind = self.spark.catalog.getTable(table).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"{table} is someone else's managed table; dropping it would delete its files.")
+        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
+
+    def _quoted(self, path: str) -> str:
         # The catalog would resolve a relative path against its own folder, not where it was written.
-        escaped = absolute(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
+        escaped = folders.absolute(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
         return f"'{escaped}'"

@@ -4,51 +4,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.entities import ROOMS, TENANCIES
+from roomledger.functions.dates import MICROS_PER_HOUR, days_between
 from roomledger.history.versions import MergedTable
 from roomledger.models.staging import stage
 from roomledger.models.tenancies import room_stays
-from roomledger.operators.joins import matching, union_all
+from roomledger.operators.frames import no_rows, union_all
+from roomledger.operators.joins import matching, skew_safe_join
 from roomledger.operators.overlaps import overlapping_pairs
 from roomledger.session import run_together
 from roomledger.sources.batch_tables import AppendTable, KeyedTable, next_batch
-from roomledger.sources.tables import no_rows
 from roomledger.sources.warehouse import Warehouse
 from roomledger.streaming.job import StreamJob
 
-_WEEK_MICROS = 168 * 3600 * 1_000_000
+_WEEK_MICROS = 168 * MICROS_PER_HOUR
 
 
 class DoubleBookingAlerts(StreamJob):
     """The open clashes that involve an updated tenancy.
 
-    A batch withdraws the alerts of the tenancies that it changed, and checks only those tenancies
-    against the other stays of their rooms.
+    A batch withdraws the alerts of the tenancies that it changed, and checks only those tenancies against
+    the stays around them.
     """
 
-    _ALERT_SCHEMA = "room_id STRING, tenancy_a STRING, tenancy_b STRING, first_night DATE, overlap_days BIGINT"
-    _PAIR = ["tenancy_a", "tenancy_b"]
+    name = "double_bookings"
+    _SCHEMA = "room_id STRING, tenancy_a STRING, tenancy_b STRING, first_night DATE, overlap_days BIGINT"
+    _PAIR = ("tenancy_a", "tenancy_b")
 
     def __init__(self, warehouse: Warehouse, raw_tenancies: DataFrame) -> None:
-        super().__init__(warehouse, "double_bookings")
-        self._tenancies = MergedTable(warehouse, "double_bookings.tenancies", TENANCIES, raw_tenancies)
-        no_alerts = no_rows(self._spark, self._ALERT_SCHEMA)
-        self._alerts = KeyedTable(warehouse, "double_bookings.alerts", self._PAIR, no_alerts)
+        super().__init__(warehouse)
+        no_alerts = no_rows(self._spark, self._SCHEMA)
+        self._tenancies = MergedTable(warehouse, f"{self.name}.tenancies", TENANCIES, raw_tenancies)
+        self._alerts = KeyedTable(warehouse, f"{self.name}.alerts", self._PAIR, no_alerts)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         self._tenancies.merge(rows)
         changed = self._tenancies.changed_after(self._alerts.last_batch)
-        neighbours = self._tenancies.read(among=changed.select("room_id"))
-        sides = changed.selectExpr("*", "true AS changed").union(neighbours.selectExpr("*", "false"))
-        raised = overlapping_pairs(room_stays(sides), "room_id", across="changed").selectExpr(
+        parties = self._alerts.read().withColumn("id", F.explode(F.array(*self._PAIR)))
+        withdrawn = matching(parties, changed.select("id"))
+        self._alerts.replace(self._tenancies.last_batch, self._clashes_of(changed), clearing=withdrawn)
+
+    def _clashes_of(self, changed: DataFrame) -> DataFrame:
+        stays = room_stays(changed)
+        periods = stays.groupBy("room_id").agg(F.min("start").alias("since"), F.max("stop").alias("until"))
+        around = skew_safe_join(room_stays(self._tenancies.read()), periods, "room_id")
+        around = around.where("start < until AND since < stop")
+        sides = union_all([stays.withColumn("is_new", F.lit(True)), around.withColumn("is_new", F.lit(False))])
+        clashes = overlapping_pairs(sides, "room_id", across="is_new").select(
             "room_id",
-            "a.id AS tenancy_a",
-            "b.id AS tenancy_b",
-            "greatest(a.start, b.start) AS first_night",
+            F.col("a.id").alias("tenancy_a"),
+            F.col("b.id").alias("tenancy_b"),
+            F.greatest("a.start", "b.start").alias("first_night"),
             "overlap_days",
         )
-        parties = self._alerts.read().selectExpr("*", "explode(array(tenancy_a, tenancy_b)) AS id")
-        withdrawn = matching(parties, changed.select("id"))
-        self._alerts.replace(self._tenancies.last_batch, raised.distinct(), clearing=withdrawn)
+        return clashes.distinct()
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -56,14 +64,47 @@ class DoubleBookingAlerts(StreamJob):
 
 def bookings_and_deletions(tenancy_updates: DataFrame, room_updates: DataFrame) -> DataFrame:
     """The input of ``DeletedRoomAlerts``: the stays and the room deletions of two logs or streams, as one."""
-    logged = "unix_micros(logged_at) AS logged"
-    bookings = room_stays(stage(TENANCIES, tenancy_updates, "update_id", logged))
-    deletions = stage(ROOMS, room_updates, "update_id", logged).where("deleted_at IS NOT NULL")
-    return union_all(
-        [
-            bookings.selectExpr("update_id", "logged", "room_id", "id AS tenancy_id", "start", "stop"),
-            deletions.selectExpr("update_id", "logged", "id AS room_id", "deleted_at"),
-        ]
+    position = ("update_id", "logged_at")
+    bookings = room_stays(stage(TENANCIES, tenancy_updates, *position)).select(
+        *position, "room_id", F.col("id").alias("tenancy_id"), "start", "stop"
+    )
+    deletions = stage(ROOMS, room_updates, *position).select(
+        *position, F.col("id").alias("room_id"), "deleted_at"
+    )
+    both = union_all([bookings, deletions.where("deleted_at IS NOT NULL")])
+    # As a number, the time has Parquet statistics by which old files can be skipped.
+    return both.withColumn("logged", F.unix_micros("logged_at")).drop("logged_at")
+
+
+def _recent(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored rows that are not too old to pair with any of the arrivals."""
+    return stored.where(F.col("logged") >= arrivals.agg(F.min("logged") - _WEEK_MICROS).scalar())
+
+
+def _endangered(bookings: DataFrame, deletions: DataFrame) -> DataFrame:
+    """The pairs of a booking and a deletion of its room, logged within a week, that costs it nights."""
+    # Joining on the week as well keeps a busy room from pairing its whole history.
+    week = F.floor(F.col("logged") / _WEEK_MICROS)
+    nearby = deletions.select(
+        "room_id",
+        F.explode(F.sequence(week - 1, week + 1)).alias("week"),
+        F.col("update_id").alias("room_update_id"),
+        F.col("logged").alias("room_logged"),
+        "deleted_at",
+    )
+    bookings = bookings.drop("deleted_at").withColumn("week", week)
+    return (
+        skew_safe_join(bookings, nearby, ["room_id", "week"], hot="both")
+        .where(F.abs(F.col("logged") - F.col("room_logged")) <= _WEEK_MICROS)
+        .where("deleted_at < stop")
+        .select(
+            F.col("update_id").alias("tenancy_update_id"),
+            "room_update_id",
+            "tenancy_id",
+            "room_id",
+            "deleted_at",
+            days_between(F.greatest("start", "deleted_at"), "stop").alias("excluded_nights"),
+        )
     )
 
 
@@ -73,12 +114,19 @@ class DeletedRoomAlerts(StreamJob):
     Both sides are kept, so a pair is found whichever of the two arrives last, however late.
     """
 
+    name = "deleted_rooms"
+    _SCHEMA = (
+        "tenancy_update_id BIGINT, room_update_id BIGINT, tenancy_id STRING, room_id STRING, "
+        "deleted_at DATE, excluded_nights BIGINT"
+    )
+
     def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse, "deleted_rooms")
-        nothing = bookings_and_deletions(*(no_rows(self._spark, e.log_schema) for e in (TENANCIES, ROOMS)))
-        self._bookings = AppendTable(warehouse, "deleted_rooms.bookings", nothing)
-        self._deletions = AppendTable(warehouse, "deleted_rooms.deletions", nothing)
-        self._alerts = AppendTable(warehouse, "deleted_rooms.alerts", self._pairs(nothing, nothing))
+        super().__init__(warehouse)
+        no_updates = (no_rows(self._spark, entity.log_schema) for entity in (TENANCIES, ROOMS))
+        nothing = bookings_and_deletions(*no_updates)
+        self._bookings = AppendTable(warehouse, f"{self.name}.bookings", nothing)
+        self._deletions = AppendTable(warehouse, f"{self.name}.deletions", nothing)
+        self._alerts = AppendTable(warehouse, f"{self.name}.alerts", no_rows(self._spark, self._SCHEMA))
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         batch, since = next_batch(self._bookings, self._deletions), self._alerts.last_batch
@@ -88,39 +136,9 @@ class DeletedRoomAlerts(StreamJob):
             lambda: self._deletions.append_unseen(batch, rows.where("deleted_at IS NOT NULL")),
         )
         bookings, deletions = self._bookings.added_after(since), self._deletions.added_after(since)
-        of_new_bookings = self._pairs(bookings, self._recent(self._deletions.read(), bookings))
-        of_old_bookings = self._pairs(self._recent(self._bookings.read(through=since), deletions), deletions)
+        of_new_bookings = _endangered(bookings, _recent(self._deletions.read(), bookings))
+        of_old_bookings = _endangered(_recent(self._bookings.read(through=since), deletions), deletions)
         self._alerts.append(batch, of_new_bookings.union(of_old_bookings))
 
-    @staticmethod
-    def _recent(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-        """Skip, by Parquet statistics, the stored rows that are too old to pair with any arrival."""
-        return stored.where(F.col("logged") >= arrivals.selectExpr(f"min(logged) - {_WEEK_MICROS}").scalar())
-
-    @staticmethod
-    def _pairs(bookings: DataFrame, deletions: DataFrame) -> DataFrame:
-        # Joining on the week as well keeps a busy room from pairing its whole history.
-        week = f"floor(logged / {_WEEK_MICROS})"
-        nearby = deletions.selectExpr(
-            "room_id",
-            f"explode(sequence({week} - 1, {week} + 1)) AS week",
-            "update_id AS room_update_id",
-            "logged AS room_logged",
-            "deleted_at",
-        )
-        return (
-            bookings.selectExpr("* EXCEPT (deleted_at)", f"{week} AS week")
-            .join(nearby, ["room_id", "week"])
-            .where(f"abs(logged - room_logged) <= {_WEEK_MICROS} AND deleted_at < stop")
-            .selectExpr(
-                "update_id AS tenancy_update_id",
-                "room_update_id",
-                "tenancy_id",
-                "room_id",
-                "deleted_at",
-                "CAST(datediff(stop, greatest(start, deleted_at)) AS BIGINT) AS excluded_nights",
-            )
-        )
-
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -4,37 +4,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.entities import TENANCIES
-from roomledger.functions.dates import utc_hour
-from roomledger.functions.labels import IS_CANCELLED
+from roomledger.functions.dates import MICROS_PER_HOUR, days_between, utc_hour
+from roomledger.functions.labels import is_cancelled
 from roomledger.history.versions import VERSION, versioned
+from roomledger.operators.frames import no_rows
 from roomledger.operators.joins import matching
 from roomledger.operators.ordered import OrderedGroups
 from roomledger.sources.batch_tables import AppendTable, KeyedTable, next_batch
-from roomledger.sources.tables import no_rows
 from roomledger.sources.warehouse import Warehouse
 from roomledger.streaming.job import StreamJob
 
-_LATE_AFTER_MICROS = 3600 * 1_000_000
-
 
 class HourlyActivity(StreamJob):
-    """Updates, cancellations and late arrivals per UTC hour of the edit. A repeated delivery counts once."""
+    """Updates, cancellations and late arrivals per UTC hour of the edit.
+
+    A batch records the updates that it hasn't seen before, and adds those to the hours that they belong to.
+    """
+
+    name = "activity"
 
     def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse, "activity")
+        super().__init__(warehouse)
         nothing = self._events_of(no_rows(self._spark, TENANCIES.log_schema))
-        self._events = AppendTable(warehouse, "activity.events", nothing)
-        self._hours = KeyedTable(warehouse, "activity.hours", ["hour_start"], nothing.drop("update_id"))
+        self._events = AppendTable(warehouse, f"{self.name}.events", nothing)
+        self._hours = KeyedTable(warehouse, f"{self.name}.hours", ["hour_start"], nothing.drop("update_id"))
 
     @staticmethod
     def _events_of(updates: DataFrame) -> DataFrame:
-        edited_at = "coalesce(version_at, logged_at)"
-        return versioned(TENANCIES, updates, "logged_at").selectExpr(
+        edited_at = F.coalesce("version_at", "logged_at")
+        is_late = F.unix_micros("logged_at") - F.unix_micros(edited_at) > MICROS_PER_HOUR
+        return versioned(TENANCIES, updates, "logged_at").select(
             "update_id",
-            f"{utc_hour(edited_at)} AS hour_start",
-            "1L AS updates",
-            f"bigint({IS_CANCELLED}) AS cancelled",
-            f"bigint(unix_micros(logged_at) - unix_micros({edited_at}) > {_LATE_AFTER_MICROS}) AS late",
+            utc_hour(edited_at).alias("hour_start"),
+            F.lit(1).cast("long").alias("updates"),
+            is_cancelled().cast("long").alias("cancelled"),
+            is_late.cast("long").alias("late"),
         )
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
@@ -42,9 +46,9 @@ class HourlyActivity(StreamJob):
         self._events.append_unseen(batch, self._events_of(rows))
         uncounted = self._events.added_after(self._hours.last_batch).drop("update_id")
         totals = (
-            uncounted.unionByName(self._hours.read(among=uncounted.select("hour_start")))
+            uncounted.unionByName(self._hours.read(among=uncounted.select("hour_start").distinct()))
             .groupBy("hour_start")
-            .agg(*(F.expr(f"sum({count}) AS {count}") for count in ("updates", "cancelled", "late")))
+            .agg(*(F.sum(count).alias(count) for count in ("updates", "cancelled", "late")))
         )
         self._hours.replace(batch, totals)
 
@@ -59,22 +63,23 @@ class CancellationEvents(StreamJob):
     tenancies that it touches afresh from all of their versions.
     """
 
-    _EVENT_SCHEMA = "update_id BIGINT, tenancy_id STRING, event_type STRING, notice_days BIGINT"
+    name = "cancellations"
+    _SCHEMA = "update_id BIGINT, tenancy_id STRING, event_type STRING, notice_days BIGINT"
 
     def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse, "cancellations")
+        super().__init__(warehouse)
         no_versions = self._versions_of(no_rows(self._spark, TENANCIES.log_schema))
-        no_events = no_rows(self._spark, self._EVENT_SCHEMA)
-        self._versions = AppendTable(warehouse, "cancellations.versions", no_versions)
-        self._events = KeyedTable(warehouse, "cancellations.events", ["tenancy_id"], no_events)
+        no_events = no_rows(self._spark, self._SCHEMA)
+        self._versions = AppendTable(warehouse, f"{self.name}.versions", no_versions)
+        self._events = KeyedTable(warehouse, f"{self.name}.events", ["tenancy_id"], no_events)
 
     @staticmethod
     def _versions_of(updates: DataFrame) -> DataFrame:
-        return versioned(TENANCIES, updates).selectExpr(
-            "id AS tenancy_id",
+        return versioned(TENANCIES, updates).select(
+            F.col("id").alias("tenancy_id"),
             *VERSION,
-            f"{IS_CANCELLED} AS cancelled",
-            "CAST(datediff(check_in_date, updated_at) AS BIGINT) AS notice_days",
+            is_cancelled().alias("cancelled"),
+            days_between("updated_at", "check_in_date").alias("notice_days"),
         )
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
@@ -85,7 +90,7 @@ class CancellationEvents(StreamJob):
             OrderedGroups.of(matching(self._versions.read(), touched), "tenancy_id", VERSION)
             .with_previous("was_cancelled", "cancelled")
             .rows.where("cancelled <> coalesce(was_cancelled, false)")
-            .selectExpr("*", "IF(cancelled, 'cancelled', 'reinstated') AS event_type")
+            .withColumn("event_type", F.when(F.col("cancelled"), "cancelled").otherwise("reinstated"))
         )
         self._events.replace(batch, events, clearing=touched.distinct())
 

@@ -6,44 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.entities import ENTITIES
-from roomledger.operators.joins import union_all
+from roomledger.operators.frames import no_rows, union_all
 from roomledger.session import run_together
+from roomledger.sources import exports
 from roomledger.sources.batch_tables import AppendTable
-from roomledger.sources.exports import LANDED_LINES_SCHEMA, parse_known_files
-from roomledger.sources.tables import no_rows
+from roomledger.sources.scratch import checkpointed
 from roomledger.sources.warehouse import Warehouse
 from roomledger.streaming.job import StreamJob
 
+_ORIGIN = "export_date DATE, file_name STRING"
+
 
 class ExportIngest(StreamJob):
     """Appends documents to three raw tables and malformed lines to a quarantine.
 
-    Equal lines are different documents here, so it is the stream's batch number, not the content,
-    that keeps a batch from being stored twice.
+    Equal lines are different documents here, so it is the stream's batch number, not the content, that
+    keeps a batch from being stored twice.
     """
 
+    name = "ingest"
+
     def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse, "ingest")
-        nothing = self._route(parse_known_files(no_rows(self._spark, LANDED_LINES_SCHEMA)))
-        self._tables = {name: AppendTable(warehouse, f"ingest.{name}", rows) for name, rows in nothing.items()}
-
-    @staticmethod
-    def _route(parsed: DataFrame) -> dict[str, DataFrame]:
-        origin = ("export_date", "file_name")
-        routed = {"quarantine": parsed.where("malformed").select(*origin, "line_text")}
-        for entity in ENTITIES:
-            documents = parsed.where(f"NOT malformed AND file_name = '{entity.file_name}'")
-            routed[entity.name] = documents.select(*origin, *entity.columns)
-        return routed
+        super().__init__(warehouse)
+        schemas = {entity.name: entity.raw_schema for entity in ENTITIES} | {"quarantine": "line_text STRING"}
+        self._tables = {
+            table: AppendTable(warehouse, f"{self.name}.{table}", no_rows(self._spark, f"{_ORIGIN}, {schema}"))
+            for table, schema in schemas.items()
+        }
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        parsed = parse_known_files(rows).withColumn("line_text", F.expr("IF(malformed, line_text, NULL)"))
-        parsed.persist()
-        try:
-            routed = self._route(parsed).items()
-            run_together(self._spark, *(partial(self._tables[n].append, batch_id + 1, r) for n, r in routed))
-        finally:
-            parsed.unpersist()
+        malformed = F.col("malformed")
+        parsed = exports.parse_known_files(rows).withColumn("line_text", F.when(malformed, F.col("line_text")))
+        # Stored, so that four tables are filled from one pass of the JSON parser.
+        parsed = checkpointed(parsed.drop("unreadable_date"))
+        routed = {entity.name: exports.of_file(parsed, entity).where(~malformed) for entity in ENTITIES}
+        routed["quarantine"] = parsed.where(malformed)
+        appends = (partial(self._tables[table].append, batch_id + 1, new) for table, new in routed.items())
+        run_together(self._spark, *appends)
 
     def table(self, name: str) -> DataFrame:
         """The stored 'properties', 'rooms', 'tenancies' or 'quarantine'."""
@@ -55,8 +54,8 @@ class ExportIngest(StreamJob):
             union_all(map(self.table, self._tables))
             .groupBy("export_date", "file_name")
             .agg(
-                F.expr("count_if(line_text IS NULL) AS documents"),
-                F.expr("count(DISTINCT _id) AS distinct_ids"),
-                F.expr("count(line_text) AS malformed_lines"),
+                F.count_if(F.isnull("line_text")).alias("documents"),
+                F.count_distinct("_id").alias("distinct_ids"),
+                F.count("line_text").alias("malformed_lines"),
             )
         )

@@ -1,24 +1,28 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from roomledger.sources.scratch import scratch_scope
 from roomledger.sources.warehouse import Warehouse
 
 
 class StreamJob(ABC):
-    """A stored result and the step that folds one micro-batch into it.
+    """A stored result, and the step that folds one micro-batch into it.
 
-    Its tables and the stream's checkpoint share one folder of the warehouse, so making the job again
-    over the same warehouse resumes it. Spark may then deliver the last batch again, and ``apply``
+    The job's tables and the stream's checkpoint share the folder ``name`` of the warehouse, so making the
+    job again over the same warehouse resumes it. Spark may then deliver the last batch again, and ``apply``
     must give the same result wherever the first attempt stopped.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
+    name: ClassVar[str]
+
+    def __init__(self, warehouse: Warehouse) -> None:
         self._spark = warehouse.spark
-        self._checkpoint = warehouse.folder(f"{name}.checkpoint")
+        self._checkpoint = warehouse.folder(f"{self.name}.checkpoint")
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch_id: int) -> None:
@@ -30,8 +34,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream``: at an interval such as '1 minute', or else until it has caught up."""
+
+        def process(rows: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self._spark):
+                self.apply(rows, batch_id)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", self._checkpoint)
+        writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", self._checkpoint)
         return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

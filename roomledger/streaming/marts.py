@@ -1,41 +1,46 @@
 """Marts that follow the stream of tenancy updates, while rooms and properties stay as they are."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.entities import TENANCIES
+from roomledger.entities import ENTITIES, TENANCIES, Entity
+from roomledger.functions.masks import nights_in_both
 from roomledger.history.versions import VERSION, MergedTable, versioned, winning_updates
-from roomledger.models import occupancy
 from roomledger.models.calendar import calendar_bounds
+from roomledger.models.occupancy import in_windows, monthly_occupancy, room_days, with_published_rate
 from roomledger.models.rooms import room_windows
 from roomledger.models.staging import Estate, stage
 from roomledger.models.tenancies import room_stays, tenancy_facts
 from roomledger.operators import spans
-from roomledger.operators.joins import matching, union_all
+from roomledger.operators.joins import matching, with_match_flag
 from roomledger.session import run_together
 from roomledger.sources.batch_tables import KeyedTable, next_batch
-from roomledger.sources.folders import checkpointed
+from roomledger.sources.scratch import checkpointed
 from roomledger.sources.warehouse import Warehouse
 from roomledger.streaming.job import StreamJob
 
+_CELL = ["property_name", "month"]
+
 
 class LiveFacts(StreamJob):
     """The tenancy fact table. It stores each row's version, so it needs no copy of the tenancies."""
 
-    def __init__(
-        self, warehouse: Warehouse, properties: DataFrame, rooms: DataFrame, raw_tenancies: DataFrame
-    ) -> None:
-        super().__init__(warehouse, "live_facts")
-        self._properties, self._rooms = properties, rooms
-        initial = self._facts_of(versioned(TENANCIES, raw_tenancies))
-        self._facts = KeyedTable(warehouse, "live_facts.fd_tenancies", ["id"], initial)
+    name = "live_facts"
+
+    def __init__(self, warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> None:
+        super().__init__(warehouse)
+        self._estate = Estate(*(stage(entity, raw[entity]) for entity in ENTITIES))
+        initial = self._facts_of(versioned(TENANCIES, raw[TENANCIES]))
+        self._facts = KeyedTable(warehouse, f"{self.name}.fd_tenancies", ["id"], initial)
 
     def _facts_of(self, tenancies: DataFrame) -> DataFrame:
-        return tenancy_facts(Estate(self._properties, self._rooms, tenancies), *VERSION)
+        return tenancy_facts(self._estate._replace(tenancies=tenancies), *VERSION)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         winners = winning_updates(versioned(TENANCIES, rows), self._facts.held_since(self._facts.last_batch))
-        self._facts.replace(next_batch(self._facts), self._facts_of(winners))
+        self._facts.replace(next_batch(self._facts), self._facts_of(checkpointed(winners)))
 
     def read(self) -> DataFrame:
         return self._facts.read().drop(*VERSION)
@@ -44,54 +49,57 @@ class LiveFacts(StreamJob):
 class LiveOccupancy(StreamJob):
     """The monthly occupancy mart.
 
-    A batch recounts only the rooms that a changed tenancy left or entered, and adds the difference
-    to the stored figures. One edit in a very large property therefore doesn't recount the property.
+    A batch recounts only the rooms that a changed tenancy left or entered, and adds the difference to the
+    stored figures. One edit in a very large property therefore doesn't recount the property.
     """
 
-    _CELL = ["property_name", "month"]
+    name = "live_occupancy"
 
-    def __init__(
-        self, warehouse: Warehouse, properties: DataFrame, rooms: DataFrame, raw_tenancies: DataFrame
-    ) -> None:
-        super().__init__(warehouse, "live_occupancy")
-        self._properties, self._windows = properties, room_windows(rooms, properties)
-        initial = occupancy.monthly_occupancy(Estate(properties, rooms, stage(TENANCIES, raw_tenancies)))
-        self._tenancies, self._mart = run_together(
+    def __init__(self, warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> None:
+        super().__init__(warehouse)
+        estate = Estate(*(stage(entity, raw[entity]) for entity in ENTITIES))
+        self._calendar = calendar_bounds(estate.properties)
+        self._windows, self._tenancies, self._mart = run_together(
             self._spark,
-            lambda: MergedTable(warehouse, "live_occupancy.tenancies", TENANCIES, raw_tenancies),
-            lambda: KeyedTable(warehouse, "live_occupancy.fm_occupancy_rate", self._CELL, initial),
+            lambda: checkpointed(room_windows(estate.rooms, estate.properties, "property_name")),
+            lambda: MergedTable(warehouse, f"{self.name}.tenancies", TENANCIES, raw[TENANCIES]),
+            lambda: KeyedTable(warehouse, f"{self.name}.fm_occupancy_rate", _CELL, monthly_occupancy(estate)),
         )
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         self._tenancies.merge(rows)
         cells = (
             self._mart.read()
-            .join(self._nights_gained(since=self._mart.last_batch), self._CELL)
-            .selectExpr(*self._CELL, "available_room_days", "occupied_room_days + gained AS occupied_room_days")
+            .join(self._nights_gained(since=self._mart.last_batch), _CELL)
+            .withColumn("occupied_room_days", F.col("occupied_room_days") + F.col("gained"))
         )
-        self._mart.replace(self._tenancies.last_batch, occupancy.with_published_rate(cells))
+        self._mart.replace(self._tenancies.last_batch, with_published_rate(cells))
+
+    def _stays_of_touched_rooms(self, since: int) -> DataFrame:
+        """The stays of the rooms that were touched after ``since``, marked if ``added`` or ``replaced``."""
+        changed = self._tenancies.changed_after(since)
+        ids = changed.select("id")
+        rooms = checkpointed(matching(self._tenancies.held_since(since), ids).select("room_id").distinct())
+        earlier = with_match_flag(self._tenancies.read(since, among=rooms), ids, "replaced")
+        added = changed.withColumns({"replaced": F.lit(False), "added": F.lit(True)})
+        return room_stays(earlier.withColumn("added", F.lit(False)).unionByName(added))
 
     def _nights_gained(self, since: int) -> DataFrame:
-        table = self._tenancies
-        edited = matching(table.held_since(since), table.changed_after(since).select("id"))
-        rooms = checkpointed(edited.select("room_id").distinct())
-        both_states = union_all(
-            table.read(through, among=rooms).selectExpr("*", f"{through > since} AS is_new")
-            for through in (since, table.last_batch)
-        )
-        stays = spans.clip(room_stays(both_states), calendar_bounds(self._properties))
+        """The cells of the mart whose occupied room-days have changed after batch ``since``."""
+
+        def nights_without(mark: str) -> Column:
+            return F.bit_or(F.when(F.col(mark), 0).otherwise(F.col("nights")))
+
+        stays = spans.clip(self._stays_of_touched_rooms(since), self._calendar)
         booked = (
-            spans.by_month(stays, "room_id", "is_new")
+            spans.by_month(stays, "room_id", "added", "replaced")
             .groupBy("room_id", "month")
-            .agg(F.expr("bit_or(IF(is_new, 0, nights)) AS old"), F.expr("bit_or(IF(is_new, nights, 0)) AS new"))
-            .where("old <> new")
-        )
-        return (
-            occupancy.in_windows(booked, self._windows)
-            .groupBy(self._CELL)
-            .agg(F.expr("sum((bit_count(new & available) - bit_count(old & available)) * copies) AS gained"))
-            .where("gained <> 0")
+            .agg(nights_without("added").alias("before"), nights_without("replaced").alias("after"))
+            .where("before <> after")
         )
+        before, after = (room_days(nights_in_both(mask, "available")) for mask in ("before", "after"))
+        gains = in_windows(booked, self._windows).groupBy(_CELL).agg((after - before).alias("gained"))
+        return gains.where("gained <> 0")
 
     def read(self) -> DataFrame:
         return self._mart.read()

@@ -1,18 +1,16 @@
-"""The streaming jobs, run to completion over a replay of a data folder's logs or export lines.
+"""The streaming jobs, run until they have caught up with a data folder's logs or archived exports.
 
-Each replay is a new stream, so each call uses a fresh warehouse. To follow a real landing folder
-across restarts, make the job over a lasting warehouse and call its ``start``.
+Each job keeps its tables, its checkpoint and the files delivered to it in ``warehouse``, or in a temporary
+one if none is given. Run again with the same warehouse, after a stop or once the log has grown, it carries
+on where it was. To follow a landing folder without end, make the job and call its ``start``.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from roomledger.entities import PROPERTIES, ROOMS, TENANCIES
-from roomledger.models.staging import read_staged
+from roomledger.entities import ROOMS, TENANCIES, Entity
 from roomledger.session import run_together
-from roomledger.sources.replay import export_stream, log_stream
-from roomledger.sources.tables import read_export_lines, read_log, read_raw
+from roomledger.sources.replay import replay_exports, replay_log
+from roomledger.sources.tables import read_export_lines, read_log, read_raw, read_raw_tables
 from roomledger.sources.warehouse import Warehouse
 from roomledger.streaming.alerts import DeletedRoomAlerts, DoubleBookingAlerts, bookings_and_deletions
 from roomledger.streaming.events import CancellationEvents, HourlyActivity
@@ -21,63 +19,97 @@ from roomledger.streaming.job import StreamJob
 from roomledger.streaming.marts import LiveFacts, LiveOccupancy
 
 
-def _follow_tenancy_log(
-    spark: SparkSession, data_dir: str, make_job: Callable[..., StreamJob], *inputs: DataFrame
-) -> DataFrame:
+def _replay(warehouse: Warehouse, data_dir: str, kind: type[StreamJob], entity: Entity) -> DataFrame:
+    landing = warehouse.folder(f"{kind.name}.{entity.log_table}")
+    return replay_log(read_log(warehouse.spark, data_dir, entity), landing, entity)
+
+
+def _follow_tenancies(warehouse: Warehouse, data_dir: str, kind: type[StreamJob], *raw: object) -> DataFrame:
     job, stream = run_together(
-        spark,
-        lambda: make_job(Warehouse.fresh(spark), *inputs),
-        lambda: log_stream(read_log(spark, data_dir, TENANCIES)),
+        warehouse.spark, lambda: kind(warehouse, *raw), lambda: _replay(warehouse, data_dir, kind, TENANCIES)
     )
     return job.catch_up(stream)
 
 
-def _mart_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    properties, rooms = read_staged(spark, data_dir, PROPERTIES), read_staged(spark, data_dir, ROOMS)
-    return properties, rooms, read_raw(spark, data_dir, TENANCIES)
+def stream_fd_tenancies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The tenancy fact table, kept current by upserting each batch of booking updates.
 
+    It starts from the raw tenancies and ends as ``fd_tenancies`` would over the latest version of each.
+    """
+    raw = read_raw_tables(spark, data_dir)
+    return _follow_tenancies(warehouse or Warehouse.temporary(spark), data_dir, LiveFacts, raw)
 
-def stream_fd_tenancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tenancy fact table, kept current by upserting each batch of booking updates."""
-    return _follow_tenancy_log(spark, data_dir, LiveFacts, *_mart_inputs(spark, data_dir))
 
+def stream_monthly_occupancy(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Monthly occupancy by property, kept live as bookings are made, moved and cancelled.
 
-def stream_monthly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly occupancy by property, kept live as bookings are made, moved and cancelled."""
-    return _follow_tenancy_log(spark, data_dir, LiveOccupancy, *_mart_inputs(spark, data_dir))
+    A stay that is cancelled, shortened or moved frees its nights, unless another stay still holds them.
+    """
+    raw = read_raw_tables(spark, data_dir)
+    return _follow_tenancies(warehouse or Warehouse.temporary(spark), data_dir, LiveOccupancy, raw)
 
 
-def stream_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The double bookings that updates have caused and later updates have not settled."""
-    return _follow_tenancy_log(spark, data_dir, DoubleBookingAlerts, read_raw(spark, data_dir, TENANCIES))
+def stream_double_bookings(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The double bookings that updates have caused and later updates have not settled.
 
+    One row per pair of current stays that share a night of a room, of which at least one was updated.
+    """
+    raw = read_raw(spark, data_dir, TENANCIES)
+    return _follow_tenancies(warehouse or Warehouse.temporary(spark), data_dir, DoubleBookingAlerts, raw)
 
-def stream_booking_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Booking edits per hour, with how many were cancellations and how many reached the log late."""
-    return _follow_tenancy_log(spark, data_dir, HourlyActivity)
 
+def stream_booking_activity(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Booking edits per hour, with how many were cancellations and how many reached the log late.
 
-def stream_cancellation_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cancellations and reinstatements with their days of notice, recovered from whole-document updates."""
-    return _follow_tenancy_log(spark, data_dir, CancellationEvents)
+    An edit counts once, in the UTC hour in which it was made, however late or often it is delivered. One
+    without a readable time counts when it was logged. Late means by more than an hour.
+    """
+    return _follow_tenancies(warehouse or Warehouse.temporary(spark), data_dir, HourlyActivity)
 
 
-def stream_deleted_room_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warnings of bookings written within a week of their room's deletion, from matching the two streams."""
-    job, *streams = run_together(
+def stream_cancellation_events(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Cancellations and reinstatements with their days of notice, recovered from whole-document updates.
+
+    One row per update that cancels a booking that wasn't cancelled before it, or the other way round.
+    """
+    return _follow_tenancies(warehouse or Warehouse.temporary(spark), data_dir, CancellationEvents)
+
+
+def stream_deleted_room_alerts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Warnings of bookings written within a week of their room's deletion, from matching the two streams.
+
+    One row per booking update and room update, with the nights that the deletion takes from the booking.
+    """
+    warehouse = warehouse or Warehouse.temporary(spark)
+    job, tenancy_updates, room_updates = run_together(
         spark,
-        lambda: DeletedRoomAlerts(Warehouse.fresh(spark)),
-        lambda: log_stream(read_log(spark, data_dir, TENANCIES)),
-        lambda: log_stream(read_log(spark, data_dir, ROOMS)),
+        lambda: DeletedRoomAlerts(warehouse),
+        lambda: _replay(warehouse, data_dir, DeletedRoomAlerts, TENANCIES),
+        lambda: _replay(warehouse, data_dir, DeletedRoomAlerts, ROOMS),
     )
-    return job.catch_up(bookings_and_deletions(*streams))
+    return job.catch_up(bookings_and_deletions(tenancy_updates, room_updates))
+
 
+def stream_export_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Ingest export files as a stream, setting malformed lines aside rather than stopping.
 
-def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest export files as a stream, and count the documents and malformed lines stored for each."""
+    Returns one row per export and file, with the documents, different ids and malformed lines stored.
+    """
+    warehouse = warehouse or Warehouse.temporary(spark)
+    landing = warehouse.folder(f"{ExportIngest.name}.exports")
     job, stream = run_together(
         spark,
-        lambda: ExportIngest(Warehouse.fresh(spark)),
-        lambda: export_stream(read_export_lines(spark, data_dir)),
+        lambda: ExportIngest(warehouse),
+        lambda: replay_exports(read_export_lines(spark, data_dir), landing),
     )
     return job.catch_up(stream)

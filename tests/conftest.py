@@ -51,4 +51,4 @@ def tables(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, Warehouse.fresh(spark).name, str(tmp_path / "warehouse"))
+    return Warehouse(spark, Warehouse.temporary(spark).name, str(tmp_path / "warehouse"))
