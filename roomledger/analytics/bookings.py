@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions.labels import is_cancelled
+from roomledger.functions.masks import nights_in_both
 from roomledger.functions.rates import four_places
+from roomledger.models.calendar import calendar_bounds
+from roomledger.models.occupancy import in_windows, room_days
+from roomledger.models.rooms import room_windows
 from roomledger.models.staging import Estate
-from roomledger.models.tenancies import stays, with_property_label
+from roomledger.models.tenancies import booked_spans, stays, with_property_label
 from roomledger.operators import spans
 
 
@@ -24,6 +28,33 @@ def cancellation_shares(estate: Estate) -> DataFrame:
     )
 
 
+def resold_nights(estate: Estate) -> DataFrame:
+    """Per property name and month, the available room-days given up by cancelling, and those let again."""
+    bookings = booked_spans(estate.tenancies).where("room_id IS NOT NULL AND start < stop")
+    bookings = spans.clip(bookings, calendar_bounds(estate.properties)).withColumn("cancelled", is_cancelled())
+    cancelled, nights = F.col("cancelled"), F.col("nights")
+    given_up = (
+        spans.by_month(bookings, "room_id", "cancelled")
+        .groupBy("room_id", "month")
+        .agg(
+            F.bit_or(F.when(cancelled, nights).otherwise(0)).alias("cancelled"),
+            F.bit_or(F.when(cancelled, 0).otherwise(nights)).alias("kept"),
+        )
+        .where("cancelled <> 0")
+    )
+    return (
+        in_windows(given_up, room_windows(estate.rooms, estate.properties, "property_name"))
+        .withColumn("cancelled", nights_in_both("cancelled", "available"))
+        .groupBy("property_name", "month")
+        .agg(
+            room_days("cancelled").alias("cancelled_room_days"),
+            room_days(nights_in_both("cancelled", "kept")).alias("resold_room_days"),
+        )
+        .where("cancelled_room_days > 0")
+        .withColumn("resale_rate", F.col("resold_room_days") / F.col("cancelled_room_days"))
+    )
+
+
 def daily_traffic(estate: Estate) -> DataFrame:
     """Per property name and day, the tenancies that arrive and depart, and the rooms that see both.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomledger.analytics import bookings, breakdowns, tenants, timelines, trends
 from roomledger.entities import PROPERTIES, ROOMS, TENANCIES
-from roomledger.models.occupancy import monthly_occupancy
+from roomledger.models.occupancy import estate_masks, monthly_occupancy, room_day_totals
 from roomledger.models.staging import read_estate, read_staged
 from roomledger.sources.scratch import checkpointed
 
@@ -28,6 +28,17 @@ def occupancy_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_trends(monthly_occupancy(read_estate(spark, data_dir)))
 
 
+def occupancy_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a city grew by opening properties or by filling the ones that it had.
+
+    One row per city and month. The occupied room-days of the year before, plus those from openings, from
+    closures (negative) and from properties open in both years, add up to the month's own.
+    """
+    labels = ["property_city", "property_id"]
+    masks = estate_masks(read_estate(spark, data_dir), *labels)
+    return trends.yearly_bridge(room_day_totals(masks, *labels, "month"))
+
+
 def daily_property_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property's occupancy day by day, with a four-week rate that smooths out the weekly pattern.
 
@@ -107,6 +118,14 @@ def cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.cancellation_shares(read_estate(spark, data_dir))
 
 
+def cancelled_nights_resold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cancellations really cost: of the room-days that they gave up, how many another stay took.
+
+    One row per property name and month with a cancelled night on which the room was available.
+    """
+    return bookings.resold_nights(read_estate(spark, data_dir))
+
+
 def arrivals_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property's daily check-ins, check-outs and turnovers, for planning housekeeping.
 

@@ -38,3 +38,27 @@ def monthly_trends(monthly: DataFrame) -> DataFrame:
         pooled_rate(trailing_year).alias("trailing_12m_rate"),
         F.count("*").over(trailing_year).alias("trailing_months"),
     )
+
+
+def yearly_bridge(totals: DataFrame) -> DataFrame:
+    """Per city and month, the change in occupied room-days since the year before, split by its source.
+
+    ``totals`` holds the room-days per ``property_city``, ``property_id`` and ``month``. Each row also stands
+    in as the earlier side twelve months later, which brings in the properties that have closed since.
+    """
+    is_earlier, occupied = F.col("months_on") > 0, F.col("occupied_room_days")
+    before, now = F.col("before"), F.col("now")
+    return (
+        totals.withColumn("months_on", F.explode(F.lit([0, 12])))
+        .groupBy("property_city", "property_id", F.add_months("month", "months_on").alias("month"))
+        .agg(F.sum(F.when(is_earlier, occupied)).alias("before"), F.sum(F.when(~is_earlier, occupied)).alias("now"))
+        .groupBy("property_city", "month")
+        .agg(
+            F.sum(before).alias("year_before"),
+            F.sum(F.when(before.isNull(), now)).alias("from_openings"),
+            F.sum(F.when(now.isNull(), -before)).alias("from_closures"),
+            F.sum(now - before).alias("from_continuing"),
+            F.sum(now).alias("occupied_room_days"),
+        )
+        .fillna(0)
+    )

@@ -11,12 +11,14 @@ A definition can use others:
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _SUBQUERY = re.compile(r"\{([a-z_]+)((?:\s+[a-z_]+=[a-z_]+)*)\}")
 _EXPRESSION = re.compile(r"\{([a-z_]+)\(([^{}]*)\)\}")
 
 
+@cache
 def _text(name: str) -> str:
     (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
     return path.read_text(encoding="utf-8")

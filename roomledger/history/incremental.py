@@ -11,7 +11,7 @@ from roomledger.entities import ENTITIES, PROPERTIES, ROOMS, TENANCIES, Entity
 from roomledger.functions.dates import month_of, utc_day
 from roomledger.history.versions import MergedTable
 from roomledger.models.occupancy import monthly_occupancy
-from roomledger.models.staging import Estate, stage
+from roomledger.models.staging import Estate, stage_estate
 from roomledger.operators.frames import union_all
 from roomledger.operators.joins import matching
 from roomledger.session import run_together
@@ -38,7 +38,7 @@ class IncrementalMart:
 
     def __init__(self, warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> None:
         def open_mart() -> KeyedTable:
-            initial = monthly_occupancy(Estate(*(stage(entity, raw[entity]) for entity in ENTITIES)))
+            initial = monthly_occupancy(stage_estate(raw))
             return KeyedTable(warehouse, "incremental.fm_occupancy_rate", ["property_name"], initial)
 
         def open_input(entity: Entity) -> MergedTable:

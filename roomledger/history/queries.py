@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from roomledger.entities import ENTITIES, PROPERTIES, ROOMS, TENANCIES, Entity
-from roomledger.history import revisions, room_states
+from roomledger.history import changes, revisions, room_states
 from roomledger.history.incremental import IncrementalMart, monthly_batches
 from roomledger.history.versions import MergedTable, merged
 from roomledger.models import relations
@@ -106,6 +106,33 @@ def occupancy_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.restatements(read_estate(spark, data_dir), Estate(*run_together(spark, *merges)))
 
 
+def deduplicated_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly occupancy per property id, from only the latest version of each property, room and tenancy.
+
+    The published mart lets repeated rows multiply room-days, counts a stale version of a booking that was
+    since cancelled, and merges namesakes. This one does none of that, and so shows how much they matter.
+    """
+    return revisions.occupancy_by_property_id(read_raw_tables(spark, data_dir))
+
+
+def booking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each tenancy update did, recovered by comparing it with the version before it.
+
+    One row per update, with the first ``change`` that applies of 'created', 'cancelled', 'reinstated',
+    'moved', 'rescheduled' and 'other', and the nights by which it changed the booking.
+    """
+    return changes.classified_updates(read_raw(spark, data_dir, TENANCIES), read_log(spark, data_dir, TENANCIES))
+
+
+def log_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How promptly each log is fed, which says how long to wait before a day's figures are final.
+
+    One row per log and UTC day: deliveries, different updates, those that took more than an hour, and the
+    mean and the longest time from edit to log in seconds.
+    """
+    return changes.delivery_lag(read_logs(spark, data_dir))
+
+
 def booking_pace(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
     """How the next six months filled up, as it looked at the start of each week of the log.
 

@@ -1,14 +1,23 @@
 """How occupancy figures move as updates come in."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomledger.entities import TENANCIES
+from roomledger.entities import ENTITIES, TENANCIES, Entity
 from roomledger.functions.dates import month_of, utc_day
 from roomledger.functions.masks import nights_in_both
 from roomledger.functions.rates import occupancy_rate
-from roomledger.history.versions import VERSION, versioned
-from roomledger.models.occupancy import available_nights, estate_masks, in_windows, room_day_totals, room_days
+from roomledger.history.versions import VERSION, latest_versions, versioned
+from roomledger.models.occupancy import (
+    available_nights,
+    estate_masks,
+    in_windows,
+    room_day_totals,
+    room_days,
+    with_published_rate,
+)
 from roomledger.models.rooms import room_windows
 from roomledger.models.staging import Estate
 from roomledger.models.tenancies import room_stays
@@ -43,6 +52,14 @@ def restatements(before: Estate, after: Estate) -> DataFrame:
     )
 
 
+def occupancy_by_property_id(raw: Mapping[Entity, DataFrame]) -> DataFrame:
+    """The monthly mart as it would be if every id had only its latest version and namesakes stayed apart."""
+    properties, rooms, tenancies = (latest_versions(versioned(entity, raw[entity])) for entity in ENTITIES)
+    labels = ["property_id", "property_name"]
+    masks = estate_masks(Estate(checkpointed(properties), checkpointed(rooms), tenancies), *labels)
+    return with_published_rate(room_day_totals(masks, *labels, "month"))
+
+
 def _first_monday_known() -> Column:
     return F.next_day(utc_day("logged_at"), "Monday")
 

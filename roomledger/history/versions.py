@@ -28,22 +28,23 @@ def versioned(entity: Entity, documents: DataFrame, *keep: str) -> DataFrame:
     return stage(entity, documents.withColumns(version), *VERSION, *keep)
 
 
-def winning_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per id, the latest of the versioned ``updates``, if it is later than every ``stored`` version.
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One of the versioned ``rows`` per id: the latest, and of several such the greatest, column by column.
 
     This is a maximum that combines on the map side, so an id with any number of versions needs no window.
-    A stored version wins a tie, which is why merging an update a second time changes nothing.
     """
-    contents = [column for column in updates.columns if column not in ("id", *VERSION)]
-    rivals = matching(stored.select("id", *VERSION), updates.select("id")).withColumn("is_stored", F.lit(True))
-    return (
-        union_all([updates.withColumn("is_stored", F.lit(False)), rivals])
-        .groupBy("id")
-        .agg(F.max(F.struct(*VERSION, "is_stored", *contents)).alias("latest"))
-        .select("id", "latest.*")
-        .where("NOT is_stored")
-        .drop("is_stored")
-    )
+    contents = [column for column in rows.columns if column not in ("id", *VERSION)]
+    latest = F.max(F.struct(*VERSION, *contents)).alias("latest")
+    return rows.groupBy("id").agg(latest).select("id", "latest.*")
+
+
+def winning_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per id, the latest of the versioned ``updates``, if it is later than every ``stored`` version."""
+    rivals = matching(stored.select("id", *VERSION), updates.select("id"))
+    # As the first column after the version, the flag lets a stored version win a tie. That is why merging
+    # an update a second time changes nothing.
+    contenders = [rivals.withColumn("is_stored", F.lit(True)), updates.withColumn("is_stored", F.lit(False))]
+    return latest_versions(union_all(contenders)).where("NOT is_stored").drop("is_stored")
 
 
 def merged(entity: Entity, raw: DataFrame, log: DataFrame) -> DataFrame:

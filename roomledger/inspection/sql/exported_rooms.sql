@@ -1,0 +1,3 @@
+SELECT export_date, _id, property_id, room_number, type, updated_at, deleted_at
+FROM {well_formed_files}
+WHERE table_name = 'rooms'

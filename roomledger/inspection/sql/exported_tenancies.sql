@@ -1,0 +1,5 @@
+SELECT
+    export_date, _id, room_id AS roomId, tenant_id, status,
+    check_in_date AS checkInDate, check_out_date AS checkOutDate, updated_at AS updatedAt
+FROM {well_formed_files}
+WHERE table_name = 'tenancies'

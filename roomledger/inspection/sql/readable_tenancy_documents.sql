@@ -1,0 +1,4 @@
+SELECT * FROM raw_tenancies
+WHERE list_bool_and([
+    text IS NULL OR {day_of(text)} IS NOT NULL FOR text IN [check_in_date, check_out_date, updated_at]
+])

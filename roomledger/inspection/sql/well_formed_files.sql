@@ -1,0 +1,3 @@
+-- The documents of the files that have no malformed line.
+SELECT * FROM {export_documents}
+QUALIFY NOT bool_or(malformed) OVER (PARTITION BY export_date, file_name)

@@ -8,7 +8,7 @@ then cut to the room's windows and their bits are counted.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.functions.masks import LONGEST_MONTH, has_night, nights_in_both, nights_in_month
+from roomledger.functions.masks import nights_in_both, nights_in_month
 from roomledger.functions.rates import four_places, occupancy_rate, summed_room_days
 from roomledger.models.calendar import calendar_bounds
 from roomledger.models.rooms import room_windows
@@ -26,12 +26,7 @@ def booked_nights(tenancies: DataFrame, calendar: Column) -> DataFrame:
 
 def occupied_days(tenancies: DataFrame, properties: DataFrame) -> DataFrame:
     """One row per room and calendar day that some stay holds, whether or not the room is available."""
-    return (
-        booked_nights(tenancies, calendar_bounds(properties))
-        .withColumn("night", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_MONTH - 1))))
-        .where(has_night("nights", "night"))
-        .select(F.date_add("month", "night").alias("date"), "room_id")
-    )
+    return spans.by_night(booked_nights(tenancies, calendar_bounds(properties))).select("date", "room_id")
 
 
 def available_nights(windows: DataFrame, *labels: str) -> DataFrame:

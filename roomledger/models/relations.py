@@ -5,7 +5,8 @@ FACTS = "marts.fd_tenancies"
 MONTHLY = "marts.fm_occupancy_rate"
 OVERALL = "marts.fsum_occupancy_rate"
 OVERLAPS = "marts.qc_overlapping_tenancies"
-ROOM_DIMENSION = "marts.rooms_properties"
+QUARANTINE = "raw.quarantine"
 ROOM_HISTORY = "marts.room_version_history"
 ROOM_LEASES = "marts.active_rooms"
-QUARANTINE = "raw.quarantine"
+ROOM_PICK_LIST = "marts.room_pick_list"
+STAYS = "staging.stays"

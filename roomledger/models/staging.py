@@ -4,6 +4,7 @@ Staging drops no row and removes no repeat. Its select lists are SQL text, so th
 the DataFrames that jobs use have one definition.
 """
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomledger.entities import ENTITIES, PROPERTIES, ROOMS, TENANCIES, Entity
 from roomledger.functions.dates import day_sql, strict_day_sql
 from roomledger.functions.labels import label_sql
-from roomledger.sources.tables import read_raw
+from roomledger.sources.tables import read_raw, read_raw_tables
 from roomledger.sources.warehouse import Warehouse
 
 
@@ -58,6 +59,11 @@ def stage(entity: Entity, raw: DataFrame, *keep: str, strict: bool = False) -> D
     return raw.selectExpr(*_select_list(entity, strict), *keep)
 
 
+def stage_estate(raw: Mapping[Entity, DataFrame]) -> Estate:
+    """Stage all three raw tables."""
+    return Estate(*(stage(entity, raw[entity]) for entity in ENTITIES))
+
+
 def publish_staging_view(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """Publish the entity's staging view, which follows later changes of the warehouse's raw table."""
     select = f"SELECT {', '.join(_select_list(entity))} FROM {warehouse.full_name(entity.raw_relation)}"
@@ -76,4 +82,4 @@ def read_staged(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame
 
 def read_estate(spark: SparkSession, data_dir: str) -> Estate:
     """All three raw tables of a data folder, staged."""
-    return Estate(*(read_staged(spark, data_dir, entity) for entity in ENTITIES))
+    return stage_estate(read_raw_tables(spark, data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roomledger.functions.dates import days_between, month_number, month_of
-from roomledger.functions.masks import nights_in_month
+from roomledger.functions.masks import LONGEST_MONTH, has_night, nights_in_month
 
 
 def length() -> Column:
@@ -79,6 +79,15 @@ def covered_nights(spans: DataFrame, *keys: str) -> DataFrame:
     return by_month(spans, *keys).groupBy(*keys, "month").agg(F.bit_or("nights").alias("nights"))
 
 
+def by_night(masks: DataFrame) -> DataFrame:
+    """One row per night in a month's ``nights``, with its position as ``night`` and its ``date``."""
+    return (
+        masks.withColumn("night", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_MONTH - 1))))
+        .where(has_night("nights", "night"))
+        .withColumn("date", F.date_add("month", "night"))
+    )
+
+
 def without_overlap(spans: DataFrame, *keys: str) -> DataFrame:
     """Spans that cover the same days per key, each day once. They may still touch."""
     covered_until = F.max("stop").over(_earlier(timeline(*keys)))

@@ -55,3 +55,15 @@ def double_booked_periods(tenancies: DataFrame) -> DataFrame:
         spans.length().alias("nights"),
         "peak_tenancies",
     )
+
+
+def duplicate_bookings(tenancies: DataFrame) -> DataFrame:
+    """The stays that one tenant holds under several ids for the same room and dates."""
+    return (
+        room_stays(tenancies)
+        .where("tenant_id IS NOT NULL")
+        .groupBy("tenant_id", "room_id", "start", "stop")
+        .agg(F.count_distinct("id").alias("tenancies"), F.min("id").alias("first_tenancy_id"))
+        .where("tenancies > 1")
+        .withColumnsRenamed({"start": "check_in_date", "stop": "check_out_date"})
+    )

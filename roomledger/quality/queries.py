@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomledger.entities import PROPERTIES, ROOMS, TENANCIES
 from roomledger.models.staging import read_estate, read_staged
-from roomledger.quality import drift, leases, overlaps, raw_values, reconciliation, records
+from roomledger.quality import drift, leases, overlaps, raw_values, reconciliation, records, scorecard
 from roomledger.sources.tables import read_export_lines, read_raw_tables
 
 
@@ -36,6 +36,14 @@ def qc_double_booked_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlaps.double_booked_periods(read_staged(spark, data_dir, TENANCIES))
 
 
+def qc_duplicate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings that were probably submitted twice: the same tenant, room and dates under different ids.
+
+    One row per such set. These double bookings need no other room, only the removal of the surplus.
+    """
+    return overlaps.duplicate_bookings(read_staged(spark, data_dir, TENANCIES))
+
+
 def qc_deleted_during_lease(spark: SparkSession, data_dir: str) -> DataFrame:
     """Properties that were deleted while their lease still had days to run.
 
@@ -103,6 +111,14 @@ def qc_namesake_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.namesake_properties(properties, read_staged(spark, data_dir, ROOMS))
 
 
+def qc_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each raw table that has each kind of defect, as one small table to alert on.
+
+    It sums up unusable records, unreadable dates by column, and repeated ids.
+    """
+    return scorecard.defect_shares(read_raw_tables(spark, data_dir))
+
+
 def calendar_choice_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly figures in which the standard and the strict refresh differ because of their calendars.
 

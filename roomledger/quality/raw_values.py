@@ -10,8 +10,8 @@ from roomledger.functions.dates import format_of, is_unreadable
 from roomledger.operators.frames import union_all
 
 
-def _date_values(raw: Mapping[Entity, DataFrame]) -> DataFrame:
-    """One row per raw row and date column."""
+def date_values(raw: Mapping[Entity, DataFrame]) -> DataFrame:
+    """One row per raw row and date column, with its ``raw_value``."""
     return union_all(
         rows.withColumns({"table_name": F.lit(entity.raw_table), "id": F.col("_id")}).unpivot(
             ["table_name", "id"], entity.date_columns, "column_name", "raw_value"
@@ -23,7 +23,7 @@ def _date_values(raw: Mapping[Entity, DataFrame]) -> DataFrame:
 def date_formats(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     """How many values of each date column are written in each format."""
     return (
-        _date_values(raw)
+        date_values(raw)
         .groupBy("table_name", "column_name", format_of("raw_value").alias("date_format"))
         .agg(F.count("*").alias("row_count"))
     )
@@ -32,7 +32,7 @@ def date_formats(raw: Mapping[Entity, DataFrame]) -> DataFrame:
 def unreadable_dates(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     """Each date value that staging cannot read, with the document and column that hold it."""
     return (
-        _date_values(raw)
+        date_values(raw)
         .where(is_unreadable("raw_value"))
         .groupBy("table_name", "id", "column_name", "raw_value")
         .agg(F.count("*").alias("row_count"))

@@ -14,10 +14,11 @@ from roomledger.entities import ENTITIES, Entity
 from roomledger.functions.dates import is_unreadable
 from roomledger.operators.frames import union_all
 from roomledger.sources import folders
-from roomledger.sources.json_lines import with_document
+from roomledger.sources.json_lines import STANDARD_JSON, with_document
 from roomledger.sources.scratch import scratch_folder
 
-LANDED_LINES_SCHEMA = "line_text STRING, export_date DATE, file_name STRING"
+ORIGIN_SCHEMA = "export_date DATE, file_name STRING"
+LANDED_LINES_SCHEMA = f"line_text STRING, {ORIGIN_SCHEMA}"
 
 
 def restore_files(archive: DataFrame, landing: str | None = None) -> str:
@@ -48,6 +49,13 @@ def read_lines(spark: SparkSession, export: str, entity: Entity) -> DataFrame:
     return spark.read.schema("line_text STRING").text(paths_of(spark, export, entity), lineSep="\n")
 
 
+def read_documents(spark: SparkSession, landing: str, entity: Entity) -> DataFrame:
+    """The entity's known keys from all exports in ``landing``. A line that doesn't parse fails the read."""
+    schema = ", ".join([*(f"{key} STRING" for key in entity.keys), ORIGIN_SCHEMA])
+    documents = spark.read.options(mode="FAILFAST", **STANDARD_JSON).json(landing, schema)
+    return of_file(documents, entity).select("export_date", *entity.keys)
+
+
 def parse_documents(lines: DataFrame, entity: Entity) -> DataFrame:
     """Add the entity's raw columns to each line that isn't blank, and two flags for what is wrong with it.
 

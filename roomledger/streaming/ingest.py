@@ -14,8 +14,6 @@ from roomledger.sources.scratch import checkpointed
 from roomledger.sources.warehouse import Warehouse
 from roomledger.streaming.job import StreamJob
 
-_ORIGIN = "export_date DATE, file_name STRING"
-
 
 class ExportIngest(StreamJob):
     """Appends documents to three raw tables and malformed lines to a quarantine.
@@ -29,10 +27,10 @@ class ExportIngest(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         schemas = {entity.name: entity.raw_schema for entity in ENTITIES} | {"quarantine": "line_text STRING"}
-        self._tables = {
-            table: AppendTable(warehouse, f"{self.name}.{table}", no_rows(self._spark, f"{_ORIGIN}, {schema}"))
-            for table, schema in schemas.items()
-        }
+        self._tables: dict[str, AppendTable] = {}
+        for table, schema in schemas.items():
+            empty = no_rows(self._spark, f"{exports.ORIGIN_SCHEMA}, {schema}")
+            self._tables[table] = AppendTable(warehouse, f"{self.name}.{table}", empty)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         malformed = F.col("malformed")

@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.entities import ENTITIES, TENANCIES, Entity
+from roomledger.entities import TENANCIES, Entity
 from roomledger.functions.masks import nights_in_both
 from roomledger.history.versions import VERSION, MergedTable, versioned, winning_updates
 from roomledger.models.calendar import calendar_bounds
 from roomledger.models.occupancy import in_windows, monthly_occupancy, room_days, with_published_rate
 from roomledger.models.rooms import room_windows
-from roomledger.models.staging import Estate, stage
+from roomledger.models.staging import stage_estate
 from roomledger.models.tenancies import room_stays, tenancy_facts
 from roomledger.operators import spans
 from roomledger.operators.joins import matching, with_match_flag
@@ -31,7 +31,7 @@ class LiveFacts(StreamJob):
 
     def __init__(self, warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> None:
         super().__init__(warehouse)
-        self._estate = Estate(*(stage(entity, raw[entity]) for entity in ENTITIES))
+        self._estate = stage_estate(raw)
         initial = self._facts_of(versioned(TENANCIES, raw[TENANCIES]))
         self._facts = KeyedTable(warehouse, f"{self.name}.fd_tenancies", ["id"], initial)
 
@@ -57,7 +57,7 @@ class LiveOccupancy(StreamJob):
 
     def __init__(self, warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> None:
         super().__init__(warehouse)
-        estate = Estate(*(stage(entity, raw[entity]) for entity in ENTITIES))
+        estate = stage_estate(raw)
         self._calendar = calendar_bounds(estate.properties)
         self._windows, self._tenancies, self._mart = run_together(
             self._spark,
