@@ -1,6 +1,8 @@
 """Comparing a DataFrame with a plain SQL definition that DuckDB runs over the same folder."""
 
+from contextlib import redirect_stdout
 from datetime import date
+from io import StringIO
 from math import isclose
 from pathlib import Path
 
@@ -37,8 +39,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert got == wanted or all(map(_same, got, wanted)), f"{got} should be {wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows should be {len(expected)}"
+        assert got == wanted or all(map(_same, got, wanted)), f"{got} should be {wanted} in {data_dir}"
+    assert len(actual) == len(expected), f"{len(actual)} rows should be {len(expected)} in {data_dir}"
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -46,3 +48,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     rows = result.select(*columns or "*").collect()
     plain = [tuple(str(value) if isinstance(value, date) else value for value in row) for row in rows]
     return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

@@ -1,95 +1,61 @@
 """Every query that SQL can state gives the rows of its plain SQL definition."""
 
+from functools import partial
+
 import pytest
 
-from roomledger.analytics import queries as analytics
-from roomledger.conflicts import queries as conflicts
 from roomledger.definitions import definition
-from roomledger.estimates import queries as estimates
-from roomledger.history import queries as history
-from roomledger.models import queries as models
-from roomledger.plans import queries as plans
-from roomledger.quality import queries as quality
-from roomledger.streaming import queries as streaming
+from roomledger.jobs import JOBS
+from roomledger.session import run_together
 from tests.comparing import assert_matches_sql, connect
+from tests.defined_queries import DEFINITIONS
 
-DEFINITIONS = {
-    models.stg_properties: "staged_properties",
-    models.stg_rooms: "staged_rooms",
-    models.stg_tenancies: "staged_tenancies",
-    models.dim_date: "calendar_days",
-    models.daily_spine_live: "live_calendar_days",
-    models.active_rooms: "room_leases",
-    models.rooms_properties: "room_dimension",
-    models.daily_availability: "available_days",
-    models.daily_occupancy: "occupied_days",
-    models.fd_tenancies: "tenancy_facts",
-    models.fm_occupancy_rate: "monthly_occupancy",
-    models.fsum_occupancy_rate: "overall_occupancy",
-    plans.load_raw_exports: "loaded_documents",
-    plans.load_with_quarantine: "quarantined_lines",
-    plans.warehouse_build: "warehouse_inventory",
-    plans.elt_full_refresh: "refreshed_monthly_occupancy",
-    plans.strict_full_refresh: "strictly_refreshed_occupancy",
-    quality.qc_overlapping_tenancies: "overlapping_tenancies",
-    quality.qc_cancelled_overlaps: "cancelled_overlaps",
-    quality.qc_double_booked_periods: "double_booked_periods",
-    quality.qc_deleted_during_lease: "deleted_during_lease",
-    quality.qc_stays_past_deletion: "stays_past_deletion",
-    quality.qc_stays_outside_lease: "stays_outside_lease",
-    quality.qc_date_formats: "date_formats",
-    quality.qc_unreadable_dates: "unreadable_dates",
-    quality.qc_repeated_ids: "repeated_ids",
-    quality.qc_unusable_records: "unusable_records",
-    quality.qc_namesake_properties: "namesake_properties",
-    quality.calendar_choice_diff: "calendar_differences",
-    quality.night_reconciliation: "night_breakdown",
-    quality.export_schema_profile: "schema_profile",
-    quality.export_snapshot_diff: "snapshot_changes",
-    analytics.occupancy_chart_series: "chart_series",
-    analytics.occupancy_trends: "monthly_trends",
-    analytics.daily_property_occupancy: "occupancy_by_day",
-    analytics.weekday_occupancy: "occupancy_by_weekday",
-    analytics.occupancy_cube: "occupancy_subtotals",
-    analytics.city_month_leaders: "city_leaders",
-    analytics.room_spells: "spell_report",
-    analytics.room_utilisation: "utilisation",
-    analytics.time_to_relet: "vacancy_survival",
-    analytics.bookable_inventory: "free_rooms",
-    analytics.room_supply_changes: "supply_changes",
-    analytics.cancellation_rate: "cancellation_shares",
-    analytics.arrivals_departures: "daily_traffic",
-    analytics.stay_length_stats: "stay_lengths",
-    analytics.tenant_summary: "tenant_dimension",
-    analytics.tenant_cohort_retention: "cohort_retention",
-    analytics.tenant_moves: "moves_between_properties",
-    analytics.residence_chains: "linked_stays",
-    conflicts.conflict_groups: "conflict_cases",
-    estimates.approx_stay_quantiles: "stay_quantiles",
-    history.merge_tenancy_updates: "merged_tenancies",
-    history.merge_room_dimension: "merged_room_leases",
-    history.incremental_monthly_occupancy: "merged_monthly_occupancy",
-    history.room_version_history: "room_history",
-    history.tenancy_room_as_of: "edits_with_room_state",
-    history.occupancy_restatements: "restatements",
-    history.booking_pace: "occupancy_on_the_books",
-    streaming.stream_fd_tenancies: "live_facts",
-    streaming.stream_monthly_occupancy: "live_occupancy",
-    streaming.stream_double_bookings: "double_booking_alerts",
-    streaming.stream_booking_activity: "hourly_activity",
-    streaming.stream_cancellation_events: "cancellation_events",
-    streaming.stream_deleted_room_alerts: "deleted_room_alerts",
-    streaming.stream_export_ingest: "ingest_counts",
-}
+# One job for each way in which the joins and windows for large data are used.
+WITH_A_PATH_FOR_LARGE_DATA = [
+    "fd_tenancies",
+    "fm_occupancy_rate",
+    "qc_unusable_records",
+    "night_reconciliation",
+    "export_snapshot_diff",
+    "conflict_groups",
+    "merge_tenancy_updates",
+    "room_version_history",
+    "tenancy_room_as_of",
+    "booking_pace",
+    "stream_cancellation_events",
+    "stream_deleted_room_alerts",
+]
 
 
-@pytest.mark.parametrize("folder", ["tiny_dir", "messy_dir", "empty_dir"])
-@pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
-def test_query_matches_its_definition(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
+def check(spark, query, data_dir):
     assert_matches_sql(query(spark, data_dir), definition(DEFINITIONS[query]), data_dir)
 
 
+@pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
+def test_query_matches_its_definition(spark, tiny_dir, messy_dir, empty_dir, query):
+    run_together(spark, *(partial(check, spark, query, folder) for folder in (tiny_dir, messy_dir, empty_dir)))
+
+
+@pytest.mark.parametrize("name", WITH_A_PATH_FOR_LARGE_DATA)
+def test_query_matches_its_definition_with_salted_joins_and_sliced_windows(spark, messy_dir, as_if_large, name):
+    check(spark, JOBS[name], messy_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "order"),
+    [
+        ("fm_occupancy_rate", lambda row: (row.property_name, row.month)),
+        ("fsum_occupancy_rate", lambda row: (-row.occupancy_rate, row.property_name)),
+        ("qc_overlapping_tenancies", lambda row: (row.room_id, row.a_check_in)),
+        ("city_ranking", lambda row: (-row.occupancy_rate, row.property_city)),
+        ("booking_sheets", lambda row: (row.room_id, str(row.check_in_date or ""))),
+    ],
+)
+def test_reports_come_in_their_stated_order(spark, messy_dir, name, order):
+    rows = JOBS[name](spark, messy_dir).collect()
+    assert rows == sorted(rows, key=order)
+
+
 @pytest.mark.parametrize("name", DEFINITIONS.values())
 def test_messy_tables_give_every_query_something_to_find(messy_dir, name):
     assert connect(messy_dir).sql(definition(name)).fetchall()
