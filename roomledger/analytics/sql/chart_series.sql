@@ -1,7 +1,10 @@
 WITH
     monthly AS {monthly_occupancy},
     sizes AS (SELECT property_name, sum(available_room_days) AS size FROM monthly GROUP BY property_name),
-    charted AS (SELECT *, (SELECT list(property_name ORDER BY size DESC, property_name)[:5] FROM sizes) AS names FROM monthly)
+    charted AS (
+        SELECT *, (SELECT list(property_name ORDER BY size DESC, property_name)[:5] FROM sizes) AS names
+        FROM monthly
+    )
 SELECT
     month,
     names[1] AS name_1, max(occupancy_rate) FILTER (property_name = names[1]) AS rate_1,

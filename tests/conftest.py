@@ -4,7 +4,6 @@ import os
 
 import pytest
 
-from roomledger.operators import joins, ordered
 from roomledger.session import start_session
 from roomledger.sources.warehouse import Warehouse
 from tests import estates
@@ -16,8 +15,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs run sooner with quick compilation and a large cache of generated code.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn768m",
+            # Thousands of tiny jobs run sooner if generated code is compiled only once.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             # A zone with a half-hour offset and daylight saving exposes any result that depends on it.
@@ -58,14 +57,3 @@ def tables(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.temporary(spark)
-
-
-@pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Sends small data down the paths meant for large data: no broadcasts, salted keys, sliced windows."""
-    monkeypatch.setattr(joins, "SAMPLE_SHARE", 1.0)
-    monkeypatch.setattr(joins, "FEWEST_SAMPLED_ROWS", 2)
-    monkeypatch.setattr(ordered, "TASK_ROWS", 2)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

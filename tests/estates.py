@@ -57,7 +57,8 @@ def write_export(folder: Path, **documents: list[dict | str]) -> str:
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write a data folder with all seven tables, of which those not given are empty."""
     text = pa.string()
-    schemas = {"export_lines": {"line_id": pa.int64(), "export_date": pa.date32(), "file_name": text, "line_text": text}}
+    lines = {"line_id": pa.int64(), "export_date": pa.date32(), "file_name": text, "line_text": text}
+    schemas = {"export_lines": lines}
     for entity in ENTITIES:
         schemas[entity.raw_table] = dict.fromkeys(entity.columns, text)
         position = {"update_id": pa.int64(), "logged_at": pa.timestamp("us", "UTC")}

@@ -35,7 +35,8 @@ def assert_lawful_relocation(moves, data_dir):
     database = connect(data_dir)
     free = set(database.sql(f"SELECT room_id, date FROM ({definition('available_days')})").fetchall()) - held
     siblings = defaultdict(set)
-    for own, other in database.sql("SELECT a._id, b._id FROM raw_rooms a JOIN raw_rooms b USING (property_id)").fetchall():
+    same_property = database.sql("SELECT a._id, b._id FROM raw_rooms a JOIN raw_rooms b USING (property_id)")
+    for own, other in same_property.fetchall():
         siblings[own] |= {other} - {own}
 
     assert sorted(move[:4] for move in moves) == [loser[:4] for loser in displaced]

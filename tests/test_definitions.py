@@ -1,44 +1,26 @@
 """Every query that SQL can state gives the rows of its plain SQL definition."""
 
-from functools import partial
-
 import pytest
 
 from roomledger.definitions import definition
 from roomledger.jobs import JOBS
-from roomledger.session import run_together
-from tests.comparing import assert_matches_sql, connect
-from tests.defined_queries import DEFINITIONS
-
-# One job for each way in which the joins and windows for large data are used.
-WITH_A_PATH_FOR_LARGE_DATA = [
-    "fd_tenancies",
-    "fm_occupancy_rate",
-    "qc_unusable_records",
-    "night_reconciliation",
-    "export_snapshot_diff",
-    "conflict_groups",
-    "merge_tenancy_updates",
-    "room_version_history",
-    "tenancy_room_as_of",
-    "booking_pace",
-    "stream_cancellation_events",
-    "stream_deleted_room_alerts",
-]
-
-
-def check(spark, query, data_dir):
-    assert_matches_sql(query(spark, data_dir), definition(DEFINITIONS[query]), data_dir)
-
-
-@pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
-def test_query_matches_its_definition(spark, tiny_dir, messy_dir, empty_dir, query):
-    run_together(spark, *(partial(check, spark, query, folder) for folder in (tiny_dir, messy_dir, empty_dir)))
-
-
-@pytest.mark.parametrize("name", WITH_A_PATH_FOR_LARGE_DATA)
-def test_query_matches_its_definition_with_salted_joins_and_sliced_windows(spark, messy_dir, as_if_large, name):
-    check(spark, JOBS[name], messy_dir)
+from tests.comparing import connect
+from tests.concurrently import start_cases
+from tests.defined_queries import DEFINITIONS, assert_as_defined
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tiny_dir, messy_dir, empty_dir):
+    def compare(query):
+        for data_dir in (tiny_dir, messy_dir, empty_dir):
+            assert_as_defined(query, spark, data_dir)
+
+    yield from start_cases(request, compare)
+
+
+@pytest.mark.parametrize("query", DEFINITIONS)
+def test_query_matches_its_definition(comparisons, query):
+    comparisons[query].result()
 
 
 @pytest.mark.parametrize(

@@ -14,6 +14,7 @@ from roomledger.operators.frames import repeat_copies
 from roomledger.operators.ordered import OrderedGroups, with_serial
 from roomledger.operators.overlaps import overlapping_pairs
 from tests.comparing import plan_of, rows_of
+from tests.scaling import NO_BROADCASTS, as_if_large, with_settings
 
 SPAN_SCHEMA = "key STRING, id STRING, start DATE, stop DATE"
 
@@ -42,17 +43,9 @@ def depths(stays):
 @pytest.fixture
 def fixed_partitions(spark):
     """Keeps each shuffle partition a task of its own, so that the balance between them can be seen."""
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "16",
-    }
-    earlier = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with with_settings(spark, NO_BROADCASTS | settings):
+        yield
 
 
 def with_hot_key(spark, hot_key):
@@ -116,7 +109,7 @@ def test_copies_are_repeated_exactly(spark):
 
 @pytest.mark.parametrize("hot", ["left", "right", "both"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, as_if_large, how, hot):
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how, hot):
     def side(name, **sizes):
         keys = [key for key, size in sizes.items() for _ in range(size)] + [None] * 15
         random.Random(name).shuffle(keys)
@@ -124,7 +117,9 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, as_if_large, how, ho
 
     left = side("a", both=20, left=25, right=2, lonely=20, cold=1, missing=1)
     right = side("b", both=20, left=2, right=25, unwanted=20, cold=1)
-    assert rows_of(joins.skew_safe_join(left, right, "key", how, hot)) == rows_of(left.join(right, "key", how))
+    with as_if_large(spark):
+        salted = joins.skew_safe_join(left, right, "key", how, hot)
+    assert rows_of(salted) == rows_of(left.join(right, "key", how))
 
 
 @pytest.mark.parametrize(("hot", "hot_key"), [("left", 7), ("left", None), ("right", 7)])
@@ -144,11 +139,13 @@ def test_a_side_is_broadcast_by_its_real_size(spark, monkeypatch):
     assert "BroadcastHashJoin" in plan_of(joins.skew_safe_join(spark.range(10**9), narrow, "id"))
 
 
-def test_sliced_groups_find_the_same_neighbours_as_a_plain_window(spark, as_if_large, fixed_partitions):
+def test_sliced_groups_find_the_same_neighbours_as_a_plain_window(spark, fixed_partitions):
     pick = random.Random(3).choice
     rows = [(pick(["hot"] * 6 + ["a", "z", None]), n, pick([n] + [None] * 25)) for n in range(400)]
     rows = spark.createDataFrame([*rows, ("hot", None, -1)], "key STRING, place INT, value INT")
-    groups = OrderedGroups.of(rows, "key", ["place"]).with_previous("before", "value").with_next("after", "value")
+    with as_if_large(spark):
+        groups = OrderedGroups.of(rows, "key", ["place"])
+    groups = groups.with_previous("before", "value").with_next("after", "value")
     order = Window.partitionBy("key").orderBy("place")
     expected = rows.select(
         "*",

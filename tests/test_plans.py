@@ -9,6 +9,7 @@ from roomledger.models.staging import read_estate
 from roomledger.models.tenancies import room_stays, tenancy_facts
 from roomledger.quality.overlaps import overlapping_tenancies
 from tests.comparing import plan_of
+from tests.scaling import as_if_large
 
 SLOW_OPERATORS = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
 
@@ -18,12 +19,11 @@ def estate(spark, tiny_dir):
     return read_estate(spark, tiny_dir)
 
 
-@pytest.mark.parametrize("large", [False, True])
 @pytest.mark.parametrize("mart", [monthly_occupancy, overall_occupancy, tenancy_facts])
-def test_marts_use_only_equi_joins_and_stay_in_the_jvm(request, estate, mart, large):
-    if large:
-        request.getfixturevalue("as_if_large")
+def test_marts_use_only_equi_joins_and_stay_in_the_jvm(spark, estate, mart):
     assert not re.search(SLOW_OPERATORS, plan_of(mart(estate)))
+    with as_if_large(spark):
+        assert not re.search(SLOW_OPERATORS, plan_of(mart(estate)))
 
 
 def test_occupancy_scans_four_columns_of_the_tenancies_once_and_never_sorts_them(estate):
