@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomledger.entities import Entity
 from roomledger.functions.dates import month_label, month_of
 from roomledger.functions.labels import TOTAL
-from roomledger.models.rooms import counted_leases
+from roomledger.models.rooms import room_variants
 from roomledger.models.staging import Estate
 from roomledger.models.tenancies import room_stays, tenant_stays, with_property_label
 from roomledger.operators import spans
@@ -118,12 +118,8 @@ def stay_quantiles(estate: Estate) -> DataFrame:
     Lengths are whole days, so a histogram is as small as a quantile sketch and has no error.
     """
     labels = ["property_city", "room_type"]
-    rooms = (
-        counted_leases(estate.rooms, estate.properties)
-        .where("copies IS NOT NULL")
-        .groupBy("room_id", *labels)
-        .agg(F.sum("copies").alias("copies"))
-    )
+    # A staged city is never null, so only a room without a property has none.
+    rooms = room_variants(estate.rooms, estate.properties, *labels).where("property_city IS NOT NULL")
     histogram = (
         skew_safe_join(room_stays(estate.tenancies), rooms, "room_id", hot="both")
         .groupBy(*labels, spans.length().alias("nights"))

@@ -11,7 +11,7 @@ from roomledger.models.rooms import lettable, room_dimension, room_leases
 from roomledger.models.staging import read_estate, read_staged, undeleted
 from roomledger.models.tenancies import room_stays
 from roomledger.operators import spans
-from roomledger.operators.frames import union_all
+from roomledger.operators.frames import sorted_by, union_all
 from roomledger.operators.joins import skew_safe_join
 
 
@@ -82,7 +82,7 @@ def tenancy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room's bookings in date order, as the front desk would print them."""
     order = ["room_id", "check_in_date", "check_out_date", "id"]
-    return allocated_tenancies(spark, data_dir).select(*order, "status").orderBy(order)
+    return sorted_by(allocated_tenancies(spark, data_dir).select(*order, "status"), *order)
 
 
 def last_nights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,13 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions.dates import days_between
 from roomledger.functions.labels import is_cancelled
-from roomledger.models.rooms import counted_leases
+from roomledger.models.rooms import room_variants
 from roomledger.models.staging import Estate
 from roomledger.operators.joins import skew_safe_join
 from roomledger.session import run_together
@@ -54,8 +53,8 @@ def _unambiguous_bookings(tenancies: DataFrame, cutoff: date) -> DataFrame:
 
 def _room_features(estate: Estate) -> DataFrame:
     """One type and one city per room id, also where its rows disagree."""
-    leases = counted_leases(estate.rooms, estate.properties)
-    return leases.groupBy("room_id").agg(
+    variants = room_variants(estate.rooms, estate.properties, "room_type", "property_city")
+    return variants.groupBy("room_id").agg(
         F.min(F.trim("room_type")).alias("room_type"), F.min(F.trim("property_city")).alias("city")
     )
 
@@ -79,36 +78,44 @@ def _examples(estate: Estate, cutoff: date, with_cancelled: bool) -> DataFrame:
     return skew_safe_join(skew_safe_join(bookings, accounts, "tenant_id", "left"), rooms, "room_id", "left")
 
 
-def _hashed(rows: DataFrame, features: list[str]) -> DataFrame:
+def _with_score(rows: DataFrame, cells: DataFrame, estimator: LogisticRegression | LinearRegression) -> DataFrame:
+    """Fit a linear model to ``cells``, and add its ``score`` for each row, which is 0 if there are no cells.
+
+    A cell has a ``label``, a weight as ``count``, and otherwise only features.
+    """
+    cells = checkpointed(cells)
+    if cells.isEmpty():
+        return rows.withColumn("score", F.lit(0.0))
+    features = cells.drop("label", "count").columns
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(rows)
+    model = estimator.setWeightCol("count").setRegParam(_RIDGE).fit(hasher.transform(cells))
+
+    # Only the coefficients go to the executors. A fitted model refers to its session, which Spark 4.1 cannot
+    # serialize once anyone has used an Observation in it.
+    coefficients, sparse = F.lit(model.coefficients.toArray()), F.unwrap_udt("features")
+    terms = F.zip_with(sparse["indices"], sparse["values"], lambda index, value: coefficients[index] * value)
+    score = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return hasher.transform(rows).withColumn("score", score)
 
 
 def cancellation_scores(estate: Estate, cutoff: date) -> DataFrame:
     """Each newer booking's probability of being cancelled, by logistic regression; 0.5 without a past."""
-    features = [*_KNOWN_AT_CHECK_IN, "length"]
     nights = F.col("nights")
     length = F.when(nights < 7, "days").when(nights < 28, "weeks").otherwise("months")
     examples = _examples(estate, cutoff, with_cancelled=True).withColumn("length", length)
     label = F.col("cancelled").cast("double").alias("label")
-    cells = checkpointed(examples.where("is_past").groupBy(*features, label).count())
-
-    scored, risk = examples.where("NOT is_past"), F.lit(0.5)
-    if not cells.isEmpty():
-        model = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-4).fit(_hashed(cells, features))
-        scored, risk = model.transform(_hashed(scored, features)), vector_to_array("probability")[1]
-    return scored.select("tenancy_id", "cancelled", risk.alias("risk"))
+    cells = examples.where("is_past").groupBy(*_KNOWN_AT_CHECK_IN, "length", label).count()
+    scored = _with_score(examples.where("NOT is_past"), cells, LogisticRegression(tol=1e-4))
+    return scored.select("tenancy_id", "cancelled", (1 / (1 + F.exp(-F.col("score")))).alias("risk"))
 
 
 def predicted_stay_lengths(estate: Estate, cutoff: date) -> DataFrame:
     """Each newer stay's predicted nights, by ridge regression on their logarithm; 1 without a past."""
-    features = _KNOWN_AT_CHECK_IN
     examples = _examples(estate, cutoff, with_cancelled=False)
-    label = F.avg(F.log("nights")).alias("label")
-    cells = checkpointed(examples.where("is_past").groupBy(features).agg(F.count("*").alias("count"), label))
-
-    scored, nights = examples.where("NOT is_past"), F.lit(1.0)
-    if not cells.isEmpty():
-        model = LinearRegression(weightCol="count", regParam=_RIDGE).fit(_hashed(cells, features))
-        scored, nights = model.transform(_hashed(scored, features)), F.greatest(F.exp("prediction"), nights)
-    return scored.select("tenancy_id", "nights", nights.alias("predicted_nights"))
+    cells = (
+        examples.where("is_past")
+        .groupBy(_KNOWN_AT_CHECK_IN)
+        .agg(F.count("*").alias("count"), F.avg(F.log("nights")).alias("label"))
+    )
+    scored = _with_score(examples.where("NOT is_past"), cells, LinearRegression())
+    return scored.select("tenancy_id", "nights", F.greatest(F.exp("score"), F.lit(1.0)).alias("predicted_nights"))

@@ -10,6 +10,7 @@ from roomledger.models import calendar, occupancy, relations
 from roomledger.models.rooms import available_days, room_dimension, room_leases
 from roomledger.models.staging import publish_staging_view, read_estate, read_staged, undeleted
 from roomledger.models.tenancies import tenancy_facts
+from roomledger.operators.frames import sorted_by
 from roomledger.sources.tables import attach_raw_table
 from roomledger.sources.warehouse import Warehouse
 
@@ -101,7 +102,7 @@ def fd_tenancies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     """
     facts = tenancy_facts(read_estate(spark, data_dir))
     stored = (warehouse or Warehouse.temporary(spark)).replace_table(relations.FACTS, facts)
-    return stored.orderBy("updated_at", "id")
+    return sorted_by(stored, "updated_at", "id")
 
 
 def fm_occupancy_rate(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Rooms with their properties, and the *window* in which each can be let."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.operators import spans
@@ -52,7 +52,7 @@ def room_dimension(rooms: DataFrame, properties: DataFrame) -> DataFrame:
     )
 
 
-def counted_leases(rooms: DataFrame, properties: DataFrame) -> DataFrame:
+def _counted_leases(rooms: DataFrame, properties: DataFrame) -> DataFrame:
     """Like ``room_leases``, but a property's equal rows become one row and a number of ``copies``.
 
     A repeated property multiplies its rooms' figures. Carrying that factor keeps the join linear when a
@@ -61,6 +61,15 @@ def counted_leases(rooms: DataFrame, properties: DataFrame) -> DataFrame:
     return _with_property(rooms, properties.groupBy(*_LEASE_TERMS).agg(F.count("*").alias("copies")))
 
 
+def room_variants(rooms: DataFrame, properties: DataFrame, *details: Column | str) -> DataFrame:
+    """Each room id once per different value of ``details``, with its rows in ``room_leases`` as ``copies``.
+
+    Joining bookings to this does no work for the repeats of a room.
+    """
+    copies = F.sum(F.coalesce("copies", F.lit(1))).alias("copies")
+    return _counted_leases(rooms, properties).groupBy("room_id", *details).agg(copies)
+
+
 def lettable(leases: DataFrame) -> DataFrame:
     """Add each room's window as a span, and drop the rooms that have none.
 
@@ -76,7 +85,7 @@ def lettable(leases: DataFrame) -> DataFrame:
 
 def room_windows(rooms: DataFrame, properties: DataFrame, *labels: str) -> DataFrame:
     """The spans in which rooms can be let, with ``room_id``, ``copies`` and the wanted ``labels``."""
-    return lettable(counted_leases(rooms, properties)).select("room_id", *labels, "start", "stop", "copies")
+    return lettable(_counted_leases(rooms, properties)).select("room_id", *labels, "start", "stop", "copies")
 
 
 def available_days(rooms: DataFrame, properties: DataFrame) -> DataFrame:

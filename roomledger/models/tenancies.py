@@ -1,10 +1,9 @@
 """Bookings: the ones that amount to a stay, and the fact table of them all."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from roomledger.functions.labels import is_cancelled, or_unknown
-from roomledger.models.rooms import counted_leases, room_dimension
+from roomledger.functions.labels import UNKNOWN, is_cancelled, or_unknown
+from roomledger.models.rooms import room_dimension, room_variants
 from roomledger.models.staging import Estate
 from roomledger.operators.frames import evaluated_once
 from roomledger.operators.joins import skew_safe_join
@@ -36,14 +35,8 @@ def with_property_label(rows: DataFrame, estate: Estate, label: str) -> DataFram
 
     ``copies`` is the number of times that the fact table would hold the row under that label.
     """
-    copies = F.coalesce("copies", F.lit(1))
-    labels = (
-        counted_leases(estate.rooms, estate.properties)
-        .groupBy("room_id", or_unknown(label))
-        .agg(F.sum(copies).alias("copies"))
-    )
-    labelled = skew_safe_join(rows, labels, "room_id", "left", hot="both")
-    return labelled.withColumns({label: or_unknown(label), "copies": copies})
+    labels = room_variants(estate.rooms, estate.properties, or_unknown(label))
+    return skew_safe_join(rows, labels, "room_id", "left", hot="both").fillna({label: UNKNOWN, "copies": 1})
 
 
 def tenancy_facts(estate: Estate, *keep: str) -> DataFrame:

@@ -40,6 +40,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession))
 
 
+def sorted_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """``orderBy`` for rows of which very many may be equal in ``keys``.
+
+    A sort gives all equal rows to one task. With the input partition as a last key, it can cut them up.
+    """
+    return rows.orderBy(*keys, F.spark_partition_id())
+
+
 def repeat_copies(rows: DataFrame) -> DataFrame:
     """Each row as often as its ``copies`` says. A large count is cut into chunks for different tasks."""
     copies, done = F.col("copies"), F.col("done")

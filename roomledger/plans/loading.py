@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,18 +25,21 @@ class ExportRejected(ValueError):
 
 
 def _checked_draft(warehouse: Warehouse, export: str, entity: Entity, strict: bool) -> tuple[str, StructType]:
-    """Parse one file into an unpublished folder, counting its faulty lines in the same pass."""
-    parsed = exports.parse_documents(exports.read_lines(warehouse.spark, export, entity), entity)
+    """Parse one file into an unpublished folder, and return that folder and its schema if no line is faulty.
+
+    The fault flags are written beside the values and counted from there, so the JSON is parsed only once.
+    """
+    spark = warehouse.spark
     faults = ["malformed", "unreadable_date"] if strict else ["malformed"]
-    audit = Observation()
-    rows = parsed.observe(audit, *(F.count_if(fault).alias(fault) for fault in faults)).select(entity.columns)
-    if strict:
-        rows = rows.toDF(*entity.keys)
+    names = entity.keys if strict else entity.columns
+    parsed = exports.parse_documents(exports.read_lines(spark, export, entity), entity)
+    rows = parsed.select(*entity.columns, *faults).toDF(*names, *faults)
     folder = warehouse.write_draft(entity.raw_relation, rows)
-    found = ", ".join(f"{fault}: {lines}" for fault, lines in audit.get.items() if lines)
+    counts = spark.read.schema(rows.schema).parquet(folder).agg(*map(F.count_if, faults)).first()
+    found = ", ".join(f"{fault}: {lines}" for fault, lines in zip(faults, counts) if lines)
     if found:
         raise ExportRejected(f"{entity.file_name} in {export} has faulty lines ({found}).")
-    return folder, rows.schema
+    return folder, rows.drop(*faults).schema
 
 
 def load_export(warehouse: Warehouse, export: str, strict: bool = False) -> None:

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions.dates import days_between
-from roomledger.models.rooms import room_leases
+from roomledger.models.rooms import room_variants
 from roomledger.models.staging import Estate
 from roomledger.models.tenancies import room_stays
+from roomledger.operators.frames import repeat_copies
 from roomledger.operators.joins import skew_safe_join
 
 
@@ -31,12 +32,9 @@ def deleted_during_lease(properties: DataFrame) -> DataFrame:
 
 def stays_past_deletion(estate: Estate) -> DataFrame:
     """Stays with nights on or after the first deletion of their room or its property."""
-    cutoffs = (
-        room_leases(estate.rooms, estate.properties)
-        .select("room_id", F.least("room_deleted_at", "property_deleted_at").alias("cutoff_date"))
-        .where("cutoff_date IS NOT NULL")
-    )
-    return (
+    first_deletion = F.least("room_deleted_at", "property_deleted_at").alias("cutoff_date")
+    cutoffs = room_variants(estate.rooms, estate.properties, first_deletion).where("cutoff_date IS NOT NULL")
+    findings = (
         skew_safe_join(room_stays(estate.tenancies), cutoffs, "room_id", hot="both")
         .where("cutoff_date < stop")
         .select(
@@ -44,25 +42,26 @@ def stays_past_deletion(estate: Estate) -> DataFrame:
             "room_id",
             "cutoff_date",
             days_between(F.greatest("start", "cutoff_date"), "stop").alias("excluded_nights"),
+            "copies",
         )
     )
+    return repeat_copies(findings)
 
 
 def stays_outside_lease(estate: Estate) -> DataFrame:
     """Stays with nights before the first or after the last day of their property's lease."""
-    leases = (
-        room_leases(estate.rooms, estate.properties)
-        .where("lease_start_date <= lease_end_date")
-        .select("room_id", "property_id", "lease_start_date", _day_after_lease().alias("after_lease"))
-    )
-    return (
+    leases = room_variants(estate.rooms, estate.properties, "property_id", "lease_start_date", "lease_end_date")
+    leases = leases.where("lease_start_date <= lease_end_date")
+    findings = (
         skew_safe_join(room_stays(estate.tenancies), leases, "room_id", hot="both")
-        .where("start < lease_start_date OR stop > after_lease")
+        .where((F.col("start") < F.col("lease_start_date")) | (F.col("stop") > _day_after_lease()))
         .select(
             F.col("id").alias("tenancy_id"),
             "room_id",
             "property_id",
             _days_or_zero("start", F.least("stop", "lease_start_date")).alias("nights_before"),
-            _days_or_zero(F.greatest("start", "after_lease"), "stop").alias("nights_after"),
+            _days_or_zero(F.greatest("start", _day_after_lease()), "stop").alias("nights_after"),
+            "copies",
         )
     )
+    return repeat_copies(findings)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomledger.entities import PROPERTIES, ROOMS, TENANCIES
 from roomledger.models.staging import read_estate, read_staged
+from roomledger.operators.frames import sorted_by
 from roomledger.quality import drift, leases, overlaps, raw_values, reconciliation, records, scorecard
 from roomledger.sources.tables import read_export_lines, read_raw_tables
 
@@ -15,8 +16,7 @@ def qc_overlapping_tenancies(spark: SparkSession, data_dir: str) -> DataFrame:
     stay without nights that lies inside another is reported too, with 0 days or fewer.
     """
     pairs = overlaps.overlapping_tenancies(read_staged(spark, data_dir, TENANCIES))
-    # The two ids break ties, which also lets the sort split a room with very many pairs on one day.
-    return pairs.orderBy("room_id", "a_check_in", "tenancy_a", "tenancy_b")
+    return sorted_by(pairs, "room_id", "a_check_in", "tenancy_a", "tenancy_b")
 
 
 def qc_cancelled_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

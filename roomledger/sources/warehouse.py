@@ -22,8 +22,8 @@ class Warehouse:
 
     An overwrite deletes a table's files before it writes new ones, so a failed run would leave nothing.
     Here new contents go to a new folder, and the catalog is pointed at it once it is complete. A run that
-    stops midway leaves the table as it was, and running readers keep their files. Earlier folders are
-    named by the time of writing and left to the storage's retention policy.
+    stops midway leaves the table as it was, and running readers keep their files. Earlier folders are never
+    deleted; ``unused_folders`` lists them.
     """
 
     spark: SparkSession
@@ -36,7 +36,7 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
-        """A new warehouse in scratch space, for a run that is given no target."""
+        """A new warehouse whose files last until the application ends, for a run that is given no target."""
         return cls(spark, f"roomledger_{uuid4().hex[:12]}", scratch_folder(spark, "warehouse"))
 
     def full_name(self, relation: str) -> str:
@@ -56,13 +56,17 @@ class Warehouse:
         catalog, table = self.spark.catalog, self.full_name(relation)
         if not catalog.tableExists(table):
             return None
-        return "view" if catalog.getTable(table).tableType == "VIEW" else "table"
+        kind = catalog.getTable(table).tableType
+        # This class makes only external tables, whose files outlive their entry in the catalog.
+        if kind == "MANAGED":
+            raise ValueError(f"{table} is someone else's managed table; replacing it would delete its files.")
+        return "view" if kind == "VIEW" else "table"
 
     def replace_view(self, relation: str, select: str) -> DataFrame:
         """Publish a query over stored relations. The view follows their later changes."""
         self._create_namespace(relation)
         if self.stored_as(relation) == "table":
-            self._unregister(relation)
+            self.spark.sql(f"DROP TABLE {self.full_name(relation)}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(relation)} AS {select}")
         return self.read(relation)
 
@@ -86,7 +90,7 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
             return
         if stored_as:
-            self._unregister(relation)
+            self.spark.sql(f"DROP {stored_as} {table}")
         columns = schema.toNullable().toDDL()
         self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {location}")
 
@@ -109,19 +113,17 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION {location}")
             self.spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {location}")
 
+    def unused_folders(self, relation: str) -> list[str]:
+        """The table's replaced versions and unpublished drafts, which may be expired while no job is running."""
+        folder = self.folder(relation)
+        in_use = {part for file in self.read(relation).inputFiles() for part in file.split("/")}
+        return [f"{folder}/{name}" for name in folders.names_in(self.spark, folder) if name not in in_use]
+
     def _create_namespace(self, relation: str) -> None:
         layer = relation.partition(".")[0]
         location = self._quoted(self.folder(layer))
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.full_name(layer)} LOCATION {location}")
 
-    def _unregister(self, relation: str) -> None:
-        """Take a view or an external table out of the catalog, which leaves all files in place."""
-        table = self.full_name(relation)
-        kind = self.spark.catalog.getTable(table).tableType
-        if kind == "MANAGED":
-            raise ValueError(f"{table} is someone else's managed table; dropping it would delete its files.")
-        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
-
     def _quoted(self, path: str) -> str:
         # The catalog would resolve a relative path against its own folder, not where it was written.
         escaped = folders.absolute(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")

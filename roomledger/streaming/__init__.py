@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
-No update is ever too late for these jobs, so no watermark could bound a state store. What they must
-remember lives in tables on shared storage instead, and each micro-batch is an ordinary batch job
-that gets adaptive execution and map-side combining.
+They use ``foreachBatch`` rather than stateful operators, for two reasons. No update is ever too late for them,
+so no watermark could bound a state store. And a stateful join or deduplication sends all rows of a key to one
+task. Here, what a job must remember lives in tables on shared storage, and each micro-batch is an ordinary
+batch job that can combine on the map side and salt its joins.
 """

@@ -15,9 +15,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs run sooner if generated code is compiled only once.
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             # A zone with a half-hour offset and daylight saving exposes any result that depends on it.
             "spark.sql.session.timeZone": "America/St_Johns",

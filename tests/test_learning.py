@@ -3,6 +3,8 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from roomledger.definitions import definition
 from roomledger.learning import like_for_like, queries
@@ -13,6 +15,14 @@ CELL = ["property_name", "month"]
 COUNTS = ["available_room_days", "occupied_room_days"]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def observed_session(spark):
+    """An earlier Observation leaves the session unserializable, which the models must not mind."""
+    observation = Observation()
+    spark.range(1).observe(observation, F.count("*").alias("rows")).collect()
+    assert observation.get == {"rows": 1}
+
+
 @pytest.fixture(params=["small_dir", "messy_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

@@ -165,6 +165,14 @@ def test_inference_of_nothing_describes_nothing(spark, empty_dir):
     assert queries.load_inferred_schema(spark, empty_dir).isEmpty()
 
 
+def test_a_reader_keeps_the_replaced_version_until_its_folder_is_expired(spark, warehouse):
+    first = warehouse.replace_table("marts.numbers", spark.range(3))
+    warehouse.replace_table("marts.numbers", first.where("id > 0"))
+    (unused,) = warehouse.unused_folders("marts.numbers")
+    assert warehouse.read("marts.numbers").count() == 2
+    assert first.count() == spark.read.parquet(unused).count() == 3
+
+
 def test_a_table_that_owns_its_files_is_never_dropped(spark, warehouse):
     warehouse.replace_table("marts.ours", spark.range(1))
     spark.range(3).write.saveAsTable(warehouse.full_name("marts.theirs"))

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roomledger.operators import joins, spans
-from roomledger.operators.frames import repeat_copies
+from roomledger.operators.frames import repeat_copies, sorted_by
 from roomledger.operators.ordered import OrderedGroups, with_serial
 from roomledger.operators.overlaps import overlapping_pairs
 from tests.comparing import plan_of, rows_of
@@ -160,6 +160,12 @@ def test_a_hot_group_is_cut_into_even_slices(spark, fixed_partitions):
     assert largest_share(OrderedGroups.of(with_hot_key(spark, 7), "key", ["id"]).rows, "slice") < 0.1
 
 
+def test_a_sort_cuts_up_a_large_group_of_equal_rows(spark, fixed_partitions):
+    rows = sorted_by(with_hot_key(spark, 7).select("key"), "key").withColumn("task", F.spark_partition_id()).toArrow()
+    assert rows["key"].to_pylist() == sorted(rows["key"].to_pylist())
+    assert max(Counter(rows["task"].to_pylist()).values()) < 0.1 * len(rows)
+
+
 def test_serials_are_dense_and_independent_of_row_order(spark):
     rows = spark.range(20_000).withColumn("key", F.col("id") % 2)
     first, second = (rows_of(with_serial(part, ["key"], ["id"])) for part in (rows, rows.repartition(5)))
