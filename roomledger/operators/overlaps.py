@@ -28,15 +28,17 @@ def overlapping_pairs(rows: DataFrame, key: str, across: str | None = None) -> D
     """
     fields = ["id", "start", "stop", *([across] if across else [])]
     counted = rows.dropna(subset=[key, *fields]).groupBy(key, *fields).agg(F.count("*").alias("copies"))
-    # With each side's own filters kept out of it, both sides reuse one scan and one shuffle.
+    # With later filters and pruning kept out of it, all three uses share one scan and one shuffle.
     counted = evaluated_once(counted, *counted.columns)
     span = F.struct(*fields, "copies")
     side = F.col(across) if across else F.lit(True)
-    earlier = counted.where("start < stop").select(
-        key,
-        F.explode(F.sequence(_block("start"), _block(spans.last_day()))).alias("block"),
-        side.alias("side"),
-        span.alias("earlier"),
+    # No pair begins after the last start, which spares a placeholder such as 9999-12-31 most of its blocks.
+    last_start = counted.agg(F.max("start")).scalar()
+    earlier = (
+        counted.where("start < stop")
+        .withColumn("last_block", _block(F.least(spans.last_day(), last_start)))
+        .withColumn("block", F.explode(F.sequence(_block("start"), "last_block")))
+        .select(key, "block", side.alias("side"), span.alias("earlier"))
     )
     later = counted.select(
         key, _block("start").alias("block"), (~side if across else side).alias("side"), span.alias("later")

@@ -53,35 +53,29 @@ def _known_rooms(estate: Estate) -> DataFrame:
 
 def night_breakdown(estate: Estate) -> DataFrame:
     """Each month's booked nights, split by the first reason why they are not occupied room-days."""
-    bookings = booked_spans(estate.tenancies).where("start < stop")
-    bookings = skew_safe_join(bookings, _known_rooms(estate), "room_id", "left").withColumns(
-        {
-            "cancelled": is_cancelled(),
-            # Only kept stays in known rooms need their room. The others collapse to one row per month.
-            "room_id": F.when(F.col("known") & ~is_cancelled(), F.col("room_id")),
-        }
-    )
-    has_room = F.isnotnull("room_id")
-    booked = F.when(F.col("repeat"), 0).otherwise(F.bit_count("nights"))
-    window = F.when(has_room & F.isnotnull("opens"), nights_in_month("opens", "closes")).otherwise(0)
+    bookings = booked_spans(estate.tenancies).where("start < stop").withColumn("kept", ~is_cancelled())
+    bookings = skew_safe_join(bookings, _known_rooms(estate), "room_id", "left")
+    kept, booked = F.col("kept"), F.when(F.col("repeat"), 0).otherwise(F.bit_count("nights"))
+    window = F.when(kept & F.isnotnull("opens"), nights_in_month("opens", "closes")).otherwise(0)
     per_room = (
-        spans.by_month(bookings, "room_id", "cancelled", "opens", "closes", "repeat")
-        .withColumns({"booked": booked, "lettable": window.bitwiseAND(F.col("nights"))})
-        .groupBy("room_id", "month")
+        spans.by_month(bookings, "room_id", "kept", "known", "opens", "closes", "repeat")
+        .withColumn("lettable", window.bitwiseAND(F.col("nights")))
+        # Only lettable nights need their room. All others collapse to one row per month.
+        .groupBy("month", F.when(F.col("lettable") != 0, F.col("room_id")))
         .agg(
-            F.sum("booked").alias("booked"),
-            F.sum(F.when(F.col("cancelled"), 0).otherwise(F.col("booked"))).alias("kept"),
+            F.sum(booked).alias("booked"),
+            F.sum(F.when(kept, booked).otherwise(0)).alias("kept"),
+            F.sum(F.when(kept & F.col("known"), booked).otherwise(0)).alias("in_known_room"),
             F.sum(F.bit_count("lettable")).alias("available"),
             F.bit_count(F.bit_or("lettable")).alias("counted"),
         )
     )
     # Each class is what one more condition takes away.
-    in_known_rooms = F.sum(F.when(has_room, F.col("kept")).otherwise(0))
     return per_room.groupBy("month").agg(
         F.sum("booked").alias("booked_nights"),
         (F.sum("booked") - F.sum("kept")).alias("cancelled_nights"),
-        (F.sum("kept") - in_known_rooms).alias("no_room_nights"),
-        (in_known_rooms - F.sum("available")).alias("unavailable_nights"),
+        (F.sum("kept") - F.sum("in_known_room")).alias("no_room_nights"),
+        (F.sum("in_known_room") - F.sum("available")).alias("unavailable_nights"),
         (F.sum("available") - F.sum("counted")).alias("overlap_nights"),
         F.sum("counted").alias("counted_nights"),
     )

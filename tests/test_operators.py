@@ -101,6 +101,13 @@ def test_day_passes_are_never_compared_with_each_other(spark):
     assert overlapping_pairs(lodger.union(passes), "key").count() == 300_000
 
 
+def test_open_ended_stays_cost_no_more_than_the_days_in_use(spark):
+    # Cutting them into blocks up to their check-out would make nine billion rows.
+    start = F.date_add(F.lit(date(2025, 1, 1)), (F.col("id") % 90).cast("int"))
+    endless = spark.range(100_000).select(F.floor(F.col("id") / 2), "id", start, F.lit(date(9999, 12, 31)))
+    assert overlapping_pairs(endless.toDF("key", "id", "start", "stop"), "key").count() == 50_000
+
+
 def test_copies_are_repeated_exactly(spark):
     counts = [("a", 1), ("b", 10_000), ("c", 25_001)]
     repeated = repeat_copies(spark.createDataFrame(counts, "key STRING, copies BIGINT"))
