@@ -14,7 +14,6 @@ _TIME = f"[T ]{_HOUR_MINUTE}:[0-5][0-9](?:[.][0-9]+)?(?:Z|[+-]{_HOUR_MINUTE})?"
 _DATE_TEXT = rf"^{_DAY}(?:{_TIME})?\z"
 
 _DAY_LENGTH = len("2024-05-17")
-_OFFSET_LENGTH = len("+02:00")
 
 MICROS_PER_HOUR = 3600 * 1_000_000
 
@@ -42,22 +41,16 @@ def is_unreadable(*columns: str) -> Column:
 
 def instant_of(column: str) -> Column:
     """The moment that readable text stands for. No zone means UTC, and no time means midnight."""
-    text = F.col(column)
-
-    def in_utc(local_time: Column, ending: str) -> Column:
-        return F.concat(local_time, F.lit(ending)).try_cast("timestamp_ltz")
-
     # Spark's cast refuses offsets beyond 18 hours, so an offset is split off and subtracted.
-    offset = F.substring(text, -_OFFSET_LENGTH, _OFFSET_LENGTH)
-    has_offset = offset.startswith("+") | offset.startswith("-")
-    without_offset = F.left(text, F.length(text) - _OFFSET_LENGTH)
-    instant = (
-        F.when(text.endswith("Z"), text.try_cast("timestamp_ltz"))
-        .when(F.length(text) == _DAY_LENGTH, in_utc(text, "T00:00:00Z"))
-        .when(has_offset, in_utc(without_offset, "Z") - offset.try_cast("interval hour to minute"))
-        .otherwise(in_utc(text, "Z"))
-    )
-    return F.when(text.rlike(_DATE_TEXT), instant)
+    offset, local_time = f"right({column}, 6)", f"left({column}, length({column}) - 6)"
+    return F.expr(f"""CASE
+        WHEN {column} NOT RLIKE r'{_DATE_TEXT}' THEN NULL
+        WHEN endswith({column}, 'Z') THEN try_cast({column} AS TIMESTAMP_LTZ)
+        WHEN length({column}) = {_DAY_LENGTH} THEN try_cast({column} || 'T00:00:00Z' AS TIMESTAMP_LTZ)
+        WHEN left({offset}, 1) IN ('+', '-')
+            THEN try_cast({local_time} || 'Z' AS TIMESTAMP_LTZ) - try_cast({offset} AS INTERVAL HOUR TO MINUTE)
+        ELSE try_cast({column} || 'Z' AS TIMESTAMP_LTZ)
+    END""")
 
 
 def format_of(column: str) -> Column:

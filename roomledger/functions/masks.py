@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 LONGEST_MONTH = 31
 
 
-def nights_in_month(start: Column | str, stop: Column | str, month: str = "month") -> Column:
-    """The mask of the nights of ``[start, stop)`` that fall in ``month``. Needs start <= stop."""
-    one, zero, month_length = F.lit(1).cast("long"), F.lit(0), F.dayofmonth(F.last_day(month))
+def nights_in_month(start: str, stop: str) -> Column:
+    """The mask of the nights of ``[start, stop)`` that fall in the row's ``month``. Needs start <= stop."""
 
-    def bit_of(day: Column | str) -> Column:
-        position = F.greatest(zero, F.least(F.datediff(day, month), month_length))
-        return F.call_function("shiftleft", one, position)
+    def bit_of(day: str) -> str:
+        return f"shiftleft(1L, greatest(0, least(datediff({day}, month), day(last_day(month)))))"
 
-    return bit_of(stop) - bit_of(start)
+    return F.expr(f"{bit_of(stop)} - {bit_of(start)}")
 
 
 def nights_in_both(first: str, second: str) -> Column:

@@ -69,9 +69,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     fields = rows.schema.fields
-    texts = [f"string({field.name})" for field in fields if isinstance(field.dataType, _VARIABLE_WIDTH)]
-    row_bytes = F.octet_length(F.concat_ws("", *map(F.expr, texts))) + 8 * (len(fields) + 1)
-    (measured,) = rows.agg(F.sum(row_bytes)).first()
+    texts = (field.name for field in fields if isinstance(field.dataType, _VARIABLE_WIDTH))
+    row_bytes = [str(8 * (len(fields) + 1)), *(f"coalesce(octet_length(string({name})), 0)" for name in texts)]
+    ((measured,),) = rows.selectExpr(f"sum({' + '.join(row_bytes)})").collect()
     return (measured or 0) <= BROADCAST_BYTES
 
 

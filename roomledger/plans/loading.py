@@ -27,18 +27,18 @@ class ExportRejected(ValueError):
 def _checked_draft(warehouse: Warehouse, export: str, entity: Entity, strict: bool) -> tuple[str, StructType]:
     """Parse one file into an unpublished folder, and return that folder and its schema if no line is faulty.
 
-    The fault flags are written beside the values and counted from there, so the JSON is parsed only once.
+    The fault flags are written beside the values and searched there, so the JSON is parsed only once.
     """
     spark = warehouse.spark
     faults = ["malformed", "unreadable_date"] if strict else ["malformed"]
     names = entity.keys if strict else entity.columns
     parsed = exports.parse_documents(exports.read_lines(spark, export, entity), entity)
-    rows = parsed.select(*entity.columns, *faults).toDF(*names, *faults)
+    rows = parsed.selectExpr(*entity.columns, *faults).toDF(*names, *faults)
     folder = warehouse.write_draft(entity.raw_relation, rows)
-    counts = spark.read.schema(rows.schema).parquet(folder).agg(*map(F.count_if, faults)).first()
-    found = ", ".join(f"{fault}: {lines}" for fault, lines in zip(faults, counts) if lines)
-    if found:
-        raise ExportRejected(f"{entity.file_name} in {export} has faulty lines ({found}).")
+    faulty = spark.read.schema(rows.schema).parquet(folder).where(" OR ".join(faults))
+    if line := faulty.first():
+        fault = "a malformed line" if line.malformed else f"an unreadable date in the document {line['_id']}"
+        raise ExportRejected(f"{entity.file_name} in {export} has {fault}.")
     return folder, rows.drop(*faults).schema
 
 

@@ -63,10 +63,10 @@ def parse_documents(lines: DataFrame, entity: Entity) -> DataFrame:
     is not one JSON object, and ``unreadable_date`` one with a date that staging would lose.
     """
     fields = ", ".join(f"{key}: STRING" for key in entity.keys)
-    values = {column: F.col(f"document.{key}") for key, column in zip(entity.keys, entity.columns)}
+    values = (f"document.{key} AS {column}" for key, column in zip(entity.keys, entity.columns))
     return (
         with_document(lines, f"STRUCT<{fields}>")
-        .withColumns(values | {"malformed": F.isnull("document")})
+        .selectExpr("*", *values, "document IS NULL AS malformed")
         .withColumn("unreadable_date", is_unreadable(*entity.date_columns))
         .drop("document")
     )

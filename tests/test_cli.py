@@ -27,7 +27,7 @@ def test_a_refresh_publishes_tables_that_sql_can_read(tmp_path, capsys):
     assert main([*refresh, "--sql", "SELECT occupancy_rate FROM estate_marts.fsum_occupancy_rate"]) == 0
     assert "0.3226" in capsys.readouterr().out
     assert main([*refresh, "--strict"]) == 1
-    assert "unreadable_date: 1" in capsys.readouterr().err
+    assert "unreadable date in the document t1" in capsys.readouterr().err
 
 
 def test_a_job_writes_its_whole_result(spark, tiny_dir, tmp_path):
