@@ -28,7 +28,8 @@ def scan_groups(
 
     Spark shuffles and sorts, and groups are streamed out of Arrow batches, so millions of small groups
     cost no more than their rows. A group does pass through one task. Callers therefore first reduce it
-    to its different date ranges, whose number depends on the calendar and not on the size of the data.
+    to its different date ranges, whose number depends on the calendar and not on the size of the data:
+    five years have fewer than two million.
     """
     schema = StructType([rows.schema[key] for key in keys] + StructType.fromDDL(results).fields)
     arrow_schema, width = to_arrow_schema(schema), len(keys)

@@ -24,7 +24,8 @@ def overlapping_pairs(rows: DataFrame, key: str, across: str | None = None) -> D
 
     In any such pair the later row starts inside the earlier one. So each start is joined only to the
     spans that touch its block of days. That splits a hot key by time, and two empty spans are never
-    compared: a room that takes all day passes costs no more than its rows.
+    compared: a room that takes all day passes costs no more than its rows. Both sides are free of copies
+    and shuffled for this join alone, so adaptive execution can split a block that is still too large.
     """
     fields = ["id", "start", "stop", *([across] if across else [])]
     counted = rows.dropna(subset=[key, *fields]).groupBy(key, *fields).agg(F.count("*").alias("copies"))
