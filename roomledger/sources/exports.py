@@ -18,7 +18,6 @@ from roomledger.sources.json_lines import STANDARD_JSON, with_document
 from roomledger.sources.scratch import scratch_folder
 
 ORIGIN_SCHEMA = "export_date DATE, file_name STRING"
-LANDED_LINES_SCHEMA = f"line_text STRING, {ORIGIN_SCHEMA}"
 
 
 def restore_files(archive: DataFrame, landing: str | None = None) -> str:

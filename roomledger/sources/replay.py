@@ -8,7 +8,7 @@ from itertools import pairwise
 from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.entities import Entity
@@ -38,8 +38,17 @@ def follow_log(spark: SparkSession, landing: str, entity: Entity, files_per_batc
 
 def follow_exports(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
     """The stream of the lines of the exports that land in a folder."""
-    reader = spark.readStream.schema(exports.LANDED_LINES_SCHEMA)
-    return reader.option("maxFilesPerTrigger", files_per_batch).text(landing, lineSep="\n")
+
+    # A stream discovers partition columns only when it starts, and the folder may still be empty then.
+    def from_path(name: str) -> Column:
+        return F.substring_index(F.substring_index("_metadata.file_path", f"/{name}=", -1), "/", 1)
+
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(landing, lineSep="\n", recursiveFileLookup=True).select(
+        from_path("export_date").cast("date").alias("export_date"),
+        from_path("file_name").alias("file_name"),
+        F.col("value").alias("line_text"),
+    )
 
 
 def replay_log(log: DataFrame, landing: str, entity: Entity, batches: int = BATCHES) -> DataFrame:
@@ -60,7 +69,7 @@ def replay_exports(archive: DataFrame, landing: str, batches: int = BATCHES) ->
     incoming = exports.restore_files(pending, f"{landing}/_incoming-{uuid4().hex}")
     for day, export in exports.exports_in(spark, incoming).items():
         folders.publish(spark, export, f"{landing}/export_date={day}")
-    delivered = len(spark.read.schema(exports.LANDED_LINES_SCHEMA).text(landing).inputFiles())
+    delivered = len(spark.read.text(landing, recursiveFileLookup=True).inputFiles())
     return follow_exports(spark, landing, _per_batch(delivered, batches))
 
 

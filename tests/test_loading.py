@@ -8,8 +8,10 @@ from roomledger.entities import ENTITIES, ROOMS
 from roomledger.models.relations import FACTS, MONTHLY
 from roomledger.plans import queries, refresh
 from roomledger.plans.loading import ExportRejected, load_export
-from roomledger.sources.exports import parse_documents
+from roomledger.sources.exports import parse_documents, restore_files
+from roomledger.sources.replay import follow_exports
 from roomledger.sources.warehouse import Warehouse
+from roomledger.streaming.ingest import ExportIngest
 from tests.comparing import rows_of
 from tests.estates import EXPORT_DAYS, archive, lease, room, stay, write_export
 
@@ -142,6 +144,20 @@ def test_loading_an_export_again_replaces_its_rows_and_no_others(spark, warehous
     assert rows_of(warehouse.read("raw.rooms_by_export"), "_id") == [("r1",), ("r3",)]
 
 
+def test_ingest_can_start_before_the_first_export_lands(spark, warehouse, tmp_path):
+    lines = archive((FIRST, "rooms.jsonl", '{"_id": "r1"}'), (FIRST, "rooms.jsonl", "cut off"))
+    job = ExportIngest(warehouse)
+    stream = job.start(follow_exports(spark, str(tmp_path), files_per_batch=10), every="1 second")
+    try:
+        restore_files(spark.createDataFrame(lines), str(tmp_path))
+        # The first wait may end with a trigger that listed the folder just before the files landed.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows_of(job.read()) == [(str(FIRST), "rooms.jsonl", 1, 1, 1)]
+
+
 def test_inference_takes_up_new_keys_with_their_types(spark, warehouse, tables):
     lines = archive(
         (FIRST, "rooms.jsonl", '{"_id": "r1", "floorArea": 12, "legacyID": 5}'),
