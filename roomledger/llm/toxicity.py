@@ -29,12 +29,14 @@ from roomledger.sources.scratch import checkpointed
 CANDIDATE_TERMS = 2**17
 CUES = 2**12
 # A cue's excess in the confirmed examples must have this log-likelihood ratio, which chance seldom gives.
-CUE_EVIDENCE = 8.0
+CUE_EVIDENCE = 5.0
 SHARD_DOCUMENTS = 200_000
 
 _STEPS = 400
 _LEARNING_RATE = 0.2
-_PENALTY = 1e-6
+# Penalties on the weights and on their squares, which favour a few general cues over one for each example.
+_LASSO = 1e-4
+_RIDGE = 5e-5
 
 
 @dataclass(frozen=True)
@@ -127,7 +129,7 @@ class _Examples:
 
 def train_classifier(positives: _Examples, unlabelled: _Examples, cues: int, prior: float) -> np.ndarray:
     """The weights, and last the bias, that minimize the non-negative risk under the sigmoid loss."""
-    weights = np.zeros(cues + 1)
+    weights = np.append(np.zeros(cues), log(prior / (1 - prior)))
     optimizer = Adam(weights)
     for step in range(_STEPS):
         on_toxic, on_all = sigmoid(positives.logits(weights)), sigmoid(unlabelled.logits(weights))
@@ -136,7 +138,7 @@ def train_classifier(positives: _Examples, unlabelled: _Examples, cues: int, pri
         clean_gradient = unlabelled.gradient(on_all * (1 - on_all), cues) - towards_toxic
         # A negative risk is overfitting, so that step goes back up it instead of down the total.
         gradient = clean_gradient - towards_toxic if clean_risk >= 0 else -clean_gradient
-        gradient[:-1] += _PENALTY
+        gradient[:-1] += _LASSO + _RIDGE * weights[:-1]
         optimizer.step(gradient, _LEARNING_RATE * (1 - step / _STEPS))
         # No word makes up for a cue, or adding it would get any text through.
         weights[:-1].clip(min=0, out=weights[:-1])
