@@ -39,6 +39,7 @@ _ASSIGNMENT = (
     # After a colon, a plain word is more likely prose.
     rf"""(?:= {{0,3}}["']?|: {{0,3}}(?:["']|(?={_SECRET}{{0,64}}\d)))"""
 )
+_NOT_YEARS = r"(?!(?:(?:19|20)\d\d[ -]){3})"
 _COUNTRY_CODE = r"\+(?>\d{1,3}(?!\d)|[17]|\d\d)"
 _NUMBER_START, _NUMBER_END = r"(?<!\d[.,-])", r"(?![\p{LC}\d]|[.,-]\d)"
 
@@ -65,9 +66,10 @@ class Detector:
             ("secret", _ASSIGNMENT, rf"(?={_SECRET}{{0,64}}[\p{{LC}}\d]){_SECRET}{{6,2000}}(?<!\.)"),
             ("ipv4", "", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?![\p{{LC}}\d]|\.\d)"),
             ("ipv6", "", rf"(?:{_HEX}:){{2}}(?:(?:{_HEX}:){{5}}|(?:{_HEX}:){{0,4}}:(?:{_HEX}:){{0,4}}){_HEX}{_END}"),
-            ("card", "", rf"(?<!\d\.)[2-6]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{4,5}}){_END}"),
+            ("card", "", rf"(?<!\d\.)(?:\d{{16}}|[2-6]\d{{12,18}}|3\d{{3}}[ -]\d{{6}}[ -]\d{{4,5}}){_END}"),
+            ("card", "", rf"{_NOT_YEARS}\d{{4}}(?:[ -]\d{{4}}){{3}}{_END}"),
             ("national_id", "", rf"{_NUMBER_START}\d{{3}}-\d\d-\d{{4}}{_NUMBER_END}"),
-            ("phone", rf"(?:\+1[ .-]?|1-)?", rf"(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[.-]\d{{4}}{_NUMBER_END}"),
+            ("phone", r"(?:\+1[ .-]?|1-)?", rf"(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[.-]\d{{4}}{_NUMBER_END}"),
             ("phone", _COUNTRY_CODE, rf"(?=(?:[ ().-]{{0,2}}\d){{7}})(?:[ .-]?\(\d{{1,4}}\))?(?:[ .-]?\d){{4,12}}{_END}"),
             ("person", _TITLE, rf"{_FAMILY_NAME}(?: {_FAMILY_NAME})?{_END}"),
             ("person", "", rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+[ -]\p{{Lu}})(?:(?:{given})[ -]){{1,3}}{_FAMILY_NAME}{_END}"),
