@@ -4,9 +4,9 @@ Expected room-days are available room-days times both factors, fitted so that th
 room-days of every name and of every month. This is a Poisson model with two fixed effects.
 
 Given the month factors, each name's factor follows from its own rows. That leaves one unknown per month,
-however many names there are. Each pass over the names sums a gradient and a curvature on the executors, and
-Newton's method needs about four passes. Rescaling names and months in turn would need dozens, and would
-never get there where a factor tends to 0.
+however many names there are, for Newton's method. Rescaling names and months in turn would never get there where
+a factor tends to 0. Each Newton step is solved by conjugate gradients, which need the curvature only along one
+direction at a time. So a pass over the names sums two numbers per month, and no matrix is ever formed.
 """
 
 from collections.abc import Iterator
@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from roomledger.functions.rates import ROOM_DAYS, summed_room_days
 from roomledger.sources.scratch import checkpointed
 
-_TOLERANCE = 1e-8
-_MOST_PASSES = 300
+_TOLERANCE = 1e-7
+_MOST_STEPS = 300
 _LONGEST_STEP = 5.0
-# Newton's method needs a matrix of months by months. Beyond this many, months are rescaled instead.
-NEWTON_MONTHS = 1500
+# A step is good enough once it removes all but this share of the gradient.
+_STEP_ACCURACY = 0.02
 
 
 class _Months(NamedTuple):
@@ -37,17 +37,20 @@ class _Months(NamedTuple):
     occupied: np.ndarray
 
 
-def _one_pass(names: DataFrame, days: np.ndarray, effects: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Share each name's occupied room-days out over its months, under the months' log factors.
+class _Pass(NamedTuple):
+    """The names' part of the loss, each month's expected room-days, and how fast those change along a direction."""
 
-    Returns the names' part of the loss, each month's expected room-days, and the joint weight of each pair
-    of months, which is empty if there are too many months.
-    """
+    loss: float
+    expected: np.ndarray
+    slope: np.ndarray
+
+
+def _one_pass(names: DataFrame, days: np.ndarray, effects: np.ndarray, direction: np.ndarray) -> _Pass:
+    """Share each name's occupied room-days out over its months, under the months' log factors."""
     size = len(days)
-    joint_size = size if size <= NEWTON_MONTHS else 0
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loss, expected, joint = 0.0, np.zeros(size), np.zeros((joint_size, joint_size))
+        loss, expected, slope = 0.0, np.zeros(size), np.zeros(size)
         for batch in batches:
             occupied, cells = batch["occupied"].to_numpy(), batch["cells"].flatten()
             name = batch["cells"].value_parent_indices().to_numpy()
@@ -56,24 +59,39 @@ def _one_pass(names: DataFrame, days: np.ndarray, effects: np.ndarray) -> tuple[
             scale = np.full(len(batch), -np.inf)
             np.logaddexp.at(scale, name, score)
             share = np.exp(score - scale[name])
+            ahead = direction[month] - np.bincount(name, share * direction[month])[name]
             loss += occupied @ scale
             expected += np.bincount(month, share * occupied[name], size)
-            if joint_size:
-                shares = np.zeros((len(batch), size))
-                shares[name, month] = share
-                joint += shares.T @ (shares * occupied[:, None])
-        yield pa.record_batch({"sums": [np.concatenate([[loss], expected, joint.ravel()])]})
+            slope += np.bincount(month, share * occupied[name] * ahead, size)
+        yield pa.record_batch({"sums": [np.concatenate([[loss], expected, slope])]})
 
     per_task = names.mapInArrow(total, "sums ARRAY<DOUBLE>")
     sums = per_task.select(Summarizer.sum(array_to_vector("sums"))).first()[0].toArray()
-    return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(joint_size, joint_size)
+    return _Pass(sums[0], *np.split(sums[1:], 2))
+
+
+def _newton_step(names: DataFrame, months: _Months, effects: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Conjugate gradients, scaled by the expected room-days, which make up most of the curvature."""
+    step, shortfall = np.zeros_like(effects), months.occupied - expected
+    direction = shortfall / expected
+    at_first = left = shortfall @ direction
+    for _ in effects:
+        # Only ratios of factors matter, so the curvature is singular without a slight ridge.
+        slope = _one_pass(names, months.days, effects, direction).slope + 1e-11 * months.occupied * direction
+        length = left / (direction @ slope)
+        step, shortfall = step + length * direction, shortfall - length * slope
+        earlier, left = left, shortfall @ (shortfall / expected)
+        if left <= _STEP_ACCURACY**2 * at_first or np.abs(shortfall / months.occupied).max() < _TOLERANCE / 10:
+            break
+        direction = shortfall / expected + left / earlier * direction
+    return step
 
 
 def _newton(names: DataFrame, months: _Months) -> np.ndarray:
     """The months' log factors under which each month expects its occupied room-days."""
-    effects, step, lowest_loss = np.log(months.occupied / months.available), 0.0, np.inf
-    for _ in range(_MOST_PASSES):
-        loss, expected, joint = _one_pass(names, months.days, effects)
+    effects, step, lowest_loss = np.log(months.occupied / months.available), np.zeros(len(months.days)), np.inf
+    for _ in range(_MOST_STEPS):
+        loss, expected, _ = _one_pass(names, months.days, effects, step)
         if np.abs(expected / months.occupied - 1).max() < _TOLERANCE:
             return effects
         loss -= months.occupied @ effects
@@ -82,31 +100,28 @@ def _newton(names: DataFrame, months: _Months) -> np.ndarray:
             step /= 2
             effects = effects - step
             continue
-        if joint.size:
-            # Only ratios of factors matter, so the matrix is singular without a slight ridge.
-            curvature = np.diag(expected + 1e-11 * months.occupied) - joint
-            step = np.linalg.solve(curvature, months.occupied - expected)
-        else:
-            step = np.log(months.occupied / expected)
+        step = _newton_step(names, months, effects, expected)
         step *= min(1, _LONGEST_STEP / np.abs(step).max())
         effects, lowest_loss = effects + step, loss
-    raise ArithmeticError(f"The month factors did not converge in {_MOST_PASSES} passes.")
+    raise ArithmeticError(f"The month factors did not converge in {_MOST_STEPS} steps.")
 
 
 def _month_effects(monthly: DataFrame) -> DataFrame:
     """The log factor, ``effect``, of each month that has occupied room-days. The others have the factor 0."""
     spark, day = monthly.sparkSession, F.unix_date("month").alias("day")
-    totals = monthly.groupBy(day).agg(*summed_room_days()).where("occupied_room_days > 0").collect()
-    months = _Months(*np.array(sorted(totals), dtype=np.int64).reshape(-1, 3).T)
+    in_use = monthly.groupBy(day).agg(*summed_room_days()).where("occupied_room_days > 0")
+    months = _Months(*np.array(sorted(in_use.collect()), dtype=np.int64).reshape(-1, 3).T)
     effects = np.zeros(0)
-    if totals:
+    if len(months.days):
         names = (
-            monthly.where(F.array_contains(F.lit(months.days), day))
+            # One row per month of the calendar.
+            monthly.withColumn("day", day)
+            .join(F.broadcast(in_use), "day", "left_semi")
             .groupBy("property_name")
             # A name has one cell per month at most.
             .agg(
                 F.sum("occupied_room_days").alias("occupied"),
-                F.collect_list(F.struct(day, "available_room_days")).alias("cells"),
+                F.collect_list(F.struct("day", "available_room_days")).alias("cells"),
             )
             .where("occupied > 0")
         )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roomledger.definitions import definition
 from roomledger.learning import like_for_like, queries
 from tests.comparing import connect
-from tests.estates import messy_tables, stay
+from tests.estates import lease, messy_tables, room, stay
 
 CELL = ["property_name", "month"]
 COUNTS = ["available_room_days", "occupied_room_days"]
@@ -97,9 +97,7 @@ def assert_margins_match(fitted):
         assert np.allclose(totals.expected_room_days, totals.occupied_room_days, rtol=1e-6, atol=0)
 
 
-@pytest.mark.parametrize("newton_months", [like_for_like.NEWTON_MONTHS, 0])
-def test_like_for_like(spark, data_dir, monkeypatch, newton_months):
-    monkeypatch.setattr(like_for_like, "NEWTON_MONTHS", newton_months)
+def test_like_for_like(spark, data_dir):
     fitted = frame(queries.like_for_like_occupancy(spark, data_dir), CELL)
     assert fitted[COUNTS].equals(defined(data_dir, "monthly_occupancy", CELL)[COUNTS])
     assert_margins_match(fitted)
@@ -116,6 +114,18 @@ def test_like_for_like_converges_when_a_factor_tends_to_zero(spark):
     assert_margins_match(frame(like_for_like.expected_occupancy(monthly.toDF(*CELL, *COUNTS)), CELL))
 
 
+@pytest.mark.parametrize(("lease_end", "rows"), [("2150-12-31", 1513), ("9999-12-31", 95_701)])
+def test_like_for_like_keeps_its_margins_over_a_placeholder_lease(spark, tables, lease_end, rows):
+    data_dir = tables(
+        raw_properties=[lease("a", "2025-01-01", "2025-02-28", "A"), lease("b", "2025-02-01", lease_end, "B")],
+        raw_rooms=[room("r1", "a"), room("r2", "b")],
+        raw_tenancies=[stay("t1", "r1", "2025-01-01", "2025-01-11"), stay("t2", "r2", "2025-02-01", lease_end)],
+    )
+    fitted = frame(queries.like_for_like_occupancy(spark, data_dir), CELL)
+    assert len(fitted) == rows
+    assert_margins_match(fitted)
+
+
 @pytest.mark.parametrize(
     ("query", "key", "prediction", "since", "edit"),
     [
