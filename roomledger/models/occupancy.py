@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roomledger.functions.masks import nights_in_both, nights_in_month
 from roomledger.functions.rates import four_places, occupancy_rate, summed_room_days
 from roomledger.models.calendar import calendar_bounds
-from roomledger.models.rooms import room_windows
+from roomledger.models.rooms import is_small_dimension, room_windows
 from roomledger.models.staging import Estate, undeleted
 from roomledger.models.tenancies import room_stays
 from roomledger.operators import spans
@@ -35,22 +35,22 @@ def available_nights(windows: DataFrame, *labels: str) -> DataFrame:
     return spans.by_month(shared, *labels, "copies").withColumnRenamed("nights", "available")
 
 
-def in_windows(booked: DataFrame, windows: DataFrame) -> DataFrame:
+def in_windows(booked: DataFrame, windows: DataFrame, small: bool = False) -> DataFrame:
     """Pair each room and month with the room's windows that reach it, adding their ``available`` mask."""
     return (
-        skew_safe_join(booked, windows, "room_id", hot="right")
+        skew_safe_join(booked, windows, "room_id", hot="right", known_small=small)
         .where("start <= last_day(month) AND month < stop")
         .withColumn("available", nights_in_month("start", "stop"))
     )
 
 
-def night_masks(windows: DataFrame, booked: DataFrame, *labels: str) -> DataFrame:
+def night_masks(windows: DataFrame, booked: DataFrame, *labels: str, small: bool = False) -> DataFrame:
     """Masks of ``available`` or of ``occupied`` nights by ``labels`` and month, each with its ``copies``.
 
     Supply and use are separate rows, so a room that is never booked needs no row per month of its own.
     """
     supply = available_nights(windows, *labels).withColumn("occupied", F.lit(0))
-    use = in_windows(booked, windows).withColumns(
+    use = in_windows(booked, windows, small).withColumns(
         {"available": F.lit(0), "occupied": nights_in_both("nights", "available")}
     )
     return supply.unionByName(use.select(supply.columns))
@@ -62,10 +62,11 @@ def estate_masks(estate: Estate, *labels: str, live_calendar: bool = False) -> D
     With ``live_calendar``, only the days in the calendar of the undeleted properties count.
     """
     calendar = calendar_bounds(undeleted(estate.properties) if live_calendar else estate.properties)
-    windows = room_windows(estate.rooms, estate.properties, *labels)
+    small = is_small_dimension(estate.rooms, estate.properties)
+    windows = room_windows(estate.rooms, estate.properties, *labels, small=small)
     if live_calendar:
         windows = spans.clip(windows, calendar)
-    return night_masks(windows, booked_nights(estate.tenancies, calendar), *labels)
+    return night_masks(windows, booked_nights(estate.tenancies, calendar), *labels, small=small)
 
 
 def room_days(mask: Column | str) -> Column:

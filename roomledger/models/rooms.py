@@ -5,18 +5,29 @@ from pyspark.sql import functions as F
 
 from roomledger.operators import spans
 from roomledger.operators.frames import evaluated_once, spread
-from roomledger.operators.joins import skew_safe_join
+from roomledger.operators.joins import join_fits_broadcast, skew_safe_join
 
 _LEASE_TERMS = ("id", "property_name", "property_city", "lease_start_date", "lease_end_date", "deleted_at")
 
 
-def _with_property(rooms: DataFrame, properties: DataFrame) -> DataFrame:
+def is_small_dimension(rooms: DataFrame, properties: DataFrame) -> bool:
+    """Whether the rooms with their properties fit a broadcast. A job measures this once for all of its joins."""
+
+    def texts_and_room_for_the_rest(staged: DataFrame) -> DataFrame:
+        # Dates have a fixed width, so they need not be parsed to be measured.
+        return staged.selectExpr(*(name if kind == "string" else f"0 AS {name}" for name, kind in staged.dtypes))
+
+    sides = map(texts_and_room_for_the_rest, (rooms, properties.withColumnRenamed("id", "property_id")))
+    return join_fits_broadcast(*sides, "property_id")
+
+
+def _with_property(rooms: DataFrame, properties: DataFrame, small: bool = False) -> DataFrame:
     def prefixed(staged: DataFrame, owner: str) -> DataFrame:
         names = {column: f"{owner}_{column}" for column in ("id", "updated_at", "deleted_at")}
         return staged.drop("is_deleted").withColumnsRenamed(names)
 
     return skew_safe_join(
-        prefixed(rooms, "room"), prefixed(properties, "property"), "property_id", "left", hot="both"
+        prefixed(rooms, "room"), prefixed(properties, "property"), "property_id", "left", hot="both", known_small=small
     )
 
 
@@ -36,9 +47,9 @@ def room_leases(rooms: DataFrame, properties: DataFrame) -> DataFrame:
     )
 
 
-def room_dimension(rooms: DataFrame, properties: DataFrame) -> DataFrame:
+def room_dimension(rooms: DataFrame, properties: DataFrame, small: bool = False) -> DataFrame:
     """Every room row with the labels, lease and update date of each row of its property, or with nulls."""
-    return _with_property(rooms, properties).select(
+    return _with_property(rooms, properties, small).select(
         "room_id",
         "room_updated_at",
         "room_number",
@@ -52,13 +63,13 @@ def room_dimension(rooms: DataFrame, properties: DataFrame) -> DataFrame:
     )
 
 
-def _counted_leases(rooms: DataFrame, properties: DataFrame) -> DataFrame:
+def _counted_leases(rooms: DataFrame, properties: DataFrame, small: bool = False) -> DataFrame:
     """Like ``room_leases``, but a property's equal rows become one row and a number of ``copies``.
 
     A repeated property multiplies its rooms' figures. Carrying that factor keeps the join linear when a
     large property is also repeated many times. ``copies`` is null for a room without a property.
     """
-    return _with_property(rooms, properties.groupBy(*_LEASE_TERMS).agg(F.count("*").alias("copies")))
+    return _with_property(rooms, properties.groupBy(*_LEASE_TERMS).agg(F.count("*").alias("copies")), small)
 
 
 def room_variants(rooms: DataFrame, properties: DataFrame, *details: Column | str) -> DataFrame:
@@ -83,9 +94,9 @@ def lettable(leases: DataFrame) -> DataFrame:
     return evaluated_once(windows, "start", "stop").where("room_id IS NOT NULL AND start < stop")
 
 
-def room_windows(rooms: DataFrame, properties: DataFrame, *labels: str) -> DataFrame:
+def room_windows(rooms: DataFrame, properties: DataFrame, *labels: str, small: bool = False) -> DataFrame:
     """The spans in which rooms can be let, with ``room_id``, ``copies`` and the wanted ``labels``."""
-    return lettable(_counted_leases(rooms, properties)).select("room_id", *labels, "start", "stop", "copies")
+    return lettable(_counted_leases(rooms, properties, small)).select("room_id", *labels, "start", "stop", "copies")
 
 
 def available_days(rooms: DataFrame, properties: DataFrame) -> DataFrame:

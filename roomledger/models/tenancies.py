@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from roomledger.functions.labels import UNKNOWN, is_cancelled, or_unknown
-from roomledger.models.rooms import room_dimension, room_variants
+from roomledger.models.rooms import is_small_dimension, room_dimension, room_variants
 from roomledger.models.staging import Estate
 from roomledger.operators.frames import evaluated_once
 from roomledger.operators.joins import skew_safe_join
@@ -44,10 +44,11 @@ def tenancy_facts(estate: Estate, *keep: str) -> DataFrame:
 
     Rooms meet properties first, so the tenancies are shuffled once at most.
     """
-    rooms = room_dimension(estate.rooms, estate.properties).select(
+    small = is_small_dimension(estate.rooms, estate.properties)
+    rooms = room_dimension(estate.rooms, estate.properties, small).select(
         "room_id", "room_updated_at", "property_name", "property_city"
     )
-    return skew_safe_join(estate.tenancies, rooms, "room_id", "left", hot="both").select(
+    return skew_safe_join(estate.tenancies, rooms, "room_id", "left", hot="both", known_small=small).select(
         "id",
         "tenant_id",
         "check_in_date",

@@ -21,6 +21,13 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are computed from, which Spark knows without running a job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (sources.apply(at) for at in range(sources.size()))
+    return sum(scan.relation().sizeInBytes() for scan in scans if scan.nodeName() == "LogicalRelation")
+
+
 def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
     """The same rows, with costly ``columns`` computed once however often later filters test them.
 

@@ -11,16 +11,19 @@ Measuring runs a job, so a side that is costly to compute should be stored first
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from roomledger.operators.frames import union_all
+from roomledger.operators.frames import input_bytes, union_all
 from roomledger.session import shuffle_partitions
 from roomledger.sources.scratch import checkpointed
 
 # The most data, uncompressed, that is sent to every executor.
 BROADCAST_BYTES = 64 * 2**20
+# A side whose files are larger than this is not read just to measure it, and one task measures those below that.
+MEASURED_FILE_BYTES = 4 * 2**30
+ONE_TASK_FILE_BYTES = 4 * 2**20
 # The share of the rows in which hot keys are looked for, and how often one must show up there.
 SAMPLE_SHARE = 0.01
 FEWEST_SAMPLED_ROWS = 20
@@ -33,14 +36,20 @@ _SALTS = ["left_salt", "right_salt"]
 
 
 def skew_safe_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", hot: HotSide = "left"
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    hot: HotSide = "left",
+    known_small: bool = False,
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, for an inner, left, left_semi or left_anti join.
 
-    ``hot`` names the side on which one key may have a large share of the rows.
+    ``hot`` names the side on which one key may have a large share of the rows. ``known_small`` says that an
+    earlier measurement has already shown the right side to fit a broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(right):
+    if known_small or fits_broadcast(right):
         return left.join(F.broadcast(right), keys, how)
     return _salted_join(left, right, keys, how, hot)
 
@@ -66,12 +75,36 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     Spark's own estimate won't do: it multiplies the sides of a join and overlooks compression.
     """
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
+    return _worth_measuring(rows) and _within_limit(rows.agg(F.sum(_row_bytes(rows))))
+
+
+def join_fits_broadcast(left: DataFrame, right: DataFrame, key: str) -> bool:
+    """Whether both sides and any join of them on ``key`` fit a broadcast, from one measurement that doesn't join."""
+    sides = union_all(
+        rows.select(key, F.lit(1).alias(f"{side}_rows"), _row_bytes(rows).alias(f"{side}_bytes"))
+        for side, rows in (("left", left), ("right", right))
+    )
+    if input_bytes(sides) <= ONE_TASK_FILE_BYTES:
+        sides = sides.coalesce(1)
+    repeated = "coalesce(sum({}_bytes), 0D) * coalesce(sum({}_rows), 1)".format
+    per_key = sides.groupBy(key).agg(F.expr(f"{repeated('left', 'right')} + {repeated('right', 'left')} AS bytes"))
+    return _worth_measuring(sides) and _within_limit(per_key.agg(F.sum("bytes")))
+
+
+def _worth_measuring(rows: DataFrame) -> bool:
+    allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return allowed and input_bytes(rows) <= MEASURED_FILE_BYTES
+
+
+def _row_bytes(rows: DataFrame) -> Column:
     fields = rows.schema.fields
     texts = (field.name for field in fields if isinstance(field.dataType, _VARIABLE_WIDTH))
-    row_bytes = [str(8 * (len(fields) + 1)), *(f"coalesce(octet_length(string({name})), 0)" for name in texts)]
-    ((measured,),) = rows.selectExpr(f"sum({' + '.join(row_bytes)})").collect()
+    parts = [str(8 * (len(fields) + 1)), *(f"coalesce(octet_length(string({name})), 0)" for name in texts)]
+    return F.expr(" + ".join(parts))
+
+
+def _within_limit(total: DataFrame) -> bool:
+    ((measured,),) = total.collect()
     return (measured or 0) <= BROADCAST_BYTES
 
 

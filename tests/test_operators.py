@@ -146,6 +146,13 @@ def test_a_side_is_broadcast_by_its_real_size(spark, monkeypatch):
     assert "BroadcastHashJoin" in plan_of(joins.skew_safe_join(spark.range(10**9), narrow, "id"))
 
 
+def test_a_join_is_measured_with_the_rows_that_repeats_add(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+    unique, repeated = (spark.range(100).selectExpr(f"id % {keys} AS key") for keys in (100, 1))
+    assert joins.join_fits_broadcast(repeated, unique, "key")
+    assert not joins.join_fits_broadcast(repeated, repeated, "key")
+
+
 def test_sliced_groups_find_the_same_neighbours_as_a_plain_window(spark, fixed_partitions):
     pick = random.Random(3).choice
     rows = [(pick(["hot"] * 6 + ["a", "z", None]), n, pick([n] + [None] * 25)) for n in range(400)]
