@@ -1,4 +1,4 @@
-"""The command line: refresh a warehouse from an export, or run one job over a data folder."""
+"""The command line: refresh a warehouse from an export, query one, or run one job over a data folder."""
 
 import argparse
 import inspect
@@ -16,12 +16,13 @@ from roomledger.sources.warehouse import Warehouse
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+    shown = argparse.ArgumentParser(add_help=False)
+    shown.add_argument("--output", help="a new folder for the whole result; by default a preview is shown")
+    shown.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"], help="of --output")
+    shown.add_argument("--preview", type=int, default=40, metavar="ROWS", help="the rows to show")
+    common = argparse.ArgumentParser(add_help=False, parents=[shown])
     common.add_argument("--name", default="estate", help="the prefix of the warehouse's namespaces")
     common.add_argument("--sql", help="a query over the warehouse, whose result replaces the job's")
-    common.add_argument("--output", help="a new folder for the whole result; by default a preview is shown")
-    common.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"], help="of --output")
-    common.add_argument("--preview", type=int, default=40, metavar="ROWS", help="the rows to show")
 
     parser = argparse.ArgumentParser(prog="roomledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -30,7 +31,16 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", parents=[common], help="load an export and rebuild the marts")
     refresh.add_argument("export", help="the folder with properties.jsonl, rooms.jsonl and tenancies.jsonl")
     refresh.add_argument("--warehouse", required=True, help="the folder in which tables are stored")
-    refresh.add_argument("--strict", action="store_true", help="also reject unreadable dates")
+    variant = refresh.add_mutually_exclusive_group()
+    variant.add_argument("--strict", action="store_true", help="also reject unreadable dates")
+    variant.add_argument("--new-keys", action="store_true", help="give every new key a column in its raw table")
+
+    query = commands.add_parser("query", parents=[shown], help="query a stored warehouse without rebuilding it")
+    query.add_argument("sql", help="such as 'SELECT * FROM estate_marts.fm_occupancy_rate'")
+    query.add_argument("--warehouse", required=True, help="the folder in which tables are stored")
+
+    unused = commands.add_parser("unused", help="list the folders of replaced and rejected data")
+    unused.add_argument("--warehouse", required=True, help="the folder in which tables are stored")
 
     run = commands.add_parser("run", parents=[common], help="run one job over a data folder")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'roomledger jobs'")
@@ -40,9 +50,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _result(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.command == "query":
+        return Warehouse.open(spark, options.warehouse).spark.sql(options.sql)
     target = {"warehouse": Warehouse(spark, options.name, options.warehouse)} if options.warehouse else {}
-    if options.command == "refresh":
-        result = (strict_refresh if options.strict else full_refresh)(export=options.export, **target)
+    if options.command == "refresh" and options.strict:
+        result = strict_refresh(export=options.export, **target)
+    elif options.command == "refresh":
+        result = full_refresh(export=options.export, new_keys=options.new_keys, **target)
     else:
         result = JOBS[options.job](spark, options.data_dir, **target)
     return spark.sql(options.sql) if options.sql else result
@@ -56,6 +70,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, job in JOBS.items():
             print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
         return 0
+    if options.command == "unused":
+        warehouse = Warehouse(start_session(), None, options.warehouse)
+        for relation in warehouse.published():
+            for folder in warehouse.unused_folders(relation):
+                print(folder)
+        return 0
     if options.command == "run" and options.warehouse:
         if "warehouse" not in inspect.signature(JOBS[options.job]).parameters:
             parser.error(f"{options.job} stores no tables; use --output to keep its result")

@@ -15,6 +15,7 @@ _DATE_TEXT = rf"^{_DAY}(?:{_TIME})?\z"
 
 _DAY_LENGTH = len("2024-05-17")
 
+UNREADABLE_DATE = "Unreadable date: "
 MICROS_PER_HOUR = 3600 * 1_000_000
 
 
@@ -25,7 +26,7 @@ def day_sql(column: str) -> str:
 
 def strict_day_sql(column: str) -> str:
     """Like ``day_sql``, but unreadable text fails the job instead of giving null."""
-    failure = f"raise_error(concat('Unreadable date: ', {column}))"
+    failure = f"raise_error(concat('{UNREADABLE_DATE}', {column}))"
     return f"CASE WHEN {column} IS NOT NULL THEN coalesce({day_sql(column)}, {failure}) END"
 
 

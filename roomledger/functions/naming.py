@@ -19,6 +19,11 @@ def snake_case_of(key: Column | str) -> Column:
     return F.lower(F.regexp_replace(key, _WORD_BREAK, "_"))
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, whatever dots or backticks it holds."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def with_snake_case_columns(documents: DataFrame) -> DataFrame:
     """Rename all columns to snake_case. Two keys that would share a name are an error, not a merge."""
     names = [snake_case(key) for key in documents.columns]

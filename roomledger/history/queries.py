@@ -18,7 +18,7 @@ from roomledger.models.staging import Estate, read_estate, read_staged
 from roomledger.session import run_together
 from roomledger.sources.replay import split_log
 from roomledger.sources.tables import read_log, read_logs, read_raw, read_raw_tables
-from roomledger.sources.warehouse import Warehouse
+from roomledger.sources.warehouse import Warehouse, given_or_temporary
 
 
 def _merge_log(warehouse: Warehouse, data_dir: str, entity: Entity) -> DataFrame:
@@ -50,9 +50,9 @@ def merge_room_dimension(spark: SparkSession, data_dir: str, warehouse: Warehous
     The two are joined after merging, so a property's change reaches all of its rooms, and a room that was
     logged before its property finds it.
     """
-    warehouse = warehouse or Warehouse.temporary(spark)
-    merges = (partial(_merge_log, warehouse, data_dir, entity) for entity in (ROOMS, PROPERTIES))
-    return warehouse.replace_table(relations.ROOM_LEASES, room_leases(*run_together(spark, *merges)))
+    with given_or_temporary(spark, warehouse) as warehouse:
+        merges = (partial(_merge_log, warehouse, data_dir, entity) for entity in (ROOMS, PROPERTIES))
+        return warehouse.replace_table(relations.ROOM_LEASES, room_leases(*run_together(spark, *merges)))
 
 
 def incremental_monthly_occupancy(
@@ -80,7 +80,8 @@ def room_version_history(spark: SparkSession, data_dir: str, warehouse: Warehous
     period. ``valid_to`` is excluded, and null for the current state.
     """
     history = room_states.room_history(read_raw(spark, data_dir, ROOMS), read_log(spark, data_dir, ROOMS))
-    return (warehouse or Warehouse.temporary(spark)).replace_table(relations.ROOM_HISTORY, history)
+    with given_or_temporary(spark, warehouse) as warehouse:
+        return warehouse.replace_table(relations.ROOM_HISTORY, history)
 
 
 def tenancy_room_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

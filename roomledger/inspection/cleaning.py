@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.entities import PROPERTIES, ROOMS, TENANCIES
-from roomledger.functions.dates import day_of, is_unreadable
+from roomledger.functions.dates import UNREADABLE_DATE, day_of, is_unreadable
 from roomledger.functions.labels import UNKNOWN, label_sql
 from roomledger.models.staging import read_staged, stage
 from roomledger.operators.frames import union_all
@@ -70,6 +70,9 @@ def date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strictly_staged_tenancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tenancies that a strict refresh would stage once those with an unreadable date are set aside."""
-    sound = read_raw(spark, data_dir, TENANCIES).where(~is_unreadable(*TENANCIES.date_columns))
-    return stage(TENANCIES, sound, strict=True)
+    """Every tenancy as strict staging treats it: with its dates, or without any and with the ``error`` it raises."""
+    dates = TENANCIES.date_columns
+    error = F.coalesce(*(F.when(is_unreadable(name), F.concat(F.lit(UNREADABLE_DATE), name)) for name in dates))
+    judged = read_raw(spark, data_dir, TENANCIES).withColumn("error", error)
+    defused = judged.withColumns({name: F.when(F.isnull("error"), F.col(name)) for name in dates})
+    return stage(TENANCIES, defused, "error", strict=True)

@@ -5,32 +5,35 @@ from pyspark.sql import functions as F
 
 from roomledger.entities import ENTITIES, PROPERTIES, ROOMS, TENANCIES, Entity
 from roomledger.functions.labels import CANCELLED
-from roomledger.functions.naming import with_snake_case_columns
+from roomledger.functions.naming import snake_case
 from roomledger.models import relations
 from roomledger.models.rooms import room_dimension
 from roomledger.models.staging import publish_staging_view, read_staged, undeleted
 from roomledger.operators.frames import no_rows, union_all
-from roomledger.plans.loading import ExportRejected, load_export
+from roomledger.plans.loading import is_accepted, load_export
 from roomledger.sources import exports
 from roomledger.sources.tables import attach_raw_table, read_export_lines
-from roomledger.sources.warehouse import Warehouse
+from roomledger.sources.warehouse import Warehouse, given_or_temporary
 
 
-def _well_formed_documents(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    archive = exports.of_file(read_export_lines(spark, data_dir), entity)
-    days = exports.well_formed_exports(archive, exports.parse_documents(archive, entity))
-    landing = exports.restore_files(archive.where(F.col("export_date").isin(days)))
-    return exports.read_documents(spark, landing, entity)
+def _restored(spark: SparkSession, data_dir: str, entity: Entity) -> str:
+    return exports.restore_files(exports.of_file(read_export_lines(spark, data_dir), entity))
 
 
 def exported_tenancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of every well-formed tenancy file, under the application's own key names."""
-    return _well_formed_documents(spark, data_dir, TENANCIES)
+    """Every line of every tenancy file, under the application's own key names and with inferred types.
+
+    Blank lines are skipped, and a line that is not one JSON object is shown in ``_malformed_line``.
+    """
+    return exports.scan_documents(spark, _restored(spark, data_dir, TENANCIES), TENANCIES)
 
 
 def exported_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of every well-formed room file, under the column names that a load gives them."""
-    return with_snake_case_columns(_well_formed_documents(spark, data_dir, ROOMS))
+    """Every line of every room file, under the column names that a load gives its keys.
+
+    Keys that give one name share its column. Other lines are treated as in ``exported_tenancies``.
+    """
+    return exports.scan_documents(spark, _restored(spark, data_dir, ROOMS), ROOMS, snake_case)
 
 
 def _sizes(warehouse: Warehouse) -> list[DataFrame]:
@@ -47,10 +50,10 @@ def _sizes(warehouse: Warehouse) -> list[DataFrame]:
 
 def raw_table_sizes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Register the raw tables, and count the rows and different ids that a reader gets under each name."""
-    warehouse = warehouse or Warehouse.temporary(spark)
-    for entity in ENTITIES:
-        attach_raw_table(warehouse, data_dir, entity)
-    return union_all(_sizes(warehouse))
+    with given_or_temporary(spark, warehouse) as warehouse:
+        for entity in ENTITIES:
+            attach_raw_table(warehouse, data_dir, entity)
+        return union_all(_sizes(warehouse))
 
 
 def reload_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -58,30 +61,25 @@ def reload_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
 
     An export that is not ``accepted`` leaves the sizes of the one before it.
     """
-    warehouse = warehouse or Warehouse.temporary(spark)
-    landing = exports.restore_files(read_export_lines(spark, data_dir))
-    history = [no_rows(spark, "export_date DATE, accepted BOOLEAN, table_name STRING, row_count LONG, ids LONG")]
-    for day, export in exports.exports_in(spark, landing).items():
-        try:
-            load_export(warehouse, export)
-            accepted = True
-        except ExportRejected:
-            accepted = False
-        attempt = {"export_date": F.lit(day), "accepted": F.lit(accepted)}
-        history += [size.withColumns(attempt) for size in _sizes(warehouse)]
-    return union_all(history)
+    with given_or_temporary(spark, warehouse) as warehouse:
+        landing = exports.restore_files(read_export_lines(spark, data_dir))
+        history = [no_rows(spark, "export_date DATE, accepted BOOLEAN, table_name STRING, row_count LONG, ids LONG")]
+        for day, export in exports.exports_in(spark, landing).items():
+            attempt = {"export_date": F.lit(day), "accepted": F.lit(is_accepted(warehouse, export, load_export))}
+            history += [size.withColumns(attempt) for size in _sizes(warehouse)]
+        return union_all(history)
 
 
 def publish_stays(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish a view of the tenancies that count towards occupancy: not cancelled, and with a night."""
-    warehouse = warehouse or Warehouse.temporary(spark)
-    attach_raw_table(warehouse, data_dir, TENANCIES)
-    publish_staging_view(warehouse, TENANCIES)
-    select = (
-        f"SELECT * FROM {warehouse.full_name(TENANCIES.staged_relation)} "
-        f"WHERE status <> '{CANCELLED}' AND check_in_date < check_out_date"
-    )
-    return warehouse.replace_view(relations.STAYS, select)
+    """Publish a view of the stays: the tenancies that are not cancelled and have a night, in a room or not."""
+    with given_or_temporary(spark, warehouse) as warehouse:
+        attach_raw_table(warehouse, data_dir, TENANCIES)
+        publish_staging_view(warehouse, TENANCIES)
+        select = (
+            f"SELECT * FROM {warehouse.full_name(TENANCIES.staged_relation)} "
+            f"WHERE status <> '{CANCELLED}' AND check_in_date < check_out_date"
+        )
+        return warehouse.replace_view(relations.STAYS, select)
 
 
 def publish_room_pick_list(
@@ -90,4 +88,5 @@ def publish_room_pick_list(
     """Store the room dimension without its deleted rooms, as the pick list for dashboards."""
     rooms = undeleted(read_staged(spark, data_dir, ROOMS))
     current = room_dimension(rooms, read_staged(spark, data_dir, PROPERTIES))
-    return (warehouse or Warehouse.temporary(spark)).replace_table(relations.ROOM_PICK_LIST, current)
+    with given_or_temporary(spark, warehouse) as warehouse:
+        return warehouse.replace_table(relations.ROOM_PICK_LIST, current)

@@ -12,7 +12,7 @@ from roomledger.models.staging import publish_staging_view, read_estate, read_st
 from roomledger.models.tenancies import tenancy_facts
 from roomledger.operators.frames import sorted_by
 from roomledger.sources.tables import attach_raw_table
-from roomledger.sources.warehouse import Warehouse
+from roomledger.sources.warehouse import Warehouse, given_or_temporary
 
 
 def _staging_view(warehouse: Warehouse, data_dir: str, entity: Entity) -> DataFrame:
@@ -26,7 +26,8 @@ def stg_properties(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     One row per raw row. A missing label becomes UNKNOWN and an unreadable date null. ``is_deleted`` is
     true for any raw deletion mark, even one whose date cannot be read.
     """
-    return _staging_view(warehouse or Warehouse.temporary(spark), data_dir, PROPERTIES)
+    with given_or_temporary(spark, warehouse) as warehouse:
+        return _staging_view(warehouse, data_dir, PROPERTIES)
 
 
 def stg_rooms(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -34,7 +35,8 @@ def stg_rooms(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
 
     One row per raw row. Ids and the room number stay as they were written.
     """
-    return _staging_view(warehouse or Warehouse.temporary(spark), data_dir, ROOMS)
+    with given_or_temporary(spark, warehouse) as warehouse:
+        return _staging_view(warehouse, data_dir, ROOMS)
 
 
 def stg_tenancies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -42,7 +44,8 @@ def stg_tenancies(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
 
     One row per raw row, cancelled and inverted bookings included, so that later jobs can choose.
     """
-    return _staging_view(warehouse or Warehouse.temporary(spark), data_dir, TENANCIES)
+    with given_or_temporary(spark, warehouse) as warehouse:
+        return _staging_view(warehouse, data_dir, TENANCIES)
 
 
 def dim_date(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -51,7 +54,8 @@ def dim_date(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = N
     One row per date, with its month as a first day and as a label, for dashboards to join to.
     """
     days = calendar.calendar_days(read_staged(spark, data_dir, PROPERTIES))
-    return (warehouse or Warehouse.temporary(spark)).replace_table(relations.CALENDAR, days)
+    with given_or_temporary(spark, warehouse) as warehouse:
+        return warehouse.replace_table(relations.CALENDAR, days)
 
 
 def daily_spine_live(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +105,9 @@ def fd_tenancies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     and so are those without a room or property, which are labelled UNKNOWN.
     """
     facts = tenancy_facts(read_estate(spark, data_dir))
-    stored = (warehouse or Warehouse.temporary(spark)).replace_table(relations.FACTS, facts)
-    return sorted_by(stored, "updated_at", "id")
+    with given_or_temporary(spark, warehouse) as warehouse:
+        stored = warehouse.replace_table(relations.FACTS, facts)
+        return sorted_by(stored, "updated_at", "id")
 
 
 def fm_occupancy_rate(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -113,8 +118,9 @@ def fm_occupancy_rate(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     if the room is available, so the rate never exceeds 1.
     """
     monthly = occupancy.monthly_occupancy(read_estate(spark, data_dir))
-    stored = (warehouse or Warehouse.temporary(spark)).replace_table(relations.MONTHLY, monthly)
-    return stored.orderBy("property_name", "month")
+    with given_or_temporary(spark, warehouse) as warehouse:
+        stored = warehouse.replace_table(relations.MONTHLY, monthly)
+        return stored.orderBy("property_name", "month")
 
 
 def fsum_occupancy_rate(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -124,5 +130,6 @@ def fsum_occupancy_rate(spark: SparkSession, data_dir: str, warehouse: Warehouse
     month in which it had more rooms weighs more.
     """
     overall = occupancy.overall_occupancy(read_estate(spark, data_dir))
-    stored = (warehouse or Warehouse.temporary(spark)).replace_table(relations.OVERALL, overall)
-    return occupancy.best_first(stored)
+    with given_or_temporary(spark, warehouse) as warehouse:
+        stored = warehouse.replace_table(relations.OVERALL, overall)
+        return occupancy.best_first(stored)

@@ -1,4 +1,4 @@
-"""Loading exports without a declared schema, so that new keys become columns by themselves."""
+"""Loading exports without a declared schema, so that new keys become typed columns by themselves."""
 
 from functools import partial
 
@@ -6,54 +6,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.entities import ENTITIES, Entity
-from roomledger.functions.naming import with_snake_case_columns
-from roomledger.operators.frames import no_rows, union_all
+from roomledger.functions.naming import column_named, snake_case
+from roomledger.operators.frames import union_all
 from roomledger.session import run_together
 from roomledger.sources import exports
-from roomledger.sources.json_lines import STANDARD_JSON
 from roomledger.sources.warehouse import Warehouse
 
-MALFORMED_LINE = "_malformed_line"
-
 
 def _load_entity(warehouse: Warehouse, landing: str, entity: Entity) -> DataFrame:
-    spark = warehouse.spark
-    landed = exports.exports_in(spark, landing).values()
-    paths = [path for export in landed for path in exports.paths_of(spark, export, entity)]
-    if paths:
-        reader = spark.read.options(basePath=landing, columnNameOfCorruptRecord=MALFORMED_LINE)
-        documents = reader.options(**STANDARD_JSON).json(paths).drop("file_name")
-    else:
-        documents = no_rows(spark, "_id STRING, export_date DATE")
-    return warehouse.replace_table(f"{entity.raw_relation}_inferred", with_snake_case_columns(documents))
+    documents = exports.scan_documents(warehouse.spark, landing, entity, snake_case)
+    return warehouse.replace_table(f"{entity.raw_relation}_inferred", documents)
 
 
 def _describe(entity: Entity, stored: DataFrame) -> DataFrame:
     """Per export and column of a stored table, its type and the number of rows that fill it."""
+    *fields, (origin, _), malformed = stored.dtypes
     columns = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(data_type).alias("data_type"),
-            F.count(f"`{name.replace('`', '``')}`").alias("filled"),
+            F.count(column_named(name)).alias("filled"),
         )
-        for name, data_type in stored.dtypes
+        for name, data_type in [*fields, malformed]
     )
     return (
-        stored.groupBy("export_date")
+        stored.groupBy(F.col(origin).alias("export_date"))
         .agg(F.count("*").alias("row_count"), F.array(*columns).alias("columns"))
         .select(F.lit(entity.name).alias("table_name"), "export_date", F.inline("columns"), "row_count")
-        .where("filled > 0 AND column_name <> 'export_date'")
+        .where("filled > 0")
     )
 
 
 def load_inferring(warehouse: Warehouse, landing: str) -> DataFrame:
     """Replace ``raw.<entity>_inferred`` with all exports in ``landing``, and describe what was stored.
 
-    Types are inferred from every line. Nested values become structs and arrays, a key of mixed type
-    becomes text, and a line that doesn't parse is kept whole in ``_malformed_line``. Date text stays text,
-    for staging to read.
+    Types are inferred from every line. Nested values become structs and arrays, a key of mixed type becomes
+    text, and date text stays text, for staging to read. A key that is respelled keeps its column. The export is
+    named in ``_export_date``, and a line that doesn't parse is kept whole in ``_malformed_line``.
     """
     loading = (partial(_load_entity, warehouse, landing, entity) for entity in ENTITIES)
-    described = union_all(map(_describe, ENTITIES, run_together(warehouse.spark, *loading)))
+    with warehouse.all_or_nothing():
+        tables = run_together(warehouse.spark, *loading)
     same_column = Window.partitionBy("table_name", "column_name")
-    return described.withColumn("first_export", F.min("export_date").over(same_column))
+    return union_all(map(_describe, ENTITIES, tables)).withColumn("first_export", F.min("export_date").over(same_column))

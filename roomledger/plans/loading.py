@@ -1,7 +1,7 @@
 """Loading exports into the raw layer: all or nothing, or with bad lines set aside."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from roomledger.entities import ENTITIES, Entity
 from roomledger.models.relations import QUARANTINE
 from roomledger.session import run_together
-from roomledger.sources import exports
+from roomledger.sources import discovery, exports
 from roomledger.sources.scratch import checkpointed, scratch_folder, scratch_scope
 from roomledger.sources.warehouse import Warehouse
 
@@ -19,6 +19,9 @@ _log = logging.getLogger(__name__)
 
 _QUARANTINE_COLUMNS = ["line_id", "export_date", "file_name", "reason", "line_text"]
 
+# Loads an export folder into a warehouse, or raises ExportRejected.
+Load = Callable[[Warehouse, str], object]
+
 
 class ExportRejected(ValueError):
     """An export failed its checks, and no table was changed."""
@@ -42,32 +45,57 @@ def _checked_draft(warehouse: Warehouse, export: str, entity: Entity, strict: bo
     return folder, rows.drop(*faults).schema
 
 
-def load_export(warehouse: Warehouse, export: str, strict: bool = False) -> None:
+def _draft_with_new_keys(warehouse: Warehouse, export: str, entity: Entity) -> tuple[str, StructType]:
+    """Like ``_checked_draft``, with a text column after the known ones for each new name in the file."""
+    spark = warehouse.spark
+    lines = exports.read_lines(spark, export, entity)
+    fields = {name: discovery.Field(name) for name in entity.columns}
+    fields |= {field.name: field for field in discovery.find_fields(lines)}
+    rows = discovery.read_fields(lines, list(fields.values()), malformed=F.col("malformed"))
+    folder, flag = warehouse.write_draft(entity.raw_relation, rows), rows.columns[-1]
+    if not spark.read.schema(rows.schema).parquet(folder).where(flag).isEmpty():
+        raise ExportRejected(f"{entity.file_name} in {export} has a malformed line.")
+    return folder, rows.drop(flag).schema
+
+
+def load_export(warehouse: Warehouse, export: str, strict: bool = False, new_keys: bool = False) -> None:
     """Replace the three raw tables with the documents in the folder ``export``.
 
     The tables are switched only once all three files have been written and found sound, so a malformed
     line raises ``ExportRejected`` and changes nothing. A ``strict`` load also refuses unreadable dates, and
-    keeps the files' key names instead of turning them into snake_case.
+    keeps the files' key names instead of turning them into snake_case. With ``new_keys``, every top-level key
+    fills a column, and a respelled key fills that of its snake_case name.
     """
-    drafting = (partial(_checked_draft, warehouse, export, entity, strict) for entity in ENTITIES)
-    for entity, (folder, schema) in zip(ENTITIES, run_together(warehouse.spark, *drafting)):
-        warehouse.attach(entity.raw_relation, folder, schema)
+    if strict and new_keys:
+        raise ValueError("A strict load takes only the known keys.")
+    draft = _draft_with_new_keys if new_keys else partial(_checked_draft, strict=strict)
+    drafts = run_together(warehouse.spark, *(partial(draft, warehouse, export, entity) for entity in ENTITIES))
+    with warehouse.all_or_nothing():
+        for entity, (folder, schema) in zip(ENTITIES, drafts):
+            warehouse.attach(entity.raw_relation, folder, schema)
+
+
+def is_accepted(warehouse: Warehouse, export: str, job: Load) -> bool:
+    """Run ``job`` on the export. A rejection is logged instead of raised."""
+    try:
+        job(warehouse, export)
+    except ExportRejected as rejection:
+        _log.warning("Skipping an export: %s", rejection)
+        return False
+    return True
 
 
-def from_newest_sound_export[T](warehouse: Warehouse, landing: str, job: Callable[[Warehouse, str], T]) -> T:
-    """Run ``job`` on the newest export in ``landing`` that it doesn't reject.
+def from_newest_sound_export(warehouse: Warehouse, newest_first: Iterable[str], job: Load) -> None:
+    """Run ``job`` on the newest of the exports that it doesn't reject.
 
     Every export is complete, so older ones need not be read once one has passed. If none passes, a new
     warehouse gets empty tables. One that is already loaded is left alone, and ``ExportRejected`` is raised.
     """
-    for export in reversed(exports.exports_in(warehouse.spark, landing).values()):
-        try:
-            return job(warehouse, export)
-        except ExportRejected as rejection:
-            _log.warning("Skipping an export: %s", rejection)
-    if any(warehouse.stored_as(entity.raw_relation) for entity in ENTITIES):
-        raise ExportRejected(f"No export in {landing} is sound.")
-    return job(warehouse, scratch_folder(warehouse.spark, "empty-export"))
+    if any(is_accepted(warehouse, export, job) for export in newest_first):
+        return
+    if warehouse.published().keys() & {entity.raw_relation for entity in ENTITIES}:
+        raise ExportRejected("No export is sound.")
+    job(warehouse, scratch_folder(warehouse.spark, "empty-export"))
 
 
 def load_setting_aside(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
@@ -87,7 +115,7 @@ def load_setting_aside(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     days = [export.export_date for export in archive.select("export_date").distinct().collect()]
     store = partial(warehouse.replace_partitions, column="export_date", days=days)
 
-    with scratch_scope(spark):
+    with scratch_scope(spark), warehouse.all_or_nothing():
         # Stored, so that four tables are filled from one pass of the JSON parser.
         judged = checkpointed(judged)
         tables = {QUARANTINE: judged.where("reason IS NOT NULL").select(_QUARANTINE_COLUMNS)}

@@ -4,15 +4,22 @@ The loads restore the folder's archive of export lines as files and work from th
 are already on storage, call ``loading.load_export``, ``refresh.full_refresh`` or ``refresh.strict_refresh``.
 """
 
+from contextlib import closing
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.entities import ENTITIES
-from roomledger.operators.frames import union_all
+from roomledger.entities import ENTITIES, Entity
+from roomledger.functions.naming import column_named
+from roomledger.models.occupancy import best_first
+from roomledger.models.relations import CALENDAR, FACTS, MONTHLY, OVERALL
+from roomledger.operators.frames import sorted_by, union_all
 from roomledger.plans import inference, loading, refresh
-from roomledger.sources.exports import restore_files
+from roomledger.sources.exports import restore_files, restore_in_turn
+from roomledger.sources.scratch import checkpointed, scratch_scope
 from roomledger.sources.tables import attach_raw_table, read_export_lines
-from roomledger.sources.warehouse import Warehouse
+from roomledger.sources.warehouse import Warehouse, given_or_temporary
 
 _DOCUMENT_COLUMNS = [
     "table_name",
@@ -34,20 +41,53 @@ _DOCUMENT_COLUMNS = [
 ]
 
 
+def _load_newest(warehouse: Warehouse, data_dir: str, job: loading.Load) -> None:
+    with scratch_scope(warehouse.spark):
+        newest_first = restore_in_turn(read_export_lines(warehouse.spark, data_dir), newest_first=True)
+        loading.from_newest_sound_export(warehouse, newest_first, job)
+
+
+def _refresh_in_turn(warehouse: Warehouse, data_dir: str, job: loading.Load = refresh.full_refresh) -> bool:
+    """Run ``job`` on every export, oldest first, and say if any was accepted. If none, a new warehouse is empty."""
+    with scratch_scope(warehouse.spark):
+        exports = restore_in_turn(read_export_lines(warehouse.spark, data_dir))
+        accepted = [loading.is_accepted(warehouse, export, job) for export in exports]
+        if not any(accepted):
+            loading.from_newest_sound_export(warehouse, [], job)
+    return any(accepted)
+
+
+def _new_values(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    stored = warehouse.read(entity.raw_relation)
+    cells = (F.struct(F.lit(name), column_named(name).alias("text")) for name in stored.drop(*entity.columns).columns)
+    listed = F.array(*cells).cast("ARRAY<STRUCT<column_name: STRING, text: STRING>>").alias("cells")
+    text, nested = F.col("text"), F.col("text").rlike(r"\A[\[{]")
+    return (
+        stored.select("_id", listed)
+        .select("_id", F.inline("cells"))
+        .where(text.isNotNull())
+        .select(
+            F.lit(entity.name).alias("table_name"),
+            F.col("_id").alias("id"),
+            "column_name",
+            F.when(~nested, text).alias("value"),
+            F.when(nested, text).alias("nested_value"),
+        )
+    )
+
+
 def load_raw_exports(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the raw tables with the newest export that has no malformed line, and return their rows.
 
     One row per document, under its ``table_name`` and with null in the other tables' columns. Keys become
     snake_case and values stay uncleaned text. Unknown keys and blank lines are ignored.
     """
-    warehouse = warehouse or Warehouse.temporary(spark)
-    landing = restore_files(read_export_lines(spark, data_dir))
-    loading.from_newest_sound_export(warehouse, landing, loading.load_export)
-    tables = (
-        warehouse.read(entity.raw_relation).withColumn("table_name", F.lit(entity.name))
-        for entity in ENTITIES
-    )
-    return union_all(tables).select(_DOCUMENT_COLUMNS)
+    with given_or_temporary(spark, warehouse) as warehouse:
+        _load_newest(warehouse, data_dir, loading.load_export)
+        tables = (
+            warehouse.read(entity.raw_relation).withColumn("table_name", F.lit(entity.name)) for entity in ENTITIES
+        )
+        return union_all(tables).select(_DOCUMENT_COLUMNS)
 
 
 def load_inferred_schema(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -57,7 +97,8 @@ def load_inferred_schema(spark: SparkSession, data_dir: str, warehouse: Warehous
     fill it, and the export in which it first appeared.
     """
     landing = restore_files(read_export_lines(spark, data_dir))
-    return inference.load_inferring(warehouse or Warehouse.temporary(spark), landing)
+    with given_or_temporary(spark, warehouse) as warehouse:
+        return inference.load_inferring(warehouse, landing)
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -66,8 +107,9 @@ def load_with_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehous
     Returns the stored quarantine: one row per rejected line, unchanged, with the first reason that applies
     of 'malformed', 'missing_id' and 'unreadable_date'.
     """
-    archive = read_export_lines(spark, data_dir)
-    return loading.load_setting_aside(warehouse or Warehouse.temporary(spark), archive)
+    with given_or_temporary(spark, warehouse) as warehouse:
+        # A partitioned table can be read only while it is in the catalog, which a temporary one is about to leave.
+        return checkpointed(loading.load_setting_aside(warehouse, read_export_lines(spark, data_dir)))
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -76,11 +118,11 @@ def warehouse_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     Returns one row per relation, measured on what was stored: its layer, whether it is a view or a table,
     its rows, and for the two occupancy marts their total room-days, which must agree.
     """
-    warehouse = warehouse or Warehouse.temporary(spark)
-    for entity in ENTITIES:
-        attach_raw_table(warehouse, data_dir, entity)
-    refresh.build_warehouse(warehouse)
-    return refresh.inventory(warehouse)
+    with given_or_temporary(spark, warehouse) as warehouse:
+        for entity in ENTITIES:
+            attach_raw_table(warehouse, data_dir, entity)
+        refresh.build_warehouse(warehouse)
+        return refresh.inventory(warehouse)
 
 
 def elt_full_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -88,9 +130,9 @@ def elt_full_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
     This is the nightly job. Nothing of an earlier or a rejected export remains in the result.
     """
-    warehouse = warehouse or Warehouse.temporary(spark)
-    landing = restore_files(read_export_lines(spark, data_dir))
-    return loading.from_newest_sound_export(warehouse, landing, refresh.full_refresh)
+    with given_or_temporary(spark, warehouse) as warehouse:
+        _load_newest(warehouse, data_dir, refresh.full_refresh)
+        return warehouse.read(MONTHLY).orderBy("property_name", "month")
 
 
 def strict_full_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -99,6 +141,53 @@ def strict_full_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse
     For audited figures: no date is silently lost, overlapping tenancies are reported, and only days in the
     calendar of the undeleted properties count.
     """
-    warehouse = warehouse or Warehouse.temporary(spark)
-    landing = restore_files(read_export_lines(spark, data_dir))
-    return loading.from_newest_sound_export(warehouse, landing, refresh.strict_refresh)
+    with given_or_temporary(spark, warehouse) as warehouse:
+        _load_newest(warehouse, data_dir, refresh.strict_refresh)
+        return best_first(warehouse.read(OVERALL))
+
+
+def reopen_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Refresh from every export in turn, then query the tenancy mart as a reader who knows only the location.
+
+    The reader has names of its own, rebuilds nothing, and sees the newest accepted export alone. Rows
+    come in order of id. To query a warehouse that exists, call ``Warehouse.open`` or run ``roomledger query``.
+    """
+    with given_or_temporary(spark, warehouse) as warehouse:
+        _refresh_in_turn(warehouse, data_dir)
+        with closing(Warehouse.open(spark, warehouse.location, keep_name=False)) as reader:
+            return sorted_by(spark.sql(f"SELECT * FROM {reader.full_name(FACTS)}"), "id")
+
+
+def refresh_with_new_keys(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Refresh from every export in turn while the raw tables take up new keys, and return what those hold.
+
+    One row per stored document and new column that it fills. Text that starts with a bracket or a brace is in
+    ``nested_value``, and any other in ``value``. The new columns don't change the marts.
+    """
+    with given_or_temporary(spark, warehouse) as warehouse:
+        _refresh_in_turn(warehouse, data_dir, partial(refresh.full_refresh, new_keys=True))
+        return union_all(_new_values(warehouse, entity) for entity in ENTITIES)
+
+
+def expire_replaced_data(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Refresh from every export in turn, then free the storage of the replaced and rejected data of this run.
+
+    One row per stored table, measured afterwards: the rows that a reader gets, the rows in all of its files that
+    remain, and the bytes freed. There are no rows if no export was accepted.
+    """
+    tables = {entity.raw_table: entity.raw_relation for entity in ENTITIES}
+    tables |= {relation.partition(".")[2]: relation for relation in (CALENDAR, FACTS, MONTHLY, OVERALL)}
+    with given_or_temporary(spark, warehouse) as warehouse:
+        accepted, freed = _refresh_in_turn(warehouse, data_dir), warehouse.expire()
+
+        def measured(name: str, relation: str) -> DataFrame:
+            current = warehouse.read(relation)
+            reader = spark.read.schema(current.schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+            return current.agg(F.count("*").alias("row_count")).select(
+                F.lit(name).alias("relation_name"),
+                "row_count",
+                reader.parquet(warehouse.folder(relation)).agg(F.count("*")).scalar().alias("rows_on_storage"),
+                F.lit(freed[relation]).cast("long").alias("freed_bytes"),
+            )
+
+        return union_all(measured(*table) for table in tables.items()).where(F.lit(accepted))

@@ -1,9 +1,11 @@
 """Building staging and the marts, from the raw tables or all the way from export files.
 
 Every step replaces its relation whole, so running a job again, also after a stop, gives the same tables.
+A session that opens the warehouse sees all of a build or refresh, or none of it.
 """
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,7 +21,7 @@ from roomledger.models.staging import Estate, publish_staging_view, stage
 from roomledger.models.tenancies import tenancy_facts
 from roomledger.operators.frames import union_all
 from roomledger.plans.loading import load_export
-from roomledger.quality.overlaps import overlapping_tenancies
+from roomledger.quality.overlaps import double_booked_periods
 from roomledger.session import run_together
 from roomledger.sources.warehouse import Warehouse
 
@@ -35,13 +37,14 @@ def _store_occupancy(warehouse: Warehouse, estate: Estate, live_calendar: bool)
 
 def build_warehouse(warehouse: Warehouse) -> None:
     """From the raw tables, publish the three staging views and store the calendar and three marts."""
-    estate = Estate(*(publish_staging_view(warehouse, entity) for entity in ENTITIES))
-    run_together(
-        warehouse.spark,
-        lambda: _store_occupancy(warehouse, estate, live_calendar=False),
-        lambda: warehouse.replace_table(FACTS, tenancy_facts(estate)),
-        lambda: warehouse.replace_table(CALENDAR, calendar_days(estate.properties)),
-    )
+    with warehouse.all_or_nothing():
+        estate = Estate(*(publish_staging_view(warehouse, entity) for entity in ENTITIES))
+        run_together(
+            warehouse.spark,
+            lambda: _store_occupancy(warehouse, estate, live_calendar=False),
+            lambda: warehouse.replace_table(FACTS, tenancy_facts(estate)),
+            lambda: warehouse.replace_table(CALENDAR, calendar_days(estate.properties)),
+        )
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
@@ -61,13 +64,15 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     return union_all(map(describe, BUILT_RELATIONS))
 
 
-def full_refresh(warehouse: Warehouse, export: str) -> DataFrame:
+def full_refresh(warehouse: Warehouse, export: str, new_keys: bool = False) -> DataFrame:
     """Load the folder ``export``, rebuild the warehouse from it, and return the stored monthly mart.
 
-    Unreadable dates become null. A malformed line raises ``ExportRejected`` before anything changes.
+    Unreadable dates become null. A malformed line raises ``ExportRejected`` before anything changes. With
+    ``new_keys``, the raw tables also take up the keys that the application has added or respelled.
     """
-    load_export(warehouse, export)
-    build_warehouse(warehouse)
+    with warehouse.all_or_nothing():
+        load_export(warehouse, export, new_keys=new_keys)
+        build_warehouse(warehouse)
     return warehouse.read(MONTHLY).orderBy("property_name", "month")
 
 
@@ -76,25 +81,28 @@ def _store_staged(warehouse: Warehouse, entity: Entity) -> DataFrame:
     return warehouse.replace_table(entity.staged_relation, stage(entity, raw, strict=True))
 
 
-def _report_overlaps(warehouse: Warehouse, tenancies: DataFrame) -> None:
-    pairs = warehouse.replace_table(OVERLAPS, overlapping_tenancies(tenancies)).count()
-    if pairs:
-        _log.warning("%d pairs of tenancies overlap; see %s.", pairs, warehouse.full_name(OVERLAPS))
+def _report_overlaps(warehouse: Warehouse, overlaps: DataFrame) -> None:
+    if found := warehouse.replace_table(OVERLAPS, overlaps).count():
+        _log.warning("Found %d overlaps of tenancies; see %s.", found, warehouse.full_name(OVERLAPS))
 
 
-def strict_refresh(warehouse: Warehouse, export: str) -> DataFrame:
+def strict_refresh(
+    warehouse: Warehouse, export: str, overlaps_of: Callable[[DataFrame], DataFrame] = double_booked_periods
+) -> DataFrame:
     """The audited variant of ``full_refresh``, which returns the stored all-time mart.
 
     An unreadable date rejects the export too. Staging is stored as tables, the calendar leaves out deleted
-    properties, and overlapping tenancies are stored and logged without failing the run.
+    properties, and overlaps are stored and logged without failing the run. They are reported as periods, since
+    the pairs of one placeholder room could stall the refresh; pass ``overlapping_tenancies`` to list the pairs.
     """
-    load_export(warehouse, export, strict=True)
-    staging = (partial(_store_staged, warehouse, entity) for entity in ENTITIES)
-    estate = Estate(*run_together(warehouse.spark, *staging))
-    run_together(
-        warehouse.spark,
-        lambda: _store_occupancy(warehouse, estate, live_calendar=True),
-        lambda: warehouse.replace_table(FACTS, tenancy_facts(estate)),
-        lambda: _report_overlaps(warehouse, estate.tenancies),
-    )
+    with warehouse.all_or_nothing():
+        load_export(warehouse, export, strict=True)
+        staging = (partial(_store_staged, warehouse, entity) for entity in ENTITIES)
+        estate = Estate(*run_together(warehouse.spark, *staging))
+        run_together(
+            warehouse.spark,
+            lambda: _store_occupancy(warehouse, estate, live_calendar=True),
+            lambda: warehouse.replace_table(FACTS, tenancy_facts(estate)),
+            lambda: _report_overlaps(warehouse, overlaps_of(estate.tenancies)),
+        )
     return best_first(warehouse.read(OVERALL))

@@ -9,7 +9,7 @@ from roomledger.entities import ENTITIES
 from roomledger.functions.naming import snake_case_of
 from roomledger.operators.joins import matching
 from roomledger.sources.exports import parse_known_files, well_formed_exports
-from roomledger.sources.json_lines import with_document
+from roomledger.sources.json_lines import with_outline
 from roomledger.sources.scratch import checkpointed
 
 # The known columns of all three files, apart from the id.
@@ -17,16 +17,11 @@ _VALUE_COLUMNS = sorted({column for entity in ENTITIES for column in entity.colu
 
 
 def _document_shapes(archive: DataFrame) -> DataFrame:
-    """Per file, each different list of top-level ``keys`` and of their values' first characters.
-
-    Values are parsed as text, which would make ``"12"`` look like ``12``. A space after every quote leaves
-    JSON exactly as valid as it was and starts each string, keys included, with a space.
-    """
-    marked = archive.withColumn("line_text", F.replace("line_text", F.lit('"'), F.lit('" ')))
-    initials = F.transform(F.map_values("document"), lambda value: F.substring(value, 1, 1))
+    """Per file, each different list of top-level ``keys`` and of their values' first characters."""
+    initials = F.transform(F.map_values("outline"), lambda value: F.substring(value, 1, 1))
     return (
-        with_document(marked, "MAP<STRING, STRING>")
-        .groupBy("export_date", "file_name", F.map_keys("document").alias("keys"), initials.alias("initials"))
+        with_outline(archive)
+        .groupBy("export_date", "file_name", F.map_keys("outline").alias("keys"), initials.alias("initials"))
         .agg(F.count("*").alias("documents"))
     )
 

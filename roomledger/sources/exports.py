@@ -1,10 +1,12 @@
 """Export files.
 
 An *export* is a folder with one JSON Lines file, or one folder of part files, per entity. A *landing
-folder* holds successive exports as ``export_date=<day>/file_name=<file>/``. The *archive* is a table of
-the same lines, one row each.
+folder* holds successive exports as ``export_date=<day>/<file>`` or ``export_date=<day>/file_name=<file>/``.
+The *archive* is a table of the same lines, one row each.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +14,9 @@ from pyspark.sql import functions as F
 
 from roomledger.entities import ENTITIES, Entity
 from roomledger.functions.dates import is_unreadable
-from roomledger.operators.frames import union_all
-from roomledger.sources import folders
-from roomledger.sources.json_lines import STANDARD_JSON, with_document
+from roomledger.operators.frames import no_rows, union_all
+from roomledger.sources import discovery, folders
+from roomledger.sources.json_lines import as_written, with_document
 from roomledger.sources.scratch import scratch_folder
 
 ORIGIN_SCHEMA = "export_date DATE, file_name STRING"
@@ -28,10 +30,20 @@ def restore_files(archive: DataFrame, landing: str | None = None) -> str:
     return landing
 
 
+def restore_in_turn(archive: DataFrame, newest_first: bool = False) -> Iterator[str]:
+    """The folder of each archived export. Its files are written only when it is asked for."""
+    days = sorted((day for (day,) in archive.select("export_date").distinct().collect()), reverse=newest_first)
+    return (f"{restore_files(archive.where(F.col('export_date') == day))}/export_date={day}" for day in days)
+
+
 def exports_in(spark: SparkSession, landing: str) -> dict[date, str]:
-    """The folder of each export in a landing folder, oldest first."""
-    names = folders.names_in(spark, landing)
-    return {date.fromisoformat(name.removeprefix("export_date=")): f"{landing}/{name}" for name in names}
+    """The folder of each export in a landing folder, oldest first. Anything else there is ignored."""
+    found = {}
+    for name in folders.names_in(spark, landing):
+        if name.startswith("export_date="):
+            with suppress(ValueError):
+                found[date.fromisoformat(name.removeprefix("export_date="))] = f"{landing}/{name}"
+    return found
 
 
 def paths_of(spark: SparkSession, export: str, entity: Entity) -> list[str]:
@@ -48,11 +60,18 @@ def read_lines(spark: SparkSession, export: str, entity: Entity) -> DataFrame:
     return spark.read.schema("line_text STRING").text(paths_of(spark, export, entity), lineSep="\n")
 
 
-def read_documents(spark: SparkSession, landing: str, entity: Entity) -> DataFrame:
-    """The entity's known keys from all exports in ``landing``. A line that doesn't parse fails the read."""
-    schema = ", ".join([*(f"{key} STRING" for key in entity.keys), ORIGIN_SCHEMA])
-    documents = spark.read.options(mode="FAILFAST", **STANDARD_JSON).json(landing, schema)
-    return of_file(documents, entity).select("export_date", *entity.keys)
+def scan_documents(
+    spark: SparkSession,
+    landing: str,
+    entity: Entity,
+    column_name: Callable[[str], str] = str,
+    raise_malformed: bool = False,
+) -> DataFrame:
+    """``discovery.scan`` over the entity's files of all exports in ``landing``, with each row's ``_export_date``."""
+    lines = [no_rows(spark, "line_text STRING, day DATE")]
+    for day, export in exports_in(spark, landing).items():
+        lines.append(read_lines(spark, export, entity).withColumn("day", F.lit(day)))
+    return discovery.scan(union_all(lines), column_name, raise_malformed, _export_date=F.col("day"))
 
 
 def parse_documents(lines: DataFrame, entity: Entity) -> DataFrame:
@@ -62,7 +81,7 @@ def parse_documents(lines: DataFrame, entity: Entity) -> DataFrame:
     is not one JSON object, and ``unreadable_date`` one with a date that staging would lose.
     """
     fields = ", ".join(f"{key}: STRING" for key in entity.keys)
-    values = (f"document.{key} AS {column}" for key, column in zip(entity.keys, entity.columns))
+    values = (f"{as_written(f'document.{key}')} AS {column}" for key, column in zip(entity.keys, entity.columns))
     return (
         with_document(lines, f"STRUCT<{fields}>")
         .selectExpr("*", *values, "document IS NULL AS malformed")

@@ -3,9 +3,15 @@
 PySpark has no API for this, so these functions go through Hadoop's ``FileSystem``.
 """
 
+from collections.abc import Sequence
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The writer option that leaves a _SUCCESS file in a finished folder, whatever the cluster's default.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that holds ``path``, and the path as that API takes it."""
@@ -31,17 +37,40 @@ def make(spark: SparkSession, folder: str) -> None:
     files.mkdirs(located)
 
 
+def entries_in(spark: SparkSession, folder: str) -> Sequence[JavaObject]:
+    """The ``FileStatus`` of everything in a folder; none if the folder is absent."""
+    files, located = locate(spark, folder)
+    return files.listStatus(located) if files.exists(located) else []
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, apart from those that Spark hides; none if the folder is absent."""
-    files, located = locate(spark, folder)
-    if not files.exists(located):
-        return []
-    names = (entry.getPath().getName() for entry in files.listStatus(located))
+    names = (entry.getPath().getName() for entry in entries_in(spark, folder))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def quoted(path: str) -> str:
+    """The path as a literal in SQL."""
+    escaped = path.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    files, located = locate(spark, path)
+    with closing(files.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, which must not exist yet."""
+    files, located = locate(spark, path)
+    with closing(files.create(located, False)) as stream:
+        stream.write(text.encode())
+
+
 def publish(spark: SparkSession, written: str, target: str) -> None:
-    """Give a folder that was written out of sight its final name, which must still be free."""
+    """Give a file or folder that was written out of sight its final name, which must still be free."""
     files, source = locate(spark, written)
     if exists(spark, target) or not files.rename(source, locate(spark, target)[1]):
         raise OSError(f"Could not publish {written} as {target}.")

@@ -4,33 +4,62 @@ Spark's JSON parser stops after the first value and ignores whatever follows, ev
 would accept ``{"a":1} junk``, and silently lose the second of two documents glued together. A line is
 therefore parsed as the first element of an array whose second element is an end marker, which the parser
 reaches only if the line holds nothing else.
+
+The parser also takes numbers through a double, which would turn room 3.10 into room 3.1. So it is shown them
+as tagged strings, and the tags are taken off afterwards.
 """
 
-from pyspark.sql import DataFrame
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.operators.frames import evaluated_once
 
-# Spark accepts these two extensions of JSON unless told not to.
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+MEMBERS = "MAP<STRING, STRING>"
 
+# Spark accepts these two extensions of JSON unless told not to.
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NOT_WHITE_SPACE = r"(?U)\S"
 
+_NUMBER_TAG = f"number-{uuid4().hex}"
+_MAYBE_NOT_AN_INTEGER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+# Everything up to the next number outside a string, and that number, unless it stands where a key should.
+_NEXT_NUMBER = r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)'
+
 
-def with_document(lines: DataFrame, object_type: str) -> DataFrame:
-    """Drop blank lines and add ``document``, which is null where ``line_text`` is not one JSON object.
+def with_document(lines: DataFrame, object_type: str, text: str = "line_text", name: str = "document") -> DataFrame:
+    """Drop blank lines and add the column ``name``, which is null where ``text`` is not one JSON object.
 
-    ``object_type`` is a map of strings, or a struct that has the string field ``_id``.
+    ``object_type`` is ``MEMBERS``, or a struct of strings that has ``_id``. Pass its values through ``as_written``.
     """
-    line = F.col("line_text")
+    line = F.col(text)
+    tagged = F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+    shown = F.when(line.rlike(_MAYBE_NOT_AN_INTEGER), tagged).otherwise(line)
     # The marker depends on the line, so that a line cannot close the array with a marker of its own.
     marker = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"_id":"'), marker, F.lit('"}]'))
+    wrapped = F.concat(F.lit("["), shown, F.lit(',{"_id":"'), marker, F.lit('"}]'))
     is_whole_line = (F.size("parsed") == 2) & (F.get("parsed", 1)["_id"] == marker)
     documents = (
         lines.where(line.rlike(_NOT_WHITE_SPACE))
-        .withColumn("parsed", F.from_json(wrapped, f"ARRAY<{object_type}>", STANDARD_JSON))
-        .withColumn("document", F.when(is_whole_line, F.get("parsed", 0)))
+        .withColumn("parsed", F.from_json(wrapped, f"ARRAY<{object_type}>", _STANDARD_JSON))
+        .withColumn(name, F.when(is_whole_line, F.get("parsed", 0)))
         .drop("parsed")
     )
-    return evaluated_once(documents, "document")
+    return evaluated_once(documents, name)
+
+
+def with_outline(lines: DataFrame) -> DataFrame:
+    """Drop blank lines and add ``outline``: the members, where each key and each string value starts with a space.
+
+    Values are parsed as text, which makes ``"12"`` look like ``12``. A space after every quote leaves JSON
+    exactly as valid as it was, and lets the first character tell the type.
+    """
+    spaced = lines.withColumn("spaced", F.replace("line_text", F.lit('"'), F.lit('" ')))
+    return with_document(spaced, MEMBERS, "spaced", "outline").drop("spaced")
+
+
+def as_written(value: str) -> str:
+    """SQL for a value of a document, with every number in it as the line spells it."""
+    untagged = f"""regexp_replace({value}, '^{_NUMBER_TAG}|"{_NUMBER_TAG}([^"]*)"', '$1')"""
+    return f"if(contains({value}, '{_NUMBER_TAG}'), {untagged}, {value})"

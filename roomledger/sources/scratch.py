@@ -56,12 +56,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.delete(located, True)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
+def checkpointed(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage, so that reusing them survives lost executors.
 
     This writes Parquet rather than calling ``DataFrame.checkpoint``, because later steps can then
-    skip columns and row groups.
+    skip columns and row groups. To outlast the present scope, pass an empty ``scratch_folder`` made before it.
     """
-    folder = scratch_folder(rows.sparkSession, "checkpoint")
+    folder = folder or scratch_folder(rows.sparkSession, "checkpoint")
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,20 +1,26 @@
-"""Publishing tables and views in the session's catalog."""
+"""Publishing tables and views in the session's catalog, and on storage for other sessions."""
 
 import re
-from collections.abc import Iterable
-from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import date
+from threading import Lock
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from roomledger.sources import folders
+from roomledger.sources import folders, manifest
+from roomledger.sources.drafts import Drafts
+from roomledger.sources.manifest import Entry
 from roomledger.sources.scratch import scratch_folder
 
+# Stands for the warehouse's name in a recorded view, which a reader may open under another.
+_OWN_NAME = "<warehouse>"
+
 
-@dataclass(frozen=True)
 class Warehouse:
     """The namespaces ``<name>_raw``, ``<name>_staging`` and ``<name>_marts``, stored under ``location``.
 
@@ -22,22 +28,42 @@ class Warehouse:
 
     An overwrite deletes a table's files before it writes new ones, so a failed run would leave nothing.
     Here new contents go to a new folder, and the catalog is pointed at it once it is complete. A run that
-    stops midway leaves the table as it was, and running readers keep their files. Earlier folders are never
-    deleted; ``unused_folders`` lists them.
+    stops midway leaves the table as it was, and running readers keep their files. Each switch is also recorded
+    in the location, from which ``open`` restores the names. A warehouse takes one writer at a time.
     """
 
-    spark: SparkSession
-    name: str
-    location: str
-
-    def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
-            raise ValueError(f"A warehouse name must be a plain identifier, not {self.name!r}.")
+    def __init__(self, spark: SparkSession, name: str | None, location: str) -> None:
+        """Without a ``name`` the warehouse gets a random one, whose namespaces ``close`` drops again."""
+        if name is not None and not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
+            raise ValueError(f"A warehouse name must be a plain identifier, not {name!r}.")
+        self.spark = spark
+        self.name = name or f"roomledger_{uuid4().hex[:12]}"
+        self.location = folders.absolute(spark, location)
+        self._nameless = name is None
+        self._layers: set[str] = set()
+        self._drafts = Drafts(spark)
+        self._unrecorded: dict[str, Entry] | None = None
+        self._recording = Lock()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
         """A new warehouse whose files last until the application ends, for a run that is given no target."""
-        return cls(spark, f"roomledger_{uuid4().hex[:12]}", scratch_folder(spark, "warehouse"))
+        return cls(spark, None, scratch_folder(spark, "warehouse"))
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str, keep_name: bool = True) -> Self:
+        """Give this session the tables and views that were last published at ``location``. Nothing is written."""
+        recorded = manifest.read_manifest(spark, location)
+        if not recorded.version:
+            raise FileNotFoundError(f"Nothing has been published at {location}.")
+        warehouse = cls(spark, recorded.name if keep_name else None, location)
+        warehouse._restore(recorded.entries, recorded.entries)
+        return warehouse
+
+    def close(self) -> None:
+        """Drop the namespaces of a warehouse without a name. Its files, and DataFrames read from it, stay."""
+        while self._nameless and self._layers:
+            self.spark.sql(f"DROP NAMESPACE {self.full_name(self._layers.pop())} CASCADE")
 
     def full_name(self, relation: str) -> str:
         """The relation's name in SQL."""
@@ -51,6 +77,10 @@ class Warehouse:
         """A table or view by its name."""
         return self.spark.table(self.full_name(relation))
 
+    def published(self) -> dict[str, Entry]:
+        """The relations that a session which opens the warehouse now would see."""
+        return manifest.read_manifest(self.spark, self.location).entries
+
     def stored_as(self, relation: str) -> str | None:
         """'view' or 'table' according to the catalog, or None if there is no such relation."""
         catalog, table = self.spark.catalog, self.full_name(relation)
@@ -62,12 +92,25 @@ class Warehouse:
             raise ValueError(f"{table} is someone else's managed table; replacing it would delete its files.")
         return "view" if kind == "VIEW" else "table"
 
+    @contextmanager
+    def all_or_nothing(self) -> Iterator[None]:
+        """Other sessions see the block's changes together when it ends. If it fails, this one loses them too."""
+        if self._unrecorded is not None:
+            yield
+            return
+        self._unrecorded = changes = {}
+        try:
+            yield
+            manifest.record(self.spark, self.location, self.name, changes)
+        except BaseException:
+            self._restore(changes, self.published())
+            raise
+        finally:
+            self._unrecorded = None
+
     def replace_view(self, relation: str, select: str) -> DataFrame:
         """Publish a query over stored relations. The view follows their later changes."""
-        self._create_namespace(relation)
-        if self.stored_as(relation) == "table":
-            self.spark.sql(f"DROP TABLE {self.full_name(relation)}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(relation)} AS {select}")
+        self._publish(relation, Entry(select=re.sub(rf"\b{self.name}(?=_\w+\.)", _OWN_NAME, select)))
         return self.read(relation)
 
     def replace_table(self, relation: str, rows: DataFrame) -> DataFrame:
@@ -77,54 +120,103 @@ class Warehouse:
 
     def write_draft(self, relation: str, rows: DataFrame, *partition_by: str) -> str:
         """Write rows that no reader sees until ``attach`` is called with the returned folder."""
-        draft = f"{self.folder(relation)}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(draft)
-        return draft
+        return self._drafts.write(relation, self.folder(relation), rows, *partition_by)
 
     def attach(self, relation: str, path: str, schema: StructType) -> None:
         """Make the Parquet data at ``path`` the contents of the table, without copying it."""
-        table, location = self.full_name(relation), self._quoted(path)
-        self._create_namespace(relation)
-        stored_as = self.stored_as(relation)
-        if stored_as == "table" and self.read(relation).schema.simpleString() == schema.simpleString():
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-            return
-        if stored_as:
-            self.spark.sql(f"DROP {stored_as} {table}")
-        columns = schema.toNullable().toDDL()
-        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {location}")
+        self._publish(relation, Entry(columns=schema.toNullable().toDDL(), path=self._relative(path)))
 
     def replace_partitions(self, relation: str, rows: DataFrame, column: str, days: Iterable[date]) -> None:
         """Replace the given ``days`` of a table that is partitioned by the date ``column``, and no others.
 
         A day without rows becomes empty, which a dynamic partition overwrite would miss.
         """
-        table = self.full_name(relation)
         draft = self.write_draft(relation, rows, column)
-        self._create_namespace(relation)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({rows.schema.toNullable().toDDL()}) USING parquet "
-            f"PARTITIONED BY ({column}) LOCATION {self._quoted(self.folder(relation))}"
-        )
+        earlier = (self.published() | (self._unrecorded or {})).get(relation, Entry())
+        partitions = dict(earlier.partitions or {})
         for day in days:
-            folder, partition = f"{draft}/{column}={day}", f"PARTITION ({column} = '{day}')"
-            folders.make(self.spark, folder)
-            location = self._quoted(folder)
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION {location}")
-            self.spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {location}")
+            folders.make(self.spark, folder := f"{draft}/{column}={day}")
+            partitions[str(day)] = self._relative(folder)
+        columns, path = rows.schema.toNullable().toDDL(), self._relative(self.folder(relation))
+        self._publish(relation, Entry(columns=columns, path=path, partitioned_by=column, partitions=partitions))
 
     def unused_folders(self, relation: str) -> list[str]:
-        """The table's replaced versions and unpublished drafts, which may be expired while no job is running."""
+        """The table's replaced versions and unpublished drafts, whichever run wrote them."""
         folder = self.folder(relation)
-        in_use = {part for file in self.read(relation).inputFiles() for part in file.split("/")}
+        in_use = {part for path in self._paths_in_use() for part in path.split("/")}
         return [f"{folder}/{name}" for name in folders.names_in(self.spark, folder) if name not in in_use]
 
-    def _create_namespace(self, relation: str) -> None:
-        layer = relation.partition(".")[0]
-        location = self._quoted(self.folder(layer))
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.full_name(layer)} LOCATION {location}")
+    def expire(self) -> Counter[str]:
+        """Remove the replaced, rejected and abandoned data that this object wrote, and return its bytes per relation.
 
-    def _quoted(self, path: str) -> str:
-        # The catalog would resolve a relative path against its own folder, not where it was written.
-        escaped = folders.absolute(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
-        return f"'{escaped}'"
+        A reader that still holds a replaced version loses its files, so this is never done unasked. What earlier
+        runs left behind is not removed; ``unused_folders`` lists it.
+        """
+        return self._drafts.remove_unused(self._paths_in_use())
+
+    def _paths_in_use(self) -> list[str]:
+        entries = [*self.published().values(), *(self._unrecorded or {}).values()]
+        return [path for entry in entries for path in entry.data_paths]
+
+    def _publish(self, relation: str, entry: Entry) -> None:
+        self._register(relation, entry)
+        with self._recording:
+            if self._unrecorded is None:
+                manifest.record(self.spark, self.location, self.name, {relation: entry})
+            else:
+                self._unrecorded[relation] = entry
+
+    def _restore(self, relations: Iterable[str], recorded: dict[str, Entry]) -> None:
+        """Make these names mean what is ``recorded``, or nothing. Tables come first, because views read them."""
+        for relation in sorted(relations, key=lambda name: recorded.get(name, Entry()).select is not None):
+            if relation in recorded:
+                self._register(relation, recorded[relation])
+            elif kind := self.stored_as(relation):
+                self.spark.sql(f"DROP {kind} {self.full_name(relation)}")
+
+    def _register(self, relation: str, entry: Entry) -> None:
+        self._create_namespace(relation.partition(".")[0])
+        name, sql, stored_as = self.full_name(relation), self.spark.sql, self.stored_as(relation)
+        # What has the same kind and columns is switched in place, so that its name is never missing.
+        if entry.select:
+            reusable = stored_as == "view"
+        else:
+            plain_table = stored_as == "table" and not entry.partitioned_by
+            reusable = plain_table and self.read(relation).schema.toDDL() == entry.columns
+        if stored_as and not reusable:
+            sql(f"DROP {stored_as} {name}")
+
+        if entry.select:
+            sql(f"CREATE OR REPLACE VIEW {name} AS {entry.select.replace(_OWN_NAME, self.name)}")
+        elif reusable:
+            sql(f"ALTER TABLE {name} SET {self._location_clause(entry.path)}")
+        else:
+            layout = f"PARTITIONED BY ({entry.partitioned_by})" if entry.partitioned_by else ""
+            sql(f"CREATE TABLE {name} ({entry.columns}) USING parquet {layout} {self._location_clause(entry.path)}")
+        for day, path in (entry.partitions or {}).items():
+            sql(f"ALTER TABLE {name} ADD PARTITION ({entry.partitioned_by} = '{day}') {self._location_clause(path)}")
+
+    def _create_namespace(self, layer: str) -> None:
+        if layer not in self._layers:
+            # Dropping a namespace deletes its folder, so one that will be dropped gets an empty folder of its own.
+            home = self._relative(scratch_folder(self.spark, "namespace")) if self._nameless else layer
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.full_name(layer)} {self._location_clause(home)}")
+            self._layers.add(layer)
+
+    def _relative(self, path: str) -> str:
+        return folders.absolute(self.spark, path).removeprefix(f"{self.location}/")
+
+    def _location_clause(self, path: str) -> str:
+        absolute = path if ":/" in path else f"{self.location}/{path}"
+        return f"LOCATION {folders.quoted(absolute)}"
+
+
+@contextmanager
+def given_or_temporary(spark: SparkSession, warehouse: Warehouse | None) -> Iterator[Warehouse]:
+    """The warehouse, or without one a temporary warehouse that leaves nothing in the catalog after the block."""
+    target = warehouse or Warehouse.temporary(spark)
+    try:
+        yield target
+    finally:
+        if warehouse is None:
+            target.close()

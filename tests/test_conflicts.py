@@ -8,6 +8,7 @@ import pytest
 
 from roomledger.conflicts.queries import conflict_groups, relocate_displaced_stays, resolve_double_bookings
 from roomledger.definitions import definition
+from roomledger.inspection.tallies import clashes_per_stay
 from tests.comparing import connect, rows_of
 from tests.estates import lease, room, stay
 
@@ -56,6 +57,20 @@ def test_resolution_matches_brute_force(spark, request, folder):
     assert sorted(resolve_double_bookings(spark, data_dir).collect()) == resolve_by_brute_force(data_dir)[0]
 
 
+def test_versions_of_one_tenancy_do_not_clash_with_each_other(spark, tables):
+    data_dir = tables(
+        raw_tenancies=[
+            stay("t1", "r1", "2025-03-01", "2025-03-05"),
+            stay("t1", "r1", "2025-03-02", "2025-03-06"),
+            stay("t2", "r2", "2025-03-01", "2025-03-05"),
+            stay("t2", "r2", "2025-03-02", "2025-03-06"),
+            stay("t3", "r2", "2025-03-05", "2025-03-07"),
+        ]
+    )
+    clashes = rows_of(clashes_per_stay(spark, data_dir), "id", "check_in_date", "clashes")
+    assert clashes == [("t2", "2025-03-02", 1), ("t3", "2025-03-05", 1)]
+
+
 def test_a_displaced_stay_blocks_nothing(spark, tables):
     data_dir = tables(
         raw_tenancies=[

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from roomledger.functions import dates, naming, ranges
 from roomledger.functions.masks import nights_in_month
+from roomledger.inspection.cleaning import strictly_staged_tenancies
+from tests.comparing import rows_of
+from tests.estates import stay
 
 # Readable text for 17 May 2024, with its format and the UTC instant that it stands for.
 READABLE = {
@@ -106,3 +109,11 @@ def test_keys_and_data_get_the_same_column_names(spark):
 def test_keys_that_would_share_a_column_are_refused(spark):
     with pytest.raises(ValueError, match="room_id"):
         naming.with_snake_case_columns(spark.sql("SELECT 1 AS roomId, 2 AS room_id"))
+
+
+def test_the_strict_report_has_every_row_with_its_dates_or_its_error(spark, tables):
+    data_dir = tables(raw_tenancies=[stay("t1", "r1", "2025-03-01", None), stay("t2", "r1", "2025-03-01", "2025-02-30")])
+    assert rows_of(strictly_staged_tenancies(spark, data_dir), "id", "check_in_date", "error") == [
+        ("t1", "2025-03-01", None),
+        ("t2", None, "Unreadable date: 2025-02-30"),
+    ]

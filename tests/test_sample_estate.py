@@ -7,6 +7,7 @@ from roomledger.models import queries as models
 from roomledger.models.relations import FACTS, MONTHLY, OVERALL, OVERLAPS
 from roomledger.plans.refresh import full_refresh, strict_refresh
 from roomledger.quality import queries as quality
+from roomledger.quality.overlaps import overlapping_tenancies
 from tests.comparing import rows_of
 from tests.estates import lease, room, stay, write_export, write_tables
 
@@ -88,8 +89,10 @@ def test_full_refresh(warehouse, export):
 def test_strict_refresh_gives_the_same_marts_and_reports_overlaps(warehouse, export, caplog):
     assert strict_refresh(warehouse, export).collect() == EXPECTED_OVERALL
     assert rows_of(warehouse.read(MONTHLY)) == EXPECTED_MONTHLY
+    assert rows_of(warehouse.read(OVERLAPS), "nights", "peak_tenancies") == [(6, 2)]
+    strict_refresh(warehouse, export, overlapping_tenancies)
     assert rows_of(warehouse.read(OVERLAPS), "tenancy_a", "tenancy_b", "overlap_days") == EXPECTED_OVERLAPS
-    assert "2 pairs of tenancies overlap" in caplog.text
+    assert "Found 2 overlaps of tenancies" in caplog.text
 
 
 @pytest.mark.parametrize(
