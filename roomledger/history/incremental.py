@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from roomledger.entities import ENTITIES, PROPERTIES, ROOMS, TENANCIES, Entity
 from roomledger.functions.dates import month_of, utc_day
+from roomledger.history.live_mart import LiveMart, net_spans
 from roomledger.history.versions import MergedTable
-from roomledger.models.occupancy import monthly_occupancy
-from roomledger.models.staging import Estate, stage_estate
+from roomledger.models.rooms import room_windows
+from roomledger.models.staging import stage_estate
 from roomledger.operators.frames import union_all
-from roomledger.operators.joins import matching
 from roomledger.session import run_together
-from roomledger.sources.batch_tables import KeyedTable, next_batch
+from roomledger.sources.batch_tables import next_batch
 from roomledger.sources.scratch import checkpointed, scratch_scope
 from roomledger.sources.warehouse import Warehouse
 
@@ -37,50 +37,32 @@ class IncrementalMart:
     """The monthly mart with its three inputs, stored on first use and picked up again after a stop."""
 
     def __init__(self, warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> None:
-        def open_mart() -> KeyedTable:
-            initial = monthly_occupancy(stage_estate(raw))
-            return KeyedTable(warehouse, "incremental.fm_occupancy_rate", ["property_name"], initial)
-
         def open_input(entity: Entity) -> MergedTable:
             return MergedTable(warehouse, f"incremental.{entity.name}", entity, raw[entity])
 
         self._spark = warehouse.spark
+        open_mart = partial(LiveMart, warehouse, "incremental", stage_estate(raw))
         opening = (partial(open_input, entity) for entity in ENTITIES)
-        self._mart, *inputs = run_together(self._spark, open_mart, *opening)
+        self.mart, *inputs = run_together(self._spark, open_mart, *opening)
         self._inputs = dict(zip(ENTITIES, inputs))
 
     def read(self) -> DataFrame:
         """The mart as it is stored now."""
-        return self._mart.read()
+        return self.mart.cells.read()
 
     def apply(self, updates: Mapping[Entity, DataFrame]) -> None:
-        """Merge a batch into the inputs, then replace the mart rows of the names that it can have changed.
+        """Merge a batch into the inputs, then correct the mart rows that it changes.
 
         The mart catches up with every input batch that it hasn't seen, so a stop between the two steps
         loses nothing, and merging by version makes a repeated batch harmless.
         """
-        batch = next_batch(self._mart, *self._inputs.values())
+        since, batch = self.mart.cells.last_batch, next_batch(self.mart.timelines, *self._inputs.values())
         with scratch_scope(self._spark):
             merges = (partial(self._inputs[entity].merge, rows, batch) for entity, rows in updates.items())
             run_together(self._spark, *merges)
-            names = self._affected_names()
-            self._mart.replace(batch, monthly_occupancy(self._estate_of(names)), clearing=names)
-
-    def _affected_names(self) -> DataFrame:
-        """Follow the changed documents up to property names."""
-        rooms = self._parents(TENANCIES, "room_id")
-        properties = self._parents(ROOMS, "property_id", rooms)
-        return self._parents(PROPERTIES, "property_name", properties).toDF("property_name")
-
-    def _parents(self, entity: Entity, link: str, *affected: DataFrame) -> DataFrame:
-        """What the changed and the ``affected`` documents link to, both before and after their change."""
-        table, since = self._inputs[entity], self._mart.last_batch
-        ids = union_all([table.changed_after(since).select("id"), *affected])
-        return checkpointed(matching(table.held_since(since), ids).select(F.col(link).alias("id")).distinct())
+            before, windows = self._windows(since), checkpointed(self._windows(batch))
+            moved = checkpointed(net_spans(windows.union(before.withColumn("copies", -F.col("copies")))))
+            self.mart.catch_up(batch, self._inputs[TENANCIES], windows, moved)
 
-    def _estate_of(self, names: DataFrame) -> DataFrame:
-        """The properties with these names, their rooms, and those rooms' tenancies."""
-        properties = checkpointed(self._inputs[PROPERTIES].read(among=names))
-        rooms = checkpointed(self._inputs[ROOMS].read(among=properties.select("id").toDF("property_id")))
-        tenancies = self._inputs[TENANCIES].read(among=rooms.select("id").toDF("room_id"))
-        return Estate(properties, rooms, tenancies)
+    def _windows(self, through: int) -> DataFrame:
+        return room_windows(self._inputs[ROOMS].read(through), self._inputs[PROPERTIES].read(through), "property_name")

@@ -5,7 +5,7 @@ the log, with loaded rows first. The outcome depends on that order alone, so upd
 or in any batches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.entities import Entity
@@ -38,18 +38,23 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(latest).select("id", "latest.*")
 
 
-def winning_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per id, the latest of the versioned ``updates``, if it is later than every ``stored`` version."""
-    rivals = matching(stored.select("id", *VERSION), updates.select("id"))
+def _contenders(updates: DataFrame, stored: DataFrame) -> DataFrame:
     # As the first column after the version, the flag lets a stored version win a tie. That is why merging
     # an update a second time changes nothing.
-    contenders = [rivals.withColumn("is_stored", F.lit(True)), updates.withColumn("is_stored", F.lit(False))]
-    return latest_versions(union_all(contenders)).where("NOT is_stored").drop("is_stored")
+    return union_all([stored.withColumn("is_stored", F.lit(True)), updates.withColumn("is_stored", F.lit(False))])
+
+
+def winning_updates(updates: DataFrame, rivals: DataFrame) -> DataFrame:
+    """Per id, the latest of the versioned ``updates``, if it is later than all its stored ``rivals``."""
+    contenders = _contenders(updates, rivals.select("id", *VERSION))
+    return latest_versions(contenders).where("NOT is_stored").drop("is_stored")
 
 
 def merged(entity: Entity, raw: DataFrame, log: DataFrame) -> DataFrame:
     """The staged rows once the whole log is applied, without keeping a table of them."""
-    winners = checkpointed(winning_updates(versioned(entity, log), versioned(entity, raw)).drop(*VERSION))
+    updates = versioned(entity, log)
+    rivals = matching(versioned(entity, raw), updates.select("id"))
+    winners = checkpointed(winning_updates(updates, rivals).drop(*VERSION))
     return not_matching(stage(entity, raw), winners.select("id")).unionByName(winners)
 
 
@@ -61,6 +66,11 @@ class MergedTable(KeyedTable):
         self._entity = entity
 
     def merge(self, updates: DataFrame, batch: int | None = None) -> None:
-        """Upsert a batch of the log. Updates that are stale or already merged change nothing."""
-        winners = winning_updates(versioned(self._entity, updates), self.held_since(self.last_batch))
-        self.replace(batch or next_batch(self), winners)
+        """Upsert a batch of the log. Updates that are stale or already merged change nothing.
+
+        The batch also keeps the rows that it replaces, so ``changes_after`` tells derived tables all they need.
+        """
+        versions = versioned(self._entity, updates)
+        leader = F.max(F.struct(*VERSION, "is_stored")).over(Window.partitionBy("id"))
+        contenders = _contenders(latest_versions(versions), self.lookup(versions)).withColumn("leader", leader)
+        self.change(batch or next_batch(self), contenders.where("NOT leader.is_stored"), present=~F.col("is_stored"))

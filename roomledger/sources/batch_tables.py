@@ -10,12 +10,12 @@ far it has caught up, which is all that a job needs to resume. A table takes one
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.operators.frames import union_all
-from roomledger.operators.joins import matching, skew_safe_join
 from roomledger.sources import folders
+from roomledger.sources.buckets import Buckets, buckets_for
 from roomledger.sources.warehouse import Warehouse
 
 # After this many batches a keyed table is written out whole, so that reads stay cheap.
@@ -49,9 +49,10 @@ class BatchTable:
         }
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> str:
-        path = f"{self._folder}/{kind}-{batch:09d}-{uuid4().hex}"
-        writer = rows.select(self._schema.names).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        return self._save(kind, rows.select(self._schema.names), f"{self._folder}/{kind}-{batch:09d}-{uuid4().hex}")
+
+    def _save(self, kind: str, rows: DataFrame, path: str) -> str:
+        rows.write.options(**folders.MARK_SUCCESS).parquet(path)
         return path
 
     def _add_batch(self, batch: int, rows: DataFrame) -> None:
@@ -99,55 +100,72 @@ class KeyedTable(BatchTable):
 
     Stored rows carry their ``_batch``, and a row is current unless a later batch mentions its key. A key
     is removed by mentioning it in a row that is not ``_present``.
+
+    A snapshot and the batches after it are bucketed alike, by ``bucket_by``, which is some or all of the keys.
+    Finding a key's current rows therefore never shuffles the table.
     """
 
-    def __init__(self, warehouse: Warehouse, relation: str, keys: Sequence[str], initial: DataFrame) -> None:
-        self._keys = list(keys)
+    def __init__(
+        self, warehouse: Warehouse, relation: str, keys: Sequence[str], initial: DataFrame, bucket_by: Sequence[str] = ()
+    ) -> None:
+        self._keys, self._bucket_by = list(keys), list(bucket_by or keys)
         self._columns = initial.columns
         super().__init__(warehouse, relation, self._stamped(initial, 0))
 
-    def read(self, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those as of batch ``through``; with ``among``, only those that match it."""
-        through = self.last_batch if through is None else through
-        base = self._snapshot_for(through)
-        rows = self._rows_from(base, through)
-        rows = rows if among is None else matching(rows, among)
-        return self._not_replaced(rows, base, through)
+    def read(self, through: int | None = None) -> DataFrame:
+        """The current rows, or those as of batch ``through``."""
+        return self._current(self._stored(through)[1])
+
+    def lookup(self, wanted: DataFrame, through: int | None = None) -> DataFrame:
+        """The part of ``read`` that agrees with a ``wanted`` row in the bucket columns, from one pass over the table."""
+        layout, stored = self._stored(through)
+        keys = layout.deal(wanted.select(self._bucket_by).distinct())
+        return self._current(stored.join(keys.hint("shuffle_hash"), self._bucket_by, "left_semi"))
 
     def changed_after(self, batch: int) -> DataFrame:
         """The current rows of the keys that later batches replaced."""
-        rows = self._scan(*self._batch_paths(batch, self.last_batch)).where("_present")
-        return self._not_replaced(rows, batch + 1, self.last_batch)
+        return self._current(self._scan(*self._batch_paths(batch, self.last_batch)))
 
-    def held_since(self, batch: int) -> DataFrame:
-        """Every row that was current at ``batch`` or later, and perhaps older ones. It needs no join."""
-        return self._rows_from(self._snapshot_for(batch), self.last_batch).select(self._columns)
+    def changes_after(self, batch: int) -> DataFrame:
+        """The rows that later batches added, with ``copies`` 1, and those that they gave for clearing, with -1."""
+        rows = self._scan(*self._batch_paths(batch, self.last_batch))
+        return rows.selectExpr(*self._columns, "if(_present, 1, -1) AS copies")
 
     def replace(self, batch: int, rows: DataFrame, clearing: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of those with their keys, and remove the other rows of ``clearing`` keys."""
-        parts = [self._stamped(rows, batch)]
-        if clearing is not None:
-            parts.append(self._stamped(clearing.select(self._keys), batch, present=False))
-        self._add_batch(batch, union_all(parts))
+        """Put ``rows`` in place of those with their keys, and remove the other rows of the keys in ``clearing``."""
+        parts = [rows.withColumn("is_new", F.lit(True)), *([] if clearing is None else [clearing])]
+        self.change(batch, union_all(parts), present=F.isnotnull("is_new"))
+
+    def change(self, batch: int, rows: DataFrame, present: Column) -> None:
+        """Make the ``present`` ones of the rows all that their keys have."""
+        self._add_batch(batch, self._stamped(rows, batch, present))
         last = self.last_batch
         if last - self._snapshot_for(last) >= BATCHES_PER_SNAPSHOT:
             self._snapshots[last] = self._write("snapshot", last, self._stamped(self.read(), last))
 
     @staticmethod
-    def _stamped(rows: DataFrame, batch: int, present: bool = True) -> DataFrame:
+    def _stamped(rows: DataFrame, batch: int, present: Column | bool = True) -> DataFrame:
         return rows.withColumns({"_batch": F.lit(batch).cast("long"), "_present": F.lit(present)})
 
     def _snapshot_for(self, through: int) -> int:
         return max(batch for batch in self._snapshots if batch <= through)
 
-    def _rows_from(self, snapshot: int, through: int) -> DataFrame:
-        return self._scan(self._snapshots[snapshot], *self._batch_paths(snapshot, through)).where("_present")
-
-    def _not_replaced(self, rows: DataFrame, after: int, through: int) -> DataFrame:
-        """The rows whose key no later batch mentions, among the batches in ``(after, through]``."""
-        paths = self._batch_paths(after, through)
-        if paths:
-            mentions = self._scan(*paths).groupBy(self._keys).agg(F.max("_batch").alias("_latest"))
-            rows = skew_safe_join(rows, mentions, self._keys, "left")
-            rows = rows.where("_latest IS NULL OR _batch = _latest")
-        return rows.select(self._columns)
+    def _layout(self, snapshot: int) -> Buckets:
+        # A folder's name ends with its number of buckets, which each new snapshot fits to the table's size.
+        return Buckets(int(self._snapshots[snapshot].rpartition("-")[2]), self._bucket_by)
+
+    def _save(self, kind: str, rows: DataFrame, path: str) -> str:
+        is_snapshot = kind == "snapshot"
+        layout = Buckets(buckets_for(rows), self._bucket_by) if is_snapshot else self._layout(max(self._snapshots))
+        layout.write(rows, folder := f"{path}-{layout.count}")
+        return folder
+
+    def _stored(self, through: int | None) -> tuple[Buckets, DataFrame]:
+        through = self.last_batch if through is None else through
+        base = self._snapshot_for(through)
+        layout, paths = self._layout(base), [self._snapshots[base], *self._batch_paths(base, through)]
+        return layout, layout.read(self._spark, self._schema, paths)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        latest = F.max("_batch").over(Window.partitionBy(self._keys))
+        return rows.withColumn("_latest", latest).where("_present AND _batch = _latest").select(self._columns)

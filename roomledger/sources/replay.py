@@ -8,21 +8,28 @@ from itertools import pairwise
 from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.entities import Entity
+from roomledger.operators.frames import input_bytes
 from roomledger.operators.joins import not_matching
 from roomledger.sources import exports, folders
 
-# How many batches a backlog is cut into unless the caller says otherwise.
-BATCHES = 2
+# The size of a batch, in the bytes of its files. Each batch makes one pass over the stored table, so it should be
+# large. A smaller backlog is still cut in two.
+BATCH_BYTES = 4 * 2**30
+FEWEST_BATCHES = 2
 
+# The export and the file in a path, for a plain file as for a folder of parts.
+_ORIGIN = r".*/export_date=(\d{4}-\d\d-\d\d)/(?:file_name=)?([^/]+)"
 
-def split_log(log: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
+
+def split_log(log: DataFrame, batch_bytes: int = BATCH_BYTES) -> list[DataFrame]:
     """The whole log as consecutive stretches of about equal size."""
+    batches = _batches(log, batch_bytes)
     shares = [part / batches for part in range(1, batches + 1)]
-    (ends,) = log.agg(F.percentile_approx("update_id", shares, 100)).first()
+    (ends,) = log.agg(F.percentile_approx("update_id", shares, 50 * batches)).first()
     stretches = []
     for after, through in pairwise([None, *(ends or [])[:-1], None]):
         stretch = log if after is None else log.where(F.col("update_id") > after)
@@ -37,23 +44,19 @@ def follow_log(spark: SparkSession, landing: str, entity: Entity, files_per_batc
 
 
 def follow_exports(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
-    """The stream of the lines of the exports that land in a folder."""
-
+    """The stream of the lines of the exports that land in a folder. Files outside an export are ignored."""
     # A stream discovers partition columns only when it starts, and the folder may still be empty then.
-    def from_path(name: str) -> Column:
-        return F.substring_index(F.substring_index("_metadata.file_path", f"/{name}=", -1), "/", 1)
-
+    day, file_name = (F.regexp_extract("_metadata.file_path", _ORIGIN, part) for part in (1, 2))
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(landing, lineSep="\n", recursiveFileLookup=True).select(
-        from_path("export_date").cast("date").alias("export_date"),
-        from_path("file_name").alias("file_name"),
-        F.col("value").alias("line_text"),
+    lines = reader.text(landing, lineSep="\n", recursiveFileLookup=True).select(
+        day.try_cast("date").alias("export_date"), file_name.alias("file_name"), F.col("value").alias("line_text")
     )
+    return lines.where("export_date IS NOT NULL")
 
 
-def replay_log(log: DataFrame, landing: str, entity: Entity, batches: int = BATCHES) -> DataFrame:
-    """Deliver a stored log to ``landing`` as at least ``batches`` files, and follow that folder."""
-    spark = log.sparkSession
+def replay_log(log: DataFrame, landing: str, entity: Entity, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Deliver a stored log to ``landing`` as at least one file per batch, and follow that folder."""
+    spark, batches = log.sparkSession, _batches(log, batch_bytes)
     landed = len(folders.names_in(spark, landing))
     if landed:
         log = not_matching(log, spark.read.schema(log.schema).parquet(landing).select("update_id"))
@@ -62,15 +65,19 @@ def replay_log(log: DataFrame, landing: str, entity: Entity, batches: int = BATC
     return follow_log(spark, landing, entity, _per_batch(delivered, batches))
 
 
-def replay_exports(archive: DataFrame, landing: str, batches: int = BATCHES) -> DataFrame:
+def replay_exports(archive: DataFrame, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Restore archived exports in ``landing``, each one whole or not at all, and follow that folder."""
     spark = archive.sparkSession
     pending = archive.where(~F.col("export_date").isin(list(exports.exports_in(spark, landing))))
     incoming = exports.restore_files(pending, f"{landing}/_incoming-{uuid4().hex}")
     for day, export in exports.exports_in(spark, incoming).items():
         folders.publish(spark, export, f"{landing}/export_date={day}")
-    delivered = len(spark.read.text(landing, recursiveFileLookup=True).inputFiles())
-    return follow_exports(spark, landing, _per_batch(delivered, batches))
+    delivered = spark.read.text(landing, recursiveFileLookup=True)
+    return follow_exports(spark, landing, _per_batch(len(delivered.inputFiles()), _batches(delivered, batch_bytes)))
+
+
+def _batches(backlog: DataFrame, batch_bytes: int) -> int:
+    return max(FEWEST_BATCHES, ceil(input_bytes(backlog) / batch_bytes))
 
 
 def _per_batch(total: int, batches: int) -> int:

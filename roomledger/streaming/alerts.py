@@ -13,17 +13,20 @@ from roomledger.operators.joins import matching, skew_safe_join
 from roomledger.operators.overlaps import overlapping_pairs
 from roomledger.session import run_together
 from roomledger.sources.batch_tables import AppendTable, KeyedTable, next_batch
+from roomledger.sources.scratch import checkpointed
 from roomledger.sources.warehouse import Warehouse
 from roomledger.streaming.job import StreamJob
 
 _WEEK_MICROS = 168 * MICROS_PER_HOUR
+# A room's stays are stored in so many lanes, so that a placeholder room doesn't fill a single bucket.
+_LANES = 16
 
 
 class DoubleBookingAlerts(StreamJob):
     """The open clashes that involve an updated tenancy.
 
     A batch withdraws the alerts of the tenancies that it changed, and checks only those tenancies against
-    the stays around them.
+    the stays around them, which it finds in a second copy of the stays that is bucketed by room.
     """
 
     name = "double_bookings"
@@ -32,21 +35,32 @@ class DoubleBookingAlerts(StreamJob):
 
     def __init__(self, warehouse: Warehouse, raw_tenancies: DataFrame) -> None:
         super().__init__(warehouse)
-        no_alerts = no_rows(self._spark, self._SCHEMA)
-        self._tenancies = MergedTable(warehouse, f"{self.name}.tenancies", TENANCIES, raw_tenancies)
-        self._alerts = KeyedTable(warehouse, f"{self.name}.alerts", self._PAIR, no_alerts)
+        stays, by_room = self._in_lanes(stage(TENANCIES, raw_tenancies)), ["room_id", "lane"]
+        self._tenancies, self._stays, self._alerts = run_together(
+            self._spark,
+            lambda: MergedTable(warehouse, f"{self.name}.tenancies", TENANCIES, raw_tenancies),
+            lambda: KeyedTable(warehouse, f"{self.name}.stays", [*by_room, "id"], stays, by_room),
+            lambda: KeyedTable(warehouse, f"{self.name}.alerts", self._PAIR, no_rows(self._spark, self._SCHEMA)),
+        )
+
+    @staticmethod
+    def _in_lanes(tenancies: DataFrame) -> DataFrame:
+        return room_stays(tenancies).select("room_id", F.pmod(F.xxhash64("id"), _LANES).alias("lane"), "id", "start", "stop")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         self._tenancies.merge(rows)
-        changed = self._tenancies.changed_after(self._alerts.last_batch)
+        batch, since = self._tenancies.last_batch, self._alerts.last_batch
+        changed, replaced = checkpointed(self._tenancies.changed_after(since)), self._tenancies.changes_after(since)
+        self._stays.replace(batch, self._in_lanes(changed), clearing=self._in_lanes(replaced.where("copies < 0")))
         parties = self._alerts.read().withColumn("id", F.explode(F.array(*self._PAIR)))
         withdrawn = matching(parties, changed.select("id"))
-        self._alerts.replace(self._tenancies.last_batch, self._clashes_of(changed), clearing=withdrawn)
+        self._alerts.replace(batch, self._clashes_of(changed), clearing=withdrawn)
 
     def _clashes_of(self, changed: DataFrame) -> DataFrame:
-        stays = room_stays(changed)
+        stays = self._in_lanes(changed)
         periods = stays.groupBy("room_id").agg(F.min("start").alias("since"), F.max("stop").alias("until"))
-        around = skew_safe_join(room_stays(self._tenancies.read()), periods, "room_id")
+        lanes = periods.withColumn("lane", F.expr(f"explode(sequence(0L, {_LANES - 1}))"))
+        around = skew_safe_join(checkpointed(self._stays.lookup(lanes)), periods, "room_id")
         around = around.where("start < until AND since < stop")
         sides = union_all([stays.withColumn("is_new", F.lit(True)), around.withColumn("is_new", F.lit(False))])
         clashes = overlapping_pairs(sides, "room_id", across="is_new").select(

@@ -8,9 +8,9 @@ from roomledger.functions.dates import MICROS_PER_HOUR, days_between, utc_hour
 from roomledger.functions.labels import is_cancelled
 from roomledger.history.versions import VERSION, versioned
 from roomledger.operators.frames import no_rows
-from roomledger.operators.joins import matching
 from roomledger.operators.ordered import OrderedGroups
 from roomledger.sources.batch_tables import AppendTable, KeyedTable, next_batch
+from roomledger.sources.scratch import checkpointed
 from roomledger.sources.warehouse import Warehouse
 from roomledger.streaming.job import StreamJob
 
@@ -46,7 +46,7 @@ class HourlyActivity(StreamJob):
         self._events.append_unseen(batch, self._events_of(rows))
         uncounted = self._events.added_after(self._hours.last_batch).drop("update_id")
         totals = (
-            uncounted.unionByName(self._hours.read(among=uncounted.select("hour_start").distinct()))
+            uncounted.unionByName(self._hours.lookup(uncounted))
             .groupBy("hour_start")
             .agg(*(F.sum(count).alias(count) for count in ("updates", "cancelled", "late")))
         )
@@ -70,8 +70,9 @@ class CancellationEvents(StreamJob):
         super().__init__(warehouse)
         no_versions = self._versions_of(no_rows(self._spark, TENANCIES.log_schema))
         no_events = no_rows(self._spark, self._SCHEMA)
-        self._versions = AppendTable(warehouse, f"{self.name}.versions", no_versions)
-        self._events = KeyedTable(warehouse, f"{self.name}.events", ["tenancy_id"], no_events)
+        tenancy = ["tenancy_id"]
+        self._versions = KeyedTable(warehouse, f"{self.name}.versions", [*tenancy, "update_id"], no_versions, tenancy)
+        self._events = KeyedTable(warehouse, f"{self.name}.events", tenancy, no_events)
 
     @staticmethod
     def _versions_of(updates: DataFrame) -> DataFrame:
@@ -84,10 +85,10 @@ class CancellationEvents(StreamJob):
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         batch = next_batch(self._versions)
-        self._versions.append_unseen(batch, self._versions_of(rows))
-        touched = self._versions.added_after(self._events.last_batch).select("tenancy_id")
+        self._versions.replace(batch, self._versions_of(rows).distinct())
+        touched = self._versions.changes_after(self._events.last_batch).select("tenancy_id")
         events = (
-            OrderedGroups.of(matching(self._versions.read(), touched), "tenancy_id", VERSION)
+            OrderedGroups.of(checkpointed(self._versions.lookup(touched)), "tenancy_id", VERSION)
             .with_previous("was_cancelled", "cancelled")
             .rows.where("cancelled <> coalesce(was_cancelled, false)")
             .withColumn("event_type", F.when(F.col("cancelled"), "cancelled").otherwise("reinstated"))

@@ -2,27 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from roomledger.entities import TENANCIES, Entity
-from roomledger.functions.masks import nights_in_both
+from roomledger.history.live_mart import LiveMart
 from roomledger.history.versions import VERSION, MergedTable, versioned, winning_updates
-from roomledger.models.calendar import calendar_bounds
-from roomledger.models.occupancy import in_windows, monthly_occupancy, room_days, with_published_rate
 from roomledger.models.rooms import room_windows
 from roomledger.models.staging import stage_estate
-from roomledger.models.tenancies import room_stays, tenancy_facts
-from roomledger.operators import spans
-from roomledger.operators.joins import matching, with_match_flag
+from roomledger.models.tenancies import tenancy_facts
 from roomledger.session import run_together
 from roomledger.sources.batch_tables import KeyedTable, next_batch
 from roomledger.sources.scratch import checkpointed
 from roomledger.sources.warehouse import Warehouse
 from roomledger.streaming.job import StreamJob
 
-_CELL = ["property_name", "month"]
-
 
 class LiveFacts(StreamJob):
     """The tenancy fact table. It stores each row's version, so it needs no copy of the tenancies."""
@@ -39,7 +32,8 @@ class LiveFacts(StreamJob):
         return tenancy_facts(self._estate._replace(tenancies=tenancies), *VERSION)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        winners = winning_updates(versioned(TENANCIES, rows), self._facts.held_since(self._facts.last_batch))
+        updates = versioned(TENANCIES, rows)
+        winners = winning_updates(updates, self._facts.lookup(updates))
         self._facts.replace(next_batch(self._facts), self._facts_of(checkpointed(winners)))
 
     def read(self) -> DataFrame:
@@ -58,48 +52,16 @@ class LiveOccupancy(StreamJob):
     def __init__(self, warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> None:
         super().__init__(warehouse)
         estate = stage_estate(raw)
-        self._calendar = calendar_bounds(estate.properties)
         self._windows, self._tenancies, self._mart = run_together(
             self._spark,
             lambda: checkpointed(room_windows(estate.rooms, estate.properties, "property_name")),
             lambda: MergedTable(warehouse, f"{self.name}.tenancies", TENANCIES, raw[TENANCIES]),
-            lambda: KeyedTable(warehouse, f"{self.name}.fm_occupancy_rate", _CELL, monthly_occupancy(estate)),
+            lambda: LiveMart(warehouse, self.name, estate),
         )
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         self._tenancies.merge(rows)
-        cells = (
-            self._mart.read()
-            .join(self._nights_gained(since=self._mart.last_batch), _CELL)
-            .withColumn("occupied_room_days", F.col("occupied_room_days") + F.col("gained"))
-        )
-        self._mart.replace(self._tenancies.last_batch, with_published_rate(cells))
-
-    def _stays_of_touched_rooms(self, since: int) -> DataFrame:
-        """The stays of the rooms that were touched after ``since``, marked if ``added`` or ``replaced``."""
-        changed = self._tenancies.changed_after(since)
-        ids = changed.select("id")
-        rooms = checkpointed(matching(self._tenancies.held_since(since), ids).select("room_id").distinct())
-        earlier = with_match_flag(self._tenancies.read(since, among=rooms), ids, "replaced")
-        added = changed.withColumns({"replaced": F.lit(False), "added": F.lit(True)})
-        return room_stays(earlier.withColumn("added", F.lit(False)).unionByName(added))
-
-    def _nights_gained(self, since: int) -> DataFrame:
-        """The cells of the mart whose occupied room-days have changed after batch ``since``."""
-
-        def nights_without(mark: str) -> Column:
-            return F.bit_or(F.when(F.col(mark), 0).otherwise(F.col("nights")))
-
-        stays = spans.clip(self._stays_of_touched_rooms(since), self._calendar)
-        booked = (
-            spans.by_month(stays, "room_id", "added", "replaced")
-            .groupBy("room_id", "month")
-            .agg(nights_without("added").alias("before"), nights_without("replaced").alias("after"))
-            .where("before <> after")
-        )
-        before, after = (room_days(nights_in_both(mask, "available")) for mask in ("before", "after"))
-        gains = in_windows(booked, self._windows).groupBy(_CELL).agg((after - before).alias("gained"))
-        return gains.where("gained <> 0")
+        self._mart.catch_up(self._tenancies.last_batch, self._tenancies, self._windows)
 
     def read(self) -> DataFrame:
-        return self._mart.read()
+        return self._mart.cells.read()

@@ -8,7 +8,7 @@ from roomledger.entities import ENTITIES, ROOMS
 from roomledger.models.relations import FACTS, MONTHLY
 from roomledger.plans import queries, refresh
 from roomledger.plans.loading import ExportRejected, load_export
-from roomledger.sources.exports import parse_documents, restore_files
+from roomledger.sources.exports import exports_in, parse_documents, restore_files
 from roomledger.sources.replay import follow_exports
 from roomledger.sources.warehouse import Warehouse
 from roomledger.streaming.ingest import ExportIngest
@@ -42,6 +42,10 @@ def test_a_line_must_be_exactly_one_object(spark):
         '{"_id": "r1"},{"_id": "r2"}]',
         '{"_id": "r1",}',
         '{"_id": NaN}',
+        '{"_id": 1.0, 2.0: "r1"}',
+        '{"_id": 01.5}',
+        '{"_id": 1.5.2}',
+        '{"_id": 1.}',
         "{'_id': 'r1'}",
         '[{"_id": "r1"}]',
         '"r1"',
@@ -58,6 +62,14 @@ def test_values_load_as_text_and_blank_lines_are_skipped(spark):
     numbers = {
         '{"room_number": 114}': "114",
         '{"room_number": 1.5}': "1.5",
+        '{"room_number": 3.10}': "3.10",
+        '{"room_number":12345678.5}': "12345678.5",
+        '{"room_number": -0}': "-0",
+        '{"room_number": 0.12345678901234567890123}': "0.12345678901234567890123",
+        r'{"type": "\\", "a": 1, "room_number": 1e3 }': "1e3",
+        r'{"room_number": "\": 1.50, 2.0", "a": 2.0}': '": 1.50, 2.0',
+        '{"room_number": [1.50,"2.50",-3E+2]}': '[1.50,"2.50",-3E+2]',
+        '{"a": "' + r"\" 1.0" * 20_000 + '", "room_number": 1.0}': "1.0",
         '{"room_number": true}': "true",
         '{"room_number": {"wing":[1,"b"]}}': '{"wing":[1,"b"]}',
         r'{"room_number": "é \"7\""}': 'é "7"',
@@ -158,6 +170,15 @@ def test_ingest_can_start_before_the_first_export_lands(spark, warehouse, tmp_pa
     assert rows_of(job.read()) == [(str(FIRST), "rooms.jsonl", 1, 1, 1)]
 
 
+def test_ingest_takes_plain_files_and_ignores_strays(spark, warehouse, tmp_path):
+    write_export(tmp_path / f"export_date={FIRST}", rooms=ESTATE["rooms"])
+    write_export(tmp_path / "export_date=soon", rooms=ESTATE["rooms"])
+    (tmp_path / "notes.txt").write_text("not an export")
+    assert list(exports_in(spark, str(tmp_path))) == [FIRST]
+    counts = ExportIngest(warehouse).catch_up(follow_exports(spark, str(tmp_path), files_per_batch=10))
+    assert rows_of(counts) == [(str(FIRST), "rooms.jsonl", 2, 2, 0)]
+
+
 def test_inference_takes_up_new_keys_with_their_types(spark, warehouse, tables):
     lines = archive(
         (FIRST, "rooms.jsonl", '{"_id": "r1", "floorArea": 12, "legacyID": 5}'),

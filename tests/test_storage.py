@@ -1,10 +1,17 @@
 """Tables that change by batch, and scratch space."""
 
+import re
+
 import pytest
 
+from roomledger.entities import TENANCIES
+from roomledger.operators.frames import input_bytes
 from roomledger.sources import batch_tables, scratch
 from roomledger.sources.batch_tables import AppendTable, KeyedTable
-from tests.comparing import rows_of
+from roomledger.sources.replay import split_log
+from roomledger.sources.tables import read_log
+from tests.comparing import plan_of, rows_of
+from tests.scaling import as_if_large
 
 
 def test_a_keyed_table_reads_the_same_across_snapshots(spark, warehouse, monkeypatch):
@@ -24,6 +31,26 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, warehouse, monkeyp
     assert rows_of(reopened.changed_after(1)) == [("c", 3)]
 
 
+def test_a_lookup_makes_one_pass_and_shuffles_only_its_keys(spark, warehouse):
+    numbers = spark.range(1000).selectExpr("string(id) AS key", "id AS value")
+    with as_if_large(spark):
+        table = KeyedTable(warehouse, "test.keyed", ["key"], numbers)
+        table.replace(1, numbers.where("value = 7").withColumn("value", -numbers.value))
+        found = table.lookup(spark.createDataFrame([("7",), ("7",), ("8",), ("none",)], "key STRING"))
+        assert rows_of(found) == [("7", -7), ("8", 8)]
+        plan = plan_of(found)
+    assert plan.count("Bucketed: true") == plan.count("ReadSchema") == 1
+    assert not any("value" in columns for columns in re.findall(r"Exchange\nInput.*", plan))
+    assert "Exchange" not in plan_of(table.read())
+    assert not spark.catalog.listTables()
+
+
+def test_a_backlog_is_cut_by_its_size(spark, tiny_dir):
+    log = read_log(spark, tiny_dir, TENANCIES)
+    sizes = [batch.count() for batch in split_log(log, batch_bytes=input_bytes(log) // 5 + 1)]
+    assert len(sizes) == 5 and sum(sizes) == log.count() and max(sizes) < 1.2 * min(sizes)
+
+
 def test_an_append_table_takes_each_batch_and_each_update_once(spark, warehouse):
     def updates(*ids):
         return spark.createDataFrame([(update_id,) for update_id in ids], "update_id BIGINT")
