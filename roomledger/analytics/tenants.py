@@ -4,7 +4,6 @@ An agency can hold a large share of all bookings. Every job here reduces a tenan
 ranges, in an aggregate that combines on the map side, before it looks at that tenant in one place.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +16,10 @@ from roomledger.models.staging import Estate
 from roomledger.models.tenancies import tenant_stays, with_property_label
 from roomledger.operators import spans
 from roomledger.operators.groups import scan_groups
+from roomledger.operators.joins import skew_safe_join, with_match_flag
+from roomledger.sources.scratch import checkpointed
+
+_BLOCK_DAYS = 32
 
 
 def tenant_dimension(tenancies: DataFrame) -> DataFrame:
@@ -86,48 +89,59 @@ def moves_between_properties(estate: Estate) -> DataFrame:
     )
 
 
-def _link_ranges(ranges: Iterable[tuple]) -> Iterator[tuple]:
-    """Union-find over one tenant's date ranges, yielding each set of linked stays.
-
-    The nodes are the *handover* days, on which one range stops and another starts.
-    """
-    ranges = list(ranges)
-    handovers = {start for start, *_ in ranges} & {stop for _, stop, *_ in ranges}
-    parent = {day: day for day in handovers}
+def _link_days(links: Iterable[tuple]) -> Iterator[tuple]:
+    """Union-find over pairs of days. Yields each day that is linked to an earlier one, with the earliest such."""
+    parent = {}
 
     def root(day: int) -> int:
-        while parent[day] != day:
-            parent[day] = parent[parent[day]]
+        while (above := parent.get(day, day)) != day:
+            parent[day] = parent.get(above, above)
             day = parent[day]
         return day
 
-    for start, stop, *_ in ranges:
-        if start in handovers and stop in handovers:
-            parent[root(stop)] = root(start)
-    chains = defaultdict(list)
-    for start, stop, size, first_id in ranges:
-        if start in handovers or stop in handovers:
-            chains[root(start if start in handovers else stop)].append((start, stop, size, first_id))
-    for members in chains.values():
-        starts, stops, sizes, first_ids = zip(*members)
-        yield min(starts), max(stops), sum(sizes), min(first_ids)
+    for link in links:
+        earlier, later = sorted(map(root, link))
+        if earlier != later:
+            parent[later] = earlier
+    return ((day, root(day)) for day in list(parent))
+
+
+def block_forests(links: DataFrame) -> DataFrame:
+    """A tenant's links from ``start`` to ``stop``, reduced block by block to about one per ``day``, to its ``root``."""
+    blocks = links.withColumn("block", F.floor(F.unix_date("start") / _BLOCK_DAYS))
+    return scan_groups(blocks, ["tenant_id", "block"], [], ["start", "stop"], _link_days, "day DATE, root DATE")
 
 
 def linked_stays(tenancies: DataFrame) -> DataFrame:
-    """Chains of a tenant's stays in which one checks in on the day that another checks out."""
+    """Chains of a tenant's stays in which one checks in on the day that another checks out.
+
+    Chains are the components of a graph of such *handover* days, in which a stay links its two ends. An agency's
+    links are thinned to a forest in many tasks, and only those forests, which hold days and no stays, meet in one.
+    """
     # Stays with the same dates have the same links, so one row per date range stands for them all.
-    ranges = (
+    ranges = checkpointed(
         tenant_stays(tenancies)
         .groupBy("tenant_id", "start", "stop")
         .agg(F.count_distinct("id").alias("stays"), F.min("id").alias("first_id"))
     )
-    chains = scan_groups(
-        spans.clusters(ranges, "tenant_id", touching=True).where("NOT alone"),
-        keys=["tenant_id"],
-        order=["start"],
-        values=["start", "stop", "stays", "first_id"],
-        solve=_link_ranges,
-        results="start DATE, stop DATE, stays BIGINT, first_tenancy_id STRING",
+    ends = ranges.unpivot("tenant_id", ["start", "stop"], "edge", "day").groupBy("tenant_id", "day")
+    handovers = checkpointed(ends.agg(F.expr("min(edge) <> max(edge) AS meet")).where("meet").drop("meet"))
+    for end in ("start", "stop"):
+        ranges = with_match_flag(ranges, handovers.withColumnRenamed("day", end), f"{end}_linked")
+    ranges = checkpointed(ranges.where("start_linked OR stop_linked"))
+
+    forests = block_forests(ranges.where("start_linked AND stop_linked"))
+    roots = checkpointed(scan_groups(forests, ["tenant_id"], [], ["day", "root"], _link_days, "day DATE, root DATE"))
+    anchored = ranges.withColumn("day", F.expr("if(start_linked, start, stop)"))
+    chains = (
+        skew_safe_join(anchored, roots, ["tenant_id", "day"], "left")
+        .groupBy("tenant_id", F.coalesce("root", "day"))
+        .agg(
+            F.min("first_id").alias("first_tenancy_id"),
+            F.min("start").alias("start"),
+            F.max("stop").alias("stop"),
+            F.sum("stays").alias("stays"),
+        )
     )
     return chains.select(
         "tenant_id",

@@ -7,11 +7,15 @@ calendar bounds its lots.
 
 A room whose rows name several properties may be used by only one of them at a time. So each pass gives every
 stay and every gap to one property in which it has a match, until no waiting stay fits any gap.
+
+A large property's stays and gaps are dealt by hash to shards that are packed side by side. Only what is left over
+and still has a match goes on to the next pass, whose shards are larger.
 """
 
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,13 +27,18 @@ from roomledger.models.staging import Estate
 from roomledger.models.tenancies import room_stays
 from roomledger.operators.frames import spread, union_all
 from roomledger.operators.groups import scan_groups
-from roomledger.operators.joins import not_matching, skew_safe_join
+from roomledger.operators.joins import fits_broadcast, not_matching, skew_safe_join
 from roomledger.operators.ordered import with_serial
 from roomledger.session import run_together
-from roomledger.sources.scratch import checkpointed
+from roomledger.sources.scratch import checkpointed, scratch_folder, scratch_scope
+
+# The stays and gaps in a shard of the first pass, and the factor by which that grows with each pass.
+SHARD_ROWS = 2_000
+_SHARD_GROWTH = 8
 
 _STAY = ["id", *DATE_RANGE]
-_LOT = ["property_id", "is_stay", "start", "stop"]
+_SHARD = ["property_id", "shard"]
+_LOT = [*_SHARD, "is_stay", "start", "stop"]
 # Longer runs of serial numbers are yielded in parts, so that different tasks expand them.
 _LONGEST_RUN = 10_000
 
@@ -89,13 +98,20 @@ def _offers(gaps: DataFrame, applicants: DataFrame) -> DataFrame:
     return _pick_property(_with_reach(gaps, applicants, nearest_stop).where("reach <= stop"), DATE_RANGE)
 
 
-def _place(applicants: DataFrame, offers: DataFrame) -> DataFrame:
-    """The applicants that get one of their property's offers, with its room as ``new_room_id``."""
+def in_shards(applicants: DataFrame, offers: DataFrame, shard_rows: int) -> DataFrame:
+    """The stays and the gaps together, each with a ``shard`` of its property that has about ``shard_rows``."""
     both = union_all([applicants, offers]).withColumn("is_stay", F.isnotnull("id"))
+    large = both.groupBy("property_id").agg(F.ceil(F.count("*") / shard_rows).alias("shards")).where("shards > 1")
+    shard = F.coalesce(F.pmod(F.xxhash64(F.lit(shard_rows), *_STAY), "shards"), F.lit(0))
+    return skew_safe_join(both, checkpointed(large), "property_id", "left").withColumn("shard", shard).drop("shards")
+
+
+def _place(both: DataFrame) -> DataFrame:
+    """The stays that get one of their shard's gaps, with its room as ``new_room_id``."""
     numbered = checkpointed(with_serial(both, _LOT, ["room_id", "id"]))
     runs = scan_groups(
         numbered.groupBy(_LOT).count(),
-        keys=["property_id"],
+        keys=_SHARD,
         order=["start", "is_stay", "stop"],
         values=["start", "stop", "is_stay", "count"],
         solve=_pack,
@@ -104,7 +120,7 @@ def _place(applicants: DataFrame, offers: DataFrame) -> DataFrame:
 
     def address(start: str, stop: str, serial: Column) -> Column:
         fields = {"start": F.col(start), "stop": F.col(stop), "serial": serial}
-        return F.struct("property_id", *(value.alias(name) for name, value in fields.items()))
+        return F.struct(*_SHARD, *(value.alias(name) for name, value in fields.items()))
 
     step = F.col("step")
     matches = (
@@ -127,9 +143,10 @@ def relocations(estate: Estate) -> DataFrame:
     spark, stays = estate.tenancies.sparkSession, room_stays(estate.tenancies)
     memberships = estate.rooms.select(F.col("id").alias("room_id"), "property_id").dropna().distinct()
     decided, memberships = run_together(spark, lambda: verdicts(stays), lambda: checkpointed(memberships))
+    few_rooms = fits_broadcast(memberships)
 
     def in_each_property(rows: DataFrame) -> DataFrame:
-        return skew_safe_join(rows, memberships, "room_id", hot="both")
+        return skew_safe_join(rows, memberships, "room_id", hot="both", known_small=few_rooms)
 
     kept = not_matching(stays, decided.where("NOT kept").select(DATE_RANGE))
     losers, gaps = run_together(
@@ -138,13 +155,20 @@ def relocations(estate: Estate) -> DataFrame:
         lambda: checkpointed(_gaps(room_windows(estate.rooms, estate.properties), kept)),
     )
     waiting, moves = losers, [losers.limit(0).withColumn("new_room_id", F.lit(None).cast("string"))]
-    while True:
-        vacancies = in_each_property(gaps)
-        applicants = checkpointed(_applicants(in_each_property(waiting), vacancies))
-        if applicants.isEmpty():
-            return with_booking_names(losers.join(union_all(moves), _STAY, "left"))
-        # Every offer suits an applicant of its property, so each pass places at least one stay.
-        placed = checkpointed(_place(applicants, _offers(vacancies, applicants)))
-        moves.append(placed)
-        waiting = applicants.join(placed, _STAY, "left_anti").select(_STAY)
-        gaps = checkpointed(_gaps(gaps, placed.withColumn("room_id", F.col("new_room_id"))))
+    for passes in count():
+        outcome = scratch_folder(spark, "relocation")
+        with scratch_scope(spark):
+            vacancies = in_each_property(gaps)
+            applicants = checkpointed(_applicants(in_each_property(waiting), vacancies))
+            if applicants.isEmpty():
+                break
+            # Every offer suits an applicant of its property, so a property that is one shard places at least one.
+            offers = checkpointed(_offers(vacancies, applicants))
+            placed = checkpointed(_place(in_shards(applicants, offers, SHARD_ROWS * _SHARD_GROWTH ** min(passes, 12))))
+            # A gap that is no offer suits nobody who is still waiting, and is not looked at again.
+            unfilled = _gaps(offers, placed.withColumn("room_id", F.col("new_room_id")))
+            left = checkpointed(union_all([applicants.select(_STAY).join(placed, _STAY, "left"), unfilled]), outcome)
+        moves.append(left.where("new_room_id IS NOT NULL"))
+        waiting = left.where("id IS NOT NULL AND new_room_id IS NULL").select(_STAY)
+        gaps = left.where("id IS NULL").select(DATE_RANGE)
+    return with_booking_names(losers.join(union_all(moves), _STAY, "left"))
