@@ -7,15 +7,20 @@ shard is packed on its own, so the ids are shuffled once.
 
 from collections import defaultdict
 from math import ceil
+from urllib.parse import quote
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
+from roomledger.llm.arrays import binary_array, flat_bytes, flat_lists, list_array, offsets_of
 from roomledger.llm.bpe import encode
+from roomledger.llm.slices import in_turn
 from roomledger.llm.vocabulary import Vocabulary
+from roomledger.sources import folders
 
 END_OF_TEXT = "<|endoftext|>"
 
@@ -61,18 +66,51 @@ def pack_documents(
     def pack(shard: pa.Table) -> pa.Table:
         return _pack_shard(shard, length, np.dtype(f"<u{width}"), end_id)
 
-    return pieces.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack, _PACKED)
+    return in_turn(pieces, F.col("shard"), shards).groupBy("task", "shard").applyInArrow(pack, _PACKED)
 
 
 def write_packed(packed: DataFrame, folder: str) -> DataFrame:
-    """Store ``pack_documents``' rows in a new folder, one Parquet file per shard, and return them read back.
+    """Store ``pack_documents``' rows as Parquet in a new folder, and return them read back.
 
-    The values of a binary column, laid end to end, are the shard's matrix in row order.
+    The values of a binary column, laid end to end, are its matrix in row order.
     """
     packed.write.option("parquet.enable.dictionary", False).parquet(folder, compression="zstd")
     return packed.sparkSession.read.schema(packed.schema).parquet(folder)
 
 
+def export_matrices(packed: DataFrame, folder: str, id_bytes: int) -> DataFrame:
+    """Write each shard to a folder of ``.npy`` files that a trainer can map into memory, and return their listing.
+
+    ``input_ids`` and ``position_ids`` have a row per sequence. So has ``cu_seqlens``, where a sequence with fewer
+    segments than others repeats its last end. Executors must reach ``folder`` through pyarrow's file systems. A
+    task that is run again writes the same bytes, and the export is complete once ``folder/listing`` is.
+    """
+    spark = packed.sparkSession
+    root = folders.absolute(spark, folder)
+    if folders.exists(spark, root):
+        raise FileExistsError(f"{folder} exists already.")
+
+    def export(sequences: pa.Table) -> pa.Table:
+        sequences, name = sequences.sort_by("sequence"), f"shard-{sequences['shard'][0].as_py():07d}"
+        ends, offsets = flat_lists(sequences["cu_seqlens"])
+        places = np.minimum(offsets[:-1, None] + np.arange(np.diff(offsets).max()), offsets[1:, None] - 1)
+        matrices = {"cu_seqlens": ends[places]}
+        for column in ("input_ids", "position_ids"):
+            data, _ = flat_bytes(sequences[column].combine_chunks())
+            matrices[column] = data.view(f"<u{id_bytes}").reshape(len(sequences), -1)
+        files, path = FileSystem.from_uri(quote(f"{root}/{name}", safe="/:@"))
+        files.create_dir(path)
+        for column, matrix in matrices.items():
+            with files.open_output_stream(unfinished := f"{path}/_{uuid4().hex}") as stream:
+                np.save(stream, matrix)
+            files.move(unfinished, f"{path}/{column}.npy")
+        return pa.table({"name": [name], "sequences": [len(sequences)], "n_tokens": [np.sum(sequences["n_tokens"])]})
+
+    listing = packed.groupBy("shard").applyInArrow(export, "name STRING, sequences BIGINT, n_tokens BIGINT")
+    listing.write.parquet(f"{root}/listing")
+    return spark.read.schema(listing.schema).parquet(f"{root}/listing")
+
+
 class _OpenSequences:
     """The sequences that are not full, by their room, under a segment tree of the greatest room on offer."""
 

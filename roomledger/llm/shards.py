@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from roomledger.llm.arrays import as_lists, as_matrix, flat_lists, index_ranges, list_array, offsets_of
-from roomledger.session import shuffle_partitions
+from roomledger.llm.slices import in_turn
 
 # About how many vectors one task indexes, and how many queries it answers at once.
 SHARD_ROWS = 32_768
@@ -61,7 +61,8 @@ def index_shards(
     dealt, shards = _dealt(vectors, "shard", shard_rows, FEWEST_SHARDS)
     vector_type = vectors.schema["vector"].dataType.simpleString()
     schema = f"dimension INT, shard INT, node INT, vec_ids ARRAY<BIGINT>, vector {vector_type}, {columns}"
-    return _one_group_each(dealt, "shard", max(shards.values(), default=1)).applyInArrow(build, schema)
+    tasks = in_turn(dealt, F.col("shard"), max(shards.values(), default=1))
+    return tasks.groupBy("dimension", "shard", "task").applyInArrow(build, schema)
 
 
 def search_shards(
@@ -87,8 +88,8 @@ def search_shards(
 
     def tiled(rows: DataFrame, other: str, counts: Mapping[int, int]) -> GroupedData:
         repeated = rows.withColumn(other, F.explode(F.sequence(F.lit(0), _by_dimension(counts) - 1)))
-        tile = F.col("block") * _by_dimension(shards) + F.col("shard")
-        return _one_group_each(repeated.withColumn("tile", tile), "tile", tiles)
+        tile = F.col("block").cast("long") * _by_dimension(shards) + F.col("shard")
+        return in_turn(repeated, tile, tiles).groupBy("dimension", "shard", "block", "task")
 
     hits = tiled(index, "block", blocks).cogroup(tiled(asked, "shard", shards))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -112,12 +113,6 @@ def _by_dimension(counts: Mapping[int, int]) -> Column:
     return F.try_element_at(F.create_map(*entries).cast("map<int, int>"), "dimension")
 
 
-def _one_group_each(rows: DataFrame, number: str, count: int) -> GroupedData:
-    """The groups are few and slow, so they are dealt in turn: a hash would double them up in some tasks."""
-    tasks = min(count, shuffle_partitions(rows.sparkSession))
-    return rows.repartitionById(tasks, number).groupBy("dimension", number)
-
-
 def _one_per_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The different ids in ascending order, and a vector for each, whatever the order of the rows."""
     ids, matrix = rows["vec_id"].to_numpy(), as_matrix(rows["vector"])

@@ -1,4 +1,4 @@
-"""Sorting a whole table in ranges of about equal size, for sweeps and running totals that no one task could hold.
+"""Cutting a table into parts of about equal size, for sweeps and running totals that no one task could hold.
 
 ``repartitionByRange`` samples new bounds whenever it is run, and keeps them to itself. Here they are sampled once
 and written into the plan, so that totals per range, and other tables, can be cut at the very same places.
@@ -18,6 +18,12 @@ from roomledger.sources.scratch import checkpointed
 _SAMPLED_PER_SLICE = 32
 
 
+def in_turn(rows: DataFrame, group: Column, groups: int) -> DataFrame:
+    """Deal groups that are numbered from 0 to a ``task`` each in turn. A hash would double up few, slow groups."""
+    tasks = min(groups, shuffle_partitions(rows.sparkSession))
+    return rows.withColumn("task", (group % tasks).cast("int")).repartitionById(tasks, "task")
+
+
 def range_slicer(keys: DataFrame) -> Callable[..., Column]:
     """A function from values for the columns of ``keys`` to a slice number, which never falls as they rise."""
     wanted = _SAMPLED_PER_SLICE * shuffle_partitions(keys.sparkSession)

@@ -67,6 +67,20 @@ def test_odd_texts_are_packed_the_same_way_in_any_layout(spark):
     assert unpacked(first, 256) == encoded(documents)
 
 
+def test_exported_matrices_can_be_mapped_into_memory(spark, tmp_path):
+    documents = documents_of(spark, [prose(seed, 10 * seed) for seed in range(30)])
+    packed = packing.pack_documents(documents, load_vocabulary(), 256, shard_bytes=10_000)
+    listing, sequences = packing.export_matrices(packed, str(tmp_path / "new one"), 2), iter(sorted(packed.collect()))
+    for name, count, n_tokens in sorted(listing.collect()):
+        files = (tmp_path / "new one" / name / f"{part}.npy" for part in ("input_ids", "position_ids", "cu_seqlens"))
+        ids, positions, ends = (np.load(file, mmap_mode="r") for file in files)
+        assert ids.shape == positions.shape == (count, 256) and ends[:, -1].sum() == n_tokens
+        for at, row in zip(range(count), sequences):
+            assert (ids[at].tobytes(), positions[at].tobytes()) == (row.input_ids, row.position_ids)
+            assert np.unique(ends[at]).tolist() == row.cu_seqlens
+    assert not list(sequences)
+
+
 def test_a_repeated_row_is_packed_again_and_no_rows_pack_to_nothing(spark, tmp_path):
     (row,) = packing.pack_documents(documents_of(spark, ["one", "one"], [7, 7]), load_vocabulary(), 4).collect()
     assert (row.doc_ids, row.cu_seqlens) == ([7, 7], [0, 2, 4])
