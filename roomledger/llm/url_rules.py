@@ -3,7 +3,7 @@
 With its labels reversed, ``www.example.net`` is ``net.example.www.``, so a host and all its subdomains are one
 interval of the sorted keys, as is everything under a path. Such intervals nest or are disjoint, so one sweep over
 the sorted URLs and interval ends finds all matches with a stack. One sweep matches hosts and a second the paths
-under each matched host. Neither side is broadcast, so the rules may be as many as the URLs.
+under each matched host. The rules are never broadcast, so they may be as many as the URLs.
 """
 
 from collections.abc import Iterable
@@ -50,13 +50,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 def prefix_join(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Each ``point`` with every ``match`` whose ``key`` its own ``key`` starts with. No two prefixes may be equal.
 
-    The sorted points are cut into slices, through runs of equal keys if need be, and an interval is sent to each
+    The sorted keys are cut into slices, through runs of equal keys if need be, and an interval is sent to each
     slice that it touches. Within a slice, the running count of open intervals is the height of the stack, and the
     entry at any level is the interval that was last pushed to it.
     """
     key, height = F.col("key").cast("binary"), F.col("height")
     points = checkpointed(points.select(key, F.xxhash64("point").alias("tie"), "point"))
-    slice_of = range_slicer(points.select("key", "tie"))
+    slice_of = range_slicer(points.select("key", "tie").union(prefixes.select(key, F.lit(0))))
     # No UTF-8 text holds the byte 255, so this lies above all extensions of the prefix and below anything else.
     end, first_tie = F.concat(key, F.lit(b"\xff")), F.lit(-(2**63))
     touched = F.explode(F.sequence(slice_of(key, first_tie), slice_of(end, first_tie))).alias("slice")

@@ -44,7 +44,7 @@ def test_odd_urls(spark):
         "HTTP://É.Example.NET/en/A#/b": ("É.example.net", "/en/A", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
-        "x://example.com/de/\n\U0010ffff?u=y://org/fr/": ("example.com", "/de/\n\U0010ffff", "example.com/de/", "block"),
+        "x://example.com/de/\n\U0010ffff?y://org/fr/": ("example.com", "/de/\n\U0010ffff", "example.com/de/", "block"),
         "://" + "a." * 20_000 + "org/fr/": ("a." * 20_000 + "org", "/fr/", "org/fr/", "allow"),
     }
     pages = with_clashing_columns(pages_of(spark, expected))
