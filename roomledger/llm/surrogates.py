@@ -4,7 +4,7 @@ A surrogate is drawn from an HMAC of its entity, so it cannot be worked out with
 kind, script and format, and a name keeps its gender. Collision checks over the whole corpus make the mapping one
 to one and keep it clear of real values: whoever was the same stays the same, and whoever differed still does.
 
-Texts are searched once, and only their mentions are shuffled to agree on the mapping.
+Only mentions are shuffled to agree on the mapping. The texts then meet their edits in one join, by their digest.
 """
 
 from functools import reduce
@@ -93,7 +93,7 @@ def _mentions(documents: DataFrame, digest: Column, detector: Detector) -> DataF
 
     names = F.col("names")
     searched = evaluated_once(documents.select("text", found(detector.pattern()).alias("found")), "found")
-    named = searched.where(F.size("found") > 0).select(digest, "text", "found", detector.names(F.col("found")).alias("names"))
+    named = searched.where(F.size("found") > 0).select("*", digest, detector.names(F.col("found")).alias("names"))
     complete = F.when(F.size(names) > 0, found(detector.pattern(names))).otherwise(F.col("found"))
     return (
         named.select("digest", "names", complete.alias("found"))

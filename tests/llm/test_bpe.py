@@ -17,7 +17,8 @@ from roomledger.llm.vocabulary import DEFAULT_TOKENIZER, load_vocabulary
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents_of, with_clashing_columns
 
-PIECES = [*"'stdmS1٣.é中😀 \n\t\r\x00\x1c\x85\xa0\u3000", " ", "re", "ve", "ll", "<|", "<|endoftext|>", "a" * 30, "-" * 47]
+PIECES = [*"'stdmS1٣.é中😀 \n\t\r\x00\x1c\x85\xa0\u3000", " ", "re", "ve", "ll", "<|", "<|endoftext|>"]
+PIECES += ["a" * 30, "-" * 47]
 
 
 @pytest.fixture(scope="module")

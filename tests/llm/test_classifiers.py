@@ -35,7 +35,7 @@ def test_held_out_rows_are_predicted_and_never_learned(spark, small_dir, tmp_pat
     for doc_id, held_out, score, predicted in scored:
         assert held_out == (crc32(str(doc_id).encode()) % folds == fold)
         assert 0 <= score <= 1 and predicted == (score >= 0.5)
-    outcomes = [(labels[doc_id], predicted) for doc_id, held_out, _, predicted in scored if held_out and doc_id in labels]
+    outcomes = [(labels[doc_id], verdict) for doc_id, held_out, _, verdict in scored if held_out and doc_id in labels]
     assert np.mean([label == predicted for label, predicted in outcomes]) > 0.95
     assert all(np.mean([predicted == label for label, predicted in outcomes if label == of]) > 0.6 for of in (0, 1))
 
