@@ -11,7 +11,7 @@ from roomledger.entities import ENTITIES, PROPERTIES, ROOMS, TENANCIES, Entity
 from roomledger.functions.dates import month_of, utc_day
 from roomledger.history.live_mart import LiveMart, net_spans
 from roomledger.history.versions import MergedTable
-from roomledger.models.rooms import room_windows
+from roomledger.models.rooms import is_small_dimension, room_windows
 from roomledger.models.staging import stage_estate
 from roomledger.operators.frames import union_all
 from roomledger.session import run_together
@@ -56,13 +56,28 @@ class IncrementalMart:
         The mart catches up with every input batch that it hasn't seen, so a stop between the two steps
         loses nothing, and merging by version makes a repeated batch harmless.
         """
-        since, batch = self.mart.cells.last_batch, next_batch(self.mart.timelines, *self._inputs.values())
+        batch = next_batch(self.mart.timelines, *self._inputs.values())
+
+        def merge(entity: Entity) -> None:
+            if entity in updates:
+                self._inputs[entity].merge(updates[entity], batch)
+
+        def demand() -> None:
+            merge(TENANCIES)
+            self.mart.update_timelines(batch, self._inputs[TENANCIES])
+
+        def supply() -> tuple[DataFrame, bool]:
+            run_together(self._spark, partial(merge, ROOMS), partial(merge, PROPERTIES))
+            return self._windows(batch)
+
         with scratch_scope(self._spark):
-            merges = (partial(self._inputs[entity].merge, rows, batch) for entity, rows in updates.items())
-            run_together(self._spark, *merges)
-            before, windows = self._windows(since), checkpointed(self._windows(batch))
+            earlier_supply = partial(self._windows, self.mart.cells.last_batch)
+            _, (windows, is_small), (before, was_small) = run_together(self._spark, demand, supply, earlier_supply)
             moved = checkpointed(net_spans(windows.union(before.withColumn("copies", -F.col("copies")))))
-            self.mart.catch_up(batch, self._inputs[TENANCIES], windows, moved)
+            self.mart.update_cells(windows, moved, is_small and was_small)
 
-    def _windows(self, through: int) -> DataFrame:
-        return room_windows(self._inputs[ROOMS].read(through), self._inputs[PROPERTIES].read(through), "property_name")
+    def _windows(self, through: int) -> tuple[DataFrame, bool]:
+        """The rooms' windows as of a batch, and whether they fit a broadcast."""
+        dimension = self._inputs[ROOMS].read(through), self._inputs[PROPERTIES].read(through)
+        small = is_small_dimension(*dimension)
+        return checkpointed(room_windows(*dimension, "property_name", small=small)), small

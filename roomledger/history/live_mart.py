@@ -39,20 +39,23 @@ class LiveMart:
             lambda: KeyedTable(warehouse, f"{layer}.timelines", ["room_id"], timelines),
         )
 
-    def catch_up(self, batch: int, tenancies: MergedTable, windows: DataFrame, moved: DataFrame | None = None) -> None:
-        """Take in, as ``batch``, the changes of the tenancies that each table hasn't seen yet.
-
-        ``windows`` are the rooms' windows now, and ``moved`` is their ``net_spans`` since the cells' last batch.
-        """
+    def update_timelines(self, batch: int, tenancies: MergedTable) -> None:
+        """Take in, as ``batch``, the changes of the tenancies that the timelines haven't seen yet."""
         stays = room_stays(tenancies.changes_after(self.timelines.last_batch)).withColumnRenamed("copies", "depth")
         before = checkpointed(self.timelines.lookup(stays))
         self.timelines.replace(batch, _timelines(union_all([_held(before), stays])), clearing=before)
 
-        since = self.cells.last_batch
-        masks = [_occupied(net_spans(_held(self.timelines.changes_after(since)).drop("depth")), windows)]
+    def update_cells(self, windows: DataFrame, moved: DataFrame | None = None, small: bool = False) -> None:
+        """Bring the cells up to the timelines' last batch.
+
+        ``windows`` are the rooms' windows now, and ``moved`` is their ``net_spans`` since the cells' last batch.
+        ``small`` says that both are known to fit a broadcast.
+        """
+        since, batch = self.cells.last_batch, self.timelines.last_batch
+        masks = [_occupied(net_spans(_held(self.timelines.changes_after(since)).drop("depth")), windows, small)]
         if moved is not None:
             earlier = _held(self.timelines.lookup(moved, through=since)).select(*_SPAN, F.lit(1).alias("copies"))
-            masks += [_occupied(earlier, moved), available_nights(moved, "property_name")]
+            masks += [_occupied(earlier, moved, small), available_nights(moved, "property_name")]
         gains = room_day_totals(union_all(masks).fillna(0), *_CELL)
         gains = checkpointed(gains.where(" OR ".join(f"{days} <> 0" for days in ROOM_DAYS)))
         totals = union_all([self.cells.lookup(gains), gains]).groupBy(_CELL).agg(*summed_room_days())
@@ -75,10 +78,10 @@ def _held(timelines: DataFrame) -> DataFrame:
     return timelines.select("*", F.inline("timeline")).drop("timeline")
 
 
-def _occupied(held: DataFrame, windows: DataFrame) -> DataFrame:
+def _occupied(held: DataFrame, windows: DataFrame, small: bool) -> DataFrame:
     """Masks of the ``occupied`` nights in which signed spans meet signed windows."""
     named = windows.selectExpr("room_id", "property_name", "start AS opens", "stop AS closes", "copies AS rooms")
-    shared = skew_safe_join(held, named, "room_id", hot="right").selectExpr(
+    shared = skew_safe_join(held, named, "room_id", hot="right", known_small=small).selectExpr(
         "property_name", "greatest(start, opens) AS start", "least(stop, closes) AS stop", "copies * rooms AS copies"
     )
     nights = available_nights(shared.where("start < stop"), "property_name")

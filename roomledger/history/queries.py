@@ -60,7 +60,7 @@ def incremental_monthly_occupancy(
 ) -> DataFrame:
     """Bring the stored monthly mart up to date, one month of the three logs at a time.
 
-    Only the property names that a batch touches are counted again, under their old name and their new one.
+    A changed tenancy has only its rooms counted again, and a room or property only if its window or name changed.
     The result equals a full rebuild from the merged tables.
     """
     mart, batches = run_together(

@@ -60,7 +60,7 @@ class BatchTable:
             self._batches[batch] = self._write("batch", batch, rows)
 
     def _batch_paths(self, after: int, through: int) -> list[str]:
-        return [path for batch, path in self._batches.items() if after < batch <= through]
+        return [path for batch, path in sorted(self._batches.items()) if after < batch <= through]
 
     def _scan(self, *paths: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*paths)
@@ -106,7 +106,12 @@ class KeyedTable(BatchTable):
     """
 
     def __init__(
-        self, warehouse: Warehouse, relation: str, keys: Sequence[str], initial: DataFrame, bucket_by: Sequence[str] = ()
+        self,
+        warehouse: Warehouse,
+        relation: str,
+        keys: Sequence[str],
+        initial: DataFrame,
+        bucket_by: Sequence[str] = (),
     ) -> None:
         self._keys, self._bucket_by = list(keys), list(bucket_by or keys)
         self._columns = initial.columns
@@ -117,7 +122,7 @@ class KeyedTable(BatchTable):
         return self._current(self._stored(through)[1])
 
     def lookup(self, wanted: DataFrame, through: int | None = None) -> DataFrame:
-        """The part of ``read`` that agrees with a ``wanted`` row in the bucket columns, from one pass over the table."""
+        """The part of ``read`` that agrees with a ``wanted`` row in the bucket columns, found in one pass."""
         layout, stored = self._stored(through)
         keys = layout.deal(wanted.select(self._bucket_by).distinct())
         return self._current(stored.join(keys.hint("shuffle_hash"), self._bucket_by, "left_semi"))
@@ -148,7 +153,7 @@ class KeyedTable(BatchTable):
         return rows.withColumns({"_batch": F.lit(batch).cast("long"), "_present": F.lit(present)})
 
     def _snapshot_for(self, through: int) -> int:
-        return max(batch for batch in self._snapshots if batch <= through)
+        return max(batch for batch in list(self._snapshots) if batch <= through)
 
     def _layout(self, snapshot: int) -> Buckets:
         # A folder's name ends with its number of buckets, which each new snapshot fits to the table's size.

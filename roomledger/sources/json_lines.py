@@ -11,7 +11,7 @@ as tagged strings, and the tags are taken off afterwards.
 
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.operators.frames import evaluated_once
@@ -24,8 +24,10 @@ _NOT_WHITE_SPACE = r"(?U)\S"
 
 _NUMBER_TAG = f"number-{uuid4().hex}"
 _MAYBE_NOT_AN_INTEGER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # Everything up to the next number outside a string, and that number, unless it stands where a key should.
-_NEXT_NUMBER = r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)'
+_NEXT_NUMBER = rf'(?s)\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?!\s*+:)'
 
 
 def with_document(lines: DataFrame, object_type: str, text: str = "line_text", name: str = "document") -> DataFrame:

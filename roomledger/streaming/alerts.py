@@ -45,7 +45,8 @@ class DoubleBookingAlerts(StreamJob):
 
     @staticmethod
     def _in_lanes(tenancies: DataFrame) -> DataFrame:
-        return room_stays(tenancies).select("room_id", F.pmod(F.xxhash64("id"), _LANES).alias("lane"), "id", "start", "stop")
+        lane = F.pmod(F.xxhash64("id"), _LANES).alias("lane")
+        return room_stays(tenancies).select("room_id", lane, "id", "start", "stop")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         self._tenancies.merge(rows)

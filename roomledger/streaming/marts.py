@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from roomledger.entities import TENANCIES, Entity
 from roomledger.history.live_mart import LiveMart
 from roomledger.history.versions import VERSION, MergedTable, versioned, winning_updates
-from roomledger.models.rooms import room_windows
+from roomledger.models.rooms import is_small_dimension, room_windows
 from roomledger.models.staging import stage_estate
 from roomledger.models.tenancies import tenancy_facts
 from roomledger.session import run_together
@@ -52,16 +52,18 @@ class LiveOccupancy(StreamJob):
     def __init__(self, warehouse: Warehouse, raw: Mapping[Entity, DataFrame]) -> None:
         super().__init__(warehouse)
         estate = stage_estate(raw)
+        self._small = is_small_dimension(estate.rooms, estate.properties)
         self._windows, self._tenancies, self._mart = run_together(
             self._spark,
-            lambda: checkpointed(room_windows(estate.rooms, estate.properties, "property_name")),
+            lambda: checkpointed(room_windows(estate.rooms, estate.properties, "property_name", small=self._small)),
             lambda: MergedTable(warehouse, f"{self.name}.tenancies", TENANCIES, raw[TENANCIES]),
             lambda: LiveMart(warehouse, self.name, estate),
         )
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         self._tenancies.merge(rows)
-        self._mart.catch_up(self._tenancies.last_batch, self._tenancies, self._windows)
+        self._mart.update_timelines(self._tenancies.last_batch, self._tenancies)
+        self._mart.update_cells(self._windows, small=self._small)
 
     def read(self) -> DataFrame:
         return self._mart.cells.read()

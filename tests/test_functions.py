@@ -112,7 +112,8 @@ def test_keys_that_would_share_a_column_are_refused(spark):
 
 
 def test_the_strict_report_has_every_row_with_its_dates_or_its_error(spark, tables):
-    data_dir = tables(raw_tenancies=[stay("t1", "r1", "2025-03-01", None), stay("t2", "r1", "2025-03-01", "2025-02-30")])
+    bookings = [stay("t1", "r1", "2025-03-01", None), stay("t2", "r1", "2025-03-01", "2025-02-30")]
+    data_dir = tables(raw_tenancies=bookings)
     assert rows_of(strictly_staged_tenancies(spark, data_dir), "id", "check_in_date", "error") == [
         ("t1", "2025-03-01", None),
         ("t2", None, "Unreadable date: 2025-02-30"),

@@ -59,7 +59,8 @@ def test_a_campus_is_packed_in_shards_and_the_laws_hold(spark, tables, monkeypat
         raw_properties=[lease(name, "2025-01-01", "2025-12-31") for name in ("campus", *map(str, range(20)))],
         raw_rooms=[room(f"r{number}", "campus" if number < 20 else str(number % 20)) for number in range(60)],
         raw_tenancies=[
-            stay(f"t{at}", f"r{at % 60}", day(start), day(start + pick.randint(1, 30))) for at, start in enumerate(starts)
+            stay(f"t{at}", f"r{at % 60}", day(start), day(start + pick.randint(1, 30)))
+            for at, start in enumerate(starts)
         ],
     )
 
