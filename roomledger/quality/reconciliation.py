@@ -11,6 +11,7 @@ from roomledger.models.rooms import room_windows
 from roomledger.models.staging import Estate, undeleted
 from roomledger.models.tenancies import booked_spans
 from roomledger.operators import spans
+from roomledger.operators.frames import union_all
 from roomledger.operators.joins import skew_safe_join
 from roomledger.sources.scratch import checkpointed
 
@@ -51,14 +52,25 @@ def _known_rooms(estate: Estate) -> DataFrame:
     return checkpointed(ids.withColumn("known", F.lit(True)).join(windows, "room_id", "left"))
 
 
+def _counted_past_calendar(bookings: DataFrame, estate: Estate) -> DataFrame:
+    """The bookings cut at the calendar's end, past which no room matters and equal spans become ``copies``.
+
+    Placeholder check-outs are thus split into their thousands of months once, and not once each.
+    """
+    cut = bookings.withColumn("end", F.coalesce(calendar_bounds(estate.properties)["stop"], "stop"))
+    within = cut.withColumns({"stop": F.least("stop", "end"), "copies": F.lit(1)}).where("start < stop")
+    past = cut.where("end < stop").groupBy("kept", "known", "repeat", F.greatest("start", "end").alias("start"), "stop")
+    return union_all([within, past.agg(F.count("*").alias("copies"))])
+
+
 def night_breakdown(estate: Estate) -> DataFrame:
     """Each month's booked nights, split by the first reason why they are not occupied room-days."""
     bookings = booked_spans(estate.tenancies).where("start < stop").withColumn("kept", ~is_cancelled())
-    bookings = skew_safe_join(bookings, _known_rooms(estate), "room_id", "left")
-    kept, booked = F.col("kept"), F.when(F.col("repeat"), 0).otherwise(F.bit_count("nights"))
+    bookings = _counted_past_calendar(skew_safe_join(bookings, _known_rooms(estate), "room_id", "left"), estate)
+    kept, booked = F.col("kept"), F.when(F.col("repeat"), 0).otherwise(F.bit_count("nights") * F.col("copies"))
     window = F.when(kept & F.isnotnull("opens"), nights_in_month("opens", "closes")).otherwise(0)
     per_room = (
-        spans.by_month(bookings, "room_id", "kept", "known", "opens", "closes", "repeat")
+        spans.by_month(bookings, "room_id", "kept", "known", "opens", "closes", "repeat", "copies")
         .withColumn("lettable", window.bitwiseAND(F.col("nights")))
         # Only lettable nights need their room. All others collapse to one row per month.
         .groupBy("month", F.when(F.col("lettable") != 0, F.col("room_id")))
