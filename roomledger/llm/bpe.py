@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from roomledger.llm.arrays import binary_array, chunk_slices, flat_bytes, offsets_of
 from roomledger.llm.vocabulary import SPACE, Vocabulary
-from roomledger.llm.words import readable
-from roomledger.operators.frames import evaluated_once
+from roomledger.llm.words import readable, task_text
 
 # The endings that byte-level tokenizers split off together with the apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -44,7 +43,7 @@ def encode(text: Column | str, vocabulary: Vocabulary, id_bytes: int = 4) -> Col
         encoder = Encoder(vocabulary, id_bytes)
         return (encoder.encode(texts[chunk]) for texts in batches for chunk in chunk_slices(texts))
 
-    return token_ids(readable(text))
+    return token_ids(task_text(text))
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary, id_bytes: int = 4) -> Column:
@@ -56,13 +55,9 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary, id_bytes: int = 4) -
 
     @F.arrow_udf("binary")
     def text_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for encoded in batches:
-            for chunk in chunk_slices(encoded):
-                data, offsets = flat_bytes(encoded[chunk])
-                ids = data.view(f"<u{id_bytes}")
-                yield _concatenate(tokens.take(pa.array(ids, mask=ids >= len(tokens))), offsets // id_bytes)
+        return (_bytes_of(ids[chunk], tokens, id_bytes) for ids in batches for chunk in chunk_slices(ids))
 
-    return F.make_valid_utf8(text_bytes(token_ids).cast("string"))
+    return readable(text_bytes(token_ids).cast("string"))
 
 
 def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -70,13 +65,20 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     ``ids_sha256`` is the digest of the ids, and ``decoded_sha256`` that of the text which they decode to.
     """
-    encoded = evaluated_once(documents.select("doc_id", encode("text", vocabulary).alias("token_ids")), "token_ids")
-    return encoded.select(
+
+    # One function does both ways, because a second would give every task a second Python process.
+    @F.arrow_udf("ids BINARY, decoded BINARY")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(vocabulary)
+        for ids in (encoder.encode(texts[chunk]) for texts in batches for chunk in chunk_slices(texts)):
+            yield pa.StructArray.from_arrays([ids, _bytes_of(ids, vocabulary.tokens, 4)], ["ids", "decoded"])
+
+    return documents.select("doc_id", there_and_back(task_text("text")).alias("trip")).select(
         "doc_id",
-        F.expr("octet_length(token_ids) DIV 4 AS n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
-        "token_ids",
+        F.expr("octet_length(trip.ids) DIV 4 AS n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        F.col("trip.ids").alias("token_ids"),
     )
 
 
@@ -169,6 +171,12 @@ def forced_boundaries(data: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     return forced
 
 
+def _bytes_of(encoded: pa.Array, tokens: pa.Array, id_bytes: int) -> pa.Array:
+    data, offsets = flat_bytes(encoded)
+    ids = data.view(f"<u{id_bytes}")
+    return _concatenate(tokens.take(pa.array(ids, mask=ids >= len(tokens))), offsets // id_bytes)
+
+
 def _concatenate(parts: pa.Array, firsts: np.ndarray) -> pa.Array:
     """Join the binaries from each of ``firsts`` up to the next."""
     data, offsets = flat_bytes(parts)

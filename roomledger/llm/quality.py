@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from roomledger.llm.arrays import as_matrix, chunk_slices, flat_lists
 from roomledger.llm.text_features import FEATURES, HASH_BUCKETS, text_features
 from roomledger.llm.training import Adam, sample_by_id, sigmoid
-from roomledger.llm.words import readable
+from roomledger.llm.words import task_text
 
 _STEPS = 300
 _BATCH = 128
@@ -98,7 +98,7 @@ def fit_quality(
     the fit. Of a repeated id, one text is used with the mean of its labels. Without examples every score is 0.5.
     """
     judged = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
-    inputs = F.struct(readable("text").alias("text"), *_metadata_columns(metadata)).alias("inputs")
+    inputs = F.struct(task_text("text").alias("text"), *_metadata_columns(metadata)).alias("inputs")
 
     @F.arrow_udf(FEATURES)
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -130,7 +130,7 @@ def quality_score(text: Column | str, model: QualityModel, metadata: Metadata =
                 logits, _ = model.logits(model.rows(described.append_column("categories", categories[chunk])))
                 yield pa.array(sigmoid(logits))
 
-    return score(readable(text), *_metadata_columns(metadata))
+    return score(task_text(text), *_metadata_columns(metadata))
 
 
 def _metadata_columns(metadata: Metadata) -> tuple[Column, Column]:

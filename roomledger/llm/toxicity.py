@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from roomledger.llm.arrays import chunk_slices, flat_lists
 from roomledger.llm.terms import terms_of
 from roomledger.llm.training import THRESHOLD, Adam, sample_by_id, sigmoid
-from roomledger.llm.words import readable
+from roomledger.llm.words import task_text
 from roomledger.sources.scratch import checkpointed
 
 # The most terms that are counted in the corpus, and the most of them that become cues.
@@ -60,7 +60,7 @@ def fit_toxicity(documents: DataFrame, confirmed: DataFrame, prior: float, max_e
     ``prior`` is the share of all documents that is toxic. A sample of up to ``max_examples`` confirmed ids is used,
     and their cues are sent to every task. With too few examples to show a cue, every text scores the prior.
     """
-    texts = documents.select("doc_id", readable("text").alias("text"))
+    texts = documents.select("doc_id", task_text("text").alias("text"))
     sampled = F.broadcast(sample_by_id(confirmed.select("doc_id").distinct(), max_examples))
     examples = checkpointed(texts.join(sampled, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")))
     count = texts.count()
@@ -99,7 +99,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
                 weights = model.weights[cues.flatten().to_numpy()]
                 yield pa.array(sigmoid(model.bias + np.bincount(cues.value_parent_indices(), weights, len(cues))))
 
-    return score(readable(text))
+    return score(task_text(text))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -6,17 +6,33 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from roomledger.llm.arrays import CHUNK_BYTES
+
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def readable(text: Column | str) -> Column:
-    """The text as Arrow accepts it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    """The text, empty for null and with U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def task_text(text: Column | str) -> Column:
+    """The ``readable`` text for a function that runs in Python.
+
+    Spark's default batches suit short rows. Of whole texts they would hold hundreds of megabytes outside each
+    executor's heap, so this makes them smaller for a session that hasn't chosen a size. No result depends on it.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, 2 * CHUNK_BYTES)
+    return readable(text)
+
+
 def ascii_lower(text: Column | str) -> Column:
     """The text with A-Z lowered and every other letter as it is."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)
