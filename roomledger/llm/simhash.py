@@ -14,12 +14,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from roomledger.llm.arrays import flat_lists
+from roomledger.llm.arrays import chunk_slices, flat_bytes, index_ranges, offsets_of
 from roomledger.llm.components import connected_components, local_roots
-from roomledger.llm.words import ascii_lower, words_of
+from roomledger.llm.words import task_text
 from roomledger.operators.frames import union_all
 from roomledger.operators.joins import not_matching, skew_safe_join
 from roomledger.sources.scratch import checkpointed
@@ -30,6 +32,8 @@ AGREEING_BLOCKS = 3
 BUCKET_ROWS = 512
 
 _BUCKET = ["mask", "bits"]
+# With this seed a shingle's hash is that of Spark's xxhash64.
+_SEED = 42
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -41,15 +45,11 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
 
     @F.arrow_udf("bigint")
-    def majority(hashes: pa.Array) -> pa.Array:
-        return pa.array(_majority_bits(*flat_lists(hashes)))
+    def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        chunks = (texts[chunk] for texts in batches for chunk in chunk_slices(texts))
+        return (pa.array(_majority_bits(*_shingle_hashes(texts, shingle_words))) for texts in chunks)
 
-    words = F.col("words")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice(words, start, shingle_words))))
-    votes = F.when(F.size(words) > 0, hashes).otherwise(F.array(F.lit(0)))
-    split = documents.select("doc_id", words_of(ascii_lower("text")).alias("words"))
-    return split.select("doc_id", majority(votes).alias("fingerprint"))
+    return documents.select("doc_id", fingerprint(task_text("text")).alias("fingerprint"))
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -160,12 +160,28 @@ def _verified_forest(rows: np.ndarray, max_distance: int) -> tuple[np.ndarray, n
     return nodes[nodes != roots], roots[nodes != roots]
 
 
-def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each run of one or more hashes, the bits that more than half of them have."""
-    result, counts = np.zeros(len(offsets) - 1, np.int64), np.diff(offsets)
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, text after text, and how many each text has."""
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    filled = pc.not_equal(pieces.flatten(), "")
+    n_words = np.bincount(pieces.value_parent_indices().filter(filled), minlength=len(texts))
+    # With one blank after every word, each shingle is a stretch of these bytes.
+    data, offsets = flat_bytes(pc.binary_join_element_wise(pieces.flatten().filter(filled), "", " "))
+    counts = np.where(n_words > 0, np.maximum(n_words - shingle_words + 1, 1), 0)
+    firsts = index_ranges(offsets_of(n_words)[:-1], counts)
+    starts, ends = offsets[firsts], offsets[firsts + np.minimum(n_words, shingle_words).repeat(counts)] - 1
+    spaced = data.tobytes()
+    hashes = (xxh64_intdigest(spaced[start:end], _SEED) for start, end in zip(memoryview(starts), memoryview(ends)))
+    return np.fromiter(hashes, np.uint64, len(starts)).view(np.int64), counts
+
+
+def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each run of so many hashes, the bits that more than half of them have."""
+    result, voting = np.zeros(len(counts), np.int64), counts > 0
+    firsts = offsets_of(counts[voting])[:-1]
     for bit in range(32):
         # One sum counts a bit of the lower half and its counterpart in the upper half.
-        votes = np.add.reduceat(hashes >> bit & 0x100000001, offsets[:-1])
+        votes = np.add.reduceat(hashes >> bit & 0x100000001, firsts)
         for half in (0, 32):
-            result |= (2 * (votes >> half & 0xFFFFFFFF) > counts).astype(np.int64) << (bit + half)
+            result[voting] |= (2 * (votes >> half & 0xFFFFFFFF) > counts[voting]).astype(np.int64) << (bit + half)
     return result

@@ -52,7 +52,7 @@ def test_the_corpus_matches_brute_force(spark, small_dir):
 
 def test_odd_texts_and_near_copies_match_brute_force(spark):
     texts = [*ODD_TEXTS, "ONE", "Two words", "two\x0b WORDS ", "É", "é", "a\xa0b", "a b c d"]
-    texts += [f"{prose(1, 1500)} {prose(seed, 10)}" for seed in range(40)]
+    texts += [f"{prose(1, 1500)} {prose(seed, 40)}" for seed in range(80)]
     fingerprints = dict(enumerate(map(fingerprint, texts)))
     groups = groups_of(fingerprints)
     assert len(set(groups.values())) < len(set(fingerprints.values())) - 10
