@@ -1,7 +1,7 @@
 """Finding personal data and secrets in text with regular expressions, and telling which mentions are one entity.
 
 A *mention* is a ``lead`` that only gives context, such as a title or a country code, and the ``value`` that must
-go. Every repetition in the patterns is bounded, so no text takes more than linear time.
+go. The patterns start only at a word and look a bounded way past it, so searching takes linear time.
 """
 
 import re
@@ -27,7 +27,9 @@ GIVEN_NAMES: GivenNames = {
 }
 
 # Letters without case don't end a word here, as scripts that have none often have no spaces either.
-_START, _END = r"(?<![\p{LC}\d])", r"(?![\p{LC}\d])"
+_END = r"(?![\p{LC}\d])"
+# Most words are lower case and stand alone. Ruling those out first saves trying every shape on them.
+_START = r"(?<![a-z])(?<![\p{LC}\d])(?![\s.,]|\p{Ll}++[.,]?\s(?![ =:]))"
 _NAME = r"(?:Mc|Mac|O['’])?\p{Lu}\p{Ll}{1,30}+"
 _FAMILY_NAME = rf"{_NAME}(?:-{_NAME})?"
 _TITLE = r"(?:(?:Mrs?|Ms|Dr|Prof|Mme|Sra?)\.?|Miss|Herr|Frau|Monsieur|Madame|Señora?|Господин|Госпожа) "
