@@ -21,8 +21,9 @@ from roomledger.sources.scratch import checkpointed
 
 # The most data, uncompressed, that is sent to every executor.
 BROADCAST_BYTES = 64 * 2**20
-# A side whose files are larger than this is not read just to measure it, and one task measures those below that.
+# A side that comes from more files than this is not read just to measure it.
 MEASURED_FILE_BYTES = 4 * 2**30
+# Files this small are measured by one task, without a shuffle.
 ONE_TASK_FILE_BYTES = 4 * 2**20
 # The share of the rows in which hot keys are looked for, and how often one must show up there.
 SAMPLE_SHARE = 0.01
@@ -30,6 +31,8 @@ FEWEST_SAMPLED_ROWS = 20
 
 HotSide = Literal["left", "right", "both"]
 
+# What a row costs in the hash table of a broadcast beyond its own values: a copy of its key, pointers and a slot.
+_BYTES_PER_ENTRY = 96
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _SPLITS = ["left_splits", "right_splits"]
 _SALTS = ["left_salt", "right_salt"]
@@ -99,7 +102,7 @@ def _worth_measuring(rows: DataFrame) -> bool:
 def _row_bytes(rows: DataFrame) -> Column:
     fields = rows.schema.fields
     texts = (field.name for field in fields if isinstance(field.dataType, _VARIABLE_WIDTH))
-    parts = [str(8 * (len(fields) + 1)), *(f"coalesce(octet_length(string({name})), 0)" for name in texts)]
+    parts = [str(_BYTES_PER_ENTRY + 8 * len(fields)), *(f"coalesce(octet_length(string({name})), 0)" for name in texts)]
     return F.expr(" + ".join(parts))
 
 
