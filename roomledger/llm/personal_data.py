@@ -42,6 +42,7 @@ _ASSIGNMENT = (
     rf"""(?:= {{0,3}}["']?|: {{0,3}}(?:["']|(?={_SECRET}{{0,64}}\d)))"""
 )
 _NOT_YEARS = r"(?!(?:(?:19|20)\d\d[ -]){3})"
+_SEVEN_DIGITS = r"(?=(?:[ ().-]{0,2}\d){7})"
 _COUNTRY_CODE = r"\+(?>\d{1,3}(?!\d)|[17]|\d\d)"
 _NUMBER_START, _NUMBER_END = r"(?<!\d[.,-])", r"(?![\p{LC}\d]|[.,-]\d)"
 
@@ -72,7 +73,7 @@ class Detector:
             ("card", "", rf"{_NOT_YEARS}\d{{4}}(?:[ -]\d{{4}}){{3}}{_END}"),
             ("national_id", "", rf"{_NUMBER_START}\d{{3}}-\d\d-\d{{4}}{_NUMBER_END}"),
             ("phone", r"(?:\+1[ .-]?|1-)?", rf"(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[.-]\d{{4}}{_NUMBER_END}"),
-            ("phone", _COUNTRY_CODE, rf"(?=(?:[ ().-]{{0,2}}\d){{7}})(?:[ .-]?\(\d{{1,4}}\))?(?:[ .-]?\d){{4,12}}{_END}"),
+            ("phone", _COUNTRY_CODE, rf"{_SEVEN_DIGITS}(?:[ .-]?\(\d{{1,4}}\))?(?:[ .-]?\d){{4,12}}{_END}"),
             ("person", _TITLE, rf"{_FAMILY_NAME}(?: {_FAMILY_NAME})?{_END}"),
             ("person", "", rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+[ -]\p{{Lu}})(?:(?:{given})[ -]){{1,3}}{_FAMILY_NAME}{_END}"),
         ]

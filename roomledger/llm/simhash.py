@@ -117,7 +117,8 @@ def close_links(different: DataFrame, max_distance: int) -> DataFrame:
             rows = np.vstack([unfinished, np.column_stack(batch.columns)])
             yield pa.record_batch(list(_verified_forest(rows, max_distance)), ["a", "b"])
 
-    joined = union_all([*settled, members]).repartition(*_BUCKET).sortWithinPartitions("bits", "mask")
+    # A full order makes a task that is run again find the same forest, part of which may already have been read.
+    joined = union_all([*settled, members]).repartition(*_BUCKET).sortWithinPartitions("bits", "mask", "fingerprint")
     return joined.select(*_BUCKET, "fingerprint").mapInArrow(verify, "a BIGINT, b BIGINT").distinct()
 
 
