@@ -12,10 +12,11 @@ STEM_LENGTHS = (4, 5, 6, 7)
 WORD_END = "."
 
 
-def terms_of(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Array, pa.Array]:
-    """A vocabulary, and for each text the ascending places in it of its different terms.
+def terms_of(texts: pa.Array, known: pa.Array | None = None, most_forms: int = 1) -> tuple[pa.Array, pa.Array]:
+    """A vocabulary, and for each text the ascending places in it of its terms.
 
-    The vocabulary is ``known``, in which case other terms are left out, or else every term of the texts.
+    The vocabulary is ``known``, in which case other terms are left out, or else every term of the texts. A term
+    is listed once for each different word of the text that has it, up to ``most_forms`` times.
     """
     words = split_words(texts)
     runs = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(words.spellings), r"[^\pL\pM\pN]+", " "))
@@ -32,5 +33,6 @@ def terms_of(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Array,
     telling = counts[words.codes] > 0
     owners, codes, _ = distinct_pairs(words.owners[telling], words.codes[telling])
     found = places[index_ranges(offsets_of(counts)[codes], counts[codes])]
-    owners, found, _ = distinct_pairs(owners.repeat(counts[codes]), found)
+    owners, found, forms = distinct_pairs(owners.repeat(counts[codes]), found)
+    owners, found = (column.repeat(forms.clip(max=most_forms)) for column in (owners, found))
     return vocabulary, list_array(found.astype(np.int32), offsets_of(np.bincount(owners, minlength=len(texts))))

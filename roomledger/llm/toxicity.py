@@ -6,7 +6,7 @@ from going below zero, where it would only reward memorizing them (Kiryo et al.,
 Non-Negative Risk Estimator", 2017).
 
 The features are *cues*: terms that are clearly more common in the confirmed examples than in the whole corpus.
-They count by presence, so an insult is not diluted by a long text around it. The corpus is dealt to shards, a
+They are not divided by length, so a long text does not dilute an insult. The corpus is dealt to shards, a
 numpy classifier is trained on each, and their weights are averaged.
 """
 
@@ -30,12 +30,15 @@ CANDIDATE_TERMS = 2**17
 CUES = 2**12
 # A cue's excess in the confirmed examples must have this log-likelihood ratio, which chance seldom gives.
 CUE_EVIDENCE = 5.0
+# One word may begin like an insult by chance, so a cue counts again for each of up to so many different words.
+CUE_FORMS = 3
 SHARD_DOCUMENTS = 200_000
 
 _STEPS = 400
 _LEARNING_RATE = 0.2
 # Penalties on the weights and on their squares, which favour a few general cues over one for each example.
-_LASSO = 1e-4
+# The first is that of a cue which only just qualifies, and falls as the evidence for a cue rises.
+_LASSO = 2e-4
 _RIDGE = 5e-5
 
 
@@ -64,12 +67,13 @@ def fit_toxicity(documents: DataFrame, confirmed: DataFrame, prior: float, max_e
     sampled = F.broadcast(sample_by_id(confirmed.select("doc_id").distinct(), max_examples))
     examples = checkpointed(texts.join(sampled, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")))
     count = texts.count()
-    if not (cues := _cues(texts, examples, count)):
+    if not (found := _cues(texts, examples, count)):
         return ToxicityModel([], np.zeros(0), log(prior / (1 - prior)))
+    cues, evidence = list(found), np.array(list(found.values()))
     positives = examples.select(_cue_lists("text", cues).alias("cues")).groupBy("cues").count().toArrow()
 
     def train(unlabelled: pa.Table) -> pa.Table:
-        weights = train_classifier(_Examples(positives), _Examples(unlabelled), len(cues), prior)
+        weights = _train_classifier(_Examples(positives), _Examples(unlabelled), evidence, prior)
         return pa.table({"place": np.arange(len(weights)), "weight": weights})
 
     shard = F.pmod(F.xxhash64("doc_id"), ceil(count / SHARD_DOCUMENTS)).alias("shard")
@@ -95,7 +99,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for chunk in chunk_slices(texts):
-                _, cues = terms_of(texts[chunk], known)
+                _, cues = terms_of(texts[chunk], known, CUE_FORMS)
                 weights = model.weights[cues.flatten().to_numpy()]
                 yield pa.array(sigmoid(model.bias + np.bincount(cues.value_parent_indices(), weights, len(cues))))
 
@@ -127,8 +131,9 @@ class _Examples:
         return np.append(np.bincount(self._cues, weighted[self._rows], cues), weighted.sum())
 
 
-def train_classifier(positives: _Examples, unlabelled: _Examples, cues: int, prior: float) -> np.ndarray:
+def _train_classifier(positives: _Examples, unlabelled: _Examples, evidence: np.ndarray, prior: float) -> np.ndarray:
     """The weights, and last the bias, that minimize the non-negative risk under the sigmoid loss."""
+    cues, lasso = len(evidence), _LASSO * CUE_EVIDENCE / evidence
     weights = np.append(np.zeros(cues), log(prior / (1 - prior)))
     optimizer = Adam(weights)
     for step in range(_STEPS):
@@ -138,7 +143,7 @@ def train_classifier(positives: _Examples, unlabelled: _Examples, cues: int, pri
         clean_gradient = unlabelled.gradient(on_all * (1 - on_all), cues) - towards_toxic
         # A negative risk is overfitting, so that step goes back up it instead of down the total.
         gradient = clean_gradient - towards_toxic if clean_risk >= 0 else -clean_gradient
-        gradient[:-1] += _LASSO + _RIDGE * weights[:-1]
+        gradient[:-1] += lasso + _RIDGE * weights[:-1]
         optimizer.step(gradient, _LEARNING_RATE * (1 - step / _STEPS))
         # No word makes up for a cue, or adding it would get any text through.
         weights[:-1].clip(min=0, out=weights[:-1])
@@ -150,7 +155,7 @@ def _cue_lists(text: str, cues: list[str]) -> Column:
 
     @F.arrow_udf("array<int>")
     def cues_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (terms_of(texts[chunk], known)[1] for texts in batches for chunk in chunk_slices(texts))
+        return (terms_of(texts[chunk], known, CUE_FORMS)[1] for texts in batches for chunk in chunk_slices(texts))
 
     return cues_of(text)
 
@@ -169,16 +174,17 @@ def _texts_per_term(texts: DataFrame, known: pa.Array | None = None) -> DataFram
     return tallies.groupBy("term").agg(F.sum("texts").alias("texts"))
 
 
-def _cues(texts: DataFrame, examples: DataFrame, count: int) -> list[str]:
-    """The terms that the examples have far more often than the ``count`` texts, by strength of evidence."""
+def _cues(texts: DataFrame, examples: DataFrame, count: int) -> dict[str, float]:
+    """The terms that the examples have far more often than the ``count`` texts, each with the evidence for it."""
     # A text that is often copied would lend all its words the weight of many witnesses.
     different = checkpointed(examples.select("text").distinct())
     common = _texts_per_term(different).where("texts > 1").orderBy(F.desc("texts"), "term").limit(CANDIDATE_TERMS)
     candidates = common.toArrow().rename_columns(["term", "examples"])
     if not len(candidates):
-        return []
+        return {}
     counted = candidates.join(_texts_per_term(texts, candidates["term"].combine_chunks()).toArrow(), "term")
     seen, expected = counted["examples"].to_numpy(), counted["texts"].to_numpy() * different.count() / count
     evidence = seen * np.log(seen / expected) - (seen - expected)
     telling = counted.append_column("evidence", [evidence]).filter((seen > 2 * expected) & (evidence >= CUE_EVIDENCE))
-    return telling.sort_by([("evidence", "descending"), ("term", "ascending")])["term"][:CUES].to_pylist()
+    strongest = telling.sort_by([("evidence", "descending"), ("term", "ascending")])[:CUES]
+    return dict(zip(strongest["term"].to_pylist(), strongest["evidence"].to_pylist()))

@@ -50,6 +50,8 @@ def test_terms_are_words_and_their_beginnings():
     vocabulary, terms = terms_of(pa.array(["OAF!! oaf, Éclairs-x", "", "?!"]))
     found = [sorted(vocabulary[place].as_py() for place in places) for places in terms.to_pylist()]
     assert found == [["oaf.", "x.", "écla", "éclai", "éclair", "éclairs", "éclairs."], [], []]
+    _, counted = terms_of(pa.array(["dolt dolts doltish dolt", "dolt dolt"]), pa.array(["dolt"]), most_forms=2)
+    assert counted.to_pylist() == [[0, 0], [0]]
 
 
 def test_toxicity_is_learned_though_most_toxic_texts_are_unlabelled(spark, monkeypatch):
