@@ -15,7 +15,10 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
+            # On small tables the optimizing compiler would take longer than the code that it speeds up.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+            ),
             "spark.sql.shuffle.partitions": "8",
             # A zone with a half-hour offset and daylight saving exposes any result that depends on it.
             "spark.sql.session.timeZone": "America/St_Johns",
