@@ -20,7 +20,8 @@ _SAMPLED_PER_SLICE = 32
 
 def in_turn(rows: DataFrame, group: Column, groups: int) -> DataFrame:
     """Deal groups that are numbered from 0 to a ``task`` each in turn. A hash would double up few, slow groups."""
-    tasks = min(groups, shuffle_partitions(rows.sparkSession))
+    # Where groups must share tasks, the tasks are small enough that one group more makes no straggler.
+    tasks = min(groups, 4 * shuffle_partitions(rows.sparkSession))
     return rows.withColumn("task", (group % tasks).cast("int")).repartitionById(tasks, "task")
 
 
