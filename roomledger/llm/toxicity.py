@@ -33,6 +33,8 @@ CUE_EVIDENCE = 5.0
 # One word may begin like an insult by chance, so a cue counts again for each of up to so many different words.
 CUE_FORMS = 3
 SHARD_DOCUMENTS = 200_000
+# The class prior where nothing tells it. It is below the threshold, so that no text is rejected without a cue.
+DEFAULT_PRIOR = 0.25
 
 _STEPS = 400
 _LEARNING_RATE = 0.2
@@ -44,32 +46,40 @@ _RIDGE = 5e-5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model: ``bias`` plus the ``weights`` of the ``cues`` that a text has."""
+    """A logistic model: ``bias`` plus the ``weights`` of the ``cues`` that a text has, fitted under ``prior``."""
 
     cues: list[str]
     weights: np.ndarray
     bias: float
+    prior: float
 
 
-def class_prior(labels: DataFrame) -> float:
-    """The share of toxic rows among all whose ``label`` is 0 or 1, drawn a little towards one in four."""
-    ((toxic, judged),) = labels.selectExpr("count_if(label = 1)", "count_if(label IN (0, 1))").collect()
-    return (toxic + 0.25) / (judged + 1)
+def class_prior(labels: DataFrame) -> float | None:
+    """The share of toxic rows among all whose ``label`` is 0 or 1, drawn a little towards ``DEFAULT_PRIOR``.
+
+    It is None if no row is judged clean, as a list of confirmed examples doesn't say how common they are.
+    """
+    ((toxic, clean),) = labels.selectExpr("count_if(label = 1)", "count_if(label = 0)").collect()
+    return (toxic + DEFAULT_PRIOR) / (toxic + clean + 1) if clean else None
 
 
-def fit_toxicity(documents: DataFrame, confirmed: DataFrame, prior: float, max_examples: int = 5_000) -> ToxicityModel:
+def fit_toxicity(
+    documents: DataFrame, confirmed: DataFrame, prior: float | None = None, max_examples: int = 5_000
+) -> ToxicityModel:
     """Learn from the ``text`` of all ``documents``, of which those with a ``doc_id`` in ``confirmed`` are toxic.
 
-    ``prior`` is the share of all documents that is toxic. A sample of up to ``max_examples`` confirmed ids is used,
-    and their cues are sent to every task. With too few examples to show a cue, every text scores the prior.
+    ``prior`` is the share of all documents that is toxic, and is estimated from the cues if not given. A sample of
+    up to ``max_examples`` confirmed ids is used, and their cues are sent to every task. With too few examples to
+    show a cue, every text scores the prior, but no more than ``DEFAULT_PRIOR``.
     """
     texts = documents.select("doc_id", task_text("text").alias("text"))
     sampled = F.broadcast(sample_by_id(confirmed.select("doc_id").distinct(), max_examples))
     examples = checkpointed(texts.join(sampled, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")))
     count = texts.count()
-    if not (found := _cues(texts, examples, count)):
-        return ToxicityModel([], np.zeros(0), log(prior / (1 - prior)))
-    cues, evidence = list(found), np.array(list(found.values()))
+    if not len(found := _cues(texts, examples, count)):
+        share = min(prior or DEFAULT_PRIOR, DEFAULT_PRIOR)
+        return ToxicityModel([], np.zeros(0), log(share / (1 - share)), share)
+    cues, evidence, prior = found["term"].to_pylist(), found["evidence"].to_numpy(), prior or _estimated_prior(found)
     positives = examples.select(_cue_lists("text", cues).alias("cues")).groupBy("cues").count().toArrow()
 
     def train(unlabelled: pa.Table) -> pa.Table:
@@ -82,7 +92,7 @@ def fit_toxicity(documents: DataFrame, confirmed: DataFrame, prior: float, max_e
     # Decimals add up to the same in any order.
     averaged = classifiers.groupBy("place").agg(F.avg(F.col("weight").cast("decimal(18, 9)")).cast("double"))
     *weights, bias = (weight for _, weight in sorted(averaged.collect()))
-    return ToxicityModel(cues, np.array(weights), bias)
+    return ToxicityModel(cues, np.array(weights), bias, prior)
 
 
 def fit_outside(documents: DataFrame, labels: DataFrame, held_out: Column) -> ToxicityModel:
@@ -174,17 +184,28 @@ def _texts_per_term(texts: DataFrame, known: pa.Array | None = None) -> DataFram
     return tallies.groupBy("term").agg(F.sum("texts").alias("texts"))
 
 
-def _cues(texts: DataFrame, examples: DataFrame, count: int) -> dict[str, float]:
-    """The terms that the examples have far more often than the ``count`` texts, each with the evidence for it."""
+def _cues(texts: DataFrame, examples: DataFrame, count: int) -> pa.Table:
+    """Each ``term`` that far more ``examples`` have than is ``expected`` from all texts, and the ``evidence``."""
     # A text that is often copied would lend all its words the weight of many witnesses.
     different = checkpointed(examples.select("text").distinct())
     common = _texts_per_term(different).where("texts > 1").orderBy(F.desc("texts"), "term").limit(CANDIDATE_TERMS)
     candidates = common.toArrow().rename_columns(["term", "examples"])
     if not len(candidates):
-        return {}
+        return candidates
     counted = candidates.join(_texts_per_term(texts, candidates["term"].combine_chunks()).toArrow(), "term")
     seen, expected = counted["examples"].to_numpy(), counted["texts"].to_numpy() * different.count() / count
     evidence = seen * np.log(seen / expected) - (seen - expected)
-    telling = counted.append_column("evidence", [evidence]).filter((seen > 2 * expected) & (evidence >= CUE_EVIDENCE))
-    strongest = telling.sort_by([("evidence", "descending"), ("term", "ascending")])[:CUES]
-    return dict(zip(strongest["term"].to_pylist(), strongest["evidence"].to_pylist()))
+    judged = counted.append_column("expected", [expected]).append_column("evidence", [evidence])
+    telling = judged.filter((seen > 2 * expected) & (evidence >= CUE_EVIDENCE))
+    return telling.sort_by([("evidence", "descending"), ("term", "ascending")])[:CUES]
+
+
+def _estimated_prior(cues: pa.Table) -> float:
+    """A cue that only toxic texts have is ``1 / prior`` times as common in the examples, and no cue is more so.
+
+    A rare cue may look that pure by chance, so the purest is chosen by a lower bound on its excess (Bekker and Davis,
+    "Estimating the Class Prior in Positive and Unlabeled Data Through Decision Tree Induction", 2018).
+    """
+    seen, expected = cues["examples"].to_numpy(), cues["expected"].to_numpy()
+    purest = np.argmax((seen - 2 * np.sqrt(seen)) / expected)
+    return float(expected[purest] / seen[purest])

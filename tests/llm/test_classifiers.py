@@ -69,6 +69,21 @@ def test_toxicity_is_learned_though_most_toxic_texts_are_unlabelled(spark, monke
     assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id in range(len(ODD_TEXTS) + 1)]
 
 
+def test_confirmed_examples_alone_give_the_prior_and_spare_clean_texts(spark):
+    pick = random.Random(2)
+    texts = [f"{prose(seed, 30)} {pick.choice(INSULTS) if seed % 10 == 0 else ''}" for seed in range(3000)]
+    documents, confirmed = documents_of(spark, texts), labels_of(spark, ((seed, 1) for seed in range(0, 3000, 20)))
+    model = toxicity.fit_outside(documents, confirmed, F.lit(False))
+    assert model.prior == pytest.approx(0.1, rel=0.2)
+    assert rows_of(toxicity.drop_toxic(documents, model), "doc_id") == [(seed,) for seed in range(3000) if seed % 10]
+
+
+def test_no_text_is_rejected_where_the_examples_show_no_cue(spark):
+    documents = documents_of(spark, ["oaf", "wretch", "dolt", "good day", None])
+    model = toxicity.fit_outside(documents, labels_of(spark, [(0, 1), (1, 1), (2, 1), (3, 0)]), F.lit(False))
+    assert toxicity.drop_toxic(documents, model).count() == 5
+
+
 def test_the_sum_of_squares_gives_all_pairs_and_its_gradient_is_right():
     random = np.random.default_rng(1)
     values, parameters, labels = random.normal(size=(3, 6)), random.normal(size=(5, 6)) / 2, np.array([1, 0, 1])
