@@ -46,6 +46,27 @@ _SEVEN_DIGITS = r"(?=(?:[ ().-]{0,2}\d){7})"
 _COUNTRY_CODE = r"\+(?>\d{1,3}(?!\d)|[17]|\d\d)"
 _NUMBER_START, _NUMBER_END = r"(?<!\d[.,-])", r"(?![\p{LC}\d]|[.,-]\d)"
 
+# The length of an international bank account number, by the country that issues it.
+_IBAN_LENGTHS = "AT20 BE16 CH21 CZ24 DE22 DK18 ES24 FI18 FR27 GB22 GR27 IE22 IT27 LU20 NL18 NO15 PL28 PT25 SE24".split()
+_IBAN = "|".join(rf"{entry[:2]}\d\d(?: ?[A-Z\d]){{{int(entry[2:]) - 4}}}" for entry in _IBAN_LENGTHS)
+
+_YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", r"(?:1[0-2]|0?[1-9])", r"(?:3[01]|[12]\d|0?[1-9])"
+_DATE = rf"(?:{_YEAR}-{_MONTH}-{_DAY}|(?:{_DAY}\.{_MONTH}\.|{_DAY}/{_MONTH}/|{_MONTH}/{_DAY}/){_YEAR}){_NUMBER_END}"
+# What must stand before a kind's shape. It is no part of the mention.
+_CONTEXTS = {"birth_date": r"(?=\d)(?<=\b(?i:born|born on|birth|birth ?date|dob|geboren am|née? le|nacid[oa] el):? )"}
+
+# The words that make a name a street: after it, joined to its end, or before it.
+_STREET_AFTER = "(?:Street|Road|Avenue|Lane|Drive|Boulevard)"
+_STREET_JOINED = "(?:straße|strasse|weg|gasse|allee)"
+_STREET_BEFORE = "(?i:rue|avenue|boulevard|calle|avenida) (?:de la |des |del |de |du )?"
+STREET_WORD = rf"(?i:{_STREET_AFTER})$|{_STREET_JOINED}(?= \d)|\b{_STREET_BEFORE}"
+_STREETS = (
+    rf"{_NUMBER_START}\d{{1,5}} (?:{_NAME} ){{1,3}}{_STREET_AFTER}{_END}",
+    rf"{_NUMBER_START}\d{{1,4}},? {_STREET_BEFORE}{_NAME}(?:[ -]{_NAME})?{_END}",
+    rf"{_NAME}(?= \d)(?<={_STREET_JOINED}) \d{{1,3}}{_NUMBER_END}",
+    rf"(?=\p{{Lu}}){_STREET_BEFORE}{_NAME}(?: {_NAME})?,? \d{{1,3}}{_NUMBER_END}",
+)
+
 # The kinds whose entity is their digits, however these are grouped.
 NUMBER_KINDS = ("card", "national_id", "phone")
 
@@ -53,34 +74,42 @@ NUMBER_KINDS = ("card", "national_id", "phone")
 class Detector:
     """Column expressions that find and take apart mentions.
 
-    It finds e-mail and IP addresses, card, phone and social security numbers, access keys and assigned passwords.
-    A person is found by a title or a known given name before a family name, and from then on also by either name
-    alone anywhere in that text.
+    It finds e-mail, IP, hardware and numbered street addresses; card, bank account, phone and social security
+    numbers; numeric dates that are said to be of a birth; and access keys, private keys, web tokens and assigned
+    passwords. A person is found by a title or a known given name before a family name, and from then on also by
+    either name alone anywhere in that text.
     """
 
     def __init__(self, given_names: GivenNames = GIVEN_NAMES) -> None:
         self._given = sorted({name for names in given_names.values() for name in names})
         given = "|".join(re.escape(name.capitalize()) for name in self._given)
         # Each kind with the patterns of its lead and its value. Where several fit at one place, the first wins.
+        # Every value has a letter or digit, or no surrogate could differ from it.
         self._shapes = [
             ("email", "", r"[\p{LC}\d][\p{LC}\d._%+-]{0,63}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}"),
             ("secret", r"AKIA|ASIA", rf"[A-Z\d]{{16}}{_END}"),
             ("secret", r"gh[oprsu]_|sk[-_]|xox[abps]-|Bearer ", r"[A-Za-z\d][\w.-]{18,2000}\w"),
+            ("secret", r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----", r"\s{0,32}+[A-Za-z\d][A-Za-z\d+/=\s]{31,16000}+"),
+            ("secret", "eyJ", r"[A-Za-z\d][\w-]{7,2000}+(?:\.[\w-]{8,8000}+){2}"),
             ("secret", _ASSIGNMENT, rf"(?={_SECRET}{{0,64}}[\p{{LC}}\d]){_SECRET}{{6,2000}}(?<!\.)"),
             ("ipv4", "", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?![\p{{LC}}\d]|\.\d)"),
             ("ipv6", "", rf"(?:{_HEX}:){{2}}(?:(?:{_HEX}:){{5}}|(?:{_HEX}:){{0,4}}:(?:{_HEX}:){{0,4}}){_HEX}{_END}"),
+            ("mac", "", r"(?<!\b\p{XDigit}{2}:)(?:\p{XDigit}{2}:){5}\p{XDigit}{2}(?![\p{LC}\d]|:\p{XDigit})"),
+            ("iban", "", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN}){_END}"),
+            ("birth_date", "", _DATE),
             ("card", "", rf"(?<!\d\.)(?:\d{{16}}|[2-6]\d{{12,18}}|3\d{{3}}[ -]\d{{6}}[ -]\d{{4,5}}){_END}"),
             ("card", "", rf"{_NOT_YEARS}\d{{4}}(?:[ -]\d{{4}}){{3}}{_END}"),
             ("national_id", "", rf"{_NUMBER_START}\d{{3}}-\d\d-\d{{4}}{_NUMBER_END}"),
             ("phone", r"(?:\+1[ .-]?|1-)?", rf"(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[.-]\d{{4}}{_NUMBER_END}"),
             ("phone", _COUNTRY_CODE, rf"{_SEVEN_DIGITS}(?:[ .-]?\(\d{{1,4}}\))?(?:[ .-]?\d){{4,12}}{_END}"),
+            ("street", "", f"(?:{'|'.join(_STREETS)})"),
             ("person", _TITLE, rf"{_FAMILY_NAME}(?: {_FAMILY_NAME})?{_END}"),
             ("person", "", rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+[ -]\p{{Lu}})(?:(?:{given})[ -]){{1,3}}{_FAMILY_NAME}{_END}"),
         ]
 
     def pattern(self, names: Column | None = None) -> Column:
         """What matches any mention, and also each of ``names`` on its own."""
-        shapes = "|".join(f"(?:{lead}){value}" for _, lead, value in self._shapes)
+        shapes = "|".join(f"{_CONTEXTS.get(kind, '')}(?:{lead}){value}" for kind, lead, value in self._shapes)
         if names is None:
             return F.lit(f"{_START}(?:{shapes})")
         alone = F.when(F.size(names) > 0, F.concat(F.lit("|(?:"), F.array_join(names, "|"), F.lit(f"){_END}")))
@@ -118,9 +147,21 @@ class Detector:
 
 
 def identity(kind: Column, value: Column) -> Column:
-    """What all ways of writing an entity share: a number's digits, a secret as it is, and the rest in lower case."""
-    digits = F.regexp_replace(value, r"\D", "")
-    return F.when(kind.isin(*NUMBER_KINDS), digits).when(kind == "secret", value).otherwise(F.lower(value))
+    """What all ways of writing an entity share. Only a secret keeps its capitals, and a date is ``yyyy-MM-dd``."""
+    padded = F.regexp_replace(value, r"\b\d\b", "0$0")
+    year_first = F.when(is_day_first(value), "$3-$2-$1").otherwise("$3-$1-$2")
+    return (
+        F.when(kind.isin(*NUMBER_KINDS), F.regexp_replace(value, r"\D", ""))
+        .when(kind == "iban", F.lower(F.translate(value, " ", "")))
+        .when(kind == "birth_date", F.regexp_replace(padded, F.lit(r"(\d+)[./](\d+)[./](\d+)"), year_first))
+        .when(kind == "secret", value)
+        .otherwise(F.lower(value))
+    )
+
+
+def is_day_first(date: Column) -> Column:
+    """Whether a date that ends in its year starts with the day: it has dots, or its first number is no month."""
+    return date.rlike(r"^(?:\d+\.|(?:1[3-9]|[23]\d)/)")
 
 
 def text_array(words: Sequence[str]) -> Column:

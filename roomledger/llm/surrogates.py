@@ -14,7 +14,16 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomledger.llm.personal_data import GIVEN_NAMES, NUMBER_KINDS, Detector, GivenNames, identity, text_array
+from roomledger.llm.personal_data import (
+    GIVEN_NAMES,
+    NUMBER_KINDS,
+    STREET_WORD,
+    Detector,
+    GivenNames,
+    identity,
+    is_day_first,
+    text_array,
+)
 from roomledger.operators.frames import evaluated_once, union_all
 from roomledger.operators.joins import skew_safe_join
 from roomledger.sources.scratch import checkpointed
@@ -126,7 +135,7 @@ def _proposals(seeded: DataFrame, longer: int, given_names: GivenNames) -> DataF
     ending = F.when(kind == "email", r"\.[^.]+$").when(kind == "family", _GENDERED_ENDING).otherwise(r"\z")
     stem = F.regexp_replace(original, ending, F.lit(""))
     template = F.concat(F.repeat(F.regexp_extract(original, r"[\p{LC}\d]{1,2}", 0), longer), stem)
-    hexadecimal = (kind == "ipv6") | ((kind == "secret") & original.rlike(r"^[\da-f]+$"))
+    hexadecimal = kind.isin("ipv6", "mac") | ((kind == "secret") & original.rlike(r"^[\da-f]+$"))
     one_alphabet = F.when(hexadecimal, "abcdef").when(kind == "secret", "abcdefghijklmnopqrstuvwxyz")
     scrambled = F.concat(_scrambled(template, F.col("letters")), F.substr(original, F.length(stem) + 1))
 
@@ -143,6 +152,9 @@ def _proposals(seeded: DataFrame, longer: int, given_names: GivenNames) -> DataF
         .when(kind.isin("ipv4", "ipv6") & F.lit(longer > 0), spare_address)
         .when(kind == "ipv4", address)
         .when(kind == "card", _with_check_digit(F.overlay(F.substr(drawn, F.lit(2)), F.substring(original, 1, 1), 1)))
+        .when(kind == "iban", _account_number(F.substring(original, 1, 2), F.substr(drawn, F.lit(5))))
+        .when(kind == "birth_date", _birth_date(F.substring(original, 1, 4).try_cast("int"), longer))
+        .when(kind == "street", _with_street_word(drawn, original))
         # Neither an area code nor a social security number starts with every digit.
         .when(kind.isin("phone", "national_id"), F.overlay(drawn, (_draw(-1, 7) + 2).cast("string"), 1))
         .otherwise(drawn)
@@ -172,14 +184,43 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(digits, F.pmod(-total, 10).cast("string"))
 
 
+def _account_number(country: Column, account: Column) -> Column:
+    """An IBAN, whose check digits leave a remainder of 1 modulo 97 when its letters count from 10 to 35."""
+
+    def appended(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), appended)
+    return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+
+def _birth_date(year: Column, longer: int) -> Column:
+    """A date within five years of ``year``, or further back once those are used up.
+
+    Its day is from 13 to 28, so it is in every month and reads the same whether day or month is written first.
+    """
+    years = min(11 * 4**longer, 900)
+    return F.format_string("%d-%02d-%d", year + 5 - _draw(0, years), _draw(1, 12) + 1, _draw(2, 16) + 13)
+
+
+def _with_street_word(drawn: Column, original: Column) -> Column:
+    """A scrambled address with the word that makes it one put back."""
+    place = F.regexp_instr(original, F.lit(STREET_WORD)) + F.length(drawn) - F.length(original)
+    return F.overlay(drawn, F.regexp_extract(original, STREET_WORD, 0), place)
+
+
 def _in_format_of(kind: Column, value: Column, surrogate: Column) -> Column:
     """The surrogate written as this mention is: a number with its separators, and letters with its capitals."""
 
     def cased(old: Column, new: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
+    slashed = F.when(is_day_first(value), "$3/$2/$1").otherwise("$2/$3/$1")
+    date_layout = F.when(value.contains("-"), "$0").when(value.contains("."), "$3.$2.$1").otherwise(slashed)
     return (
         F.when(kind.isin(*NUMBER_KINDS), _interleaved(F.split(value, r"\d"), F.split(surrogate, "")))
+        .when(kind == "iban", _interleaved(F.split(value, r"\w"), F.split(F.upper(surrogate), "")))
+        .when(kind == "birth_date", F.regexp_replace(surrogate, F.lit(r"(\d+)-(\d+)-(\d+)"), date_layout))
         .when(kind == "given", F.translate(F.initcap(F.translate(surrogate, "-", " ")), " ", "-"))
         .otherwise(F.array_join(F.zip_with(F.split(value, ""), F.split(surrogate, ""), cased), ""))
     )
