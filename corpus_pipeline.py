@@ -6,6 +6,7 @@ results that their operators state.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomledger.llm import bpe, mixing, settings, simhash, surrogates, toxicity
 from roomledger.llm.tables import read_documents, read_labels
@@ -29,8 +30,8 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     given = docs.selectExpr("struct(*) AS row")
     apart = given.select("row.text", given["row"].dropFields("text").alias("row"))
     rewritten = surrogates.replace_personal_data(apart, settings.surrogate_key(spark))
-    new = {"text": "text", "n_chars": "if(replaced > 0, length(text), row.n_chars) AS n_chars"}
-    return rewritten.selectExpr(*(new.get(name, f"row.`{name}`") for name in docs.columns))
+    new = {"text": F.col("text"), "n_chars": F.expr("if(replaced > 0, length(text), row.n_chars)")}
+    return rewritten.select(*(new.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

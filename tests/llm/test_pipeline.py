@@ -4,6 +4,7 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from roomledger.llm import simhash
@@ -51,7 +52,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, small_dir):
 def test_odd_rows_and_no_rows_pass_through(spark, tmp_path, texts):
     spark.createDataFrame([], "doc_id BIGINT, toxic INT").write.parquet(f"{tmp_path}/labels.parquet")
     ids = [0, 1, 2, 3, 3, None, 6, 7, 8][: len(texts)]
-    documents = with_clashing_columns(documents_of(spark, texts, ids))
+    documents = with_clashing_columns(documents_of(spark, texts, ids)).withColumn("with`tick", F.lit("theirs"))
     _, polite, different, private, mixed, tokens = stage_results(spark, documents, str(tmp_path))
     assert rows_of(polite) == rows_of(documents)
     assert rows_of(private.drop("text")) == rows_of(different.drop("text"))
