@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomledger.analytics import bookings, breakdowns, tenants, timelines, trends
+from roomledger.analytics import bookings, breakdowns, fragmentation, tenants, timelines, trends
 from roomledger.entities import PROPERTIES, ROOMS, TENANCIES
 from roomledger.models.occupancy import estate_masks, monthly_occupancy, room_day_totals
 from roomledger.models.staging import read_estate, read_staged
@@ -100,6 +100,24 @@ def bookable_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.free_rooms(read_estate(spark, data_dir))
 
 
+def stranded_nights(spark: SparkSession, data_dir: str, minimum_stay: int = 7) -> DataFrame:
+    """How much of the vacancy lies in gaps between two stays that are too short to let for a week.
+
+    One row per city, room type and month with a vacant day. A high share calls for a lower ``minimum_stay`` or a
+    tighter allocation of rooms, since more demand would not fill those nights.
+    """
+    return fragmentation.short_gaps(read_estate(spark, data_dir), minimum_stay)
+
+
+def spare_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rooms could be freed for a whole month, to refurbish or let long, by packing stays more tightly.
+
+    One row per property id, room type and month with a room that is available on all of its days. Only those rooms
+    count, and their stays keep their property and room type. Overlapping stays of one room need one room.
+    """
+    return fragmentation.rooms_needed(read_estate(spark, data_dir))
+
+
 def room_supply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each city's stock of rooms grows and shrinks and why, coming lease expiries included.
 
