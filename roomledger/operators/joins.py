@@ -139,9 +139,11 @@ def _salting_plan(left: DataFrame, right: DataFrame, keys: list[str], hot: HotSi
 
 def _salted(rows: DataFrame, keys: list[str], plan: DataFrame, own: str, other: str) -> DataFrame:
     """Give each row one of its own side's salts, and repeat it for each salt of the other side."""
+    # The splits must come first. Spark drops a generator's inputs by position, and would drop the wrong column
+    # once it had pruned a struct before them into several fields.
     return (
-        rows.withColumn("key_hash", F.xxhash64(*keys))
-        .join(F.broadcast(plan), "key_hash", "left")
+        F.broadcast(plan)
+        .join(rows.withColumn("key_hash", F.xxhash64(*keys)), "key_hash", "right")
         .fillna(1, _SPLITS)
         # The input partition separates equal rows, and is the same when a lost task is run again.
         .withColumn(f"{own}_salt", F.spark_partition_id() % F.col(f"{own}_splits"))

@@ -185,3 +185,13 @@ def test_serials_are_dense_and_independent_of_row_order(spark):
     first, second = (rows_of(with_serial(part, ["key"], ["id"])) for part in (rows, rows.repartition(5)))
     assert first == second
     assert sorted(serial for _, key, serial in first if key == 1) == list(range(10_000))
+
+
+def test_some_fields_of_a_struct_can_be_read_after_a_salted_join(spark):
+    left, right = (
+        spark.range(6).selectExpr("id AS key", f"struct(id + 1 AS a, id + 2 AS b, id AS c) AS {name}").repartition(2)
+        for name in ("ours", "theirs")
+    )
+    with as_if_large(spark):
+        found = rows_of(joins.skew_safe_join(left, right, "key"), "ours.a", "ours.b", "theirs.a", "theirs.b")
+    assert found == [(key + 1, key + 2) * 2 for key in range(6)]
