@@ -9,7 +9,7 @@ from roomledger.history.versions import MergedTable
 from roomledger.models.staging import stage
 from roomledger.models.tenancies import room_stays
 from roomledger.operators.frames import no_rows, union_all
-from roomledger.operators.joins import matching, skew_safe_join
+from roomledger.operators.joins import skew_safe_join
 from roomledger.operators.overlaps import overlapping_pairs
 from roomledger.session import run_together
 from roomledger.sources.batch_tables import AppendTable, KeyedTable, next_batch
@@ -26,7 +26,8 @@ class DoubleBookingAlerts(StreamJob):
     """The open clashes that involve an updated tenancy.
 
     A batch withdraws the alerts of the tenancies that it changed, and checks only those tenancies against
-    the stays around them, which it finds in a second copy of the stays that is bucketed by room.
+    the stays around them, which it finds in a second copy of the stays that is bucketed by room. An alert is
+    stored under each of its two tenancies, so finding those to withdraw shuffles no stored row.
     """
 
     name = "double_bookings"
@@ -36,13 +37,17 @@ class DoubleBookingAlerts(StreamJob):
     def __init__(self, warehouse: Warehouse, raw_tenancies: DataFrame) -> None:
         super().__init__(warehouse)
         stays, by_room = self._in_lanes(stage(TENANCIES, raw_tenancies)), ["room_id", "lane"]
+        no_alerts = self._per_party(no_rows(self._spark, self._SCHEMA))
         self._tenancies, self._stays, self._alerts = run_together(
             self._spark,
             lambda: MergedTable(warehouse, f"{self.name}.tenancies", TENANCIES, raw_tenancies),
             lambda: KeyedTable(warehouse, f"{self.name}.stays", [*by_room, "id"], stays, by_room),
-            lambda: KeyedTable(warehouse, f"{self.name}.alerts", self._PAIR, no_rows(self._spark, self._SCHEMA)),
+            lambda: KeyedTable(warehouse, f"{self.name}.alerts_by_party", ["id", *self._PAIR], no_alerts, ["id"]),
         )
 
+    def _per_party(self, alerts: DataFrame) -> DataFrame:
+        return alerts.withColumn("id", F.explode(F.array(*self._PAIR)))
+
     @staticmethod
     def _in_lanes(tenancies: DataFrame) -> DataFrame:
         lane = F.pmod(F.xxhash64("id"), _LANES).alias("lane")
@@ -53,9 +58,8 @@ class DoubleBookingAlerts(StreamJob):
         batch, since = self._tenancies.last_batch, self._alerts.last_batch
         changed, replaced = checkpointed(self._tenancies.changed_after(since)), self._tenancies.changes_after(since)
         self._stays.replace(batch, self._in_lanes(changed), clearing=self._in_lanes(replaced.where("copies < 0")))
-        parties = self._alerts.read().withColumn("id", F.explode(F.array(*self._PAIR)))
-        withdrawn = matching(parties, changed.select("id"))
-        self._alerts.replace(batch, self._clashes_of(changed), clearing=withdrawn)
+        raised, withdrawn = self._clashes_of(changed), self._alerts.lookup(changed)
+        self._alerts.replace(batch, self._per_party(raised), clearing=self._per_party(withdrawn))
 
     def _clashes_of(self, changed: DataFrame) -> DataFrame:
         stays = self._in_lanes(changed)
@@ -74,7 +78,7 @@ class DoubleBookingAlerts(StreamJob):
         return clashes.distinct()
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().where("id = tenancy_a").drop("id")
 
 
 def bookings_and_deletions(tenancy_updates: DataFrame, room_updates: DataFrame) -> DataFrame:
