@@ -67,15 +67,17 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """One row of each of ``near_duplicate_groups``' groups, the one with the smallest id, with all its columns.
 
-    An id stands for one document, so of the rows that share an id, null included, at most one stays.
+    Rows that share an id, null included, are told apart by a hash of their text, which also breaks their tie. So
+    every group keeps a row whatever its ids are, and a repeated row stays once.
     """
+    key = F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS content)")
     verdicts = checkpointed(
-        near_duplicate_groups(documents, shingle_words, max_distance)
-        .groupBy(F.array("doc_id").alias("key"))
+        near_duplicate_groups(documents.select(key.alias("doc_id"), "text"), shingle_words, max_distance)
+        .groupBy(F.col("doc_id").alias("key"))
         .agg(F.count("*").alias("copies"), F.expr("any(doc_id <=> component_id) AS first"))
         .where("copies > 1 OR NOT first")
     )
-    rows = documents.select(F.array("doc_id").alias("key"), F.struct("*").alias("row"))
+    rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
     kept, repeated = not_matching(rows, verdicts.select("key")), verdicts.where("first").select("key")
     if not repeated.isEmpty():
         choice = F.min_by("row", F.sha2(F.to_json("row"), 256)).alias("row")

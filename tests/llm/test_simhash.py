@@ -94,5 +94,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept, "doc_id", "row") == [(None, "theirs"), (3, "theirs"), (9, "theirs"), (10, "theirs")]
 
 
+def test_every_group_keeps_a_row_when_ids_are_shared_or_null(spark):
+    seeds, ids = zip((1, None), (2, None), (2, None), (3, None), (3, 8), (4, 7), (5, 7), (6, 7), (6, 2))
+    with as_if_large(spark):
+        kept = rows_of(simhash.drop_near_duplicates(documents_of(spark, [*map(prose, seeds)], ids)), "text", "doc_id")
+    assert kept == sorted((prose(seed), doc_id) for seed, doc_id in enumerate([None, None, 8, 7, 7, 2], 1))
+
+
 def test_no_documents_have_no_groups(spark):
     assert simhash.near_duplicate_groups(documents_of(spark, [])).isEmpty()
