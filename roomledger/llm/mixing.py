@@ -5,7 +5,7 @@ virtual finish time is the source's words up to its end, divided by the source's
 that time interleaves the sources in proportion at every point of the stream, which is then cut at the budget.
 
 Both running totals are taken over ranges of a global order, so neither a large source nor a long list of sources
-meets in one task. Only ids and sizes are shuffled until the texts themselves are asked for.
+meets in one task. Only ids, hashes and sizes are shuffled until the texts themselves are asked for.
 """
 
 from collections.abc import Mapping, Sequence
@@ -33,9 +33,11 @@ def fair_schedule(
 
     Documents stay whole, and a copy is kept if it starts within the budget. So a source misses its target by about
     a document. A null or empty text has ``size`` 0 and is never kept. A null source is a source, and a repeated
-    row is one more document, told apart by ``row``. The same ``seed`` gives the same schedule in any layout.
+    row is one more document, told apart by ``row``. ``content`` is a hash of source and text, so ids may be null or
+    shared. The same ``seed`` gives the same schedule in any layout.
     """
-    sized = documents.select("doc_id", _queue(F.col("source")), F.size(words_of("text")).cast("long").alias("size"))
+    size = F.size(words_of("text")).cast("long").alias("size")
+    sized = documents.select("doc_id", _content(), _queue(F.col("source")), size)
     sizes = checkpointed(sized.withColumn("row", F.monotonically_increasing_id()))
     sources = checkpointed(_weighed(sizes.groupBy("queue").agg(F.sum("size").alias("source_size")), weights))
     ((words, weight),) = sources.selectExpr("coalesce(sum(source_size), 0)", "coalesce(sum(weight), 0)").collect()
@@ -43,8 +45,8 @@ def fair_schedule(
     targets = checkpointed(_with_targets(sources, budget, weight, max_repeats))
 
     copies = sizes.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(max_repeats))))
-    shuffled = copies.withColumn("draw", F.hash(F.lit(seed), "repeat", "doc_id"))
-    order = ["queue", "repeat", "draw", "doc_id", "size", "row"]
+    shuffled = copies.withColumn("draw", F.hash(F.lit(seed), "repeat", "doc_id", "content"))
+    order = ["queue", "repeat", "draw", "doc_id", "content", "size", "row"]
     queued = with_totals_before(shuffled, order, ahead=F.col("size"))
     # What is ahead of a copy includes the whole queues of earlier sources.
     served = F.col("ahead") + F.col("size") - max_repeats * F.col("earlier_sources")
@@ -53,7 +55,7 @@ def fair_schedule(
     )
     kept = (F.col("position") < budget) & (F.col("size") > 0) & (F.col("target") > 0)
     return with_totals_before(timed, ["finish", *order], position=F.col("size")).select(
-        "row", "doc_id", "size", "source_size", "target", "repeat", "finish", "position", kept.alias("kept")
+        "row", "doc_id", "content", "size", "source_size", "target", "repeat", "finish", "position", kept.alias("kept")
     )
 
 
@@ -66,11 +68,11 @@ def words_taken(schedule: DataFrame) -> DataFrame:
 def mixed_documents(documents: DataFrame, schedule: DataFrame) -> DataFrame:
     """The documents with all their columns, each as often as it is kept, in the order of the mix.
 
-    Rows that share an id, null included, are taken to be copies, and one of them fills the places of all.
+    Rows that agree in id, source and text are copies, and one of them fills the places of all.
     """
-    key = F.array("doc_id").alias("key")
+    key = F.struct("doc_id", "content").alias("key")
     places = checkpointed(schedule.select(key, "position", "kept", "repeat"))
-    rows = documents.select(key, F.struct("*").alias("row"))
+    rows = documents.select(F.struct("doc_id", _content()).alias("key"), F.struct("*").alias("row"))
     if not places.where("repeat = 1").groupBy("key").count().where("count > 1").isEmpty():
         rows = rows.groupBy("key").agg(F.min_by("row", F.sha2(F.to_json("row"), 256)).alias("row"))
     placed = skew_safe_join(rows, places.where("kept").select("key", "position"), "key", hot="right")
@@ -82,6 +84,10 @@ def _queue(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("0"), source), F.lit("1")).alias("queue")
 
 
+def _content() -> Column:
+    return F.xxhash64(_queue(F.col("source")), "text").alias("content")
+
+
 def _weighed(sources: DataFrame, weights: Weights) -> DataFrame:
     ranked = with_totals_before(sources, ["queue"], rank=F.lit(1), earlier_sources=F.col("source_size"))
     if isinstance(weights, Mapping):

@@ -79,6 +79,13 @@ def test_repeated_rows_are_documents_of_their_own(spark):
     assert rows_of(mixing.mixed_documents(documents, schedule)) == rows_of(documents)
 
 
+def test_rows_that_share_an_id_keep_their_own_text_and_source(spark):
+    texts, ids = ["a b", "c d", "a b", "e f", "g h", "i j"], [None, None, None, 1, 1, 1]
+    documents = documents_of(spark, texts, ids, ["x", "x", "y", "x", "y", "y"]).withColumn("content", F.lit("theirs"))
+    mixed = mixing.mixed_documents(documents, mixing.fair_schedule(documents, {"x": 1, "y": 1}))
+    assert rows_of(mixed) == rows_of(documents)
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_is_taken_from_no_words(spark, texts):
     taken = mixing.words_taken(mixing.fair_schedule(documents_of(spark, texts), (1, 2, 3)))
