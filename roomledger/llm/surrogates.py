@@ -25,7 +25,7 @@ from roomledger.llm.personal_data import (
     text_array,
 )
 from roomledger.operators.frames import evaluated_once, union_all
-from roomledger.operators.joins import skew_safe_join
+from roomledger.operators.joins import matching, skew_safe_join
 from roomledger.sources.scratch import checkpointed
 
 # After so many collisions a format is taken to be used up, and each further attempt is longer.
@@ -80,18 +80,28 @@ def surrogate_mapping(entities: DataFrame, key: str, given_names: GivenNames = G
 
     In each pass every entity without a surrogate proposes one. Of equal proposals the first in order stands, unless
     the value is already taken. The rest try again, so the passes grow only with the logarithm of the entities.
+    Once the proposals of a pass fit a broadcast, it shuffles only them and the taken values that they hit.
     """
-    taken, pending, accepted = entities.select(F.lower("identity").alias("surrogate")), entities, []
+    real = F.lower("identity").alias("surrogate")
     first = F.row_number().over(Window.partitionBy("surrogate").orderBy(F.asc_nulls_first("kind"), "identity")) == 1
-    for attempt in count():
+
+    def proposed(pending: DataFrame, attempt: int) -> DataFrame:
         seed = _hmac(key, F.concat_ws(" ", F.lit(attempt), "kind", "identity"))
         seeded = evaluated_once(pending.select("kind", "identity", seed.alias("seed")), "seed")
-        proposals = _proposals(seeded, max(attempt + 1 - ATTEMPTS_IN_FORMAT, 0), given_names)
-        judged = checkpointed(union_all([proposals, taken]).withColumn("stands", first).where("kind IS NOT NULL"))
+        return _proposals(seeded, max(attempt + 1 - ATTEMPTS_IN_FORMAT, 0), given_names)
+
+    def checked(proposals: DataFrame, rivals: DataFrame) -> DataFrame:
+        return checkpointed(union_all([proposals, rivals]).withColumn("stands", first).where("kind IS NOT NULL"))
+
+    judged = checked(proposed(entities, 0), entities.select(real))
+    taken, accepted = judged.select(real), []
+    for attempt in count(1):
         accepted.append(judged.where("stands").drop("stands"))
         taken, pending = taken.union(accepted[-1].select("surrogate")), judged.where("NOT stands")
         if pending.isEmpty():
             return union_all(accepted)
+        proposals = checkpointed(proposed(pending, attempt))
+        judged = checked(proposals, matching(taken, proposals.select("surrogate")))
 
 
 def _mentions(documents: DataFrame, digest: Column, detector: Detector) -> DataFrame:
