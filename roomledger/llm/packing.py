@@ -2,7 +2,8 @@
 
 Only a document that is longer than a sequence is cut, and none of its tokens is lost (Ding et al., "Fewer
 Truncations Improve Language Modeling", 2024). The pieces are dealt by hash to shards of a bounded size, and each
-shard is packed on its own, so the ids are shuffled once.
+shard is packed on its own, so the ids are shuffled once. The hash covers a piece's tokens, so documents that share
+a ``doc_id`` or have none are spread like any others.
 """
 
 from collections import defaultdict
@@ -60,7 +61,7 @@ def pack_documents(
         documents.select(F.col("doc_id").cast("long"), ids.alias("ids"))
         .withColumn("offset", F.explode(offsets))
         .withColumn("ids", F.expr(f"substring(ids, offset * {width} + 1, {length * width})"))
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "offset"), shards).cast("int"))
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "offset", "ids"), shards).cast("int"))
     )
 
     def pack(shard: pa.Table) -> pa.Table:

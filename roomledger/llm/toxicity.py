@@ -86,7 +86,7 @@ def fit_toxicity(
         weights = _train_classifier(_Examples(positives), _Examples(unlabelled), evidence, prior)
         return pa.table({"place": np.arange(len(weights)), "weight": weights})
 
-    shard = F.pmod(F.xxhash64("doc_id"), ceil(count / SHARD_DOCUMENTS)).alias("shard")
+    shard = F.pmod(F.xxhash64("doc_id", "text"), ceil(count / SHARD_DOCUMENTS)).alias("shard")
     patterns = texts.select(shard, _cue_lists("text", cues).alias("cues")).groupBy("shard", "cues").count()
     classifiers = patterns.groupBy("shard").applyInArrow(train, "place BIGINT, weight DOUBLE")
     # Decimals add up to the same in any order.

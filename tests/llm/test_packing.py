@@ -86,3 +86,10 @@ def test_a_repeated_row_is_packed_again_and_no_rows_pack_to_nothing(spark, tmp_p
     assert (row.doc_ids, row.cu_seqlens) == ([7, 7], [0, 2, 4])
     nothing = packing.pack_documents(documents_of(spark, []), load_vocabulary())
     assert packing.write_packed(nothing, str(tmp_path / "nothing")).isEmpty()
+
+
+def test_documents_without_ids_are_spread_over_the_shards(spark):
+    documents = documents_of(spark, [prose(seed, 20) for seed in range(300)], [None] * 300)
+    packed = packing.pack_documents(documents, load_vocabulary(), 256, shard_bytes=5_000)
+    held = [count for _, count in packed.selectExpr("shard", "explode(doc_ids)").groupBy("shard").count().collect()]
+    assert sum(held) == 300 and max(held) < 100
