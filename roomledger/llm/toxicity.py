@@ -20,14 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.llm.arrays import chunk_slices, flat_lists
+from roomledger.llm.simhash import near_duplicate_groups
 from roomledger.llm.terms import terms_of
 from roomledger.llm.training import THRESHOLD, Adam, sample_by_id, sigmoid
 from roomledger.llm.words import task_text
+from roomledger.operators.joins import matching
 from roomledger.sources.scratch import checkpointed
 
-# The most terms that are counted in the corpus, and the most of them that become cues.
+# The most terms that are counted in the corpus.
 CANDIDATE_TERMS = 2**17
-CUES = 2**12
 # A cue's excess in the confirmed examples must have this log-likelihood ratio, which chance seldom gives.
 CUE_EVIDENCE = 5.0
 # One word may begin like an insult by chance, so a cue counts again for each of up to so many different words.
@@ -69,12 +70,12 @@ def fit_toxicity(
     """Learn from the ``text`` of all ``documents``, of which those with a ``doc_id`` in ``confirmed`` are toxic.
 
     ``prior`` is the share of all documents that is toxic, and is estimated from the cues if not given. A sample of
-    up to ``max_examples`` confirmed ids is used, and their cues are sent to every task. With too few examples to
-    show a cue, every text scores the prior, but no more than ``DEFAULT_PRIOR``.
+    up to ``max_examples`` confirmed texts, one to a group of copies, is used, and their cues are sent to every task.
+    With too few examples to show a cue, every text scores the prior, but no more than ``DEFAULT_PRIOR``.
     """
-    texts = documents.select("doc_id", task_text("text").alias("text"))
-    sampled = F.broadcast(sample_by_id(confirmed.select("doc_id").distinct(), max_examples))
-    examples = checkpointed(texts.join(sampled, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")))
+    texts = documents.select("doc_id", task_text("text").alias("text")).withColumn("content", F.xxhash64("text"))
+    members = _copy_groups(texts)
+    examples = _witnesses(texts, matching(members, confirmed.select("doc_id")), max_examples)
     count = texts.count()
     if not len(found := _cues(texts, examples, count)):
         share = min(prior or DEFAULT_PRIOR, DEFAULT_PRIOR)
@@ -160,6 +161,19 @@ def _train_classifier(positives: _Examples, unlabelled: _Examples, evidence: np.
     return weights
 
 
+def _copy_groups(texts: DataFrame) -> DataFrame:
+    """Each row's ``content`` and ``doc_id``, and the ``group`` that it shares with its exact and near copies."""
+    grouped = near_duplicate_groups(texts.select(F.struct("content", "doc_id").alias("doc_id"), "text"))
+    return checkpointed(grouped.select("doc_id.*", F.col("component_id.content").alias("group")))
+
+
+def _witnesses(texts: DataFrame, confirmed: DataFrame, most: int) -> DataFrame:
+    """One confirmed ``text`` of each of up to ``most`` groups, as copies would lend all their words false weight."""
+    firsts = confirmed.groupBy("group").agg(F.min(F.struct("doc_id", "content")).alias("first")).select("first.*")
+    sampled = F.broadcast(sample_by_id(firsts, most))
+    return checkpointed(texts.join(sampled, ["doc_id", "content"]).select("text").distinct())
+
+
 def _cue_lists(text: str, cues: list[str]) -> Column:
     known = pa.array(cues, pa.string())
 
@@ -186,18 +200,16 @@ def _texts_per_term(texts: DataFrame, known: pa.Array | None = None) -> DataFram
 
 def _cues(texts: DataFrame, examples: DataFrame, count: int) -> pa.Table:
     """Each ``term`` that far more ``examples`` have than is ``expected`` from all texts, and the ``evidence``."""
-    # A text that is often copied would lend all its words the weight of many witnesses.
-    different = checkpointed(examples.select("text").distinct())
-    common = _texts_per_term(different).where("texts > 1").orderBy(F.desc("texts"), "term").limit(CANDIDATE_TERMS)
+    common = _texts_per_term(examples).where("texts > 1").orderBy(F.desc("texts"), "term").limit(CANDIDATE_TERMS)
     candidates = common.toArrow().rename_columns(["term", "examples"])
     if not len(candidates):
         return candidates
     counted = candidates.join(_texts_per_term(texts, candidates["term"].combine_chunks()).toArrow(), "term")
-    seen, expected = counted["examples"].to_numpy(), counted["texts"].to_numpy() * different.count() / count
+    seen, expected = counted["examples"].to_numpy(), counted["texts"].to_numpy() * examples.count() / count
     evidence = seen * np.log(seen / expected) - (seen - expected)
     judged = counted.append_column("expected", [expected]).append_column("evidence", [evidence])
     telling = judged.filter((seen > 2 * expected) & (evidence >= CUE_EVIDENCE))
-    return telling.sort_by([("evidence", "descending"), ("term", "ascending")])[:CUES]
+    return telling.sort_by([("evidence", "descending"), ("term", "ascending")])
 
 
 def _estimated_prior(cues: pa.Table) -> float:

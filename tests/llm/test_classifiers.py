@@ -28,6 +28,23 @@ def scores(documents, score):
     return [value for _, value in rows_of(documents.select("doc_id", score))]
 
 
+def insulting(count):
+    """Texts of which every tenth has one of the insults."""
+    return [f"{prose(seed, 30)} {'' if seed % 10 else INSULTS[seed // 10 % 4]}" for seed in range(count)]
+
+
+def fitted(spark, texts, labels):
+    """The toxicity model of the texts, and the ids that it rejects."""
+    documents = documents_of(spark, texts)
+    model = toxicity.fit_outside(documents, labels_of(spark, labels), F.lit(False))
+    values = scores(documents, toxicity.toxicity_score("text", model))
+    return model, [doc_id for doc_id, value in enumerate(values) if value >= 0.5]
+
+
+def shuffled(words, seed):
+    return " ".join(random.Random(seed).sample(words, len(words)))
+
+
 @pytest.mark.parametrize(("query", "aspect", "folds", "fold"), TASKS)
 def test_held_out_rows_are_predicted_and_never_learned(spark, small_dir, tmp_path, query, aspect, folds, fold):
     scored, labels = rows_of(query(spark, small_dir)), dict(read_labels(spark, small_dir, aspect).collect())
@@ -78,6 +95,24 @@ def test_confirmed_examples_alone_give_the_prior_and_spare_clean_texts(spark):
     assert rows_of(toxicity.drop_toxic(documents, model), "doc_id") == [(seed,) for seed in range(3000) if seed % 10]
 
 
+def test_every_term_with_enough_evidence_is_a_cue(spark):
+    jargon = [f"q{number}" for number in range(5000)]
+    texts = insulting(1000) + [shuffled(jargon, seed) for seed in range(40)]
+    toxic = [*range(0, 1000, 10), *range(1000, 1040)]
+    model, rejected = fitted(spark, texts, ((doc_id, int(doc_id in toxic)) for doc_id in range(1040)))
+    assert {f"{word}." for word in jargon + INSULTS} <= set(model.cues)
+    assert rejected == toxic
+
+
+def test_near_copies_of_a_toxic_text_are_one_witness(spark):
+    rant = " ".join(f"q{number}" for number in range(3000))
+    texts = insulting(1000) + [f"{rant} oaf {copy}" for copy in range(40)]
+    toxic = [*range(0, 1000, 10), *range(1000, 1040)]
+    model, rejected = fitted(spark, texts, ((doc_id, int(doc_id in toxic)) for doc_id in range(1040)))
+    assert not any(cue.startswith("q") for cue in model.cues)
+    assert rejected == toxic
+
+
 def test_no_text_is_rejected_where_the_examples_show_no_cue(spark):
     documents = documents_of(spark, ["oaf", "wretch", "dolt", "good day", None])
     model = toxicity.fit_outside(documents, labels_of(spark, [(0, 1), (1, 1), (2, 1), (3, 0)]), F.lit(False))
