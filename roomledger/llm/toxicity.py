@@ -8,6 +8,9 @@ Non-Negative Risk Estimator", 2017).
 The features are *cues*: terms that are clearly more common in the confirmed examples than in the whole corpus.
 They are not divided by length, so a long text does not dilute an insult. The corpus is dealt to shards, a
 numpy classifier is trained on each, and their weights are averaged.
+
+A group of exact or near copies counts as one text in the examples, the corpus and the prior alike, so how often a
+text is copied doesn't decide what is learned. In the corpus every row of a group has an equal part of that weight.
 """
 
 from collections.abc import Iterator
@@ -24,7 +27,7 @@ from roomledger.llm.simhash import near_duplicate_groups
 from roomledger.llm.terms import terms_of
 from roomledger.llm.training import THRESHOLD, Adam, sample_by_id, sigmoid
 from roomledger.llm.words import task_text
-from roomledger.operators.joins import matching
+from roomledger.operators.joins import skew_safe_join
 from roomledger.sources.scratch import checkpointed
 
 # The most terms that are counted in the corpus.
@@ -33,6 +36,7 @@ CANDIDATE_TERMS = 2**17
 CUE_EVIDENCE = 5.0
 # One word may begin like an insult by chance, so a cue counts again for each of up to so many different words.
 CUE_FORMS = 3
+MAX_EXAMPLES = 5_000
 SHARD_DOCUMENTS = 200_000
 # The class prior where nothing tells it. It is below the threshold, so that no text is rejected without a cue.
 DEFAULT_PRIOR = 0.25
@@ -56,39 +60,52 @@ class ToxicityModel:
 
 
 def class_prior(labels: DataFrame) -> float | None:
-    """The share of toxic rows among all whose ``label`` is 0 or 1, drawn a little towards ``DEFAULT_PRIOR``.
+    """The share of toxic text by the mean ``label``, 0 or 1, of each ``group``, drawn a little to ``DEFAULT_PRIOR``.
 
     It is None if no row is judged clean, as a list of confirmed examples doesn't say how common they are.
     """
-    ((toxic, clean),) = labels.selectExpr("count_if(label = 1)", "count_if(label = 0)").collect()
+    groups = labels.where("label IN (0, 1)").groupBy("group").agg(F.avg("label").alias("share"))
+    ((toxic, clean),) = groups.select(_total(F.col("share")), _total(1 - F.col("share"))).collect()
     return (toxic + DEFAULT_PRIOR) / (toxic + clean + 1) if clean else None
 
 
 def fit_toxicity(
-    documents: DataFrame, confirmed: DataFrame, prior: float | None = None, max_examples: int = 5_000
+    documents: DataFrame, confirmed: DataFrame, prior: float | None = None, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
     """Learn from the ``text`` of all ``documents``, of which those with a ``doc_id`` in ``confirmed`` are toxic.
 
-    ``prior`` is the share of all documents that is toxic, and is estimated from the cues if not given. A sample of
+    ``prior`` is the share of different texts that is toxic, and is estimated from the cues if not given. A sample of
     up to ``max_examples`` confirmed texts, one to a group of copies, is used, and their cues are sent to every task.
     With too few examples to show a cue, every text scores the prior, but no more than ``DEFAULT_PRIOR``.
     """
+    return _fit(documents, confirmed.select("doc_id", F.lit(1).alias("label")), prior, max_examples)
+
+
+def fit_outside(documents: DataFrame, labels: DataFrame, held_out: Column) -> ToxicityModel:
+    """``fit_toxicity`` on all but the ``held_out`` rows. A ``label`` of 0 serves only to estimate the prior."""
+    return _fit(documents.where(~held_out), labels.where(~held_out).select("doc_id", "label"), None, MAX_EXAMPLES)
+
+
+def _fit(documents: DataFrame, labels: DataFrame, prior: float | None, max_examples: int) -> ToxicityModel:
     texts = documents.select("doc_id", task_text("text").alias("text")).withColumn("content", F.xxhash64("text"))
     members = _copy_groups(texts)
-    examples = _witnesses(texts, matching(members, confirmed.select("doc_id")), max_examples)
-    count = texts.count()
-    if not len(found := _cues(texts, examples, count)):
+    labelled, copies = skew_safe_join(members, labels.distinct(), "doc_id"), _copy_weights(members)
+    examples, prior = _witnesses(texts, labelled.where("label = 1"), max_examples), prior or class_prior(labelled)
+    ((count, groups),) = members.select(F.count("*"), F.count_distinct("group")).collect()
+    if not len(found := _cues(_weighted(texts, copies), examples, groups)):
         share = min(prior or DEFAULT_PRIOR, DEFAULT_PRIOR)
         return ToxicityModel([], np.zeros(0), log(share / (1 - share)), share)
     cues, evidence, prior = found["term"].to_pylist(), found["evidence"].to_numpy(), prior or _estimated_prior(found)
-    positives = examples.select(_cue_lists("text", cues).alias("cues")).groupBy("cues").count().toArrow()
+    listed = _cue_lists("text", cues).alias("cues")
+    positives = examples.select(listed).groupBy("cues").count().toArrow()
 
     def train(unlabelled: pa.Table) -> pa.Table:
         weights = _train_classifier(_Examples(positives), _Examples(unlabelled), evidence, prior)
         return pa.table({"place": np.arange(len(weights)), "weight": weights})
 
     shard = F.pmod(F.xxhash64("doc_id", "text"), ceil(count / SHARD_DOCUMENTS)).alias("shard")
-    patterns = texts.select(shard, _cue_lists("text", cues).alias("cues")).groupBy("shard", "cues").count()
+    rows = _weighted(texts.select(shard, listed, "content"), copies)
+    patterns = rows.groupBy("shard", "cues").agg(_total(F.col("weight")).alias("count"))
     classifiers = patterns.groupBy("shard").applyInArrow(train, "place BIGINT, weight DOUBLE")
     # Decimals add up to the same in any order.
     averaged = classifiers.groupBy("place").agg(F.avg(F.col("weight").cast("decimal(18, 9)")).cast("double"))
@@ -96,12 +113,6 @@ def fit_toxicity(
     return ToxicityModel(cues, np.array(weights), bias, prior)
 
 
-def fit_outside(documents: DataFrame, labels: DataFrame, held_out: Column) -> ToxicityModel:
-    """``fit_toxicity`` on all but the ``held_out`` rows. A ``label`` of 0 serves only to estimate the prior."""
-    labels = labels.where(~held_out)
-    return fit_toxicity(documents.where(~held_out), labels.where("label = 1"), class_prior(labels))
-
-
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     """How likely a whole text is toxic, from 0 to 1. A null or empty text scores like any other without a cue."""
     known = pa.array(model.cues, pa.string())
@@ -167,6 +178,22 @@ def _copy_groups(texts: DataFrame) -> DataFrame:
     return checkpointed(grouped.select("doc_id.*", F.col("component_id.content").alias("group")))
 
 
+def _copy_weights(members: DataFrame) -> DataFrame:
+    """For each ``content`` that is not alone in its group, the ``weight`` at which the group's rows add up to one."""
+    sizes = checkpointed(members.groupBy("group").count().where("count > 1"))
+    copies = skew_safe_join(members.select("content", "group").distinct(), sizes, "group")
+    return checkpointed(copies.select("content", (1 / F.col("count")).alias("weight")))
+
+
+def _weighted(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    return skew_safe_join(rows, copies, "content", "left").fillna({"weight": 1.0})
+
+
+def _total(weights: Column) -> Column:
+    """A sum that is the same in any order."""
+    return F.sum(weights.cast("decimal(28, 15)")).cast("double")
+
+
 def _witnesses(texts: DataFrame, confirmed: DataFrame, most: int) -> DataFrame:
     """One confirmed ``text`` of each of up to ``most`` groups, as copies would lend all their words false weight."""
     firsts = confirmed.groupBy("group").agg(F.min(F.struct("doc_id", "content")).alias("first")).select("first.*")
@@ -185,27 +212,32 @@ def _cue_lists(text: str, cues: list[str]) -> Column:
 
 
 def _texts_per_term(texts: DataFrame, known: pa.Array | None = None) -> DataFrame:
-    """In how many ``texts`` each ``term`` occurs, of the ``known`` terms if any are given."""
+    """In how many ``texts``, each counted at its ``weight``, each ``term`` occurs, of the ``known`` terms if given."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunk_slices(batch["text"]):
                 vocabulary, terms = terms_of(batch["text"][chunk], known)
-                counts = np.bincount(terms.flatten(), minlength=len(vocabulary))
+                weights = batch["weight"][chunk].take(terms.value_parent_indices())
+                counts = np.bincount(terms.flatten(), weights, len(vocabulary)).astype(float)
                 yield pa.record_batch([vocabulary, counts], ["term", "texts"]).filter(counts > 0)
 
-    tallies = texts.select("text").mapInArrow(tally, "term STRING, texts BIGINT")
-    return tallies.groupBy("term").agg(F.sum("texts").alias("texts"))
+    tallies = texts.select("text", "weight").mapInArrow(tally, "term STRING, texts DOUBLE")
+    # Rounding hides how the rows were split into batches.
+    return tallies.groupBy("term").agg(F.round(F.sum("texts"), 6).alias("texts"))
 
 
-def _cues(texts: DataFrame, examples: DataFrame, count: int) -> pa.Table:
+def _cues(texts: DataFrame, examples: DataFrame, groups: int) -> pa.Table:
     """Each ``term`` that far more ``examples`` have than is ``expected`` from all texts, and the ``evidence``."""
-    common = _texts_per_term(examples).where("texts > 1").orderBy(F.desc("texts"), "term").limit(CANDIDATE_TERMS)
+    shared = _texts_per_term(examples.withColumn("weight", F.lit(1.0))).where("texts > 1")
+    common = shared.orderBy(F.desc("texts"), "term").limit(CANDIDATE_TERMS)
     candidates = common.toArrow().rename_columns(["term", "examples"])
     if not len(candidates):
         return candidates
     counted = candidates.join(_texts_per_term(texts, candidates["term"].combine_chunks()).toArrow(), "term")
-    seen, expected = counted["examples"].to_numpy(), counted["texts"].to_numpy() * examples.count() / count
+    seen = counted["examples"].to_numpy()
+    # An example stands for its whole group, even with a term that its near copies lack.
+    expected = np.maximum(counted["texts"].to_numpy(), seen) * examples.count() / groups
     evidence = seen * np.log(seen / expected) - (seen - expected)
     judged = counted.append_column("expected", [expected]).append_column("evidence", [evidence])
     telling = judged.filter((seen > 2 * expected) & (evidence >= CUE_EVIDENCE))

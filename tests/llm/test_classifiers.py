@@ -113,6 +113,15 @@ def test_near_copies_of_a_toxic_text_are_one_witness(spark):
     assert rejected == toxic
 
 
+@pytest.mark.parametrize("labelled", [1000, 1500], ids=["unlabelled copies", "labelled copies"])
+def test_a_toxic_text_copied_to_a_third_of_the_rows_keeps_its_insult(spark, labelled):
+    texts = insulting(1000) + insulting(1) * 500
+    toxic = [*range(0, 1000, 10), *range(1000, 1500)]
+    model, rejected = fitted(spark, texts, ((doc_id, int(doc_id in toxic)) for doc_id in range(labelled)))
+    assert rejected == toxic
+    assert model.prior == pytest.approx(0.1, abs=0.001)
+
+
 def test_no_text_is_rejected_where_the_examples_show_no_cue(spark):
     documents = documents_of(spark, ["oaf", "wretch", "dolt", "good day", None])
     model = toxicity.fit_outside(documents, labels_of(spark, [(0, 1), (1, 1), (2, 1), (3, 0)]), F.lit(False))
