@@ -30,8 +30,6 @@ from roomledger.llm.words import task_text
 from roomledger.operators.joins import skew_safe_join
 from roomledger.sources.scratch import checkpointed
 
-# The most terms that are counted in the corpus.
-CANDIDATE_TERMS = 2**17
 # A cue's excess in the confirmed examples must have this log-likelihood ratio, which chance seldom gives.
 CUE_EVIDENCE = 5.0
 # One word may begin like an insult by chance, so a cue counts again for each of up to so many different words.
@@ -211,13 +209,13 @@ def _cue_lists(text: str, cues: list[str]) -> Column:
     return cues_of(text)
 
 
-def _texts_per_term(texts: DataFrame, known: pa.Array | None = None) -> DataFrame:
-    """In how many ``texts``, each counted at its ``weight``, each ``term`` occurs, of the ``known`` terms if given."""
+def _texts_per_term(texts: DataFrame) -> DataFrame:
+    """In how many ``texts``, each counted at its ``weight``, each ``term`` occurs."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunk_slices(batch["text"]):
-                vocabulary, terms = terms_of(batch["text"][chunk], known)
+                vocabulary, terms = terms_of(batch["text"][chunk])
                 weights = batch["weight"][chunk].take(terms.value_parent_indices())
                 counts = np.bincount(terms.flatten(), weights, len(vocabulary)).astype(float)
                 yield pa.record_batch([vocabulary, counts], ["term", "texts"]).filter(counts > 0)
@@ -230,17 +228,13 @@ def _texts_per_term(texts: DataFrame, known: pa.Array | None = None) -> DataFram
 def _cues(texts: DataFrame, examples: DataFrame, groups: int) -> pa.Table:
     """Each ``term`` that far more ``examples`` have than is ``expected`` from all texts, and the ``evidence``."""
     shared = _texts_per_term(examples.withColumn("weight", F.lit(1.0))).where("texts > 1")
-    common = shared.orderBy(F.desc("texts"), "term").limit(CANDIDATE_TERMS)
-    candidates = common.toArrow().rename_columns(["term", "examples"])
-    if not len(candidates):
-        return candidates
-    counted = candidates.join(_texts_per_term(texts, candidates["term"].combine_chunks()).toArrow(), "term")
-    seen = counted["examples"].to_numpy()
+    counted = shared.withColumnRenamed("texts", "examples").join(_texts_per_term(texts), "term")
+    seen = F.col("examples")
     # An example stands for its whole group, even with a term that its near copies lack.
-    expected = np.maximum(counted["texts"].to_numpy(), seen) * examples.count() / groups
-    evidence = seen * np.log(seen / expected) - (seen - expected)
-    judged = counted.append_column("expected", [expected]).append_column("evidence", [evidence])
-    telling = judged.filter((seen > 2 * expected) & (evidence >= CUE_EVIDENCE))
+    expected = F.greatest("texts", seen) * examples.count() / groups
+    evidence = seen * F.log(seen / expected) - (seen - expected)
+    judged = counted.withColumns({"expected": expected, "evidence": evidence})
+    telling = judged.where((seen > 2 * expected) & (evidence >= CUE_EVIDENCE)).toArrow()
     return telling.sort_by([("evidence", "descending"), ("term", "ascending")])
 
 

@@ -122,6 +122,17 @@ def test_a_toxic_text_copied_to_a_third_of_the_rows_keeps_its_insult(spark, labe
     assert model.prior == pytest.approx(0.1, abs=0.001)
 
 
+def test_a_rare_insult_is_a_cue_among_any_number_of_commoner_terms(spark):
+    # These words give 150,000 terms, each in more examples than "oaf" but no sign of toxicity.
+    filler = [f"{number:04x}qqqq" for number in range(30_000)]
+    texts = [f"{shuffled(filler, seed)} {'wretch' if seed < 10 else ''}" for seed in range(40)]
+    texts += [f"{prose(seed, 30)} {'oaf' if seed < 9 else ''}" for seed in range(60)]
+    toxic = [*range(10), *range(40, 49)]
+    model, rejected = fitted(spark, texts, ((doc_id, int(doc_id in toxic)) for doc_id in range(100)))
+    assert "oaf." in model.cues
+    assert rejected == toxic
+
+
 def test_no_text_is_rejected_where_the_examples_show_no_cue(spark):
     documents = documents_of(spark, ["oaf", "wretch", "dolt", "good day", None])
     model = toxicity.fit_outside(documents, labels_of(spark, [(0, 1), (1, 1), (2, 1), (3, 0)]), F.lit(False))
