@@ -1,7 +1,8 @@
 """Finding personal data and secrets in text with regular expressions, and telling which mentions are one entity.
 
 A *mention* is a ``lead`` that only gives context, such as a title or a country code, and the ``value`` that must
-go. The patterns start only at a word and look a bounded way past it, so searching takes linear time.
+go. The patterns start only at a word. They follow a secret to its end, however long it is, and otherwise look a
+bounded way past that word, so searching takes linear time.
 """
 
 import re
@@ -41,6 +42,8 @@ _ASSIGNMENT = (
     # After a colon, a plain word is more likely prose.
     rf"""(?:= {{0,3}}["']?|: {{0,3}}(?:["']|(?={_SECRET}{{0,64}}\d)))"""
 )
+# A web token's header ends where another begins, or a run of false starts would be read again from each of them.
+_TOKEN_HEADER = r"[A-Za-z\d](?:(?![_-]eyJ[A-Za-z\d][\w-]{7})[\w-]){7,}+"
 _NOT_YEARS = r"(?!(?:(?:19|20)\d\d[ -]){3})"
 _SEVEN_DIGITS = r"(?=(?:[ ().-]{0,2}\d){7})"
 _COUNTRY_CODE = r"\+(?>\d{1,3}(?!\d)|[17]|\d\d)"
@@ -88,10 +91,10 @@ class Detector:
         self._shapes = [
             ("email", "", r"[\p{LC}\d][\p{LC}\d._%+-]{0,63}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}"),
             ("secret", r"AKIA|ASIA", rf"[A-Z\d]{{16}}{_END}"),
-            ("secret", r"gh[oprsu]_|sk[-_]|xox[abps]-|Bearer ", r"[A-Za-z\d][\w.-]{18,2000}\w"),
-            ("secret", r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----", r"\s{0,32}+[A-Za-z\d][A-Za-z\d+/=\s]{31,16000}+"),
-            ("secret", "eyJ", r"[A-Za-z\d][\w-]{7,2000}+(?:\.[\w-]{8,8000}+){2}"),
-            ("secret", _ASSIGNMENT, rf"(?={_SECRET}{{0,64}}[\p{{LC}}\d]){_SECRET}{{6,2000}}(?<!\.)"),
+            ("secret", r"gh[oprsu]_|sk[-_]|xox[abps]-|Bearer ", r"[A-Za-z\d][\w.-]{18,}\w"),
+            ("secret", r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----", r"\s{0,32}+[A-Za-z\d][A-Za-z\d+/=\s]{31,}+"),
+            ("secret", "eyJ", rf"{_TOKEN_HEADER}(?:\.[\w-]{{8,}}+){{2}}"),
+            ("secret", _ASSIGNMENT, rf"(?={_SECRET}{{0,64}}[\p{{LC}}\d]){_SECRET}{{6,}}(?<!\.)"),
             ("ipv4", "", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?![\p{{LC}}\d]|\.\d)"),
             ("ipv6", "", rf"(?:{_HEX}:){{2}}(?:(?:{_HEX}:){{5}}|(?:{_HEX}:){{0,4}}:(?:{_HEX}:){{0,4}}){_HEX}{_END}"),
             ("mac", "", r"(?<!\b\p{XDigit}{2}:)(?:\p{XDigit}{2}:){5}\p{XDigit}{2}(?![\p{LC}\d]|:\p{XDigit})"),
