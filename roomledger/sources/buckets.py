@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roomledger.operators.frames import input_bytes
-from roomledger.session import shuffle_partitions
 from roomledger.sources import folders
 
-BUCKET_BYTES = 128 * 2**20
+# One task sorts a whole bucket, whose rows take about ten times the size of their files in memory.
+BUCKET_BYTES = 16 * 2**20
 FEWEST_BUCKETS = 4
 
 
@@ -49,8 +49,9 @@ class Buckets(NamedTuple):
 
 
 def buckets_for(rows: DataFrame) -> int:
-    """How many buckets suit the rows, going by the files that they come from and the width of a shuffle."""
-    return max(FEWEST_BUCKETS, min(ceil(input_bytes(rows) / BUCKET_BYTES), shuffle_partitions(rows.sparkSession)))
+    """How many buckets suit the rows, going by the files that they come from: more rows get more, not larger ones."""
+    allowed = int(rows.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(FEWEST_BUCKETS, ceil(input_bytes(rows) / BUCKET_BYTES)), allowed)
 
 
 @contextmanager
