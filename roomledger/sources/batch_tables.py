@@ -20,6 +20,8 @@ from roomledger.sources.warehouse import Warehouse
 
 # After this many batches a keyed table is written out whole, so that reads stay cheap.
 BATCHES_PER_SNAPSHOT = 32
+# So is one that has grown to need this many times its buckets, so that each still fits a task.
+GROWTH_PER_SNAPSHOT = 4
 
 
 class BatchTable:
@@ -145,9 +147,15 @@ class KeyedTable(BatchTable):
         """Make the ``present`` ones of the rows all that their keys have."""
         self._add_batch(batch, self._stamped(rows, batch, present))
         last = self.last_batch
-        if last - self._snapshot_for(last) >= BATCHES_PER_SNAPSHOT:
+        if last - self._snapshot_for(last) >= BATCHES_PER_SNAPSHOT or self._has_outgrown_buckets():
             self._snapshots[last] = self._write("snapshot", last, self._stamped(self.read(), last))
 
+    def _has_outgrown_buckets(self) -> bool:
+        base = self._snapshot_for(self.last_batch)
+        batches = self._batch_paths(base, self.last_batch)
+        too_many = GROWTH_PER_SNAPSHOT * self._layout(base).count
+        return bool(batches) and buckets_for(self._scan(self._snapshots[base], *batches)) >= too_many
+
     @staticmethod
     def _stamped(rows: DataFrame, batch: int, present: Column | bool = True) -> DataFrame:
         return rows.withColumns({"_batch": F.lit(batch).cast("long"), "_present": F.lit(present)})

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from roomledger.history import queries as history
 from roomledger.sources import buckets
 from roomledger.streaming import queries as streaming
 from tests.defined_queries import assert_as_defined
@@ -41,3 +42,12 @@ def test_a_bucket_stays_small_however_large_the_table(spark, monkeypatch, megaby
 def test_the_live_facts_get_more_buckets_than_a_shuffle_is_wide(spark, warehouse, large_dir):
     assert_as_defined(streaming.stream_fd_tenancies, spark, large_dir, warehouse)
     assert max(rows_per_bucket(warehouse, "live_facts.fd_tenancies")) < 150
+
+
+def test_a_table_that_its_log_outgrows_gets_more_buckets(spark, warehouse, tables, monkeypatch):
+    data_dir = tables(raw_tenancies=STAYS[:3], tenancy_updates=[logged(*numbered) for numbered in enumerate(STAYS)])
+    fit_buckets(monkeypatch, data_dir, "tenancy_updates", 24)
+    for _ in range(2):
+        assert_as_defined(history.merge_tenancy_updates, spark, data_dir, warehouse)
+    sizes = rows_per_bucket(warehouse, "current.tenancies")
+    assert len(sizes) >= 16 and max(sizes) < 200
