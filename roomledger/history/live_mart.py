@@ -3,12 +3,14 @@
 Beside the mart lies one row per room with its *timeline*: the spans in which the room is held, and by how many
 stays. A changed tenancy is taken off the timeline of the room that it left and put on that of the room it
 entered, so no other tenancy is read, and a room weighs no more than the calendar however often it is booked.
+Only the pieces in the period that changed are cut again. The others go first in the new timeline, and ``kept``
+says how many they are, so that the cells can pass over them too.
 
 Occupied room-days are where timelines meet windows. Their change is that of the timelines within the new
 windows, plus that of the windows over the old timelines.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions.rates import ROOM_DAYS, summed_room_days
@@ -32,7 +34,7 @@ class LiveMart:
     """The mart's ``cells`` and the rooms' ``timelines``, stored in the warehouse's folder ``layer`` on first use."""
 
     def __init__(self, warehouse: Warehouse, layer: str, estate: Estate) -> None:
-        timelines = _timelines(room_stays(estate.tenancies).withColumn("depth", F.lit(1)))
+        timelines = _timelines(room_stays(estate.tenancies).withColumn("depth", F.lit(1))).withColumn("kept", F.lit(0))
         self.cells, self.timelines = run_together(
             warehouse.spark,
             lambda: KeyedTable(warehouse, f"{layer}.fm_occupancy_rate", _CELL, monthly_occupancy(estate)),
@@ -41,9 +43,12 @@ class LiveMart:
 
     def update_timelines(self, batch: int, tenancies: MergedTable) -> None:
         """Take in, as ``batch``, the changes of the tenancies that the timelines haven't seen yet."""
-        stays = room_stays(tenancies.changes_after(self.timelines.last_batch)).withColumnRenamed("copies", "depth")
-        before = checkpointed(self.timelines.lookup(stays))
-        self.timelines.replace(batch, _timelines(union_all([_held(before), stays])), clearing=before)
+        changes = room_stays(tenancies.changes_after(self.timelines.last_batch)).select(*_SPAN, "copies")
+        stays = checkpointed(net_spans(changes).withColumnRenamed("copies", "depth"))
+        before = checkpointed(_set_apart(self.timelines.lookup(stays), stays))
+        touched = before.drop("apart")
+        recut = _timelines(union_all([_held(touched), stays]))
+        self.timelines.replace(batch, _put_together(before.drop("timeline"), recut), clearing=touched)
 
     def update_cells(self, windows: DataFrame, moved: DataFrame | None = None, small: bool = False) -> None:
         """Bring the cells up to the timelines' last batch.
@@ -52,7 +57,8 @@ class LiveMart:
         ``small`` says that both are known to fit a broadcast.
         """
         since, batch = self.cells.last_batch, self.timelines.last_batch
-        masks = [_occupied(net_spans(_held(self.timelines.changes_after(since)).drop("depth")), windows, small)]
+        changes = _held(_without_kept(self.timelines.changes_after(since))).select(*_SPAN, "copies")
+        masks = [_occupied(net_spans(changes), windows, small)]
         if moved is not None:
             earlier = _held(self.timelines.lookup(moved, through=since)).select(*_SPAN, F.lit(1).alias("copies"))
             masks += [_occupied(earlier, moved, small), available_nights(moved, "property_name")]
@@ -70,8 +76,34 @@ def net_spans(signed: DataFrame) -> DataFrame:
 
 
 def _timelines(stays: DataFrame) -> DataFrame:
-    pieces = spans.levels(stays.select(*_SPAN, "depth"), ["room_id"], depth=F.col("depth")).where("depth > 0")
-    return pieces.groupBy("room_id").agg(F.collect_list(F.struct("start", "stop", "depth")).alias("timeline"))
+    pieces = spans.levels(stays.select(*_SPAN, "depth"), ["room_id"], fused=True, depth=F.col("depth"))
+    timeline = F.collect_list(F.struct("start", "stop", "depth")).alias("timeline")
+    return pieces.where("depth > 0").groupBy("room_id").agg(timeline)
+
+
+def _set_apart(timelines: DataFrame, stays: DataFrame) -> DataFrame:
+    """Move the pieces that lie before or after all of their room's ``stays`` from ``timeline`` to ``apart``."""
+
+    def is_touched(piece: Column) -> Column:
+        return (piece["start"] < F.col("until")) & (F.col("since") < piece["stop"])
+
+    periods = stays.groupBy("room_id").agg(F.min("start").alias("since"), F.max("stop").alias("until"))
+    return timelines.join(periods.hint("merge"), "room_id").select(
+        "room_id",
+        F.filter("timeline", is_touched).alias("timeline"),
+        F.filter("timeline", lambda piece: ~is_touched(piece)).alias("apart"),
+    )
+
+
+def _put_together(untouched: DataFrame, recut: DataFrame) -> DataFrame:
+    """The timelines of the pieces that were set ``apart``, followed by those that were cut again."""
+    apart, anew = (F.coalesce(pieces, F.array()) for pieces in ("apart", "timeline"))
+    both = untouched.where("size(apart) > 0").join(recut, "room_id", "full")
+    return both.select("room_id", F.concat(apart, anew).alias("timeline"), F.size(apart).alias("kept"))
+
+
+def _without_kept(timelines: DataFrame) -> DataFrame:
+    return timelines.withColumn("timeline", F.slice("timeline", F.zeroifnull("kept") + 1, F.size("timeline")))
 
 
 def _held(timelines: DataFrame) -> DataFrame:
@@ -84,5 +116,5 @@ def _occupied(held: DataFrame, windows: DataFrame, small: bool) -> DataFrame:
     shared = skew_safe_join(held, named, "room_id", hot="right", known_small=small).selectExpr(
         "property_name", "greatest(start, opens) AS start", "least(stop, closes) AS stop", "copies * rooms AS copies"
     )
-    nights = available_nights(shared.where("start < stop"), "property_name")
-    return nights.withColumns({"occupied": F.col("available"), "available": F.lit(0)})
+    nights = spans.by_month(shared.where("start < stop"), "property_name", "copies")
+    return nights.withColumnRenamed("nights", "occupied").withColumn("available", F.lit(0))

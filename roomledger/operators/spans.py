@@ -99,11 +99,11 @@ def without_overlap(spans: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def levels(spans: DataFrame, keys: Sequence[str], **weights: Column) -> DataFrame:
+def levels(spans: DataFrame, keys: Sequence[str], fused: bool = False, **weights: Column) -> DataFrame:
     """Cut each key's timeline wherever a span starts or stops, and total the weights on each piece.
 
     ``levels(stays, ["room_id"], depth=F.lit(1))`` says how many stays hold a room at any time. The gaps
-    between spans are pieces too, with totals of 0.
+    between spans are pieces too, with totals of 0. With ``fused``, it is cut only where a total changes.
     """
     direction = F.when(F.col("edge") == "start", 1).otherwise(-1)
     steps = (
@@ -112,6 +112,8 @@ def levels(spans: DataFrame, keys: Sequence[str], **weights: Column) -> DataFram
         .groupBy(*keys, F.col("day").alias("start"))
         .agg(*(F.sum(direction * F.col(name)).alias(name) for name in weights))
     )
+    if fused:
+        steps = steps.where(" OR ".join(f"{name} <> 0" for name in weights))
     order = timeline(*keys)
     totals = (F.sum(name).over(_so_far(order)).alias(name) for name in weights)
     pieces = steps.select(*keys, "start", F.lead("start").over(order).alias("stop"), *totals)
