@@ -16,9 +16,12 @@ from roomledger.models.staging import stage_estate
 from roomledger.operators.frames import union_all
 from roomledger.session import run_together
 from roomledger.sources.batch_tables import next_batch
-from roomledger.sources.scratch import checkpointed, scratch_scope
+from roomledger.sources.scratch import checkpointed, scratch_folder, scratch_scope
 from roomledger.sources.warehouse import Warehouse
 
+# The rooms' windows, and whether they fit a broadcast.
+_Supply = tuple[DataFrame, bool]
+
 
 def monthly_batches(logs: Mapping[Entity, DataFrame]) -> list[dict[Entity, DataFrame]]:
     """The logs cut into one batch per UTC month of ``logged_at``, oldest first."""
@@ -50,13 +53,21 @@ class IncrementalMart:
         """The mart as it is stored now."""
         return self.mart.cells.read()
 
-    def apply(self, updates: Mapping[Entity, DataFrame]) -> None:
-        """Merge a batch into the inputs, then correct the mart rows that it changes.
+    def apply(self, *batches: Mapping[Entity, DataFrame]) -> None:
+        """For each batch in turn, merge it into the inputs, then correct the mart rows that it changes.
 
         The mart catches up with every input batch that it hasn't seen, so a stop between the two steps
         loses nothing, and merging by version makes a repeated batch harmless.
         """
+        supply = None
+        with scratch_scope(self._spark):
+            for updates in batches:
+                supply = self._apply_one(updates, supply)
+
+    def _apply_one(self, updates: Mapping[Entity, DataFrame], known: _Supply | None) -> _Supply:
+        """Returns the windows after the batch, so that the next one has them as ``known``."""
         batch = next_batch(self.mart.timelines, *self._inputs.values())
+        lasting = scratch_folder(self._spark, "windows")
 
         def merge(entity: Entity) -> None:
             if entity in updates:
@@ -66,18 +77,21 @@ class IncrementalMart:
             merge(TENANCIES)
             self.mart.update_timelines(batch, self._inputs[TENANCIES])
 
-        def supply() -> tuple[DataFrame, bool]:
+        def supply() -> _Supply:
             run_together(self._spark, partial(merge, ROOMS), partial(merge, PROPERTIES))
-            return self._windows(batch)
+            return self._windows(batch, lasting)
+
+        def earlier_supply() -> _Supply:
+            return known or self._windows(self.mart.cells.last_batch)
 
         with scratch_scope(self._spark):
-            earlier_supply = partial(self._windows, self.mart.cells.last_batch)
             _, (windows, is_small), (before, was_small) = run_together(self._spark, demand, supply, earlier_supply)
             moved = checkpointed(net_spans(windows.union(before.withColumn("copies", -F.col("copies")))))
             self.mart.update_cells(windows, moved, is_small and was_small)
+        return windows, is_small
 
-    def _windows(self, through: int) -> tuple[DataFrame, bool]:
-        """The rooms' windows as of a batch, and whether they fit a broadcast."""
+    def _windows(self, through: int, folder: str | None = None) -> _Supply:
+        """The rooms' windows as of a batch."""
         dimension = self._inputs[ROOMS].read(through), self._inputs[PROPERTIES].read(through)
         small = is_small_dimension(*dimension)
-        return checkpointed(room_windows(*dimension, "property_name", small=small)), small
+        return checkpointed(room_windows(*dimension, "property_name", small=small), folder), small

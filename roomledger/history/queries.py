@@ -68,8 +68,7 @@ def incremental_monthly_occupancy(
         lambda: IncrementalMart(warehouse or Warehouse.temporary(spark), read_raw_tables(spark, data_dir)),
         lambda: monthly_batches(read_logs(spark, data_dir)),
     )
-    for updates in batches:
-        mart.apply(updates)
+    mart.apply(*batches)
     return mart.read()
 
 

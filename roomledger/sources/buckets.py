@@ -31,8 +31,9 @@ class Buckets(NamedTuple):
         return rows.repartition(self.count, *self.columns)
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        """Write a new folder with one sorted file per bucket, and mark it complete."""
-        writer = self.deal(rows).write.bucketBy(self.count, *self.columns).sortBy(*self.columns)
+        """Write a new folder with one file per bucket, and mark it complete."""
+        # Spark ignores the order of a bucket that spans several files, so sorting them would only cost time.
+        writer = self.deal(rows).write.bucketBy(self.count, *self.columns)
         with _passing_name(rows.sparkSession) as name:
             writer.options(path=folder, **folders.MARK_SUCCESS).saveAsTable(name, "parquet")
 
