@@ -51,3 +51,9 @@ def test_a_table_that_its_log_outgrows_gets_more_buckets(spark, warehouse, table
         assert_as_defined(history.merge_tenancy_updates, spark, data_dir, warehouse)
     sizes = rows_per_bucket(warehouse, "current.tenancies")
     assert len(sizes) >= 16 and max(sizes) < 200
+
+
+def test_both_copies_of_the_stays_behind_the_alerts_have_small_buckets(spark, warehouse, large_dir):
+    assert_as_defined(streaming.stream_double_bookings, spark, large_dir, warehouse)
+    for table in ("tenancies", "stays"):
+        assert max(rows_per_bucket(warehouse, f"double_bookings.{table}")) < 150
