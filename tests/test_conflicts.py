@@ -9,8 +9,10 @@ import pytest
 from roomledger.conflicts.queries import conflict_groups, relocate_displaced_stays, resolve_double_bookings
 from roomledger.definitions import definition
 from roomledger.inspection.tallies import clashes_per_stay
-from tests.comparing import connect, rows_of
+from roomledger.operators import ordered
+from tests.comparing import assert_matches_sql, connect, plan_of, rows_of
 from tests.estates import lease, room, stay
+from tests.scaling import NO_BROADCASTS, with_settings
 
 
 def nights(room_id, check_in, check_out):
@@ -71,6 +73,24 @@ def test_versions_of_one_tenancy_do_not_clash_with_each_other(spark, tables):
     assert clashes == [("t2", "2025-03-02", 1), ("t3", "2025-03-05", 1)]
 
 
+def test_clashes_are_counted_with_one_shuffle_of_the_stays(spark, messy_dir):
+    with with_settings(spark, NO_BROADCASTS):
+        clashes = clashes_per_stay(spark, messy_dir)
+        assert plan_of(clashes).count(") Exchange") == 1
+        assert_matches_sql(clashes, definition("clashes_per_stay"), messy_dir)
+
+
+def test_clashes_are_counted_alike_in_crowded_and_ordinary_rooms(spark, tables, monkeypatch):
+    pick, stays = random.Random(3), []
+    for number in range(400):
+        start, room_id = pick.randint(1, 24), "crowded" if number % 2 else f"r{number % 20}"
+        dates = (f"2025-03-{day:02d}" for day in (start, start + pick.randint(0, 6)))
+        stays.append(stay(f"t{pick.randrange(40)}", room_id, *dates))
+    data_dir = tables(raw_tenancies=stays + stays[:50])
+    monkeypatch.setattr(ordered, "TASK_ROWS", 100)
+    assert_matches_sql(clashes_per_stay(spark, data_dir), definition("clashes_per_stay"), data_dir)
+
+
 def test_a_displaced_stay_blocks_nothing(spark, tables):
     data_dir = tables(
         raw_tenancies=[
