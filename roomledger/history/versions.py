@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roomledger.entities import Entity
 from roomledger.functions.dates import instant_of
 from roomledger.models.staging import stage
-from roomledger.operators.frames import union_all
+from roomledger.operators.frames import input_bytes, union_all
 from roomledger.operators.joins import matching, not_matching
 from roomledger.sources.batch_tables import KeyedTable, next_batch
 from roomledger.sources.scratch import checkpointed
@@ -71,6 +71,9 @@ class MergedTable(KeyedTable):
         The batch also keeps the rows that it replaces, so ``changes_after`` tells derived tables all they need.
         """
         versions = versioned(self._entity, updates)
+        if not input_bytes(versions):
+            # Buckets are chosen by the size of files, and a stream's batch shows none until it is stored.
+            versions = checkpointed(versions)
         leader = F.max(F.struct(*VERSION, "is_stored")).over(Window.partitionBy("id"))
         contenders = _contenders(latest_versions(versions), self.lookup(versions)).withColumn("leader", leader)
         self.change(batch or next_batch(self), contenders.where("NOT leader.is_stored"), present=~F.col("is_stored"))

@@ -104,7 +104,8 @@ class KeyedTable(BatchTable):
     is removed by mentioning it in a row that is not ``_present``.
 
     A snapshot and the batches after it are bucketed alike, by ``bucket_by``, which is some or all of the keys.
-    Finding a key's current rows therefore never shuffles the table.
+    Finding a key's current rows therefore doesn't shuffle the table. Only a batch or a lookup that is too large
+    for the table's buckets gets more of its own, and such a batch is followed by a snapshot.
     """
 
     def __init__(
@@ -126,7 +127,9 @@ class KeyedTable(BatchTable):
     def lookup(self, wanted: DataFrame, through: int | None = None) -> DataFrame:
         """The part of ``read`` that agrees with a ``wanted`` row in the bucket columns, found in one pass."""
         layout, stored = self._stored(through)
-        keys = layout.deal(wanted.select(self._bucket_by).distinct())
+        fitted = self._fitted(layout, wanted)
+        stored = stored if fitted == layout else fitted.deal(stored)
+        keys = fitted.deal(wanted.select(self._bucket_by).distinct())
         return self._current(stored.join(keys.hint("shuffle_hash"), self._bucket_by, "left_semi"))
 
     def changed_after(self, batch: int) -> DataFrame:
@@ -151,10 +154,17 @@ class KeyedTable(BatchTable):
             self._snapshots[last] = self._write("snapshot", last, self._stamped(self.read(), last))
 
     def _has_outgrown_buckets(self) -> bool:
-        base = self._snapshot_for(self.last_batch)
-        batches = self._batch_paths(base, self.last_batch)
-        too_many = GROWTH_PER_SNAPSHOT * self._layout(base).count
-        return bool(batches) and buckets_for(self._scan(self._snapshots[base], *batches)) >= too_many
+        snapshot, *batches = self._paths_for(self.last_batch)
+        layout = self._layout(snapshot)
+        if any(self._layout(path) != layout for path in batches):
+            return True
+        return bool(batches) and self._fitted(layout, self._scan(snapshot, *batches)) != layout
+
+    @staticmethod
+    def _fitted(layout: Buckets, rows: DataFrame) -> Buckets:
+        """The same layout, or one with enough buckets if the rows have outgrown it."""
+        needed = buckets_for(rows)
+        return Buckets(needed, layout.columns) if needed >= GROWTH_PER_SNAPSHOT * layout.count else layout
 
     @staticmethod
     def _stamped(rows: DataFrame, batch: int, present: Column | bool = True) -> DataFrame:
@@ -163,21 +173,30 @@ class KeyedTable(BatchTable):
     def _snapshot_for(self, through: int) -> int:
         return max(batch for batch in list(self._snapshots) if batch <= through)
 
-    def _layout(self, snapshot: int) -> Buckets:
+    def _paths_for(self, through: int) -> list[str]:
+        base = self._snapshot_for(through)
+        return [self._snapshots[base], *self._batch_paths(base, through)]
+
+    def _layout(self, folder: str) -> Buckets:
         # A folder's name ends with its number of buckets, which each new snapshot fits to the table's size.
-        return Buckets(int(self._snapshots[snapshot].rpartition("-")[2]), self._bucket_by)
+        return Buckets(int(folder.rpartition("-")[2]), self._bucket_by)
 
     def _save(self, kind: str, rows: DataFrame, path: str) -> str:
-        is_snapshot = kind == "snapshot"
-        layout = Buckets(buckets_for(rows), self._bucket_by) if is_snapshot else self._layout(max(self._snapshots))
+        if kind == "snapshot":
+            layout = Buckets(buckets_for(rows), self._bucket_by)
+        else:
+            layout = self._fitted(self._layout(self._snapshots[max(self._snapshots)]), rows)
         layout.write(rows, folder := f"{path}-{layout.count}")
         return folder
 
     def _stored(self, through: int | None) -> tuple[Buckets, DataFrame]:
-        through = self.last_batch if through is None else through
-        base = self._snapshot_for(through)
-        layout, paths = self._layout(base), [self._snapshots[base], *self._batch_paths(base, through)]
-        return layout, layout.read(self._spark, self._schema, paths)
+        paths = self._paths_for(self.last_batch if through is None else through)
+        layouts = [self._layout(path) for path in paths]
+        widest = max(layouts)
+        if min(layouts) != widest:
+            # The job stopped between a large batch and its snapshot.
+            return widest, widest.deal(self._scan(*paths))
+        return widest, widest.read(self._spark, self._schema, paths)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         latest = F.max("_batch").over(Window.partitionBy(self._keys))

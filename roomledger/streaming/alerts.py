@@ -58,8 +58,9 @@ class DoubleBookingAlerts(StreamJob):
         batch, since = self._tenancies.last_batch, self._alerts.last_batch
         changed, replaced = checkpointed(self._tenancies.changed_after(since)), self._tenancies.changes_after(since)
         self._stays.replace(batch, self._in_lanes(changed), clearing=self._in_lanes(replaced.where("copies < 0")))
-        raised, withdrawn = self._clashes_of(changed), self._alerts.lookup(changed)
-        self._alerts.replace(batch, self._per_party(raised), clearing=self._per_party(withdrawn))
+        # A few stays can clash in very many pairs, so only the stored alerts tell how many buckets they need.
+        raised, withdrawn = checkpointed(self._per_party(self._clashes_of(changed))), self._alerts.lookup(changed)
+        self._alerts.replace(batch, raised, clearing=self._per_party(withdrawn))
 
     def _clashes_of(self, changed: DataFrame) -> DataFrame:
         stays = self._in_lanes(changed)

@@ -8,7 +8,9 @@ import pytest
 
 from roomledger.history import queries as history
 from roomledger.sources import buckets
+from roomledger.sources.batch_tables import KeyedTable
 from roomledger.streaming import queries as streaming
+from tests.comparing import plan_of, rows_of
 from tests.defined_queries import assert_as_defined
 from tests.estates import logged, stay
 
@@ -24,6 +26,11 @@ def rows_per_bucket(warehouse, relation):
     return [pq.read_metadata(file).num_rows for file in snapshot.glob("*.parquet")]
 
 
+def most_rows_in_a_file(warehouse, relation):
+    files = Path(warehouse.folder(relation).removeprefix("file:")).glob("*/*.parquet")
+    return max(pq.read_metadata(file).num_rows for file in files)
+
+
 @pytest.fixture
 def large_dir(tables, monkeypatch):
     """Tenancies that fill 24 buckets, which is three times the width of a shuffle."""
@@ -57,3 +64,45 @@ def test_both_copies_of_the_stays_behind_the_alerts_have_small_buckets(spark, wa
     assert_as_defined(streaming.stream_double_bookings, spark, large_dir, warehouse)
     for table in ("tenancies", "stays"):
         assert max(rows_per_bucket(warehouse, f"double_bookings.{table}")) < 150
+
+
+def test_a_stream_batch_far_larger_than_its_tables_is_written_to_small_buckets(spark, warehouse, tables, monkeypatch):
+    log = [logged(number, stay(f"new{number}", f"r{number}", "2025-03-01", "2025-03-05")) for number in range(24_000)]
+    data_dir = tables(raw_tenancies=STAYS[:3], tenancy_updates=log)
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 8 * 1024)
+    assert_as_defined(streaming.stream_double_bookings, spark, data_dir, warehouse)
+    for table in ("tenancies", "stays"):
+        assert most_rows_in_a_file(warehouse, f"double_bookings.{table}") < 1000
+
+
+def test_the_many_alerts_of_a_crowded_room_are_written_to_small_buckets(spark, warehouse, tables, monkeypatch):
+    crowd = [stay(f"t{number}", "r1", "2025-03-01", "2025-03-05") for number in range(600)]
+    data_dir = tables(raw_tenancies=crowd, tenancy_updates=[logged(*numbered) for numbered in enumerate(crowd)])
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 12 * 1024)
+    alerts = streaming.stream_double_bookings(spark, data_dir, warehouse)
+    assert alerts.count() == alerts.distinct().count() == 600 * 599 // 2
+    assert most_rows_in_a_file(warehouse, "double_bookings.alerts_by_party") < 30_000
+
+
+def test_a_large_lookup_in_a_small_table_is_spread_over_more_tasks(spark, warehouse, large_dir):
+    few = spark.createDataFrame([("t1",), ("t1",), ("t2",), ("unwanted",)], "_id STRING")
+    table = KeyedTable(warehouse, "test.keyed", ["_id"], few)
+    found = table.lookup(spark.read.parquet(f"{large_dir}/raw_tenancies.parquet"))
+    assert rows_of(found) == [("t1",), ("t1",), ("t2",)]
+    assert found.rdd.getNumPartitions() == 24
+
+
+def test_a_stop_between_a_large_batch_and_its_snapshot_loses_nothing(spark, warehouse, large_dir):
+    few = spark.createDataFrame([("t1", "old"), ("gone", "old"), ("kept", "old")], "_id STRING, room_id STRING")
+    many = spark.read.parquet(f"{large_dir}/raw_tenancies.parquet").select(few.columns)
+    KeyedTable(warehouse, "test.keyed", ["_id"], few).replace(1, many, clearing=few.where("_id = 'gone'"))
+    assert most_rows_in_a_file(warehouse, "test.keyed") < 150
+    max(Path(warehouse.folder("test.keyed").removeprefix("file:")).glob("snapshot-*/_SUCCESS")).unlink()
+
+    reopened = KeyedTable(warehouse, "test.keyed", ["_id"], few)
+    expected = sorted([("kept", "old"), *((row["_id"], row["room_id"]) for row in STAYS)])
+    assert sorted(rows_of(reopened.read())) == expected
+    assert rows_of(reopened.lookup(few)) == [("kept", "old"), ("t1", "r1")]
+    reopened.replace(1, many)
+    assert sorted(rows_of(reopened.read())) == expected
+    assert "Exchange" not in plan_of(reopened.read())
